@@ -1,0 +1,35 @@
+"""The frame around every job that changes tables."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from tillwork.sources.store import Draft, Snapshot, open_shop
+from tillwork.sources.tables import Table
+
+
+def publish(
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    step: Callable[[Draft], object],
+    reads: Sequence[Table],
+    run: tuple[str, object] | None = None,
+) -> Snapshot:
+    """Let ``step`` change a draft of ``source``, and publish the outcome to ``target`` all at once.
+
+    The tables that the step ``reads`` are verified first if they come from an extract. A step that
+    would do more if it met its own output gives a ``run``: its name and its settings. A store
+    remembers each step's last run, and doing that run again in place returns what is published.
+    """
+    shop = open_shop(spark, source)
+    draft = Draft(shop, target)
+    if run:
+        name, settings = run[0], str(run[1])
+        if draft.in_place and shop.notes.get(name) == settings:
+            return shop
+        draft.notes[name] = settings
+    if not shop.version:
+        shop.verify(*reads)
+    step(draft)
+    return draft.publish()
