@@ -15,6 +15,7 @@ from tillwork.plans import (
     intake,
     loading,
     nightly,
+    predictions,
     pricing,
     quality,
     reports,
@@ -34,6 +35,7 @@ _JOB_MODULES = (
     cleanup,
     standardize,
     discounts,
+    predictions,
     pricing,
     quality,
     nightly,

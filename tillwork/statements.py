@@ -1,19 +1,22 @@
 """Plain SQL statements of what the jobs return.
 
 Next to the jobs, ``sql/<name>.sql`` states a result in DuckDB's dialect, over views named after the
-tables. The statements ignore scale on purpose: they are short to read, and the tests compare every
-job with its statement. ``{{other}}`` stands for the statement of that name.
+tables and as of the default run time. The statements ignore scale on purpose: they are short to read,
+and the tests compare every job with its statement. ``{{other}}`` stands for the statement of that name.
 """
 
 import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_PATHS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Tell whether SQL states the result called ``name``. It can't for learned, estimated or iterated ones."""
+    return name in _PATHS
 
 
 def statement(name: str) -> str:
-    """Return one self-contained ``SELECT`` for the result called ``name``."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"There is no SQL statement for {name}")
-    return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", path.read_text(encoding="utf-8"))
+    """Return one self-contained query for the result called ``name``."""
+    return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", _PATHS[name].read_text(encoding="utf-8"))
