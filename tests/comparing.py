@@ -1,5 +1,6 @@
 """Comparing what a job returns with what DuckDB makes of the same files."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -44,4 +45,4 @@ def assert_same(result: DataFrame, expected: DataFrame | pa.Table, ordered: bool
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
+    return [(column.name, re.split(r"[\[<]", str(column.type))[0]) for column in table.schema]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.settings import MANY_SLICES, SHUFFLED_JOINS, session_settings
 from tests.shops import awkward_tables, write_shop
 from tillwork.session import build_session
 
@@ -22,12 +23,14 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: shuffled joins, and work cut into many slices."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, SHUFFLED_JOINS | MANY_SLICES):
+        yield
+
+
+@pytest.fixture
+def far_from_utc(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+import tillwork
 from tillwork.plans import (
     analysis,
     cleanup,
@@ -44,10 +45,17 @@ _JOB_MODULES = (
     catalog,
     monitoring,
 )
+_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_SPECIAL_OPTIONS = {
+    "target": {"help": "the store to publish to, which may be the source"},
+    "order_ids": {"type": int, "metavar": "ID", "help": "discount this one order instead of the requested ones"},
+    "checks": {"nargs": "+", "help": "names or categories of checks"},
+    "months": {"nargs": "+", "type": lambda month: None if month == "undated" else month, "help": "yyyy-MM or undated"},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return the jobs by name: the public functions from a session and a source to a DataFrame."""
+    """Return the jobs by name: the public functions that take a session first and return a DataFrame."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -56,7 +64,49 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., DataFrame], dict[str, object], int]:
+    """Return the job asked for, its keyword arguments, and the number of result rows to show."""
+    parser = argparse.ArgumentParser(prog="tillwork", description=tillwork.__doc__)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs().items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command.set_defaults(job=job)
+        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
+
+    options = vars(parser.parse_args(arguments))
+    if "every" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    job, shown = options.pop("job"), options.pop("show")
+    return job, options, shown
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and print the first rows of its result."""
+    job, options, shown = parse(arguments)
+    job(build_session(), **options).show(shown, truncate=60)
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_source = list(signature.parameters)[:2] == ["spark", "source"]
-    return takes_source and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+    takes_session = next(iter(signature.parameters), None) == "spark"
+    return takes_session and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
+    flag, present = f"--{name.replace('_', '-')}", datetime.now(UTC)
+    if default is parameter.empty:
+        if name != "spark":
+            command.add_argument(name)
+    elif name == "pace":
+        command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
+        command.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
+    elif name in _SPECIAL_OPTIONS:
+        command.add_argument(flag, default=default, **_SPECIAL_OPTIONS[name])
+    elif parameter.annotation in _PARSERS:
+        # On the command line a job runs as of the present, unless told otherwise.
+        default = {"now": present, "today": present.date()}.get(name, default)
+        command.add_argument(flag, type=_PARSERS[parameter.annotation], default=default, help="default: %(default)s")

@@ -57,13 +57,13 @@ def _standardized(customers: DataFrame) -> list[Column]:
 
 
 def _centres(customers: DataFrame, point: Sequence[Column], clusters: int) -> Sequence[Sequence[float]]:
-    if customers.isEmpty():
-        return [[0.0] * len(point)]
     cell = {measure: F.rint(coordinate * GRID) / GRID for measure, coordinate in zip(MEASURES, point, strict=True)}
+    counted = customers.withColumns(cell).groupBy(*MEASURES).count()
     # The random starts depend on how the cells are arranged, so that is fixed here.
-    cells = customers.withColumns(cell).groupBy(*MEASURES).count().repartition(GRID_PARTITIONS, *MEASURES)
-    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
-    weighted = assembler.transform(materialize(cells.sortWithinPartitions(*MEASURES)))
+    cells = materialize(counted.repartition(GRID_PARTITIONS, *MEASURES).sortWithinPartitions(*MEASURES))
+    if len(few := cells.select(*MEASURES).take(clusters + 1)) <= clusters:
+        return few or [[0.0] * len(point)]
+    weighted = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(cells)
     starts = (KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=5e-3) for seed in range(STARTS))
     models = concurrently(customers.sparkSession, *(partial(start.fit, weighted) for start in starts))
     return min(models, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters()

@@ -15,7 +15,7 @@ def top_customers_at_risk(
     spark: SparkSession, source: str, today: date = EXTRACT_DATE, percent: float = TOP_PERCENT
 ) -> DataFrame:
     """List the top customers by revenue who have gone idle, with the share of revenue at stake."""
-    return customers.top_customers_at_risk(activity_of(spark, source, today), percent)
+    return customers.top_customers_at_risk(activity_of(open_shop(spark, source), today), percent)
 
 
 def churn_risk_history(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
@@ -32,7 +32,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
     """Score every paying customer from 1 to 5 on recency, frequency and revenue, relative to all others."""
-    return retention.rfm_scores(activity_of(spark, source, today))
+    return retention.rfm_scores(activity_of(open_shop(spark, source), today))
 
 
 def merge_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:

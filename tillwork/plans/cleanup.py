@@ -11,7 +11,7 @@ from tillwork.functions.dates import instant
 from tillwork.operators import cleanup, customers
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans.publishing import publish
-from tillwork.plans.reports import CUSTOMER_SUMMARY
+from tillwork.plans.reports import CUSTOMER_SUMMARY, activity_of
 from tillwork.session import concurrently, staged
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS
@@ -89,7 +89,7 @@ def refresh_customer_revenue(
 
     def refresh(draft: Draft) -> None:
         orders = draft.orders
-        activity = customers.customer_activity(draft.customers, orders, today)
+        activity = activity_of(draft, today)
         doomed = cleanup.deleted_orders(orders, today, days_threshold).select("order_id", "customer_id")
         summary, deleted = concurrently(
             spark, partial(draft.put, CUSTOMER_SUMMARY, customers.revenue_summary(activity)), partial(staged, spark, doomed)

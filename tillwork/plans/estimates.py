@@ -22,7 +22,7 @@ def approx_unique_customers(spark: SparkSession, source: str, target: str | None
 
 def approx_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the revenue needed to be among the top 1 to 50 percent of customers, and each group's share."""
-    return estimates.revenue_cutoffs(activity_of(spark, source))
+    return estimates.revenue_cutoffs(activity_of(open_shop(spark, source)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwork.clock import EXTRACTED_AT
 from tillwork.operators import catalog, intake
 from tillwork.operators.joins import lookup
 from tillwork.plans.publishing import publish
-from tillwork.sources.store import Draft, Snapshot
+from tillwork.sources.store import Draft, Snapshot, open_shop
 from tillwork.sources.tables import (
     CUSTOMERS,
     LINES,
@@ -90,6 +90,19 @@ def insert_order_items(spark: SparkSession, source: str, target: str | None = No
     return _insert(spark, source, target, NEW_LINES, LINES, vet)
 
 
+def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+    """Insert any rows into a table of the store, with defaults for the columns they lack, and return them.
+
+    The rows get new ids in the order of their values. They are not checked against the constraints.
+    """
+    draft = Draft(open_shop(rows.sparkSession, store), store)
+    complete = intake.apply_defaults(rows, table, now)
+    keyed = intake.assign_ids(complete, table.key, intake.highest_id(draft.read(table), table), table.columns[1:])
+    draft.append(table, keyed)
+    draft.publish()
+    return keyed.to(table.schema)
+
+
 def upsert_products(
     spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
 ) -> DataFrame:

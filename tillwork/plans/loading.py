@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE
@@ -16,7 +16,16 @@ from tillwork.session import concurrently
 from tillwork.sources import synthetic
 from tillwork.sources.layout import LOOKUP_LAYOUTS, ORDER_MONTH, Layout
 from tillwork.sources.store import Draft, Snapshot, open_shop
-from tillwork.sources.tables import BUSINESS_TABLES, CUSTOMERS, LINES, ORDERS, PRODUCTS, STORED_TABLES, Table
+from tillwork.sources.tables import (
+    BUSINESS_TABLES,
+    CUSTOMERS,
+    LINES,
+    ORDERS,
+    PRICE_HISTORY,
+    PRODUCTS,
+    STORED_TABLES,
+    Table,
+)
 
 LINE_FACTS = "order_line_facts"
 FACTS_LAYOUT = Layout(ORDER_MONTH, spread_by=["product_id", "order_item_id"], sort_by=["product_id", "order_date"])
@@ -86,6 +95,21 @@ def register_views(spark: SparkSession, source: str, today: date = EXTRACT_DATE)
     return list(views)
 
 
+def generate_shop(spark: SparkSession, target: str, scale: int = 1, seed: int = 0) -> DataFrame:
+    """Publish a made-up shop with 100 customers, 50 products and 400 orders per unit of scale, and summarize it."""
+    draft = Draft(Snapshot(spark, location="generated"), target)
+    draft.put_all(
+        {
+            CUSTOMERS: synthetic.generate_customers(spark, range(1, 100 * scale + 1)),
+            PRODUCTS: synthetic.generate_products(spark, range(1, 50 * scale + 1), seed),
+            ORDERS: synthetic.generate_orders(spark, [cohort.scaled(scale) for cohort in synthetic.COHORTS], seed),
+            PRICE_HISTORY: PRICE_HISTORY.empty(spark),
+        }
+    )
+    draft.put(LINES, synthetic.generate_lines(draft.orders, draft.products, seed))
+    return _summary(draft.publish())
+
+
 def generate_order_items(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Make up one priced line for every order from the catalog, to fill a demo or load-test shop."""
     shop = open_shop(spark, source)
@@ -93,7 +117,7 @@ def generate_order_items(spark: SparkSession, source: str, seed: int = 0) -> Dat
 
 
 def _summary(shop: Snapshot) -> DataFrame:
-    def row_count(rows: DataFrame):
+    def row_count(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
     return shop.orders.agg(F.count("*").alias("total_orders"), total("total_amount").alias("revenue")).select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE
 from tillwork.learning import anomalies, categories, clusters, customers, demand, recommend, response
-from tillwork.operators.customers import customer_activity
 from tillwork.operators.pricing import stale_prices
 from tillwork.plans.publishing import publish
+from tillwork.plans.reports import activity_of
 from tillwork.session import staged
 from tillwork.sources.store import Draft, Snapshot, open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS, Table
@@ -57,7 +57,7 @@ def cluster_customers(
     """
 
     def assign(shop: Snapshot) -> DataFrame:
-        return clusters.cluster_customers(customer_activity(shop.customers, shop.orders, today), count)
+        return clusters.cluster_customers(activity_of(shop, today), count)
 
     return _with_report(spark, source, target, [CUSTOMERS, ORDERS], "customer_clusters", assign, clusters.cluster_profiles)
 

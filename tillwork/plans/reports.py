@@ -14,65 +14,81 @@ from tillwork.operators.customers import TOP_PERCENT
 from tillwork.operators.joins import stacked
 from tillwork.plans.publishing import publish
 from tillwork.session import concurrently, staged
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, Snapshot, open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS
 
 CUSTOMER_SUMMARY = "customer_revenue_summary"
 
-
-def activity_of(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
-    """Read the per-customer figures that the customer reports start from."""
-    shop = open_shop(spark, source)
+# The reports of a full run, in order, each made from the shop and its customer activity.
+REPORTS: dict[str, Callable[[Snapshot, DataFrame], DataFrame]] = {
+    CUSTOMER_SUMMARY: lambda _, activity: customers.revenue_summary(activity),
+    "top_customers": lambda _, activity: customers.top_customers(activity),
+    "revenue_concentration": lambda _, activity: customers.revenue_concentration(activity),
+    "top_percent_customers": lambda _, activity: customers.top_percent_customers(activity),
+    "revenue_by_segment": lambda _, activity: customers.revenue_by_segment(activity),
+    "revenue_by_loyalty_tier": lambda _, activity: customers.revenue_by_loyalty_tier(activity),
+    "top_products": lambda shop, _: products.top_products(shop.products, shop.lines),
+    "category_performance": lambda shop, _: products.category_performance(shop.products, shop.lines),
+    "slow_moving_products": lambda shop, _: products.slow_moving_products(shop.products, shop.lines),
+    "purchase_frequency": lambda _, activity: customers.purchase_frequency(activity),
+    "churn_risk": lambda _, activity: customers.churn_risk(activity),
+    "monthly_revenue": lambda shop, _: sales.monthly_revenue(shop.orders),
+    "discount_effectiveness": lambda shop, _: sales.discount_effectiveness(shop.orders),
+    "executive_summary": lambda shop, activity: customers.executive_summary(activity, shop.orders),
+}
+
+
+def activity_of(shop: Snapshot, today: date = EXTRACT_DATE) -> DataFrame:
+    """Return the per-customer figures that the customer reports start from."""
     return customers.customer_activity(shop.customers, shop.orders, today)
 
 
 def customer_revenue_summary(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
     """Show order count, revenue, average order value and recency for every customer, also as a SQL view."""
-    summary = customers.revenue_summary(activity_of(spark, source, today))
+    summary = customers.revenue_summary(activity_of(open_shop(spark, source), today))
     summary.createOrReplaceTempView(CUSTOMER_SUMMARY)
     return summary
 
 
 def top_customers(spark: SparkSession, source: str, today: date = EXTRACT_DATE, count: int = 20) -> DataFrame:
     """List the customers with the highest revenue."""
-    return customers.top_customers(activity_of(spark, source, today), count)
+    return customers.top_customers(activity_of(open_shop(spark, source), today), count)
 
 
 def revenue_concentration(spark: SparkSession, source: str, percent: float = TOP_PERCENT) -> DataFrame:
     """Show what share of revenue comes from the top paying customers."""
-    return customers.revenue_concentration(activity_of(spark, source), percent)
+    return customers.revenue_concentration(activity_of(open_shop(spark, source)), percent)
 
 
 def top_percent_customers(spark: SparkSession, source: str, percent: float = TOP_PERCENT) -> DataFrame:
     """List the top paying customers, each with an exact revenue rank and percentile."""
-    return customers.top_percent_customers(activity_of(spark, source), percent)
+    return customers.top_percent_customers(activity_of(open_shop(spark, source)), percent)
 
 
 def revenue_by_segment(spark: SparkSession, source: str) -> DataFrame:
     """Show customers, revenue and revenue share per customer segment."""
-    return customers.revenue_by_segment(activity_of(spark, source))
+    return customers.revenue_by_segment(activity_of(open_shop(spark, source)))
 
 
 def revenue_by_loyalty_tier(spark: SparkSession, source: str) -> DataFrame:
     """Show customers, revenue and revenue share per loyalty tier."""
-    return customers.revenue_by_loyalty_tier(activity_of(spark, source))
+    return customers.revenue_by_loyalty_tier(activity_of(open_shop(spark, source)))
 
 
 def purchase_frequency(spark: SparkSession, source: str) -> DataFrame:
     """Group the customers and their revenue by how often they have ordered."""
-    return customers.purchase_frequency(activity_of(spark, source))
+    return customers.purchase_frequency(activity_of(open_shop(spark, source)))
 
 
 def churn_risk(spark: SparkSession, source: str, today: date = EXTRACT_DATE, count: int = 20) -> DataFrame:
     """List the paying customers who have been idle longest, with their churn risk."""
-    return customers.churn_risk(activity_of(spark, source, today), count)
+    return customers.churn_risk(activity_of(open_shop(spark, source), today), count)
 
 
 def executive_summary(spark: SparkSession, source: str, percent: float = TOP_PERCENT) -> DataFrame:
     """Give the headline figures on customers, delivered orders, revenue and concentration in eight lines."""
     shop = open_shop(spark, source)
-    activity = customers.customer_activity(shop.customers, shop.orders, EXTRACT_DATE)
-    return customers.executive_summary(activity, shop.orders, percent)
+    return customers.executive_summary(activity_of(shop), shop.orders, percent)
 
 
 def top_products(spark: SparkSession, source: str, count: int = 15) -> DataFrame:
@@ -110,34 +126,18 @@ def run_revenue_reports(
 
     The orders are totalled per customer once, for all nine customer reports.
     """
-    reports: dict[str, Callable[[], DataFrame]] = {}
 
     def write(draft: Draft) -> None:
-        orders, catalog, lines = draft.orders, draft.products, draft.lines
-        activity = staged(spark, customers.customer_activity(draft.customers, orders, today))
-        reports.update(
-            {
-                CUSTOMER_SUMMARY: partial(customers.revenue_summary, activity),
-                "top_customers": partial(customers.top_customers, activity),
-                "revenue_concentration": partial(customers.revenue_concentration, activity),
-                "top_percent_customers": partial(customers.top_percent_customers, activity),
-                "revenue_by_segment": partial(customers.revenue_by_segment, activity),
-                "revenue_by_loyalty_tier": partial(customers.revenue_by_loyalty_tier, activity),
-                "top_products": partial(products.top_products, catalog, lines),
-                "category_performance": partial(products.category_performance, catalog, lines),
-                "slow_moving_products": partial(products.slow_moving_products, catalog, lines),
-                "purchase_frequency": partial(customers.purchase_frequency, activity),
-                "churn_risk": partial(customers.churn_risk, activity),
-                "monthly_revenue": partial(sales.monthly_revenue, orders),
-                "discount_effectiveness": partial(sales.discount_effectiveness, orders),
-                "executive_summary": partial(customers.executive_summary, activity, orders),
-            }
-        )
-        concurrently(spark, *(lambda name=name: draft.put(name, reports[name]()) for name in reports))
+        activity = staged(spark, activity_of(draft, today))
+
+        def write_report(name: str) -> None:
+            draft.put(name, REPORTS[name](draft, activity))
+
+        concurrently(spark, *(partial(write_report, name) for name in REPORTS))
 
     published = publish(spark, source, target, write, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES])
     published.read(CUSTOMER_SUMMARY).createOrReplaceTempView(CUSTOMER_SUMMARY)
-    return stacked(_index_entry(number, name, published.read(name)) for number, name in enumerate(reports, start=1))
+    return stacked(_index_entry(number, name, published.read(name)) for number, name in enumerate(REPORTS, start=1))
 
 
 def _index_entry(number: int, name: str, report: DataFrame) -> DataFrame:

@@ -15,12 +15,6 @@ class Folder:
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
 
-    def names(self) -> list[str]:
-        """List the files and folders directly inside."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
-
     def holds(self, name: str) -> bool:
         """Tell whether a file or folder of that name lies inside."""
         return self._files.exists(self._child(name))

@@ -102,9 +102,7 @@ class Snapshot:
     @property
     def quality_log(self) -> DataFrame:
         """The quality log, which is empty for a shop that was never checked."""
-        if self.has(tables.QUALITY_LOG):
-            return self.read(tables.QUALITY_LOG)
-        return self.spark.createDataFrame([], tables.QUALITY_LOG.schema)
+        return self.read(tables.QUALITY_LOG) if self.has(tables.QUALITY_LOG) else tables.QUALITY_LOG.empty(self.spark)
 
 
 class Draft(Snapshot):

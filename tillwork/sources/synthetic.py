@@ -1,7 +1,7 @@
 """Made-up shop tables of any size, for demos and load tests. A seed fixes every row, however they are partitioned."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from itertools import accumulate
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACTED_AT
+from tillwork.functions.dates import instant
 from tillwork.functions.random import pick, uniform
 from tillwork.functions.statuses import DELIVERED
 from tillwork.operators.intake import apply_defaults, assign_ids, line_prices
@@ -35,9 +36,15 @@ class Cohort:
     ship_modes: Sequence[str]
     shipping_days: int
 
+    def scaled(self, factor: int) -> "Cohort":
+        """Return the same cohort for a shop with that many times the customers."""
+        ids = range(self.customer_ids.start * factor, self.customer_ids.stop * factor)
+        return replace(self, orders=self.orders * factor, customer_ids=ids)
+
 
 MEDIUM_SPENDERS = Cohort(150, range(3, 43), (200, 1000), range(15), ("Standard", "Express"), shipping_days=2)
 LOW_SPENDERS = Cohort(250, range(40, 100), (50, 350), range(10), ("Standard",), shipping_days=3)
+COHORTS = (MEDIUM_SPENDERS, LOW_SPENDERS)
 
 
 def generate_customers(spark: SparkSession, ids: range = range(1, 101)) -> DataFrame:
@@ -70,13 +77,11 @@ def generate_products(
         cost=_between(10, 110, seed, "cost"),
         supplier=F.lit("Generic Supplier"),
         stock_quantity=pick(range(10, 210), seed, "stock", "id"),
-        last_updated=F.lit(now),
+        last_updated=instant(now),
     )
 
 
-def generate_orders(
-    spark: SparkSession, cohorts: Sequence[Cohort] = (MEDIUM_SPENDERS, LOW_SPENDERS), seed: int = 0
-) -> DataFrame:
+def generate_orders(spark: SparkSession, cohorts: Sequence[Cohort] = COHORTS, seed: int = 0) -> DataFrame:
     """Make up delivered orders. Ship dates are drawn on their own, which gives the date check something to find."""
     first_ids = accumulate((cohort.orders for cohort in cohorts), initial=1)
     return stacked(

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -56,6 +58,10 @@ class Table:
     def type_of(self, column: str) -> DataType:
         return self.schema[column].dataType
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """Return the table without rows."""
+        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema))
+
 
 def require_columns(name: str, expected: StructType, found: StructType) -> None:
     """Refuse a table that lacks an expected column or gives it another type."""
