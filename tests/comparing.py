@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillwork.sources.tables import FEEDS, STORED_TABLES
+from tillwork.statements import statement
 
 
 def query(extract: str, sql: str, **results: DataFrame) -> pa.Table:
@@ -24,6 +25,11 @@ def query(extract: str, sql: str, **results: DataFrame) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def stated(extract: str, name: str) -> pa.Table:
+    """Run the library's SQL statement of that name over an extract."""
+    return query(extract, statement(name))
+
+
 def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     """Return the rows as tuples, with timestamps as plain UTC, sorted unless their order matters."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -12,10 +12,16 @@ from tillwork.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.ui.showConsoleProgress": "false",
+        # With this, a join that has lost its keys fails instead of pairing all rows.
+        "spark.sql.crossJoin.enabled": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -94,7 +94,8 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
         if product_id in catalog and rng.random() < 0.3:
             return [product_id, *catalog[product_id]]
         name, category, subcategory, _, *rest = product()
-        return [product_id, choice([name] * 9 + [None]), category, subcategory, number([None, "1.005", "1.0149", "-2.345"]), *rest]
+        name, unrounded_price = choice([name] * 9 + [None]), number([None, "1.005", "1.0149", "-2.345"])
+        return [product_id, name, category, subcategory, unrounded_price, *rest]
 
     def omitted(*fields: str) -> list[str] | None:
         return choice([None, [], list(fields), [choice(fields)]])
@@ -127,7 +128,14 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
         ),
         tables.NEW_CUSTOMERS: (
             ids(400),
-            lambda _: [moment(), choice([*NAMES, None]), *person()[1:], choice(DATE_TEXTS), *home(), omitted("loyalty_tier")],
+            lambda _: [
+                moment(),
+                choice([*NAMES, None]),
+                *person()[1:],
+                choice(DATE_TEXTS),
+                *home(),
+                omitted("loyalty_tier"),
+            ],
         ),
         tables.NEW_ORDERS: (
             ids(400),

@@ -4,13 +4,12 @@ from fractions import Fraction
 
 import pytest
 
-from tests.comparing import assert_same, query, rows_of
+from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import write_shop
 from tillwork.operators.baskets import frequent_product_sets, product_pairs
 from tillwork.plans import analysis
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import LINES
-from tillwork.statements import statement
 
 
 def shop_of(folder, baskets) -> str:
@@ -50,7 +49,22 @@ def sets_by_search(source: str, needed: int) -> list[tuple]:
 @pytest.mark.parametrize("pairing_limit", [0, 10, 50, 500])
 def test_pairs_are_the_same_wherever_the_pairing_limit_lies(spark, mixed_baskets, pairing_limit):
     pairs = product_pairs(open_shop(spark, mixed_baskets).lines, pairing_limit=pairing_limit)
-    assert_same(pairs, query(mixed_baskets, statement("product_pairs")))
+    assert_same(pairs, stated(mixed_baskets, "product_pairs"))
+
+
+@pytest.mark.parametrize("min_orders", [1, 3, 4])
+def test_oversized_baskets_count_in_full_for_any_minimum(spark, mixed_baskets, min_orders):
+    lines = open_shop(spark, mixed_baskets).lines
+    paired_out = product_pairs(lines, min_orders=min_orders)
+    assert_same(product_pairs(lines, min_orders=min_orders, pairing_limit=10), paired_out)
+
+
+def test_a_huge_basket_is_not_paired_out_even_if_other_oversized_ones_tell_its_products_apart(spark, tmp_path):
+    """The couples make 20,000 kinds, which all meet in the huge basket."""
+    couples = [(first, first + 1) for first in range(0, 40_000, 2)]
+    lines = open_shop(spark, shop_of(tmp_path, [range(40_000), *couples])).lines
+    pairs = product_pairs(lines, pairing_limit=1).select("product_id", "companion_id", "orders_together")
+    assert sorted(rows_of(pairs)) == [(product_id, product_id ^ 1, 2) for product_id in range(40_000)]
 
 
 def test_huge_baskets_are_not_paired_out(spark, tmp_path):

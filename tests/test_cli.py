@@ -13,7 +13,8 @@ def test_options_become_the_jobs_arguments():
     options = {"source": "in", "target": "out", "now": datetime(2024, 7, 1, 12, tzinfo=UTC), "days_threshold": 30}
     assert cli.parse(arguments) == (cleanup.cleanup_orders, options, 20)
     assert cli.parse(["stream_dedupe_orders", "in", "--every", "1 minute"])[1]["pace"] == Pace(every="1 minute")
-    assert cli.parse(["write_order_line_facts", "in", "--months", "2024-06", "undated"])[1]["months"] == ["2024-06", None]
+    _, options, _ = cli.parse(["write_order_line_facts", "in", "--months", "2024-06", "undated"])
+    assert options["months"] == ["2024-06", None]
 
 
 def test_the_run_time_defaults_to_the_present():

@@ -4,7 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.comparing import assert_same, query, rows_of
+from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import write_shop
 from tillwork.clock import EXTRACTED_AT
 from tillwork.operators.discounts import DiscountPolicy
@@ -31,8 +31,10 @@ def one_customer(folder, tier: str | None, amounts: list[str], requested: list[i
 
 def served_one_by_one(source: str) -> list[tuple]:
     """Serve the requests the slow and obvious way."""
-    orders = {row["order_id"]: row for row in query(source, "FROM shop_orders LEFT JOIN shop_customers USING (customer_id)").to_pylist()}
-    requests = query(source, "SELECT DISTINCT * FROM discount_requests SEMI JOIN shop_orders USING (order_id) ORDER BY 2, 1")
+    with_tiers = query(source, "FROM shop_orders LEFT JOIN shop_customers USING (customer_id)")
+    orders = {row["order_id"]: row for row in with_tiers.to_pylist()}
+    in_turn = "SELECT DISTINCT * FROM discount_requests SEMI JOIN shop_orders USING (order_id) ORDER BY 2, 1"
+    requests = query(source, in_turn)
     served = []
     for request in requests.to_pylist():
         order = orders[request["order_id"]]
@@ -40,13 +42,16 @@ def served_one_by_one(source: str) -> list[tuple]:
         lifetime_value = sum(
             other["total_amount"] or 0
             for other in orders.values()
-            if other is not order and other["order_status"] == "Delivered" and other["customer_id"] == order["customer_id"] is not None
+            if other is not order
+            and other["order_status"] == "Delivered"
+            and other["customer_id"] == order["customer_id"] is not None
         )
         percent = {"Platinum": 15, "Gold": 10, "Silver": 5}.get(order["loyalty_tier"], 0)
         percent += 5 * ((amount or 0) > 1000) + 3 * (lifetime_value > 5000)
         if amount is not None:
             order["total_amount"] = (amount * (100 - percent) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
-        served.append((request["request_id"], order["order_id"], amount, lifetime_value, percent, order["total_amount"]))
+        final_amount = order["total_amount"]
+        served.append((request["request_id"], order["order_id"], amount, lifetime_value, percent, final_amount))
     return sorted(served)
 
 
@@ -67,7 +72,8 @@ def test_one_order_gets_a_receipt(spark, tmp_path):
     assert rows_of(discounts.apply_discounts(spark, source, order_ids=0)) == [
         (0, 1, "Platinum", "$3,200.00", 23, "$2,464.00", "$15,000.00", "Discount applied successfully")
     ]
-    assert discounts.apply_discounts(spark, source, order_ids=0, policy=DiscountPolicy(cap=20)).first().final_amount == "$2,560.00"
+    capped = discounts.apply_discounts(spark, source, order_ids=0, policy=DiscountPolicy(cap=20))
+    assert capped.first().final_amount == "$2,560.00"
     assert discounts.apply_discounts(spark, source, order_ids=99).isEmpty()
 
 
@@ -78,12 +84,13 @@ def test_a_policy_must_be_in_whole_percentages():
 
 def test_no_order_is_discounted_twice(spark, awkward_extract, store):
     for source in (awkward_extract, store, store):
-        assert_same(discounts.apply_discounts(spark, source, store), query(awkward_extract, statement("apply_discounts")))
+        assert_same(discounts.apply_discounts(spark, source, store), stated(awkward_extract, "apply_discounts"))
     expected = f"""
         SELECT o.* REPLACE (coalesce(q.quoted_amount, total_amount) AS total_amount,
                             coalesce(q.quoted_percent, discount_percent) AS discount_percent)
         FROM shop_orders o
-        LEFT JOIN (FROM ({statement("quote_discounts")}) SEMI JOIN discount_requests USING (order_id)) q USING (order_id)
+        LEFT JOIN (FROM ({statement("quote_discounts")}) SEMI JOIN discount_requests USING (order_id))
+            q USING (order_id)
     """
     assert_same(open_shop(spark, store).orders, query(awkward_extract, expected))
 

@@ -53,7 +53,8 @@ def test_sketches_stay_small_and_close_with_many_customers(spark):
 
 def test_revenue_cutoffs(spark, source):
     verdicts = f"""
-        SELECT bool_or(revenue = revenue_cutoff) AND paying_customers = count(*) AND total_company_revenue = sum(revenue)
+        SELECT bool_or(revenue = revenue_cutoff)
+           AND paying_customers = count(*) AND total_company_revenue = sum(revenue)
            AND count(*) FILTER (revenue > revenue_cutoff) <= ceil(count(*) * top_percent / 100) + count(*) / 1000 + 1
            AND top_customer_count >= ceil(count(*) * top_percent / 100) - count(*) / 1000 - 1
            AND top_customer_count = count(*) FILTER (revenue >= revenue_cutoff)

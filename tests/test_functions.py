@@ -34,7 +34,8 @@ def test_dollars_can_be_read_back(applied):
 
 def test_mean_rounds_an_exact_half_away_from_zero(spark):
     amounts = spark.createDataFrame([(Decimal("1.00"),), (Decimal("1.01"),), (None,)], "amount decimal(10,2)")
-    assert amounts.agg(money.mean("amount"), money.mean(-F.col("amount"))).first() == (Decimal("1.01"), Decimal("-1.01"))
+    means = amounts.agg(money.mean("amount"), money.mean(-F.col("amount")))
+    assert means.first() == (Decimal("1.01"), Decimal("-1.01"))
 
 
 def test_percentage_of_nothing_is_null(applied):
@@ -49,7 +50,8 @@ def test_top_group_size_is_exact(applied):
 
 
 def test_churn_levels_start_above_their_days(applied):
-    levels = {None: None, -1: "Active", 30: "Active", 31: "Low Risk", 60: "Low Risk", 90: "Medium Risk", 91: "High Risk"}
+    levels = {None: None, -1: "Active", 30: "Active", 31: "Low Risk"}
+    levels |= {60: "Low Risk", 61: "Medium Risk", 90: "Medium Risk", 91: "High Risk"}
     assert applied(churn_level, levels, "int") == levels
 
 

@@ -1,13 +1,17 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
 from itertools import pairwise
 
 import pytest
 
 from tests.comparing import assert_same, query, rows_of
-from tillwork.operators.identity import connected_components
-from tillwork.plans import analysis
+from tests.shops import write_shop
+from tillwork.operators.components import connected_components
+from tillwork.plans import analysis, standardize
+from tillwork.sources.store import open_shop
+from tillwork.sources.tables import CUSTOMERS
 
 
 def masters_by_search(source: str) -> dict[int, int]:
@@ -37,7 +41,8 @@ def test_groups_match_a_search(spark, request, source):
     assert dict(rows_of(merged.select("customer_id", "master_id"))) == masters_by_search(source)
     totals = """
         SELECT DISTINCT customer_id, master_id, count(DISTINCT customer_id) OVER person AS group_size,
-               count(order_id) OVER person AS group_orders, (sum(total_amount) OVER person)::DECIMAL(20, 2) AS group_revenue
+               count(order_id) OVER person AS group_orders,
+               (sum(total_amount) OVER person)::DECIMAL(20, 2) AS group_revenue
         FROM merged LEFT JOIN shop_orders USING (customer_id) WINDOW person AS (PARTITION BY master_id)
     """
     assert_same(merged, query(source, totals, merged=merged))
@@ -49,3 +54,31 @@ def test_long_chains_large_stars_and_loops(spark):
     links = spark.createDataFrame([*pairwise(shuffled), *pairwise(ascending), *star, *loops], "a long, b long")
     components = [range(1000), ascending, range(2000, 4001), range(5000, 5002)]
     assert dict(connected_components(links).collect()) == {node: nodes[0] for nodes in components for node in nodes[1:]}
+
+
+def test_a_master_inherits_what_it_lacks(spark, tmp_path):
+    # The person, email and phone number are made up.
+    accounts = [
+        {"customer_id": 1, "email": "", "phone": "555-0100", "loyalty_tier": "Staff", "city": "Xa"},
+        {"customer_id": 2, "email": "al@shop.example", "phone": "5550100", "registration_date": date(2023, 5, 1)},
+        {"customer_id": 3, "email": "AL@shop.example", "loyalty_tier": "Gold", "registration_date": date(2022, 1, 1)},
+        {"customer_id": 4, "loyalty_tier": "Platinum"},
+    ]
+    source = write_shop(tmp_path, {CUSTOMERS: [account | {"customer_name": "Al Bo"} for account in accounts]})
+    assert rows_of(standardize.consolidate_customers(spark, source)) == [
+        (1, "Al Bo", "al@shop.example", "555-0100", None, date(2022, 1, 1), "Xa", None, "Gold", 2)
+    ]
+
+
+def test_consolidating_loses_no_account_or_order_and_leaves_nothing_to_do(spark, awkward_extract, store):
+    merged = standardize.consolidate_customers(spark, awkward_extract, store)
+    assert standardize.consolidate_customers(spark, store, store).isEmpty()
+
+    masters = masters_by_search(awkward_extract)
+    before, after = open_shop(spark, awkward_extract), open_shop(spark, store)
+    closed = dict(rows_of(after.read(standardize.CLOSED_ACCOUNTS).select("customer_id", "master_id")))
+    assert closed == {account: master for account, master in masters.items() if account != master}
+    assert sorted(row[0] for row in rows_of(after.customers)) == sorted(set(masters.values()))
+    assert after.customers.join(merged, "customer_id", "anti").exceptAll(before.customers).isEmpty()
+    moved = [(order_id, masters.get(owner, owner), *rest) for order_id, owner, *rest in rows_of(before.orders)]
+    assert rows_of(after.orders) == moved

@@ -37,11 +37,13 @@ def test_accepted_rows_are_appended_once_and_the_others_quarantined(spark, awkwa
         assert_same(job(spark, source, store), query(awkward_extract, outcomes))
 
     shop, stored = open_shop(spark, store), open_shop(spark, awkward_extract).read(table)
-    accepted = query(awkward_extract, f"SELECT * EXCLUDE (intake_id, reject_reason) FROM ({outcomes}) WHERE reject_reason IS NULL")
+    inserted = f"SELECT * EXCLUDE (intake_id, reject_reason) FROM ({outcomes}) WHERE reject_reason IS NULL"
+    accepted = query(awkward_extract, inserted)
     assert stored.exceptAll(shop.read(table)).isEmpty()
     assert_same(shop.read(table).exceptAll(stored).select(accepted.column_names), accepted)
     rejected = f"SELECT DISTINCT m.*, reject_reason FROM {feed.name} m JOIN ({outcomes}) USING (intake_id)"
-    assert_same(shop.read(intake.quarantine_of(feed)), query(awkward_extract, f"{rejected} WHERE reject_reason IS NOT NULL"))
+    quarantined = shop.read(intake.quarantine_of(feed))
+    assert_same(quarantined, query(awkward_extract, f"{rejected} WHERE reject_reason IS NOT NULL"))
 
 
 def test_a_later_feed_may_overlap_an_earlier_one(spark, tmp_path, store):
@@ -60,8 +62,10 @@ def test_a_later_feed_may_overlap_an_earlier_one(spark, tmp_path, store):
 
 def test_appended_rows_get_defaults_only_for_missing_columns(spark, empty_extract, store):
     Draft(open_shop(spark, empty_extract), store).publish()
-    intake.append_rows(spark.createDataFrame([("Rake", Decimal("9.5"))], "product_name string, unit_price decimal(3,1)"), PRODUCTS, store)
-    intake.append_rows(spark.createDataFrame([("Hoe", None)], "product_name string, stock_quantity int"), PRODUCTS, store)
+    priced = spark.createDataFrame([("Rake", Decimal("9.5"))], "product_name string, unit_price decimal(3,1)")
+    uncounted = spark.createDataFrame([("Hoe", None)], "product_name string, stock_quantity int")
+    for rows in (priced, uncounted):
+        intake.append_rows(rows, PRODUCTS, store)
     stamp = EXTRACTED_AT.replace(tzinfo=None)
     assert rows_of(open_shop(spark, store).products) == [
         (1, "Rake", None, None, Decimal("9.50"), None, None, 0, stamp),

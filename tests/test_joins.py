@@ -6,17 +6,23 @@ from tests.settings import SHUFFLED_JOINS, session_settings
 from tillwork.operators.joins import flag_known, lookup
 
 
+@pytest.fixture(params=["bigint", "string"])
+def key_type(request) -> str:
+    return request.param
+
+
 @pytest.fixture
-def rows(spark):
+def rows(spark, key_type):
     """A third of the rows have one key, and a few have none."""
     number = F.col("id")
-    key = F.when(number % 3 == 0, 0).when(number % 50 != 1, number % 5000)
+    key = F.when(number % 3 == 0, 0).when(number % 50 != 1, number % 5000).cast(key_type)
     return spark.range(60_000, numPartitions=8).select(F.xxhash64(number).alias("value"), key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_lookup_gives_what_a_plain_join_gives(spark, rows, how):
-    entries = spark.range(4000).select(F.nullif("id", F.lit(7)).alias("key"), (F.col("id") * 2).alias("found"))
+def test_lookup_gives_what_a_plain_join_gives(spark, rows, key_type, how):
+    key = F.nullif("id", F.lit(7)).cast(key_type)
+    entries = spark.range(4000).select(key.alias("key"), (F.col("id") * 2).alias("found"))
     expected = rows.join(entries, "key", how)
     assert_same(lookup(rows, entries, "key", how).select(expected.columns), expected)
 

@@ -19,7 +19,8 @@ from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRO
 from tillwork.statements import statement
 
 AROUND_THE_CUTOFF = """
-    SELECT customer_id, (DATE '2024-04-01' - max(order_date) FILTER (past))::INT AS idle_days, bool_and(past) AS churned,
+    SELECT customer_id, (DATE '2024-04-01' - max(order_date) FILTER (past))::INT AS idle_days,
+           bool_and(past) AS churned,
            coalesce(sum(total_amount) FILTER (delivered AND past), 0)::DECIMAL(20, 2) AS past_revenue,
            coalesce(sum(total_amount) FILTER (delivered AND NOT past), 0)::DECIMAL(20, 2) AS actual_revenue
     FROM (SELECT *, order_date <= '2024-04-01' AS past, order_status = 'Delivered' AS delivered FROM shop_orders)
@@ -35,7 +36,11 @@ PURCHASES = """
 @pytest.fixture
 def report(spark, store):
     """Read one column of a published model report, by predictor."""
-    return lambda name, column: dict(open_shop(spark, store).read(f"{name}_report").select("predictor", column).collect())
+
+    def read(name: str, column: str) -> dict:
+        return dict(open_shop(spark, store).read(f"{name}_report").select("predictor", column).collect())
+
+    return read
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -73,9 +78,21 @@ def test_demand_forecast_beats_repeating_the_last_month(spark, extract, store, r
 @pytest.mark.parametrize(
     ("predict", "outcome", "last_day"),
     [
-        (lambda shop, orders: customers.predict_churn(shop.customers, orders, BACKTEST_CUTOFF), "churned", BACKTEST_CUTOFF),
-        (lambda shop, orders: customers.predict_value(shop.customers, orders, BACKTEST_CUTOFF), "actual_revenue", BACKTEST_CUTOFF),
-        (lambda shop, orders: demand.forecast_demand(shop.products, shop.lines, orders, BACKTEST_MONTH), "actual_units", date(2024, 5, 31)),
+        (
+            lambda shop, orders: customers.predict_churn(shop.customers, orders, BACKTEST_CUTOFF),
+            "churned",
+            BACKTEST_CUTOFF,
+        ),
+        (
+            lambda shop, orders: customers.predict_value(shop.customers, orders, BACKTEST_CUTOFF),
+            "actual_revenue",
+            BACKTEST_CUTOFF,
+        ),
+        (
+            lambda shop, orders: demand.forecast_demand(shop.products, shop.lines, orders, BACKTEST_MONTH),
+            "actual_units",
+            date(2024, 5, 31),
+        ),
     ],
     ids=["churn", "value", "demand"],
 )
@@ -101,7 +118,10 @@ def odd_source(request, tmp_path) -> str:
 
 def test_customer_models_score_everyone(spark, odd_source):
     facts = query(odd_source, AROUND_THE_CUTOFF)
-    for job, score, top in [(predictions.predict_churn, "churn_probability", 1), (predictions.predict_customer_value, "predicted_revenue", 1e12)]:
+    for job, score, top in [
+        (predictions.predict_churn, "churn_probability", 1),
+        (predictions.predict_customer_value, "predicted_revenue", 1e12),
+    ]:
         found = job(spark, odd_source)
         assert_same(found.drop(score), facts.select(found.drop(score).columns))
         assert found.toPandas()[score].between(0, top).all()
@@ -151,7 +171,9 @@ def test_clusters_are_tight_and_ordered_by_revenue(spark, extract, store):
 def checked_offers(spark, source: str, store: str) -> tuple[dict, dict, dict]:
     """Check the form of every list, and return the lists, the best-seller lists and the later purchases."""
     bought = query(source, PURCHASES).to_pandas()
-    past, later = (bought[bought.past == side].groupby("customer_id").product_id.agg(set).to_dict() for side in (True, False))
+    past, later = (
+        bought[bought.past == side].groupby("customer_id").product_id.agg(set).to_dict() for side in (True, False)
+    )
     buyers = bought[bought.past].groupby("product_id").size()
     popular = sorted(buyers.index, key=lambda product_id: (-buyers[product_id], product_id))
     baseline = {customer: set([p for p in popular if p not in owned][:10]) for customer, owned in past.items()}
@@ -169,7 +191,10 @@ def checked_offers(spark, source: str, store: str) -> tuple[dict, dict, dict]:
 
 def test_offers_are_personal_and_hit_more_often_than_best_sellers(spark, extract, store, report):
     lists, baseline, later = checked_offers(spark, extract, store)
-    hits = [sum(bool(offers & later.get(customer, set())) for customer, offers in each.items()) for each in (lists, baseline)]
+    hits = [
+        sum(bool(offers & later.get(customer, set())) for customer, offers in each.items())
+        for each in (lists, baseline)
+    ]
     assert hits[0] > hits[1]
     assert sum(lists[customer] != baseline[customer] for customer in lists) > 0.8 * len(lists)
     assert report("recommendations", "hits") == {"taste_groups": hits[0], "best_sellers": hits[1]}
@@ -195,7 +220,8 @@ def test_a_product_has_no_say_in_its_own_prediction(spark, small_extract):
     outcomes = set()
     for label in ("Toys", "One of a kind", None):
         relabelled = products.withColumn("category", F.when(chosen, label).otherwise(F.col("category")))
-        outcomes.add(categories.predict_categories(relabelled).where(chosen).select("predicted_category", "confidence").first())
+        predicted = categories.predict_categories(relabelled).where(chosen).first()
+        outcomes.add((predicted.predicted_category, predicted.confidence))
     assert len(outcomes) == 1
 
 
@@ -204,10 +230,13 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     orders, lines = [], []
     for number in range(400):
         quantity, price, discount = rng.randint(2, 4), Decimal(rng.randint(19, 21)), rng.randint(4, 6)
-        quantity, price, discount = {0: (300, price, 5), 1: (30, Decimal(2), 5), 2: (3, price, 90)}.get(number, (quantity, price, discount))
+        planted = {0: (300, price, 5), 1: (30, Decimal(2), 5), 2: (3, price, 90)}
+        quantity, price, discount = planted.get(number, (quantity, price, discount))
         amount = Decimal(60) if number == 0 else quantity * price * (2 if number == 3 else 1)
-        orders.append({"order_id": number, "customer_id": number % 20, "total_amount": amount, "discount_percent": Decimal(discount)})
-        lines.append({"order_item_id": number, "order_id": number, "product_id": number % 5, "quantity": quantity, "unit_price": price, "line_total": quantity * price})
+        order = {"order_id": number, "customer_id": number % 20}
+        orders.append(order | {"total_amount": amount, "discount_percent": Decimal(discount)})
+        line = {"order_item_id": number, "order_id": number, "product_id": number % 5}
+        lines.append(line | {"quantity": quantity, "unit_price": price, "line_total": quantity * price})
     products = [{"product_id": number, "product_name": "Rake", "unit_price": Decimal(20)} for number in range(5)]
     shop = open_shop(spark, write_shop(tmp_path, {ORDERS: orders, LINES: lines, PRODUCTS: products}))
 
@@ -227,11 +256,14 @@ def test_prices_follow_a_planted_elasticity(spark, tmp_path):
     for number in range(40):
         category, elasticity = [("Toys", -3), ("Tools", -0.5)][number % 2]
         price = Decimal(90 + number // 2)
-        content[PRODUCTS].append({"product_id": number, "product_name": "Rake", "category": category, "unit_price": price, "cost": Decimal(64) if number else None})
-        content[PRICE_HISTORY].append({"price_id": number, "product_id": number, "old_price": Decimal(100), "new_price": price, "effective_date": days_ago(300)})
+        product = {"product_id": number, "product_name": "Rake", "category": category}
+        content[PRODUCTS].append(product | {"unit_price": price, "cost": Decimal(64) if number else None})
+        change = {"price_id": number, "product_id": number, "effective_date": days_ago(300)}
+        content[PRICE_HISTORY].append(change | {"old_price": Decimal(100), "new_price": price})
         for age in sale_days:
             units = round(60 * (float(price) / 100) ** elasticity) if age < 300 else 60
-            content[LINES].append({"order_item_id": number * 1000 + age, "order_id": age, "product_id": number, "quantity": units})
+            line = {"order_item_id": number * 1000 + age, "order_id": age, "product_id": number, "quantity": units}
+            content[LINES].append(line)
 
     found = predictions.suggest_new_prices(spark, write_shop(tmp_path, content)).toPandas().set_index("product_id")
     assert found.groupby("category").elasticity.mean().to_dict() == pytest.approx({"Toys": -3, "Tools": -0.5}, abs=0.1)

@@ -6,12 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query
+from tests.comparing import assert_same, query, stated
 from tests.shops import awkward_tables, write_shop, write_table
 from tillwork.plans import loading, reports
 from tillwork.sources.store import MissingTableError, open_shop
 from tillwork.sources.tables import BUSINESS_TABLES, LINES, ORDERS, SchemaMismatchError
-from tillwork.statements import statement
 
 
 def files_read(rows) -> set[str]:
@@ -46,7 +45,10 @@ def test_one_month_of_orders_is_read_alone(spark, small_extract, store, capsys):
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda orders: orders.drop_columns("ship_mode"), lambda orders: orders.set_column(0, "order_id", pa.array([], "int32"))],
+    [
+        lambda orders: orders.drop_columns("ship_mode"),
+        lambda orders: orders.set_column(0, "order_id", pa.array([], "int32")),
+    ],
     ids=["missing column", "wrong type"],
 )
 def test_a_wrong_schema_publishes_nothing(spark, tmp_path, store, damage):
@@ -84,12 +86,12 @@ def test_views_answer_sql(spark, small_extract):
     assert "shop_orders" in loading.register_views(spark, small_extract)
     views = {name: name for name in ("customer_revenue_summary", "latest_quality_report", "quality_trends")}
     for view, name in (views | {"stale_pricing": "detect_stale_pricing"}).items():
-        assert_same(spark.sql(f"SELECT * FROM {view}"), query(small_extract, statement(name)))
+        assert_same(spark.sql(f"SELECT * FROM {view}"), stated(small_extract, name))
 
 
 def test_a_second_report_run_replaces_every_report(spark, small_extract, awkward_extract, store):
     for source in (small_extract, awkward_extract):
         reports.run_revenue_reports(spark, source, store)
     for name in reports.REPORTS:
-        assert_same(open_shop(spark, store).read(name), query(awkward_extract, statement(name)))
-    assert_same(spark.table("customer_revenue_summary"), query(awkward_extract, statement("customer_revenue_summary")))
+        assert_same(open_shop(spark, store).read(name), stated(awkward_extract, name))
+    assert_same(spark.table("customer_revenue_summary"), stated(awkward_extract, "customer_revenue_summary"))

@@ -5,14 +5,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query
+from tests.comparing import assert_same, rows_of, stated
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT
 from tillwork.operators import cleanup as steps
 from tillwork.operators.customers import revenue_after_deletions
-from tillwork.plans import cleanup, discounts, nightly, pricing, quality, reports, standardize
+from tillwork.plans import cleanup, discounts, loading, nightly, pricing, quality, reports, standardize
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import ORDERS
-from tillwork.statements import statement
 
 TOMORROW = EXTRACTED_AT + timedelta(days=1)
 
@@ -30,6 +29,15 @@ def test_cleanup_publishes_what_its_four_steps_leave(spark, awkward_extract, sto
     assert_same(after.orders, steps.mark_incomplete_orders(orders, lines))
 
 
+def test_deleted_orders_are_archived_with_their_reason(spark, awkward_extract, store):
+    cleanup.cleanup_orders(spark, awkward_extract, store)
+    archived = open_shop(spark, store).read(cleanup.DELETED_ORDERS).where(F.col("action") != steps.DELETE_ORPHAN)
+    orders = open_shop(spark, awkward_extract).orders
+    assert_same(archived.select(ORDERS.columns), steps.deleted_orders(orders, EXTRACT_DATE))
+    announced = cleanup.cleanup_preview(spark, awkward_extract).select("row_id", "action", "kept_order_id")
+    assert set(rows_of(archived.select("order_id", "action", "kept_order_id"))) < set(rows_of(announced))
+
+
 def test_cleaning_clean_tables_changes_nothing(spark, awkward_extract, store):
     first = cleanup.cleanup_orders(spark, awkward_extract, store).first()
     second = cleanup.cleanup_orders(spark, store).first()
@@ -40,10 +48,10 @@ def test_cleaning_clean_tables_changes_nothing(spark, awkward_extract, store):
 
 def test_cleanup_that_stops_between_its_tables_publishes_neither(spark, awkward_extract, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(steps, "remove_orphan_lines", stop)
+        patch.setattr(steps, "remaining_lines", stop)
         cleanup.cleanup_orders(spark, awkward_extract, store)
     assert not open_shop(spark, store).has(ORDERS)
-    assert_same(cleanup.cleanup_orders(spark, awkward_extract, store), query(awkward_extract, statement("cleanup_orders")))
+    assert_same(cleanup.cleanup_orders(spark, awkward_extract, store), stated(awkward_extract, "cleanup_orders"))
 
 
 def test_a_refreshed_summary_equals_a_fresh_one(spark, awkward_extract, tmp_path, store):
@@ -54,18 +62,19 @@ def test_a_refreshed_summary_equals_a_fresh_one(spark, awkward_extract, tmp_path
     refreshed = shop.read(reports.CUSTOMER_SUMMARY)
     assert_same(refreshed, reports.customer_revenue_summary(spark, cleaned))
 
-    again = revenue_after_deletions(refreshed, shop.orders, steps.deleted_orders(shop.orders, EXTRACT_DATE), EXTRACT_DATE)
+    deleted = steps.deleted_orders(shop.orders, EXTRACT_DATE)
+    again = revenue_after_deletions(refreshed, shop.orders, deleted, EXTRACT_DATE)
     assert again.exceptAll(refreshed).isEmpty()
 
 
 def test_standardization_publishes_three_tables_and_is_not_repeated(spark, awkward_extract, store):
     for source in (awkward_extract, store):
-        assert_same(standardize.standardize_data(spark, source, store), query(awkward_extract, statement("standardize_data")))
+        assert_same(standardize.standardize_data(spark, source, store), stated(awkward_extract, "standardize_data"))
     shop = open_shop(spark, store)
-    assert_same(shop.customers, query(awkward_extract, statement("standardize_customers")).drop_columns("changed"))
-    assert_same(shop.products, query(awkward_extract, statement("standardize_products")).drop_columns("changed"))
+    assert_same(shop.customers, stated(awkward_extract, "standardize_customers").drop_columns("changed"))
+    assert_same(shop.products, stated(awkward_extract, "standardize_products").drop_columns("changed"))
     totals = ["order_id", "total_amount"]
-    assert_same(shop.orders.select(totals), query(awkward_extract, statement("reconcile_order_totals")).select(totals))
+    assert_same(shop.orders.select(totals), stated(awkward_extract, "reconcile_order_totals").select(totals))
     assert standardize.standardize_customers(spark, store).where("changed").isEmpty()
     assert standardize.reconcile_order_totals(spark, store).where("changed").isEmpty()
 
@@ -74,7 +83,7 @@ def test_stale_prices_come_with_summaries_and_a_view(spark, awkward_extract, sto
     flagged = pricing.detect_stale_pricing(spark, awkward_extract, store)
     assert_same(spark.table("stale_pricing"), flagged)
     for name in (pricing.STALE_SUMMARY, pricing.STALE_BY_CATEGORY):
-        assert_same(open_shop(spark, store).read(name), query(awkward_extract, statement(name)))
+        assert_same(open_shop(spark, store).read(name), stated(awkward_extract, name))
 
 
 def test_a_shorter_limit_brings_up_prices_to_monitor(spark, awkward_extract):
@@ -107,7 +116,8 @@ def test_a_night_resumed_after_every_stage_equals_an_unbroken_one(spark, awkward
                     nightly.nightly_maintenance(spark, awkward_extract, store)
 
     resumed, expected = open_shop(spark, store), open_shop(spark, unbroken)
-    assert {cleanup.SUMMARY, standardize.SUMMARY, discounts.RECEIPTS, pricing.STALE, quality.RUN_SUMMARY} < set(resumed.files)
+    summaries = {cleanup.SUMMARY, standardize.SUMMARY, discounts.RECEIPTS, pricing.STALE, quality.RUN_SUMMARY}
+    assert summaries < set(resumed.files)
     for name in expected.files:
         assert_same(resumed.read(name), expected.read(name))
 
@@ -121,3 +131,11 @@ def test_the_next_night_neither_loses_nor_doubles_a_discount(spark, small_extrac
     same_terms = second.join(first.withColumnRenamed("total_amount", "before"), ["order_id", "discount_percent"])
     assert same_terms.count() > 0.99 * second.count()
     assert same_terms.where(~F.equal_null("total_amount", "before")).isEmpty()
+
+
+def test_a_night_on_a_loaded_store_keeps_its_layout(spark, awkward_extract, store):
+    loading.load_store(spark, awkward_extract, store)
+    orders = nightly.nightly_maintenance(spark, store, store)
+    assert_same(orders, stated(awkward_extract, "nightly_maintenance"))
+    june = orders.where(F.col("order_date").between("2024-06-01", "2024-06-30"))
+    assert_same(open_shop(spark, store).read(ORDERS, partitions=["2024-06"]), june)

@@ -21,7 +21,10 @@ def rows(spark, request):
 def test_numbered(rows):
     order = [F.desc("value"), "id"]
     expected = rows.withColumns(
-        {"place": F.row_number().over(Window.orderBy(*order)).cast("bigint"), "of": F.count("*").over(Window.partitionBy())}
+        {
+            "place": F.row_number().over(Window.orderBy(*order)).cast("bigint"),
+            "of": F.count("*").over(Window.partitionBy()),
+        }
     )
     assert_same(numbered(rows, order, "place", out_of="of"), expected)
 

@@ -22,7 +22,8 @@ def peeled_by_hand(source: str) -> list[tuple]:
         ]
         if not flagged:
             return sorted(found)
-        found += [(order["order_id"], order["customer_id"], order["total_amount"], number, threshold) for order in flagged]
+        for order in flagged:
+            found.append((order["order_id"], order["customer_id"], order["total_amount"], number, threshold))
         remaining = [order for order in remaining if order not in flagged]
 
 

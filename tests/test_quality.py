@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query, rows_of
+from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import write_shop, write_table
 from tillwork.clock import EXTRACTED_AT
 from tillwork.plans import quality
@@ -31,7 +31,8 @@ def test_a_family_appends_its_failures_and_expires_nothing(spark, tmp_path, stor
     source = write_shop(tmp_path / "extract", {CUSTOMERS: [customer], QUALITY_LOG: [old]})
     assert quality.check_missing_data(spark, source, store).count() == 4
     log = open_shop(spark, store).quality_log.select("log_id", "check_name", "issue_details")
-    assert rows_of(log) == [(41, "Old", None), (42, "Missing Customer Phones", "1 customers have missing phone numbers")]
+    added = (42, "Missing Customer Phones", "1 customers have missing phone numbers")
+    assert rows_of(log) == [(41, "Old", None), added]
 
 
 def test_a_shop_without_a_log_starts_one(spark, tmp_path, store):
@@ -44,7 +45,7 @@ def test_a_shop_without_a_log_starts_one(spark, tmp_path, store):
 def test_a_repeated_run_logs_once_but_a_later_one_logs_again(spark, awkward_extract, store):
     for source in (awkward_extract, store):
         log = quality.run_quality_checks(spark, source, store)
-        assert_same(log, query(awkward_extract, statement("run_quality_checks")))
+        assert_same(log, stated(awkward_extract, "run_quality_checks"))
     shop = open_shop(spark, store)
     assert_same(shop.read(quality.RUN_SUMMARY), quality.quality_run_summary(spark, store))
     assert_same(shop.read(quality.SEVERITY_SUMMARY), quality.quality_severity_summary(spark, store))
@@ -85,3 +86,16 @@ def test_a_sample_estimates_the_line_checks_and_repeats(spark, extract):
     assert query(extract, within_bounds, estimates=estimates).num_rows == 3
     assert estimates.select("records_sampled").distinct().count() == 1
     assert_same(quality.sampled_quality_rates(spark, extract), estimates)
+
+
+def test_a_second_quarantine_run_keeps_what_the_first_held_back(spark, awkward_extract, store):
+    for source in (awkward_extract, store):
+        held = quality.quarantine_bad_orders(spark, source, store)
+        assert_same(held, stated(awkward_extract, "quarantine_bad_orders"))
+
+
+def test_a_family_repeated_after_another_returns_its_own_results_and_logs_nothing(spark, awkward_extract, store):
+    quality.check_missing_data(spark, awkward_extract, store)
+    quality.check_data_consistency(spark, store, store)
+    assert_same(quality.check_missing_data(spark, store, store), stated(awkward_extract, "check_missing_data"))
+    assert open_shop(spark, store).version == 2

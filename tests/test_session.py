@@ -22,7 +22,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    rows = staged(spark, spark.range(3))
+    rows = staged(spark.range(3))
     assert rows.count() == 3
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 

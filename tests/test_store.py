@@ -3,12 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of
 from tests.shops import write_table
 from tillwork.sources import store as stores
-from tillwork.sources.layout import Layout
-from tillwork.sources.store import Draft, MissingTableError, open_shop
-from tillwork.sources.tables import DISCOUNT_REQUESTS, ORDERS
+from tillwork.sources.layout import LOOKUP_LAYOUTS, Layout
+from tillwork.sources.store import Draft, MissingTableError, open_shop, publishing
+from tillwork.sources.tables import DISCOUNT_REQUESTS, ORDERS, SchemaMismatchError
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_a_feed_dropped_into_a_store_replaces_the_one_it_was_loaded_with(spark,
 
 
 def test_merging_inserts_replaces_and_removes_across_compactions(spark, store, draft, pairs, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_MERGE_FOLDERS", 3)
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 3)
     batches = [{"a": 1, "b": 1, None: 1, "x": -1}, {"a": 2, None: 2}, {"b": -1}, {"c": 3}, {"b": 4, None: -1}, {}]
     expected = {}
     for batch in batches:
@@ -88,3 +88,58 @@ def test_replacing_partitions_leaves_the_others(spark, store, draft, pairs):
     shop = open_shop(spark, store)
     assert set(rows_of(shop.read("table"))) == {("a", 1), ("c/d", 2), (None, 2)}
     assert rows_of(shop.read("table", partitions=[None])) == [(None, 2)]
+
+
+def test_many_appends_are_combined_but_the_first_folder_is_never_rewritten(spark, store, draft, pairs, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 3)
+    folders = []
+    for value in range(7):
+        changes = draft()
+        assert rows_of(changes.append("table", pairs(("a", value)))) == [("a", value)]
+        folders.append(list(changes.publish().files_of("table").folders))
+    assert rows_of(open_shop(spark, store).read("table")) == [("a", value) for value in range(7)]
+    assert all(len(names) <= 3 and names[0] == folders[0][0] for names in folders)
+
+
+@pytest.mark.parametrize("layout", [None, LOOKUP_LAYOUTS[ORDERS]], ids=["plain", "by month"])
+def test_dividing_sends_each_row_to_one_table(spark, small_extract, store, layout):
+    large, huge = F.col("total_amount") > 100, F.col("total_amount") > 200
+    with publishing(spark, small_extract, store, reads=[ORDERS]) as changes:
+        orders = changes.put(ORDERS, changes.orders, layout)
+        changes.divide(ORDERS, orders.withColumn("note", F.lit("seen")), {"large": large, "huge": huge})
+    shop = open_shop(spark, store)
+    assert_same(shop.orders, orders.exceptAll(orders.where(large)))
+    assert_same(shop.read("large"), orders.where(large).withColumn("note", F.lit("seen")))
+    assert shop.read("huge").isEmpty()
+
+    with publishing(spark, store, store, reads=[ORDERS]) as changes:
+        widened = changes.orders.withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
+        changes.divide(ORDERS, widened, {"large": F.lit(True)})
+    shop = open_shop(spark, store)
+    assert shop.orders.isEmpty()
+    assert rows_of(shop.read("large")) == rows_of(orders)
+
+
+def test_a_job_that_fails_or_changes_nothing_adds_no_version(spark, small_extract, store, pairs):
+    Draft(open_shop(spark, small_extract), store).publish()
+    with pytest.raises(InterruptedError), publishing(spark, store, store, reads=[ORDERS]) as changes:
+        changes.put("table", pairs(("a", 1)))
+        raise InterruptedError
+    with publishing(spark, store, store, reads=[ORDERS]):
+        pass
+    assert open_shop(spark, store).version == 1
+
+
+def test_a_feed_dropped_into_a_store_is_verified(spark, small_extract, store):
+    Draft(open_shop(spark, small_extract), store).publish()
+    write_table(Path(store) / "discount_requests.parquet", ORDERS, [])
+    with pytest.raises(SchemaMismatchError, match="request_id should be bigint but is missing"):
+        open_shop(spark, store).verify(DISCOUNT_REQUESTS)
+
+
+def test_an_extract_may_be_partitioned(spark, small_extract, tmp_path):
+    orders = open_shop(spark, small_extract).orders
+    orders.write.partitionBy("order_status").parquet(str(tmp_path / "shop_orders.parquet"))
+    extract = open_shop(spark, str(tmp_path))
+    extract.verify(ORDERS)
+    assert_same(extract.orders, orders)

@@ -1,20 +1,22 @@
 """A stream must end up with the same tables whatever the order of arrival, the batches and the restarts."""
 
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query, rows_of
-from tests.shops import awkward_tables, write_table
-from tillwork.plans.intake import quarantine_of
+from tests.comparing import assert_same, query, rows_of, stated
+from tests.shops import awkward_tables, write_shop, write_table
+from tillwork.clock import EXTRACTED_AT
+from tillwork.plans.intake import insert_orders, quarantine_of
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import DISCOUNT_REQUESTS, LINES, NEW_LINES, NEW_ORDERS, ORDERS, PRODUCT_CHANGES, Table
 from tillwork.statements import statement
-from tillwork.streaming import catalog, orders, quality, revenue
-from tillwork.streaming.runner import STATE_DEFAULTS, Pace
+from tillwork.streaming import catalog, lanes, orders, quality, revenue
+from tillwork.streaming.runner import STATE_DEFAULTS, LostBatchError, Pace
 
 PARTS = 4
 
@@ -67,26 +69,26 @@ def rough_run(spark, tmp_path, store, monkeypatch):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_the_final_table_does_not_depend_on_the_run(rough_run, awkward_extract, job, streamed):
-    assert_same(rough_run(job, *streamed), query(awkward_extract, statement(job.__name__)))
+    assert_same(rough_run(job, *streamed), stated(awkward_extract, job.__name__))
 
 
 def test_discount_requests_are_served_or_quarantined_once(spark, rough_run, awkward_extract, store):
     receipts = rough_run(orders.stream_discount_requests, DISCOUNT_REQUESTS)
-    assert_same(receipts, query(awkward_extract, statement("stream_discount_requests")))
+    assert_same(receipts, stated(awkward_extract, "stream_discount_requests"))
     refused = "SELECT DISTINCT * FROM discount_requests ANTI JOIN shop_orders USING (order_id)"
     assert_same(open_shop(spark, store).read(quarantine_of(DISCOUNT_REQUESTS)), query(awkward_extract, refused))
 
 
 def test_edits_are_merged_or_quarantined_once(spark, rough_run, awkward_extract, store):
     products = rough_run(catalog.stream_product_upsert, PRODUCT_CHANGES)
-    assert_same(products, query(awkward_extract, statement("stream_product_upsert")))
+    assert_same(products, stated(awkward_extract, "stream_product_upsert"))
     unusable = "SELECT DISTINCT * FROM product_changes WHERE product_id IS NULL OR product_name IS NULL"
     assert_same(open_shop(spark, store).read(quarantine_of(PRODUCT_CHANGES)), query(awkward_extract, unusable))
 
 
 def test_failing_orders_are_counted_and_quarantined_once(spark, rough_run, awkward_extract, store):
     counts = rough_run(quality.stream_quality_monitor, ORDERS)
-    assert_same(counts, query(awkward_extract, statement("stream_quality_monitor")))
+    assert_same(counts, stated(awkward_extract, "stream_quality_monitor"))
     failures = open_shop(spark, store).read(quality.FAILING_ORDERS).select(F.explode("failed_checks"), "order_id")
     offenders = query(awkward_extract, f"SELECT check_name, row_id FROM ({statement('list_quality_offenders')})")
     assert rows_of(failures) == [row for row in rows_of(offenders) if row[0] in quality.MONITORED]
@@ -94,7 +96,7 @@ def test_failing_orders_are_counted_and_quarantined_once(spark, rough_run, awkwa
 
 def test_orders_are_inserted_once_under_lasting_ids(spark, rough_run, awkward_extract, store):
     outcomes = rough_run(orders.stream_order_intake, NEW_ORDERS)
-    in_one_batch = query(awkward_extract, statement("insert_orders"))
+    in_one_batch = stated(awkward_extract, "insert_orders")
     assert_same(outcomes.drop("order_id"), in_one_batch.drop_columns("order_id"))
     assert_same(outcomes.select("order_id"), in_one_batch.select(["order_id"]))
 
@@ -108,3 +110,45 @@ def test_state_goes_to_disk_without_changing_the_session(spark, small_extract, s
     revenue.stream_customer_revenue(spark, small_extract, store)
     assert "RocksDB" in (Path(store) / "checkpoints/customer_revenue/offsets/0").read_text()
     assert [spark.conf.get(key, None) for key in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
+
+
+def test_the_stream_passes_over_orders_that_the_batch_job_has_inserted(spark, awkward_extract, store):
+    inserted = insert_orders(spark, awkward_extract, store)
+    assert_same(orders.stream_order_intake(spark, awkward_extract, store), inserted)
+    assert_same(open_shop(spark, store).orders, open_shop(spark, store, version=1).orders)
+
+
+def test_an_order_keeps_the_price_of_its_first_request(spark, tmp_path, store):
+    source, requests = str(tmp_path / "source"), tmp_path / "source" / "discount_requests.parquet"
+    for request_id, amount in enumerate([2000, 10]):
+        order = {"order_id": 1, "total_amount": Decimal(amount)}
+        extract = write_shop(tmp_path / f"extract-{request_id}", {ORDERS: [order]})
+        Draft(open_shop(spark, extract), source).publish()
+        request = {"request_id": request_id, "sent_at": EXTRACTED_AT, "order_id": 1}
+        write_table(requests / f"{request_id}.parquet", DISCOUNT_REQUESTS, [request])
+        receipts = orders.stream_discount_requests(spark, source, store)
+    assert rows_of(receipts.drop("first_requested_at")) == [(1, 2, 2000, 5, 1900)]
+
+
+def test_sold_out_products_too_many_to_broadcast_give_the_same_alerts(spark, awkward_extract, monkeypatch):
+    monkeypatch.setattr(lanes, "BROADCAST_IDS", 0)
+    alerts = catalog.stream_zero_stock_demand(spark, awkward_extract)
+    assert_same(alerts, stated(awkward_extract, "stream_zero_stock_demand"))
+
+
+def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path, store):
+    arrivals = tmp_path / "shop_orders.parquet"
+    arrivals.mkdir()
+    assert orders.stream_dedupe_orders(spark, str(tmp_path), store).isEmpty()
+    write_table(arrivals / "0.parquet", ORDERS, [{"order_id": 1}])
+    assert orders.stream_dedupe_orders(spark, str(tmp_path), store).count() == 1
+
+
+def test_a_stream_refuses_a_target_that_has_lost_its_batches(spark, empty_extract, tmp_path, store):
+    arrivals = tmp_path / "shop_orders.parquet"
+    write_table(arrivals / "0.parquet", ORDERS, [{"order_id": 1}])
+    orders.stream_dedupe_orders(spark, str(tmp_path), store)
+    Draft(open_shop(spark, empty_extract), store).publish()
+    write_table(arrivals / "1.parquet", ORDERS, [{"order_id": 2}])
+    with pytest.raises(StreamingQueryException, match=LostBatchError.__name__):
+        orders.stream_dedupe_orders(spark, str(tmp_path), store)

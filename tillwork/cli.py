@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -70,7 +71,8 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., DataFra
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         for parameter in inspect.signature(job).parameters.values():
@@ -86,6 +88,8 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., DataFra
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     job, options, shown = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(tillwork.__name__).setLevel(logging.INFO)
     job(build_session(), **options).show(shown, truncate=60)
 
 

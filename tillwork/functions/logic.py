@@ -35,7 +35,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """Return the labels of all conditions that hold, as an array in the order given."""
-    return F.array_compact(F.array(*_labels(conditions)))
+    # Unlike array_compact, array_remove stays inside generated code.
+    return F.array_remove(F.array(*(label.otherwise("") for label in _labels(conditions))), "")
 
 
 def place_in(label: Column | str, order: Sequence[str]) -> Column:

@@ -12,11 +12,25 @@ PERCENT = DecimalType(5, 2)
 
 # Wide enough for any count or total, and narrow enough that a quotient keeps 17 decimal places.
 _OPERAND = DecimalType(21, 2)
+_HUNDREDTH = Decimal("0.01")
+
+
+def to_cents(amount: Column | str) -> Column:
+    """Return an amount as a whole number of cents."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Return a number of cents as an amount."""
+    return (cents * F.lit(_HUNDREDTH)).cast(TOTAL)
 
 
 def total(amount: Column | str) -> Column:
-    """Sum amounts, skipping nulls. The sum is null when there are none."""
-    return F.sum(amount).cast(TOTAL)
+    """Sum amounts, skipping nulls. The sum is null when there are none.
+
+    Adding whole cents is as exact as adding decimals, but faster and smaller to shuffle.
+    """
+    return from_cents(F.sum(to_cents(amount)))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -29,9 +43,14 @@ def quotient(dividend: Column, divisor: Column, result: DecimalType = TOTAL) ->
     return F.try_divide(dividend.cast(_OPERAND), divisor.cast(_OPERAND)).cast(result)
 
 
-def mean(value: Column | str, result: DecimalType = TOTAL) -> Column:
-    """Average the non-null values. Spark's own ``avg`` goes through doubles, which misrounds halves."""
-    return quotient(F.sum(value), F.count(value), result)
+def mean(amount: Column | str, result: DecimalType = TOTAL) -> Column:
+    """Average the non-null amounts. Spark's own ``avg`` goes through doubles, which misrounds halves."""
+    return quotient(total(amount), F.count(amount), result)
+
+
+def mean_count(count: Column | str, result: DecimalType = TOTAL) -> Column:
+    """Average the non-null whole numbers, such as days or issues, as exactly as `mean` does amounts."""
+    return quotient(F.sum(count), F.count(count), result)
 
 
 def percentage(part: Column, whole: Column, result: DecimalType = TOTAL) -> Column:
@@ -41,7 +60,7 @@ def percentage(part: Column, whole: Column, result: DecimalType = TOTAL) -> Colu
 
 def percent_of(amount: Column, percent: Column) -> Column:
     """Return ``percent`` percent of ``amount``, rounded to cents."""
-    return F.round(amount * percent * F.lit(Decimal("0.01")), 2)
+    return F.round(amount * percent * F.lit(_HUNDREDTH), 2)
 
 
 def less_percent(amount: Column, percent: Column) -> Column:

@@ -9,6 +9,7 @@ CANCELLED = "Cancelled"
 FAILED = "Failed"
 REFUNDED = "Refunded"
 INCOMPLETE = "Incomplete"
+STATUSES = (PENDING, DELIVERED, CANCELLED, FAILED, REFUNDED, INCOMPLETE)
 
 
 def is_delivered() -> Column:

@@ -1,4 +1,8 @@
-"""Scoring orders by how far they stray from what is usual for their customer and their products."""
+"""Scoring orders by how far they stray from what is usual for their customer and their products.
+
+The model is three sums per customer or product and measure. The orders and lines are read once to
+make these sums and once more to be scored against them.
+"""
 
 from collections.abc import Mapping
 
@@ -6,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.logic import first_label
+from tillwork.functions.money import total
 from tillwork.operators.joins import lookup
-from tillwork.session import materialize
+from tillwork.session import concurrently, staged
 
 # An order is suspect when one of its signals lies more standard deviations than this from the usual.
 SUSPECT_SCORE = 4.0
@@ -18,6 +23,8 @@ TOTAL_TOLERANCE = 0.05
 # No value is taken to be steadier than this, or a few cents off a fixed price would outscore everything.
 MIN_DEVIATION = 0.05
 
+REASONS = ("amount", "discount", "quantity", "price", "total")
+
 
 def score_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Give every order five signals in standard deviations, their maximum as its score, and the main reason.
@@ -26,69 +33,100 @@ def score_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
     that is unusual for a product, and a total unlike the sum of the lines. One that can't be
     computed is null, and an order without any scores 0.
     """
-    listed = lookup(lines, products.select("product_id", F.col("unit_price").alias("list_price")), "product_id")
-    line_measures = {"quantity_signal": _scale("quantity"), "price_signal": _scale("unit_price") - _scale("list_price")}
-    from_lines = (
-        _with_deviations(listed, "product_id", line_measures, keep=["order_id", "line_total"])
-        .groupBy("order_id")
-        .agg(*(F.max(signal).alias(signal) for signal in line_measures), F.sum("line_total").alias("lines_total"))
+    from_orders, from_lines = concurrently(
+        orders.sparkSession, lambda: _order_signals(orders, customers), lambda: _line_signals(lines, products)
     )
-
-    # Amounts are measured against the customer's segment, which is the best guess for a new customer.
-    segments = customers.select("customer_id", "customer_segment")
-    placed = lookup(orders, segments, "customer_id").fillna("", ["customer_segment"])
-    norms = placed.groupBy("customer_segment").agg(F.avg(_scale("total_amount")).alias("norm"))
-    order_measures = {
-        "amount_signal": _scale("total_amount") - F.col("norm"),
-        "discount_signal": F.col("discount_percent").cast("double"),
-    }
-    normed = lookup(placed, norms, "customer_segment")
-    from_orders = _with_deviations(normed, "customer_id", order_measures, keep=["order_id", "total_amount"])
-
-    gap = F.abs(_scale("total_amount") - _scale("lines_total")) / TOTAL_TOLERANCE
-    signals = {name: F.round(name, 3) for name in (*order_measures, *line_measures)} | {"total_signal": F.round(gap, 3)}
-    score = F.greatest(*signals, F.lit(0.0))
-    reasons = {name.removesuffix("_signal"): (F.col(name) == score) & (score > 0) for name in signals}
+    signals = {reason: F.round(reason, 3) for reason in REASONS}
+    score = F.greatest(*signals.values(), F.lit(0.0))
+    main_reason = first_label({reason: (signal == score) & (score > 0) for reason, signal in signals.items()})
     return (
         from_orders.join(from_lines, "order_id", "left")
-        .withColumns(signals)
+        .withColumn("total", F.abs(_scale("total_amount") - _scale("lines_total")) / TOTAL_TOLERANCE)
         .select(
             "order_id",
             "customer_id",
             "total_amount",
-            *signals,
+            *(signal.alias(f"{reason}_signal") for reason, signal in signals.items()),
             score.alias("anomaly_score"),
-            first_label(reasons).alias("main_reason"),
+            main_reason.alias("main_reason"),
             (score > SUSPECT_SCORE).alias("is_suspect"),
         )
     )
 
 
+def _order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """A customer without history is expected to spend like their segment."""
+    measures = {"amount": _scale("total_amount"), "discount": F.col("discount_percent").cast("double")}
+    segments = customers.select("customer_id", "customer_segment")
+    histories = staged(_histories(orders, "customer_id", measures).join(segments, "customer_id", "left"))
+    norm = F.try_divide(F.sum("amount_sum"), F.sum("amount_count"))
+    norms = staged(histories.groupBy("customer_segment").agg(norm.alias("norm")))
+    normed = lookup(histories, norms, "customer_segment")
+    return _with_deviations(orders, normed, "customer_id", measures, expected={"amount": F.col("norm")})
+
+
+def _line_signals(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """A product without history is expected to sell at its list price. An order takes its worst line's signals."""
+    measures = {"quantity": _scale("quantity"), "price": _scale("unit_price")}
+    listed = products.select("product_id", _scale("unit_price").alias("list_price"))
+    histories = staged(_histories(lines, "product_id", measures).join(listed, "product_id", "left"))
+    return (
+        _with_deviations(lines, histories, "product_id", measures, expected={"price": F.col("list_price")})
+        .groupBy("order_id")
+        .agg(*(F.max(name).alias(name) for name in measures), total("line_total").alias("lines_total"))
+    )
+
+
 def _scale(column: str) -> Column:
     """Like a logarithm, so that ratios count, but also defined for the zero and negative values to be caught."""
     return F.asinh(column)
 
 
-def _with_deviations(rows: DataFrame, owner: str, measures: Mapping[str, Column], keep: list[str]) -> DataFrame:
-    """Turn each measure into its distance, in standard deviations, from the mean of its owner's other rows.
+def _histories(rows: DataFrame, owner: str, measures: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(owner).agg(
+        *(
+            moment.alias(f"{name}_{kind}")
+            for name, value in measures.items()
+            for kind, moment in {"count": F.count(value), "sum": F.sum(value), "squares": F.sum(value * value)}.items()
+        )
+    )
+
+
+def _moments(name: str) -> tuple[Column, Column, Column]:
+    return F.col(f"{name}_count"), F.col(f"{name}_sum"), F.col(f"{name}_squares")
 
-    Leaving the row itself out keeps an outlier from excusing itself.
-    """
-    measured = materialize(rows.select(*keep, owner, *(value.alias(name) for name, value in measures.items())))
 
-    def sums(name: str) -> Column:
-        value = F.col(name)
-        return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+def _spread(name: str, centre: Column) -> Column:
+    """Aggregate the histories to the mean and the variance of a measure's distance from each owner's ``centre``."""
+    count, summed, squares = _moments(name)
+    rows = F.sum(F.when(centre.isNotNull(), count))
+    mean = F.try_divide(F.sum(summed - count * centre), rows)
+    mean_square = F.try_divide(F.sum(squares - 2 * centre * summed + count * centre * centre), rows)
+    return F.array(F.zeroifnull(mean), F.zeroifnull(mean_square - mean * mean))
 
-    overall = measured.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in measures)).first()
-    histories = measured.groupBy(owner).agg(*(sums(name).alias(f"{name}_sums") for name in measures))
+
+def _with_deviations(
+    rows: DataFrame, histories: DataFrame, owner: str, measures: Mapping[str, Column], expected: Mapping[str, Column]
+) -> DataFrame:
+    """Add each measure's distance, in standard deviations, from the mean of its owner's other rows.
+
+    Leaving the row itself out keeps an outlier from excusing itself. A short history is drawn
+    toward what is ``expected`` of the owner, or toward the mean of all rows where nothing is.
+    """
+    centres = {name: expected.get(name, F.lit(None).cast("double")) for name in measures}
+    spreads = histories.agg(
+        *(F.array(_spread(name, centre), _spread(name, F.lit(0.0))).alias(name) for name, centre in centres.items())
+    ).first()
 
     def deviation(name: str) -> Column:
-        value, own = F.col(name), F.col(f"{name}_sums")
-        prior_mean, prior_variance = (moment or 0.0 for moment in overall[name])
-        count = F.zeroifnull(own["n"] - 1) + PRIOR_ROWS
-        usual = (F.zeroifnull(own["sum"] - value) + PRIOR_ROWS * prior_mean) / count
-        squares = F.zeroifnull(own["squares"] - value * value) + PRIOR_ROWS * (prior_variance + prior_mean**2)
-        return F.abs(value - usual) / F.sqrt(F.greatest(squares / count - usual * usual, F.lit(MIN_DEVIATION**2)))
-
-    return lookup(measured, histories, owner).select(*keep, owner, *(deviation(name).alias(name) for name in measures))
+        (offset, variance_at_centre), (overall_mean, overall_variance) = spreads[name]
+        prior_mean = F.coalesce(centres[name] + offset, F.lit(overall_mean))
+        prior_variance = F.when(centres[name].isNull(), overall_variance).otherwise(variance_at_centre)
+
+        value, (count, summed, squares) = measures[name], _moments(name)
+        weight = F.zeroifnull(count - 1) + PRIOR_ROWS
+        usual = (F.zeroifnull(summed - value) + PRIOR_ROWS * prior_mean) / weight
+        all_squares = F.zeroifnull(squares - value * value) + PRIOR_ROWS * (prior_variance + prior_mean * prior_mean)
+        return F.abs(value - usual) / F.sqrt(F.greatest(all_squares / weight - usual * usual, F.lit(MIN_DEVIATION**2)))
+
+    return lookup(rows, histories, owner).withColumns({name: deviation(name) for name in measures})

@@ -24,7 +24,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
     described = materialize(
         products.select("product_id", folded_label(F.col("category")).alias("known_category"), _clues().alias("clues"))
     )
-    clues = described.select("product_id", "known_category", F.size("clues").alias("length"), F.explode("clues").alias("clue"))
+    clues = described.select(
+        "product_id", "known_category", F.size("clues").alias("length"), F.explode("clues").alias("clue")
+    )
     counts = materialize(clues.groupBy("clue", F.col("known_category").alias("candidate")).count())
     vocabulary = counts.agg(F.count_distinct("clue")).scalar()
     learned = counts.where(F.col("candidate").isNotNull())

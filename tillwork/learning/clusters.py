@@ -39,9 +39,10 @@ def cluster_customers(activity: DataFrame, clusters: int = 4) -> DataFrame:
         )
     )
     assigned = customers.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
-    richest_first = assigned.groupBy("nearest").agg(F.avg("total_revenue").alias("mean")).orderBy(F.desc("mean"), "nearest")
-    order = F.lit([row.nearest for row in richest_first.take(clusters)]).cast("array<bigint>")
-    return assigned.select(*customers.columns, F.array_position(order, F.col("nearest")).cast("int").alias("cluster_no"))
+    means = assigned.groupBy("nearest").agg(F.avg("total_revenue").alias("mean"))
+    richest_first = [row.nearest for row in means.orderBy(F.desc("mean"), "nearest").take(clusters)]
+    cluster_no = F.array_position(F.lit(richest_first).cast("array<bigint>"), F.col("nearest"))
+    return assigned.select(*customers.columns, cluster_no.cast("int").alias("cluster_no"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 def _standardized(customers: DataFrame) -> list[Column]:
     logs = [F.log1p(measure) for measure in MEASURES]
     moments = customers.agg(*(F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)).first()
-    return [(log - middle) / spread if spread else F.lit(0.0) for log, (middle, spread) in zip(logs, moments, strict=True)]
+    return [
+        (log - middle) / spread if spread else F.lit(0.0) for log, (middle, spread) in zip(logs, moments, strict=True)
+    ]
 
 
 def _centres(customers: DataFrame, point: Sequence[Column], clusters: int) -> Sequence[Sequence[float]]:

@@ -46,9 +46,9 @@ def customers_at(customers: DataFrame, orders: DataFrame, day: date) -> DataFram
             F.count_if(past & (age < HORIZON_DAYS)).alias("recent_orders"),
             steady_sum(F.when(past, F.pow(0.5, age / HALF_LIFE_DAYS))).alias("momentum"),
             F.count(F.when(past, delivered)).alias("deliveries"),
-            or_zero(F.sum(F.when(past, delivered))).alias("past_revenue"),
+            or_zero(total(F.when(past, delivered))).alias("past_revenue"),
             F.bool_and(past).alias("churned"),
-            or_zero(F.sum(F.when(~past, delivered))).alias("actual_revenue"),
+            or_zero(total(F.when(~past, delivered))).alias("actual_revenue"),
         )
         .where(F.col("orders") > 0)
         .join(customers.select("customer_id", "customer_segment", "loyalty_tier"), "customer_id")
@@ -110,7 +110,8 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
 
 def value_quality(predictions: DataFrame, percent: float = TOP_PERCENT) -> DataFrame:
     """Show how much of the actual revenue the top customers capture, picked by the model and by past revenue."""
-    scores = predictions.unpivot(["customer_id", "actual_revenue"], ["predicted_revenue", "past_revenue"], "predictor", "score")
+    predictors = ["predicted_revenue", "past_revenue"]
+    scores = predictions.unpivot(["customer_id", "actual_revenue"], predictors, "predictor", "score")
     in_top = F.col("place") <= predictions.agg(group_size(F.count("*"), percent)).scalar()
     captured = total(F.when(F.col("in_top"), F.col("actual_revenue")))
     return (

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.logic import first_label
@@ -72,7 +72,7 @@ def price_elasticities(products: DataFrame, history: DataFrame, lines: DataFrame
     weight = F.least(units, F.lit(FULL_WEIGHT_UNITS))
     x, y = F.log("new_price") - F.log("old_price"), F.col("units_after") / units * 4
 
-    def moment(a, b):
+    def moment(a: Column, b: Column) -> Column:
         return F.sum(weight * a * b) - F.sum(weight * a) * F.sum(weight * b) / F.sum(weight)
 
     variation = F.when(moment(x, x) > 1e-9, moment(x, x))
@@ -117,6 +117,7 @@ def suggest_prices(stale: DataFrame, products: DataFrame, elasticities: DataFram
     peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(highest)
     proposal = F.greatest(F.least(peak, highest), lowest, F.lit(Decimal("0.01"))).try_cast(MONEY)
     suggested = F.col("suggested_price")
+    units_change = F.pow(F.try_divide(suggested, price), elasticity) - 1
     moves = {"raise": suggested > price, "lower": suggested < price}
     return (
         known.withColumn("elasticity", F.when(estimate > 0, 0.0).otherwise(estimate))
@@ -130,7 +131,7 @@ def suggest_prices(stale: DataFrame, products: DataFrame, elasticities: DataFram
             "cost",
             "elasticity",
             "suggested_price",
-            F.round((F.pow(F.try_divide(suggested, price), elasticity) - 1) * 100, 2).alias("expected_units_change_pct"),
+            F.round(units_change * 100, 2).alias("expected_units_change_pct"),
             first_label(obstacles | moves, otherwise="keep").alias("advice"),
         )
     )

@@ -4,7 +4,8 @@ Counting companions means pairing the products of a basket, which is only done f
 size. Larger orders count in full but are never paired out or held in one task. Products that lie
 in exactly the same oversized baskets are of one *kind* and can't be told apart by them, so it is
 enough to know how many oversized baskets two kinds share. One order with the whole catalog on it
-makes one kind, and so one pair.
+makes one kind. A pair that must meet in n baskets meets in one outside the n - 1 largest, so in
+those not even the kinds are paired.
 """
 
 import math
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup, stacked
 from tillwork.operators.ordering import Order
-from tillwork.session import materialize
+from tillwork.session import materialize, staged
 
 # The most lines that an order may have for its products to be paired.
 PAIRING_LIMIT = 500
+# At most this many of the largest baskets are listed in every kind instead of being paired.
+_MAX_LISTED = 8
 
 
 def product_pairs(
@@ -57,17 +60,18 @@ def frequent_product_sets(
     all_items = _items(lines)
     basket_count = all_items.agg(F.count_distinct("order_id")).first()[0]
     needed = max(min_orders, math.ceil(basket_count * min_support))
-    common = materialize(_reach(all_items).where(F.col("orders") >= needed))
-    items = materialize(lookup(all_items, common, "product_id", "semi").distinct())
+    # A product is in no more baskets than it has lines, and those are much cheaper to count.
+    common = staged(all_items.groupBy("product_id").agg(F.count("*").alias("lines")).where(F.col("lines") >= needed))
+    items = staged(lookup(all_items, common, "product_id", "semi").distinct())
 
     pairs = lookup(_pair_counts(items, needed, pairing_limit), common, "product_id")
-    rarer_first = F.array("orders", "product_id") < F.array("companion_orders", "companion_id")
-    links = materialize(lookup(pairs, common.toDF("companion_id", "companion_orders"), "companion_id").where(rarer_first))
+    rarer_first = F.array("lines", "product_id") < F.array("companion_lines", "companion_id")
+    links = staged(lookup(pairs, common.toDF("companion_id", "companion_lines"), "companion_id").where(rarer_first))
     sets = links.select(F.array("product_id").alias("stem"), "companion_id", F.col("orders_together").alias("count"))
 
     found = [sets]
     holdings = _holding(items.select("order_id", F.array("product_id").alias("stem")), sets, items)
-    while not (candidates := materialize(_extensions(found[-1], links))).isEmpty():
+    while not (candidates := staged(_extensions(found[-1], links))).isEmpty():
         holdings = materialize(_holding(holdings.select("order_id", _members().alias("stem")), candidates, items))
         found.append(materialize(holdings.groupBy("stem", "companion_id").count().where(F.col("count") >= needed)))
     return stacked(found).select(
@@ -97,13 +101,14 @@ def _pair_counts(items: DataFrame, min_orders: int, pairing_limit: int, companio
 
     Given ``companions``, pairs that can't be among a product's best that many may be left out.
     """
-    oversized = materialize(items.groupBy("order_id").count().where(F.col("count") > pairing_limit))
+    oversized = staged(items.groupBy("order_id").count().where(F.col("count") > pairing_limit))
     if oversized.isEmpty():
         pairs = _paired(items)
     else:
         ordinary = _paired(lookup(items, oversized, "order_id", "anti"))
         bulk = materialize(lookup(items, oversized, "order_id", "semi").distinct())
-        pairs = _with_oversized(ordinary, bulk, min_orders, companions)
+        largest = oversized.orderBy(F.desc("count"), "order_id").take(min(min_orders - 1, _MAX_LISTED))
+        pairs = _with_oversized(ordinary, bulk, [basket.order_id for basket in largest], min_orders, companions)
     return pairs.where(F.col("orders_together") >= min_orders)
 
 
@@ -121,20 +126,31 @@ def _paired(items: DataFrame) -> DataFrame:
     return one_way.select(both_ways, "orders_together")
 
 
-def _with_oversized(ordinary: DataFrame, bulk: DataFrame, min_orders: int, companions: int | None) -> DataFrame:
-    """Add the oversized baskets, whose items are ``bulk``, to the pair counts of the ordinary ones."""
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)))
-    kinds = materialize(bulk.groupBy("product_id").agg(fingerprint.alias("kind")))
+def _with_oversized(
+    ordinary: DataFrame, bulk: DataFrame, largest: list[int], min_orders: int, companions: int | None
+) -> DataFrame:
+    """Add the oversized baskets, whose items are ``bulk``, to the pair counts of the ordinary ones.
+
+    A kind is a 128-bit fingerprint of its baskets, with a list of those among the ``largest``.
+    """
+    is_listed = F.col("order_id").isin(largest)
+    kind = F.struct(
+        *(F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(f"fingerprint_{half}") for half in (0, 1)),
+        F.sort_array(F.collect_list(F.when(is_listed, F.col("order_id")))).alias("listed"),
+    )
+    kinds = materialize(bulk.groupBy("product_id").agg(kind.alias("kind")))
     companion_kinds = kinds.toDF("companion_id", "companion_kind")
-    present = lookup(bulk, kinds, "product_id").select("order_id", "kind").distinct()
+    listed_by_both = F.zeroifnull(F.array_size(F.array_intersect("kind.listed", "companion_kind.listed")))
+
+    present = lookup(bulk.where(~is_listed), kinds, "product_id").select("order_id", "kind").distinct()
     overlaps = materialize(
         lookup(present, present.toDF("order_id", "companion_kind"), "order_id", "inner")
         .groupBy("kind", "companion_kind")
-        .agg(F.count("*").alias("shared"))
+        .agg((F.count("*") + listed_by_both).alias("shared"))
     )
     typed = lookup(lookup(ordinary, kinds, "product_id"), companion_kinds, "companion_id")
     raised = lookup(typed, overlaps, ["kind", "companion_kind"]).select(
-        "product_id", "companion_id", (F.col("orders_together") + F.zeroifnull("shared")).alias("shared")
+        "product_id", "companion_id", (F.col("orders_together") + F.coalesce("shared", listed_by_both)).alias("shared")
     )
 
     # Pairs that meet in oversized baskets alone. Within a kind the lowest ids win every tie, and one

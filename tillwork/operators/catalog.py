@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import instant, utc_date
 from tillwork.functions.logic import any_of, differs, first_label
-from tillwork.operators.intake import assign_ids, without_copies
+from tillwork.operators.intake import assign_ids
 from tillwork.operators.joins import lookup
 from tillwork.operators.ordering import with_previous
 from tillwork.operators.standardize import round_prices, touch_last_updated
@@ -60,13 +60,13 @@ def upsert_products(products: DataFrame, changes: DataFrame, now: datetime) -> D
 def price_changes(changes: DataFrame, products: DataFrame, after: int) -> DataFrame:
     """Make a history row, with its ``change_id``, of every edit that moves a product's price.
 
-    An edit's old price is the one that the product's previous edit set, or the stored one for the
-    first edit. The new ids follow ``after`` in the order of the edits.
+    The ``changes`` must be free of copies. An edit's old price is the one that the product's previous
+    edit set, or the stored one for the first edit. The new ids follow ``after`` in the order of the edits.
     """
     usable = round_prices(changes.where(is_usable())).select(
         *EDIT_ORDER, "product_id", F.col("unit_price").alias("new_price"), "updated_by"
     )
-    chained = with_previous(without_copies(usable, PRODUCT_CHANGES), EDIT_ORDER, ["new_price"], within=["product_id"])
+    chained = with_previous(usable, EDIT_ORDER, ["new_price"], within=["product_id"])
     old_price = F.when(F.col("previous").isNull(), F.col("unit_price")).otherwise(F.col("previous.new_price"))
     moves = (
         lookup(chained, products.select("product_id", "unit_price"), "product_id")

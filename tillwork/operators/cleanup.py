@@ -1,17 +1,20 @@
 """Order cleanup: re-entered orders, old dead orders, lines left behind, and pending orders without lines.
 
-`order_actions` decides the fate of all orders at once, which is what the cleanup job and its dry
+`judge_orders` decides the fate of all orders at once, which is what the cleanup job and its dry
 run share. The four steps are also here one by one, for use on their own.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.dates import instant
 from tillwork.functions.logic import first_label, holds
+from tillwork.functions.money import or_zero, total
 from tillwork.functions.statuses import INCOMPLETE, is_dead, is_pending
 from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.standardize import line_totals
 from tillwork.sources.tables import LINES, ORDERS
 
 DEAD_ORDER_DAYS = 90
@@ -40,42 +43,74 @@ def with_kept_order(orders: DataFrame) -> DataFrame:
     return lookup(orders, repeated, SAME_ORDER).withColumn("kept_order_id", F.nullif("kept_order_id", "order_id"))
 
 
-def deleted_orders(orders: DataFrame, today: date, days_threshold: int = DEAD_ORDER_DAYS) -> DataFrame:
-    """Return the orders that cleanup deletes, which doesn't depend on their lines."""
-    doomed = first_label(_deletions(today, days_threshold)).isNotNull()
-    return with_kept_order(orders).where(doomed).select(orders.columns)
+def judge_orders(orders: DataFrame, lines: DataFrame, today: date, days_threshold: int = DEAD_ORDER_DAYS) -> DataFrame:
+    """Give each order the first ``action`` that applies, or null, and the status that cleanup leaves it with.
 
-
-def order_actions(orders: DataFrame, lines: DataFrame, today: date, days_threshold: int = DEAD_ORDER_DAYS) -> DataFrame:
-    """List the orders that cleanup touches as ``order_id``, the first ``action`` that applies, and ``kept_order_id``."""
-    actions = {**_deletions(today, days_threshold), MARK_INCOMPLETE: _is_empty_and_pending()}
+    ``kept_order_id`` and the order's `line_totals` come with it. An order id that only lines name
+    gets a row too, so that the rows to delete account for every line to delete.
+    """
+    actions = {
+        DELETE_ORPHAN: F.col("stored").isNull(),
+        **_deletions(today, days_threshold),
+        MARK_INCOMPLETE: _is_empty_and_pending(),
+    }
     return (
-        _with_has_lines(with_kept_order(orders), lines)
-        .select("order_id", first_label(actions).alias("action"), "kept_order_id")
-        .where(F.col("action").isNotNull())
+        with_kept_order(orders)
+        .withColumn("stored", F.lit(True))
+        .join(line_totals(lines.where(F.col("order_id").isNotNull())), "order_id", "full")
+        .withColumn("action", first_label(actions))
+        .withColumn("order_status", _incomplete_if(F.col("action") == MARK_INCOMPLETE))
+        .drop("stored")
     )
 
 
-def apply_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
-    """Carry out `order_actions` and return the remaining orders."""
-    marked = F.col("action") == MARK_INCOMPLETE
-    return (
-        orders.join(actions, "order_id", "left")
-        .where(F.col("action").isNull() | marked)
-        .withColumn("order_status", _incomplete_if(marked))
-        .select(orders.columns)
+def is_deleted() -> Column:
+    """Tell whether `judge_orders` has a row go, together with its lines."""
+    return holds(F.col("action") != MARK_INCOMPLETE)
+
+
+def remaining_lines(lines: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Drop the lines of the ``deleted`` order ids, of which there are far fewer than of remaining ones."""
+    return lookup(lines, deleted.select("order_id"), "order_id", "anti")
+
+
+def summary(judged: DataFrame, lines_left: DataFrame, now: datetime, days_threshold: int) -> DataFrame:
+    """Count in one row what cleanup deleted, changed and left."""
+    duplicates, dead, marked = (
+        F.count_if(F.col("action") == action) for action in (DELETE_DUPLICATE, DELETE_DEAD, MARK_INCOMPLETE)
+    )
+    lines_deleted = F.zeroifnull(F.sum(F.when(is_deleted(), F.col("line_count"))))
+    return judged.agg(
+        F.lit("Order Cleanup Complete").alias("status"),
+        duplicates.alias("duplicates_deleted"),
+        dead.alias("dead_orders_deleted"),
+        lines_deleted.alias("lines_deleted"),
+        (duplicates + dead + lines_deleted).alias("records_deleted"),
+        marked.alias("records_updated"),
+        F.count_if(~is_deleted()).alias("orders_left"),
+    ).select(
+        "*",
+        lines_left.agg(F.count("*")).scalar().alias("lines_left"),
+        F.lit(f"Removed orders older than {days_threshold} days").alias("cleanup_criteria"),
+        instant(now).alias("completed_at"),
     )
 
 
-def preview(orders: DataFrame, lines: DataFrame, actions: DataFrame) -> DataFrame:
-    """List every order and line that carrying out ``actions`` would delete or change, with the reason."""
-    remaining = apply_actions(orders, actions).select("order_id")
-    orphans = lookup(lines.where(F.col("order_id").isNotNull()), remaining, "order_id", "anti").select(
+def preview(judged: DataFrame, lines: DataFrame) -> DataFrame:
+    """List every order and line that cleanup would delete or change, with the reason."""
+    orders = judged.where(F.col("action") != DELETE_ORPHAN).select(
+        F.lit(ORDERS.name).alias("table_name"), F.col(ORDERS.key).alias("row_id"), "action", "kept_order_id"
+    )
+    orphans = lookup(lines, judged.where(is_deleted()).select("order_id"), "order_id", "semi").select(
         F.lit(LINES.name).alias("table_name"), F.col(LINES.key).alias("row_id"), F.lit(DELETE_ORPHAN).alias("action")
     )
-    return actions.select(
-        F.lit(ORDERS.name).alias("table_name"), F.col(ORDERS.key).alias("row_id"), "action", "kept_order_id"
-    ).unionByName(orphans, allowMissingColumns=True)
+    return orders.unionByName(orphans, allowMissingColumns=True)
+
+
+def deleted_orders(orders: DataFrame, today: date, days_threshold: int = DEAD_ORDER_DAYS) -> DataFrame:
+    """Return the orders that cleanup deletes, which doesn't depend on their lines."""
+    doomed = first_label(_deletions(today, days_threshold)).isNotNull()
+    return with_kept_order(orders).where(doomed).select(orders.columns)
 
 
 def dedupe_orders(orders: DataFrame) -> DataFrame:
@@ -96,8 +131,32 @@ def remove_orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def mark_incomplete_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Turn pending orders without lines into incomplete ones."""
-    marked = _with_has_lines(orders, lines).withColumn("order_status", _incomplete_if(_is_empty_and_pending()))
-    return marked.select(orders.columns)
+    counted = orders.join(line_totals(lines), "order_id", "left")
+    return counted.withColumn("order_status", _incomplete_if(_is_empty_and_pending())).select(orders.columns)
+
+
+def repeated_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """List the orders with lines that are equal in all but their id, and tell from the amount what happened.
+
+    The ``verdict`` is ``ordered_twice`` if the order's amount includes the repeats, ``entered_twice``
+    if it only fits without them, and ``unclear`` if it fits both ways or neither.
+    """
+    copies, line_total = F.col("count"), F.col("line_total")
+    repeats = (
+        lines.groupBy(*LINES.columns[1:])
+        .count()
+        .groupBy("order_id")
+        .agg(
+            F.sum(copies - 1).alias("repeated_lines"),
+            or_zero(total((copies - 1) * line_total)).alias("repeated_total"),
+            total(copies * line_total).alias("lines_total"),
+        )
+        .where(F.col("repeated_lines") > 0)
+    )
+    excess, repeated = F.col("lines_total") - F.col("total_amount"), F.col("repeated_total")
+    verdicts = {"unclear": repeated == 0, "ordered_twice": excess == 0, "entered_twice": excess == repeated}
+    amounts = orders.select("order_id", "total_amount")
+    return repeats.join(amounts, "order_id").withColumn("verdict", first_label(verdicts, otherwise="unclear"))
 
 
 def _deletions(today: date, days_threshold: int) -> dict[str, Column]:
@@ -108,13 +167,8 @@ def _is_long_dead(today: date, days_threshold: int) -> Column:
     return is_dead() & (F.col("order_date") < today - timedelta(days=days_threshold))
 
 
-def _with_has_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    filled = lines.select("order_id").distinct().withColumn("has_lines", F.lit(True))
-    return orders.join(filled, "order_id", "left")
-
-
 def _is_empty_and_pending() -> Column:
-    return is_pending() & F.col("has_lines").isNull()
+    return is_pending() & F.col("line_count").isNull()
 
 
 def _incomplete_if(condition: Column) -> Column:

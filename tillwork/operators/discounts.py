@@ -58,17 +58,21 @@ def adds_to_lifetime_value() -> Column:
     return holds(is_delivered() & F.col("customer_id").isNotNull())
 
 
-def with_customer_standing(chosen: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``loyalty_tier`` and ``customer_lifetime_value`` to ``chosen``, which are some of the ``orders``.
+def customer_standing(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give each ``customer_id``, stored or not, its ``loyalty_tier`` and what it has ``spent`` on delivered orders."""
+    spent = orders.where(adds_to_lifetime_value()).groupBy("customer_id").agg(total("total_amount").alias("spent"))
+    return spent.join(customers.select("customer_id", "loyalty_tier"), "customer_id", "full")
+
+
+def with_standing(orders: DataFrame, standing: DataFrame) -> DataFrame:
+    """Add ``loyalty_tier`` and ``customer_lifetime_value`` to some orders, from the `customer_standing` of all.
 
     The lifetime value is the sum of the customer's other delivered orders, earlier or later. It is
     totalled once per customer, and each order then takes its own part back out.
     """
-    spent = orders.where(adds_to_lifetime_value()).groupBy("customer_id").agg(total("total_amount").alias("spent"))
-    standing = spent.join(customers.select("customer_id", "loyalty_tier"), "customer_id", "full")
     own_part = or_zero(F.when(adds_to_lifetime_value(), F.col("total_amount")))
     return (
-        lookup(chosen, standing, "customer_id")
+        lookup(orders, standing, "customer_id")
         .withColumn("customer_lifetime_value", (or_zero("spent") - own_part).cast(TOTAL))
         .drop("spent")
     )
@@ -78,7 +82,7 @@ def quote_discounts(orders: DataFrame, customers: DataFrame, policy: DiscountPol
     """Show for every order, part by part, the discount that the rules would give."""
     tier, amount, lifetime_value = _terms()
     percent = policy.percent(tier, amount, lifetime_value)
-    return with_customer_standing(orders, orders, customers).select(
+    return with_standing(orders, customer_standing(orders, customers)).select(
         "order_id",
         "customer_id",
         lifetime_value,
@@ -90,21 +94,40 @@ def quote_discounts(orders: DataFrame, customers: DataFrame, policy: DiscountPol
     )
 
 
-def receipts(
-    chosen: DataFrame, orders: DataFrame, customers: DataFrame, policy: DiscountPolicy = STANDARD_POLICY
+def receipts(chosen: DataFrame, standing: DataFrame, policy: DiscountPolicy = STANDARD_POLICY) -> DataFrame:
+    """Price the ``chosen`` orders, all against the same `customer_standing`, and give each a receipt."""
+    prices = _prices(chosen, policy)
+    priced = with_standing(chosen, standing).withColumns(prices)
+    return priced.select("order_id", "customer_id", "loyalty_tier", *prices, "customer_lifetime_value")
+
+
+def requested_receipts(
+    requests: DataFrame,
+    orders: DataFrame,
+    standing: DataFrame,
+    earlier: DataFrame | None = None,
+    policy: DiscountPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Price the ``chosen`` orders, all against the unchanged ``orders``, and give each a receipt."""
-    tier, amount, lifetime_value = _terms()
-    percent = policy.percent(tier, amount, lifetime_value)
-    return with_customer_standing(chosen, orders, customers).select(
-        "order_id",
-        "customer_id",
-        tier,
-        amount.alias("original_amount"),
-        percent.alias("discount_applied"),
-        less_percent(amount, percent).cast(orders.schema["total_amount"].dataType).alias("final_amount"),
-        lifetime_value,
+    """Give each stored order that new ``requests`` name its price, its number of requests and the time of the first.
+
+    An order among the ``earlier`` results keeps its price and has the new requests added to its count.
+    """
+    asked = requests.groupBy("order_id").agg(
+        F.count("*").alias("request_count"), F.min("sent_at").alias("first_requested_at")
     )
+    prices = _prices(orders, policy)
+    fresh = with_standing(asked.join(orders, "order_id"), standing).withColumns(prices).select(*asked.columns, *prices)
+    if earlier is None:
+        return fresh
+
+    before = F.col("before")
+    combined = {
+        "request_count": F.col("request_count") + F.zeroifnull(before["request_count"]),
+        "first_requested_at": F.least("first_requested_at", before["first_requested_at"]),
+        **{name: F.when(before.isNull(), F.col(name)).otherwise(before[name]) for name in prices},
+    }
+    known = earlier.select("order_id", F.struct("*").alias("before"))
+    return fresh.join(known, "order_id", "left").withColumns(combined).drop("before")
 
 
 def printed(issued: DataFrame) -> DataFrame:
@@ -141,7 +164,7 @@ def policy_cost(
     amount, earned, cap = F.col("total_amount"), F.col("earned"), F.col("cap_percent")
     pending = orders.where(is_pending() & amount.isNotNull())
     return (
-        with_customer_standing(pending, orders, customers)
+        with_standing(pending, customer_standing(orders, customers))
         .withColumn("earned", policy.uncapped(*_terms()))
         .withColumn("cap_percent", F.explode(F.lit(sorted(set(caps)))))
         .groupBy("cap_percent", "loyalty_tier")
@@ -157,3 +180,9 @@ def policy_cost(
 
 def _terms() -> tuple[Column, Column, Column]:
     return F.col("loyalty_tier"), F.col("total_amount"), F.col("customer_lifetime_value")
+
+
+def _prices(orders: DataFrame, policy: DiscountPolicy) -> dict[str, Column]:
+    amount, percent = F.col("total_amount"), policy.percent(*_terms())
+    final_amount = less_percent(amount, percent).cast(orders.schema["total_amount"].dataType)
+    return {"original_amount": amount, "discount_applied": percent, "final_amount": final_amount}

@@ -1,22 +1,23 @@
-"""Finding the accounts that belong to one person."""
+"""Finding the accounts that belong to one person, and folding them into one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.logic import place_in
 from tillwork.functions.money import total
-from tillwork.functions.text import digits_only, folded, looks_like_email
-from tillwork.operators.customers import order_totals
+from tillwork.functions.text import digits_only, folded, is_missing, looks_like_email
+from tillwork.operators.components import connected_components
+from tillwork.operators.customers import TIERS, order_totals
 from tillwork.operators.joins import lookup
-from tillwork.session import materialize
 
 MIN_PHONE_DIGITS = 7
 
 
-def merge_duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Group accounts linked by shared emails or phones, through chains of any length, and total each group.
+def find_masters(customers: DataFrame) -> DataFrame:
+    """Map accounts to the ``master_id``, or lowest id, that a chain of shared emails or phones leads to.
 
-    The holders of a contact are linked to the lowest id among them, not to each other, so a phone
-    number that a million accounts share makes a million links.
+    Masters themselves and unlinked accounts get no row. The holders of a contact are linked to the
+    lowest id among them, not to each other, so a number that a million accounts share makes a million links.
     """
     contacts = customers.select("customer_id", F.explode(_contacts()).alias("contact"))
     shared = (
@@ -25,8 +26,12 @@ def merge_duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFr
         .where(F.col("holders") > 1)
     )
     links = lookup(contacts, shared, "contact", "inner").select("customer_id", "low")
-    masters = connected_components(links).toDF("customer_id", "master_id")
-    members = customers.join(masters, "customer_id", "left").select(
+    return connected_components(links).toDF("customer_id", "master_id")
+
+
+def merge_duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give every account its ``master_id`` and the size, orders and revenue of its whole group."""
+    members = customers.join(find_masters(customers), "customer_id", "left").select(
         "customer_id", F.coalesce("master_id", "customer_id").alias("master_id")
     )
     groups = (
@@ -41,19 +46,42 @@ def merge_duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFr
     return lookup(members, groups, "master_id")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column edge list to the ``root``, or lowest node, of its component.
+def fold_accounts(customers: DataFrame, closed: DataFrame) -> DataFrame:
+    """Drop the ``closed`` accounts, let each master inherit from its own, and add ``accounts_closed``.
 
-    Roots themselves get no row. This is the alternating star algorithm (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014): a chain needs a number of passes logarithmic in its
-    length, the edges never grow in number, and nobody's neighbours are gathered in one place.
+    A master gets the group's earliest registration and best tier. If it lacks an email, a phone or
+    a segment, it takes that of the lowest closed id which has one.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    gaps = ("email", "phone", "customer_segment")
+    tier_place = F.nullifzero(place_in("loyalty_tier", TIERS))
+    offered = F.struct(
+        *(F.min_by(gap, F.when(~is_missing(F.col(gap)), F.col("customer_id"))).alias(gap) for gap in gaps),
+        F.min("registration_date").alias("registration_date"),
+        F.min(tier_place).alias("tier_place"),
+    )
+    bequests = closed.groupBy("master_id").agg(F.count("*").alias("accounts_closed"), offered.alias("offered"))
+
+    def filled(gap: str) -> Column:
+        return F.coalesce(F.when(is_missing(F.col(gap)), F.col("offered")[gap]), gap)
+
+    best_tier = F.get(F.lit(list(TIERS)), F.least(tier_place, "offered.tier_place") - 1)
+    inherited = {
+        **{gap: filled(gap) for gap in gaps},
+        "registration_date": F.least("registration_date", "offered.registration_date"),
+        "loyalty_tier": F.coalesce(best_tier, "loyalty_tier"),
+    }
+    return (
+        customers.join(closed.select("customer_id"), "customer_id", "anti")
+        .join(bequests.withColumnRenamed("master_id", "customer_id"), "customer_id", "left")
+        .withColumns(inherited)
+        .select(*customers.columns, F.zeroifnull("accounts_closed").alias("accounts_closed"))
+    )
+
+
+def move_orders(orders: DataFrame, closed: DataFrame) -> DataFrame:
+    """Hand the orders of the ``closed`` accounts over to their masters."""
+    moved = lookup(orders, closed.select("customer_id", "master_id"), "customer_id")
+    return moved.withColumn("customer_id", F.coalesce("master_id", "customer_id")).drop("master_id")
 
 
 def _contacts() -> Column:
@@ -61,26 +89,3 @@ def _contacts() -> Column:
     email, phone = folded(F.col("email")), digits_only(F.col("phone"))
     dialable = (F.length(phone) >= MIN_PHONE_DIGITS) & phone.rlike("[1-9]")
     return F.array_compact(F.array(F.when(looks_like_email(email), email), F.when(dialable, phone)))
-
-
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every node's higher neighbours over to its lowest one."""
-    moved = lookup(edges, _lowest_neighbours(edges, "low"), "low")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie every node, and its other lower neighbours, to its lowest one."""
-    tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, _lowest_neighbours(edges, "high"), "high").select(tied, "lowest").toDF("high", "low").distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Tell whether each node that has a lower neighbour has no other edge."""
-    ends = edges.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "points_down"))
-    nodes = ends.groupBy("node").agg((F.bool_or("points_down") & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()

@@ -2,7 +2,7 @@
 
 Each ``vet_*`` function takes messages without copies and returns one *verdict* per message: its
 ``intake_id``, a ``reject_reason`` that is null if it is accepted, the typed columns of the table, and
-the message as it was ``sent``, for the quarantine.
+a rejected message as it was ``sent``, for the quarantine.
 """
 
 from collections.abc import Mapping
@@ -22,7 +22,7 @@ from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, Table
 
 
 def without_copies(messages: DataFrame, feed: Table) -> DataFrame:
-    """Keep one row per message. This works on a stream as well, however late a copy comes."""
+    """Keep one row per message. Spark thins out the copies before it shuffles them."""
     return messages.dropDuplicates([feed.key])
 
 
@@ -117,7 +117,8 @@ def vet_lines(messages: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """Judge new order lines, and price them from the catalog and their order's discount."""
     discounts = orders.select("order_id", "discount_percent", F.lit(True).alias("has_order"))
     catalog = products.select("product_id", "unit_price", F.lit(True).alias("has_product"))
-    candidates = lookup(lookup(messages.withColumn("sent", F.struct("*")), discounts, "order_id"), catalog, "product_id")
+    opened = messages.withColumn("sent", F.struct("*"))
+    candidates = lookup(lookup(opened, discounts, "order_id"), catalog, "product_id")
     amounts = {column: F.col(column).try_cast(MONEY) for column in line_prices()}
     flaws = {
         "unknown_order": F.col("has_order").isNull(),
@@ -136,7 +137,9 @@ def _unreadable(typed: Mapping[str, Column]) -> Column:
     return any_of(F.col(column).isNotNull() & value.isNull() for column, value in typed.items())
 
 
-def _verdicts(candidates: DataFrame, table: Table, flaws: Mapping[str, Column], typed: Mapping[str, Column]) -> DataFrame:
+def _verdicts(
+    candidates: DataFrame, table: Table, flaws: Mapping[str, Column], typed: Mapping[str, Column]
+) -> DataFrame:
     values = (F.when(is_accepted(), typed.get(column, F.col(column))).alias(column) for column in table.columns[1:])
     judged = candidates.withColumn("reject_reason", first_label(flaws))
-    return judged.select("intake_id", "reject_reason", *values, "sent")
+    return judged.select("intake_id", "reject_reason", *values, F.when(~is_accepted(), F.col("sent")).alias("sent"))

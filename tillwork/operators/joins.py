@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def lookup(rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -13,16 +14,20 @@ def lookup(rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: st
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
     from a shuffle and nothing downstream relies on the join's partitioning. Neither holds in the
     common case of joining an aggregate back to its own rows, where the walk-in account or the best
-    seller would land in one task. Matching on the key's hash as well as on the key changes no
-    result, but gives the join shuffles of its own, so the split always applies. Spark still
-    broadcasts ``entries`` when it measures them to be small.
+    seller would land in one task. Matching on an expression of the key changes no result, but gives
+    the join shuffles of its own, so the split always applies. Spark still broadcasts ``entries``
+    when their size is below its threshold.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_entry_{key}" for key in keys}
-    matches = [F.col(key) == F.col(entry_key) for key, entry_key in renamed.items()]
-    matches.append(F.hash(*keys) == F.hash(*renamed.values()))
+    first, *others = [on] if isinstance(on, str) else on
+    renamed = {key: f"_entry_{key}" for key in (first, *others)}
+    if isinstance(rows.schema[first].dataType, LongType):
+        # The complement of an id is still a single number, which Spark hashes and sorts fastest.
+        matches = [F.bitwise_not(first) == F.bitwise_not(renamed[first])]
+    else:
+        matches = [F.hash(first) == F.hash(renamed[first]), F.col(first) == F.col(renamed[first])]
+    matches += [F.col(key) == F.col(renamed[key]) for key in others]
     return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillwork.functions.dates import days_since, instant, month_number
+from tillwork.functions.dates import days_since, instant
 from tillwork.functions.logic import first_label, holds
-from tillwork.functions.money import mean, or_zero
+from tillwork.functions.money import mean_count, or_zero, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.operators.joins import lookup
 
@@ -18,6 +18,7 @@ PRICED_SINCE = date(2023, 1, 1)
 # Recommended actions, each with the price age in days that must be exceeded.
 REVIEW_ACTIONS = {"Critical - Review immediately": 365, "High - Review this month": 180}
 IMPACT_DAYS = 30
+AUDIT_BLOCKS = 12
 
 
 def stale_prices(
@@ -62,7 +63,7 @@ def stale_by_category(stale: DataFrame) -> DataFrame:
         stale.groupBy("category")
         .agg(
             F.count("*").alias("stale_products"),
-            mean("days_since_update", DecimalType(14, 4)).alias("avg_days_stale"),
+            mean_count("days_since_update", DecimalType(14, 4)).alias("avg_days_stale"),
             F.max("days_since_update").alias("max_days_stale"),
         )
         .orderBy(F.desc("stale_products"), "category")
@@ -94,28 +95,24 @@ def price_periods(history: DataFrame) -> DataFrame:
 def line_price_audit(lines: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
     """List the lines that were charged another price than the list price in force on the order date.
 
-    Each period is filed under the order months that it touches. A line then meets only its
-    product's periods of that month, 31 at the very most, instead of the product's whole history.
+    The calendar is cut into a fixed number of blocks, and each period is filed under those that it
+    touches. A line then meets only its product's periods of one block, not the whole history.
     """
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    order_months = dated.agg(F.collect_set(month_number("order_date"))).scalar()
-    touched = F.filter("order_months", lambda month: _within(month, F.col("first_month"), F.col("last_month")))
-    periods = (
-        price_periods(history)
-        .withColumns(
-            {
-                "order_months": order_months,
-                "first_month": month_number("valid_from"),
-                "last_month": month_number("valid_to"),
-            }
-        )
-        .select("product_id", F.explode(touched).alias("month"), "valid_from", "valid_to", "price_id", "price")
-    )
-    charges = lookup(lines, dated, "order_id", "inner").withColumn("month", month_number("order_date"))
+    # The blocks span the bulk of the orders, so that a mistyped year doesn't stretch them.
+    span = F.percentile_approx(F.unix_date("order_date"), [0.01, 0.99], accuracy=200)
+    first_day, last_day = dated.agg(span).first()[0] or (0, 0)
+
+    def block(day: str) -> Column:
+        return F.width_bucket(F.unix_date(day), F.lit(first_day), F.lit(last_day + 1), AUDIT_BLOCKS)
+
+    touched = F.sequence(block("valid_from"), F.coalesce(block("valid_to"), F.lit(AUDIT_BLOCKS + 1)))
+    periods = price_periods(history).withColumn("block", F.explode(touched))
+    charges = lookup(lines, dated, "order_id", "inner").withColumn("block", block("order_date"))
     excess = F.col("unit_price") - F.col("price")
     return (
-        lookup(charges, periods, ["product_id", "month"], "inner")
-        .where(_within(F.col("order_date"), F.col("valid_from"), F.col("valid_to")))
+        lookup(charges, periods, ["product_id", "block"], "inner")
+        .where(F.col("order_date").between(F.col("valid_from"), F.coalesce("valid_to", "order_date")))
         .where(F.col("unit_price") != F.col("price"))
         .select(
             "order_item_id",
@@ -136,7 +133,7 @@ def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         lookup(lines, delivered, "order_id", "inner")
         .groupBy("product_id", "order_date")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), total("line_total").alias("revenue"))
     )
 
 
@@ -175,7 +172,3 @@ def price_change_impact(history: DataFrame, sales: DataFrame, days: int = IMPACT
         *(F.zeroifnull(f"units_{side}").alias(f"units_{side}") for side in windows),
         *(or_zero(f"revenue_{side}").alias(f"revenue_{side}") for side in windows),
     )
-
-
-def _within(value: Column, first: Column, last: Column) -> Column:
-    return (value >= first) & (last.isNull() | (value <= last))

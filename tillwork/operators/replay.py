@@ -18,7 +18,8 @@ from tillwork.operators.discounts import (
     STANDARD_POLICY,
     DiscountPolicy,
     adds_to_lifetime_value,
-    with_customer_standing,
+    customer_standing,
+    with_standing,
 )
 from tillwork.operators.intake import without_copies
 from tillwork.operators.joins import lookup, stacked
@@ -46,7 +47,7 @@ def replay_calls(
 ) -> DataFrame:
     """Return, for each request that names a stored order, what it saw and what it did."""
     requested = orders.join(requests.select("order_id").distinct(), "order_id")
-    terms = with_customer_standing(requested, orders, customers).select(
+    terms = with_standing(requested, customer_standing(orders, customers)).select(
         "order_id",
         F.struct("customer_id", F.when(F.isnull("customer_id"), F.col("order_id")).alias("lone")).alias("account"),
         adds_to_lifetime_value().alias("counts"),
@@ -108,7 +109,8 @@ def _fold(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:
         return F.struct(F.array_append(state["served"], outcome).alias("served"), change.alias("change"))
 
     start = F.struct(F.array().cast(f"array<struct<{_OUTCOME}>>").alias("served"), F.lit(0).cast(TOTAL).alias("change"))
-    queue = F.sort_array(F.collect_list(F.struct(*CALL_ORDER, "order_id", "counts", "tier", "amount", "lifetime_value")))
+    terms = ("order_id", "counts", "tier", "amount", "lifetime_value")
+    queue = F.sort_array(F.collect_list(F.struct(*CALL_ORDER, *terms)))
     queues = calls.groupBy("account").agg(queue.alias("queue"))
     return queues.select(F.inline(F.aggregate("queue", start, serve, lambda state: state["served"])))
 

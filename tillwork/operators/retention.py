@@ -1,52 +1,135 @@
-"""How customers stay and drift away over time: churn history, cohorts and RFM scores."""
+"""How customers stay and drift away over time: churn, cohorts, RFM scores and loyalty tiers."""
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.dates import month_label, month_number, month_start
-from tillwork.functions.money import PERCENT, TOTAL, or_zero, percentage, total
+from tillwork.functions.dates import days_since, month_label, month_number, month_start
+from tillwork.functions.logic import differs, first_label, place_in
+from tillwork.functions.money import PERCENT, TOTAL, from_cents, mean_count, or_zero, percentage, to_cents, total
 from tillwork.functions.statuses import is_delivered
-from tillwork.operators.customers import churn_level, is_paying
-from tillwork.operators.ordering import running_totals
+from tillwork.operators.customers import TIERS, churn_level, is_paying
+from tillwork.operators.ordering import numbered, running_totals
 from tillwork.session import materialize
 
 RFM_LEVELS = 5
+# It takes orders on this many days to speak of a customer's rhythm.
+RHYTHM_ORDER_DAYS = 4
+# A customer is overdue only after this many times their usual gap between orders.
+OVERDUE_FACTOR = 2
+# Loyalty tiers are earned by the delivered revenue of this many days.
+QUALIFYING_DAYS = 365
 
 
 def churn_risk_history(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """Count, for every month end before ``today``, how customers moved between the churn levels.
 
     A customer's last order and revenue change only in months in which they order. Each such month
-    is therefore stretched over the month ends up to their next one, and nobody is joined to a
-    calendar. A customer's window holds one row per month, however many orders they have.
+    starts a *stretch* of month ends up to their next one. Customers with equal stretches are counted
+    together before these are laid out over the month ends, so that step doesn't grow with the shop.
+    A customer's window holds one row per month, however many orders they have.
     """
     last_snapshot = today.replace(day=1) - timedelta(days=1)
     active_months = (
         orders.where(F.col("order_date") <= last_snapshot)
         .groupBy("customer_id", month_start("order_date").alias("month"))
-        .agg(F.max("order_date").alias("latest"), F.sum("total_amount").alias("spent"))
+        .agg(F.max("order_date").alias("latest"), F.sum(to_cents("total_amount")).alias("cents"))
         .join(customers, "customer_id", "semi")
     )
     timeline = Window.partitionBy("customer_id").orderBy("month")
-    holds_until = F.coalesce(F.add_months(F.lead("month").over(timeline), -1), month_start(F.lit(last_snapshot)))
-    stretches = active_months.select(
-        "month",
-        "latest",
-        F.lag("latest").over(timeline).alias("latest_before"),
-        F.sum("spent").over(timeline).alias("spent"),
-        (month_number(holds_until) - month_number("month")).alias("idle_months"),
+    holds_until = F.coalesce(F.add_months(F.lead("month").over(timeline), -1), F.lit(last_snapshot))
+    idle_before = F.datediff(F.date_sub("month", 1), F.lag("latest").over(timeline))
+    stretches = (
+        active_months.select(
+            "latest",
+            F.coalesce(churn_level(idle_before), F.lit("New")).alias("level_before"),
+            (month_number(holds_until) - month_number("month")).alias("idle_months"),
+            F.sum("cents").over(timeline).alias("cents"),
+        )
+        .groupBy("latest", "level_before", "idle_months")
+        .agg(F.count("*").alias("customer_count"), F.sum("cents").alias("cents"))
+    )
+
+    def month_end(months_later: Column) -> Column:
+        return F.last_day(F.add_months("latest", months_later))
+
+    later = F.col("later")
+    level, previous_level = (churn_level(F.datediff(month_end(months), "latest")) for months in (later, later - 1))
+    return (
+        stretches.withColumn("later", F.explode(F.sequence(F.lit(0), "idle_months")))
+        .groupBy(
+            month_end(later).alias("snapshot_date"),
+            F.when(later == 0, F.col("level_before")).otherwise(previous_level).alias("previous_risk"),
+            level.alias("churn_risk"),
+        )
+        .agg(
+            F.sum("customer_count").alias("customer_count"),
+            or_zero(from_cents(F.sum("cents"))).alias("revenue_to_date"),
+        )
+    )
+
+
+def overdue_customers(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
+    """List regular customers who have been away longer than ever before, and much longer than is usual for them.
+
+    Orders of all statuses up to ``today`` count. A customer's window holds one row per day at most.
+    """
+    previous_day = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    rhythms = (
+        orders.where(F.col("order_date") <= today)
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum(to_cents("total_amount")).alias("cents"))
+        .withColumn("gap", F.datediff("order_date", previous_day))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("order_days"),
+            from_cents(F.sum("cents")).alias("total_revenue"),
+            mean_count("gap").alias("usual_gap_days"),
+            F.max("gap").alias("longest_gap_days"),
+            days_since(F.max("order_date"), today).alias("days_since_last_order"),
+        )
+    )
+    patience = F.greatest("longest_gap_days", F.col("usual_gap_days") * OVERDUE_FACTOR)
+    overdue = rhythms.where((F.col("order_days") >= RHYTHM_ORDER_DAYS) & (F.col("days_since_last_order") > patience))
+    return customers.select("customer_id", "customer_name", "loyalty_tier").join(overdue, "customer_id")
+
+
+def revenue_bridge(orders: DataFrame, today: date) -> DataFrame:
+    """Lead from each month's ``opening`` revenue, that of the month before, to its ``closing`` revenue.
+
+    The steps between are the customers who are ``new``, who ``returned`` after a gap, who ``grew``
+    or ``shrank``, and who ``lapsed``. Delivered orders up to ``today`` count, and those without a
+    customer count as one account.
+    """
+    month, cents, earlier = F.col("month"), F.col("cents"), F.col("earlier")
+    timeline = Window.partitionBy("customer_id").orderBy("month")
+    continued, change = F.add_months(earlier["month"], 1) == month, cents - earlier["cents"]
+    movements = {
+        "new": F.when(earlier.isNull(), cents),
+        "returned": F.when(~continued, cents),
+        "grew": F.when(continued & (change > 0), change),
+        "shrank": F.when(continued & (change < 0), change),
+        "closing": cents,
+    }
+    # These two are known from a month's own rows, but are shown in the month after.
+    carried_over = {"opening": cents, "lapsed": F.when(differs(F.col("later"), F.add_months(month, 1)), -cents)}
+    shown_in = F.add_months(month, F.col("movement").isin(*carried_over).cast("int"))
+    steps = ("opening", "new", "returned", "grew", "shrank", "lapsed", "closing")
+    return (
+        orders.where(is_delivered() & (F.col("order_date") <= today))
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(F.zeroifnull(F.sum(to_cents("total_amount"))).alias("cents"))
+        .withColumns({"earlier": F.lag(F.struct(month, cents)).over(timeline), "later": F.lead(month).over(timeline)})
+        .groupBy(month)
+        .agg(*(F.sum(value).alias(step) for step, value in (movements | carried_over).items()))
+        .unpivot("month", list(steps), "movement", "cents")
+        .where(shown_in <= today)
+        .groupBy(month_label(shown_in).alias("month"))
+        .agg(*(or_zero(from_cents(F.sum(F.when(F.col("movement") == step, cents)))).alias(step) for step in steps))
+        .orderBy("month")
     )
-    snapshots = stretches.withColumn("later", F.explode(F.sequence(F.lit(0), "idle_months")))
-    snapshot = F.last_day(F.add_months("month", F.col("later")))
-    previous_snapshot = F.last_day(F.add_months("month", F.col("later") - 1))
-    previous_latest = F.when(F.col("later") == 0, F.col("latest_before")).otherwise(F.col("latest"))
-    return snapshots.groupBy(
-        snapshot.alias("snapshot_date"),
-        F.coalesce(churn_level(F.datediff(previous_snapshot, previous_latest)), F.lit("New")).alias("previous_risk"),
-        churn_level(F.datediff(snapshot, "latest")).alias("churn_risk"),
-    ).agg(F.count("*").alias("customer_count"), or_zero(F.sum("spent")).alias("revenue_to_date"))
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -58,7 +141,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         orders.where(is_delivered() & F.col("order_date").isNotNull())
         .groupBy("customer_id", month_number("order_date").alias("month"))
-        .agg(F.sum("total_amount").alias("spent"))
+        .agg(total("total_amount").alias("spent"))
         .join(members, "customer_id")
         .groupBy("cohort", (F.col("month") - month_number("cohort")).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), total("spent").alias("total_revenue"))
@@ -112,6 +195,29 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     )
 
 
+def loyalty_tier_review(customers: DataFrame, orders: DataFrame, today: date, days: int = QUALIFYING_DAYS) -> DataFrame:
+    """Deal the tiers out anew by recent delivered revenue, and list the customers who would move.
+
+    Every tier keeps its size, so the review doesn't hand out more discounts than before. Ties go to
+    the better present tier and then to the lower id. Customers without one of the four tiers stay out.
+    """
+    qualifying = orders.where(is_delivered() & F.col("order_date").between(today - timedelta(days=days - 1), today))
+    members = (
+        customers.where(F.col("loyalty_tier").isin(*TIERS))
+        .join(qualifying.groupBy("customer_id").agg(total("total_amount").alias("spent")), "customer_id", "left")
+        .select("customer_id", "loyalty_tier", or_zero("spent").alias("qualifying_revenue"))
+    )
+    present_place = place_in("loyalty_tier", TIERS)
+    ranked = numbered(members, [F.desc("qualifying_revenue"), present_place, "customer_id"], "revenue_rank")
+    last_ranks = accumulate(customers.agg(*(F.count_if(F.col("loyalty_tier") == tier) for tier in TIERS)).first())
+    earned = first_label({tier: F.col("revenue_rank") <= last for tier, last in zip(TIERS, last_ranks, strict=True)})
+    return (
+        ranked.withColumn("earned_tier", earned)
+        .where(F.col("earned_tier") != F.col("loyalty_tier"))
+        .withColumn("tiers_gained", present_place - place_in("earned_tier", TIERS))
+    )
+
+
 def _level_reached(scale: str, merit: Column) -> Column:
     reached = F.filter("cut_points", lambda cut: (cut["scale"] == scale) & (cut["lowest"] <= merit))
     return F.array_max(reached["level"])

@@ -6,11 +6,11 @@ from pyspark.sql.types import DecimalType
 
 from tillwork.functions.dates import month_label, month_start
 from tillwork.functions.logic import first_label
-from tillwork.functions.money import dollars, mean, or_zero, percentage, total
+from tillwork.functions.money import dollars, from_cents, mean, or_zero, percentage, to_cents, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.operators.cleanup import with_kept_order
 from tillwork.operators.joins import lookup
-from tillwork.operators.standardize import with_reconciled_amount
+from tillwork.operators.standardize import line_totals, reconciled_amount
 
 # Discount bands, each with the highest percentage that it holds.
 DISCOUNT_BANDS = {"1-5%": 5, "6-10%": 10, "11-15%": 15}
@@ -58,14 +58,16 @@ def restated_monthly_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     duplicate = F.col("kept_order_id").isNotNull()
     reported, restated = F.col("reported_revenue"), F.col("restated_revenue")
     return (
-        with_reconciled_amount(with_kept_order(orders).where(is_delivered()), lines)
+        with_kept_order(orders)
+        .where(is_delivered())
+        .join(line_totals(lines), "order_id", "left")
         .groupBy(month_start("order_date").alias("month"))
         .agg(
             F.count("*").alias("reported_orders"),
-            or_zero(F.sum("total_amount")).alias("reported_revenue"),
+            or_zero(total("total_amount")).alias("reported_revenue"),
             F.count_if(duplicate).alias("duplicate_orders"),
-            or_zero(F.sum(F.when(duplicate, F.col("total_amount")))).alias("duplicate_revenue"),
-            or_zero(F.sum(F.when(~duplicate, F.col("reconciled_amount")))).alias("restated_revenue"),
+            or_zero(total(F.when(duplicate, F.col("total_amount")))).alias("duplicate_revenue"),
+            or_zero(total(F.when(~duplicate, reconciled_amount()))).alias("restated_revenue"),
         )
         .withColumns({"month": month_label("month"), "error_pct": percentage(reported - restated, restated)})
     )
@@ -88,11 +90,11 @@ def revenue_cube(lines: DataFrame, orders: DataFrame, customers: DataFrame, prod
             F.grouping("category").alias("all_categories"),
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units_sold"),
-            F.sum("line_total").alias("total_revenue"),
+            F.sum(to_cents("line_total")).alias("cents"),
         )
         .join(delivered, "order_id")
     )
-    sums = [F.sum("units_sold").alias("units_sold"), total("total_revenue").alias("total_revenue")]
+    sums = [F.sum("units_sold").alias("units_sold"), F.sum("cents").alias("cents")]
     line_count = F.sum("line_count").alias("line_count")
     cell = ["customer_id", "all_categories", "category"]
     per_customer = (
@@ -117,7 +119,7 @@ def revenue_cube(lines: DataFrame, orders: DataFrame, customers: DataFrame, prod
         "total_orders",
         "unique_customers",
         "units_sold",
-        "total_revenue",
+        from_cents(F.col("cents")).alias("total_revenue"),
     )
 
 

@@ -1,10 +1,10 @@
 """Bringing customer and product text into standard form, and order totals into line with their lines.
 
 A table's steps are data: each maps the columns it rewrites to their new values. No two steps touch
-the same column, so all of them run in one projection, and one aggregate counts what each changes.
+the same column, so all of them run in one projection, which also notes the steps that altered a row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwork.functions import text
 from tillwork.functions.dates import instant
-from tillwork.functions.logic import any_of, differs
+from tillwork.functions.logic import all_labels, any_of, differs
 from tillwork.functions.money import MONEY, total
+from tillwork.operators.joins import stacked
+from tillwork.sources.tables import CUSTOMERS, PRODUCTS, Table
 
 type Steps = Mapping[str, Mapping[str, Column]]
 
@@ -46,16 +48,16 @@ def product_steps() -> Steps:
     }
 
 
-def apply_steps(rows: DataFrame, steps: Steps) -> DataFrame:
-    """Rewrite the columns, and add ``changed`` to tell whether any value came out different."""
-    values = {column: value for step in steps.values() for column, value in step.items()}
-    return rows.withColumns({**values, "changed": _alters(values)})
+def order_steps() -> Steps:
+    """Return the step for orders, which need their `line_totals` beside them."""
+    return {"order_totals": {"total_amount": reconciled_amount()}}
 
 
-def count_changes(rows: DataFrame, steps: Steps) -> DataFrame:
-    """Count per ``step`` the ``rows_changed``, those that it would really alter."""
-    counts = rows.agg(*(F.count_if(_alters(values)).alias(step) for step, values in steps.items()))
-    return counts.unpivot([], list(steps), "step", "rows_changed")
+def apply_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Rewrite the columns. ``changed_by`` names the steps that altered the row, and ``changed`` tells if any did."""
+    values = {column: value for step in steps.values() for column, value in step.items()}
+    changed_by = all_labels({name: _alters(step) for name, step in steps.items()})
+    return rows.withColumns({**values, "changed_by": changed_by}).withColumn("changed", F.size("changed_by") > 0)
 
 
 def round_prices(products: DataFrame) -> DataFrame:
@@ -69,12 +71,12 @@ def touch_last_updated(products: DataFrame, changed: Column, at: Column) -> Data
 
 
 def standardize_customers(customers: DataFrame) -> DataFrame:
-    """Standardize names, emails, phones, states and cities, and add ``changed``."""
+    """Standardize names, emails, phones, states and cities through `apply_steps`."""
     return apply_steps(customers, customer_steps())
 
 
 def standardize_products(products: DataFrame, now: datetime) -> DataFrame:
-    """Standardize names, categories, suppliers and prices, add ``changed``, and restamp what changed."""
+    """Standardize names, categories, suppliers and prices through `apply_steps`, and restamp what changed."""
     return touch_last_updated(apply_steps(round_prices(products), product_steps()), F.col("changed"), instant(now))
 
 
@@ -83,26 +85,60 @@ def line_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), total("line_total").alias("lines_total"))
 
 
-def with_reconciled_amount(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``line_count`` and ``reconciled_amount``.
+def reconciled_amount() -> Column:
+    """Return the amount that an order should have, going by its `line_totals`.
 
     An order without lines keeps its amount, but one whose lines all lack a total loses it. The new
     amount has a wider type than the stored one, since many lines can add up to more than that holds.
     """
-    amount = F.when(F.col("line_count") > 0, F.col("lines_total")).otherwise(F.col("total_amount"))
-    return (
-        orders.join(line_totals(lines), "order_id", "left")
-        .withColumns({"line_count": F.zeroifnull("line_count"), "reconciled_amount": amount})
-        .drop("lines_total")
-    )
+    return F.when(F.col("line_count") > 0, F.col("lines_total")).otherwise(F.col("total_amount"))
 
 
 def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reset each order's amount to the sum of its lines, and add ``line_count``, ``old_amount`` and ``changed``."""
-    reset = {"total_amount": F.col("reconciled_amount")}
-    reconciled = with_reconciled_amount(orders, lines).withColumn("old_amount", F.col("total_amount"))
-    return apply_steps(reconciled, {"order_totals": reset}).drop("reconciled_amount")
+    """Reset amounts to the sum of their lines through `apply_steps`, and add ``line_count`` and ``old_amount``."""
+    totalled = orders.join(line_totals(lines), "order_id", "left").withColumns(
+        {"line_count": F.zeroifnull("line_count"), "old_amount": F.col("total_amount")}
+    )
+    return apply_steps(totalled, order_steps()).drop("lines_total")
+
+
+def summary(standardized: Sequence[DataFrame], now: datetime) -> DataFrame:
+    """Count per step the rows that it altered in the ``standardized`` customers, products and orders."""
+    steps = [*customer_steps(), *product_steps(), *order_steps()]
+    counts = stacked(rows.select("changed_by") for rows in standardized).agg(
+        *(F.count_if(F.array_contains("changed_by", step)).alias(step) for step in steps)
+    )
+    # The headline total has never included the cities, and leaving them out keeps it comparable over time.
+    headline = sum(F.col(step) for step in steps if step != "cities")
+    return counts.unpivot([headline.alias("total_records_updated")], steps, "step", "rows_changed").select(
+        "step",
+        "rows_changed",
+        "total_records_updated",
+        F.lit("Data Standardization Complete").alias("status"),
+        F.lit("All text fields formatted, prices rounded, data cleaned").alias("actions_performed"),
+        instant(now).alias("completed_at"),
+    )
+
+
+def preview(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """List every text value that standardizing would change, before and after."""
+    return _edits(customers, CUSTOMERS, customer_steps()).unionByName(_edits(products, PRODUCTS, product_steps()))
 
 
 def _alters(values: Mapping[str, Column]) -> Column:
     return any_of(differs(F.col(column), value) for column, value in values.items())
+
+
+def _edits(rows: DataFrame, table: Table, steps: Steps) -> DataFrame:
+    edits = [
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("old_value"),
+            value.alias("new_value"),
+        )
+        for step, values in steps.items()
+        for column, value in values.items()
+    ]
+    origin = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")
+    return rows.select(*origin, F.inline(F.array(*edits))).where(differs(F.col("old_value"), F.col("new_value")))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.clock import EXTRACT_DATE
-from tillwork.operators import baskets, customers, identity, outliers, pricing, products, retention, sales
+from tillwork.operators import baskets, customers, identity, outliers, pricing, products, retention, sales, shipping
 from tillwork.operators.customers import TOP_PERCENT
 from tillwork.plans.reports import activity_of
 from tillwork.sources.store import open_shop
@@ -24,6 +24,25 @@ def churn_risk_history(spark: SparkSession, source: str, today: date = EXTRACT_D
     return retention.churn_risk_history(shop.customers, shop.orders, today)
 
 
+def overdue_customers(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+    """List the customers who have broken their own rhythm of ordering, which fixed churn limits notice too late."""
+    shop = open_shop(spark, source)
+    return retention.overdue_customers(shop.customers, shop.orders, today)
+
+
+def revenue_bridge(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+    """Explain each month's change in revenue by new, returning, growing, shrinking and lapsed customers."""
+    return retention.revenue_bridge(open_shop(spark, source).orders, today)
+
+
+def loyalty_tier_review(
+    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = retention.QUALIFYING_DAYS
+) -> DataFrame:
+    """List the customers whose loyalty tier, and so their discount, no longer fits what they spend."""
+    shop = open_shop(spark, source)
+    return retention.loyalty_tier_review(shop.customers, shop.orders, today, days)
+
+
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Show, per month of registration, how many customers buy in each later month and what they spend."""
     shop = open_shop(spark, source)
@@ -53,6 +72,11 @@ def restated_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     return sales.restated_monthly_revenue(shop.orders, shop.lines)
 
 
+def shipping_performance(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+    """Show per month and ship mode how many days delivered orders took to ship, and how many dates are unusable."""
+    return shipping.shipping_performance(open_shop(spark, source).orders, today)
+
+
 def peel_order_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Repeat the ten-times-average check without the outliers found so far, to expose those that they hid."""
     return outliers.peel_outliers(open_shop(spark, source).orders)

@@ -1,53 +1,29 @@
 """Order cleanup as a job, as a dry run, and step by step."""
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, as_utc, day_of
-from tillwork.functions.dates import instant
 from tillwork.operators import cleanup, customers
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
-from tillwork.plans.publishing import publish
 from tillwork.plans.reports import CUSTOMER_SUMMARY, activity_of
 from tillwork.session import concurrently, staged
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS
 
-ACTIONS = "cleanup_actions"
+DELETED_ORDERS = "deleted_orders"
 SUMMARY = "cleanup_summary"
-CUSTOMER_SUMMARY_BEFORE = "customer_revenue_before_cleanup"
 REFRESHED_CUSTOMERS = "customer_revenue_refreshed"
 
 
 def clean(draft: Draft, now: datetime, days_threshold: int) -> None:
-    """Clean the draft's orders and lines, and keep a list of the orders touched and a summary beside them."""
-    orders, lines = draft.orders, draft.lines
-    actions = draft.put(ACTIONS, cleanup.order_actions(orders, lines, day_of(now), days_threshold))
-    remaining = draft.put(ORDERS, cleanup.apply_actions(orders, actions))
-    remaining_lines = draft.put(LINES, cleanup.remove_orphan_lines(lines, remaining))
-
-    counts = concurrently(draft.spark, lines.count, remaining_lines.count, remaining.count)
-    lines_before, lines_left, orders_left = (F.lit(count).cast("bigint") for count in counts)
-    duplicates, dead, marked = (
-        F.count_if(F.col("action") == action)
-        for action in (cleanup.DELETE_DUPLICATE, cleanup.DELETE_DEAD, cleanup.MARK_INCOMPLETE)
-    )
-    summary = actions.agg(
-        F.lit("Order Cleanup Complete").alias("status"),
-        duplicates.alias("duplicates_deleted"),
-        dead.alias("dead_orders_deleted"),
-        (lines_before - lines_left).alias("lines_deleted"),
-        (duplicates + dead + lines_before - lines_left).alias("records_deleted"),
-        marked.alias("records_updated"),
-        orders_left.alias("orders_left"),
-        lines_left.alias("lines_left"),
-        F.lit(f"Removed orders older than {days_threshold} days").alias("cleanup_criteria"),
-        instant(now).alias("completed_at"),
-    )
-    draft.put(SUMMARY, summary)
+    """Clean the draft's orders and lines, archive the deleted orders with their reasons, and add a summary."""
+    judged = cleanup.judge_orders(draft.orders, draft.lines, day_of(now), days_threshold).drop("lines_total")
+    remaining, deleted = draft.divide(ORDERS, judged, {DELETED_ORDERS: cleanup.is_deleted()})
+    lines_left = draft.put(LINES, cleanup.remaining_lines(draft.lines, deleted))
+    draft.put(SUMMARY, cleanup.summary(remaining.unionByName(deleted), lines_left, now, days_threshold))
 
 
 def cleanup_orders(
@@ -61,9 +37,10 @@ def cleanup_orders(
 
     Both tables are published together. Cleaning them again changes nothing.
     """
-    step = partial(clean, now=now, days_threshold=days_threshold)
-    run = ("cleanup_orders", f"{as_utc(now)} {days_threshold}")
-    return publish(spark, source, target, step, reads=[ORDERS, LINES], run=run).read(SUMMARY)
+    with publishing(spark, source, target, reads=[ORDERS, LINES]) as draft:
+        if draft.start_run("cleanup_orders", as_utc(now), days_threshold):
+            clean(draft, now, days_threshold)
+    return draft.read(SUMMARY)
 
 
 def cleanup_preview(
@@ -71,8 +48,9 @@ def cleanup_preview(
 ) -> DataFrame:
     """List every order and line that `cleanup_orders` would delete or change, with the reason."""
     shop = open_shop(spark, source)
-    actions = staged(spark, cleanup.order_actions(shop.orders, shop.lines, today, days_threshold))
-    return cleanup.preview(shop.orders, shop.lines, actions)
+    judged = cleanup.judge_orders(shop.orders, shop.lines, today, days_threshold)
+    touched = staged(judged.where(F.col("action").isNotNull()).select("order_id", "action", "kept_order_id"))
+    return cleanup.preview(touched, shop.lines)
 
 
 def refresh_customer_revenue(
@@ -86,24 +64,28 @@ def refresh_customer_revenue(
 
     Only the rows of customers who lose an order are computed and written a second time.
     """
-
-    def refresh(draft: Draft) -> None:
+    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
         orders = draft.orders
-        activity = activity_of(draft, today)
-        doomed = cleanup.deleted_orders(orders, today, days_threshold).select("order_id", "customer_id")
-        summary, deleted = concurrently(
-            spark, partial(draft.put, CUSTOMER_SUMMARY, customers.revenue_summary(activity)), partial(staged, spark, doomed)
+        before, deleted = concurrently(
+            spark,
+            lambda: draft.put(CUSTOMER_SUMMARY, customers.revenue_summary(activity_of(draft, today))),
+            lambda: staged(cleanup.deleted_orders(orders, today, days_threshold).select("order_id", "customer_id")),
         )
-        draft.files[CUSTOMER_SUMMARY_BEFORE] = draft.files_of(CUSTOMER_SUMMARY)
-        refreshed = draft.put(REFRESHED_CUSTOMERS, customers.revenue_after_deletions(summary, orders, deleted, today))
-        draft.merge(CUSTOMER_SUMMARY, refreshed, ["customer_id"])
+        after = draft.put(REFRESHED_CUSTOMERS, customers.revenue_after_deletions(before, orders, deleted, today))
+        draft.merge(CUSTOMER_SUMMARY, after, ["customer_id"])
 
-    published = publish(spark, source, target, refresh, reads=[CUSTOMERS, ORDERS])
-    before = published.read(CUSTOMER_SUMMARY_BEFORE).select(
+    return before.select(
         "customer_id", F.col("total_orders").alias("orders_before"), F.col("total_revenue").alias("revenue_before")
-    )
-    after = published.read(REFRESHED_CUSTOMERS).select("customer_id", "total_orders", "total_revenue", "last_order_date")
-    return before.join(after, "customer_id")
+    ).join(after.select("customer_id", "total_orders", "total_revenue", "last_order_date"), "customer_id")
+
+
+def repeated_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Find the orders with lines that may have been entered twice.
+
+    Look at them before `standardize_data` resets their amounts to line sums that include the repeats.
+    """
+    shop = open_shop(spark, source)
+    return cleanup.repeated_lines(shop.orders, shop.lines)
 
 
 def dedupe_orders(spark: SparkSession, source: str) -> DataFrame:

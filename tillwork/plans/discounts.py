@@ -1,16 +1,12 @@
 """Quoting, costing and applying the tiered discounts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators import discounts, replay
 from tillwork.operators.discounts import STANDARD_POLICY, DiscountPolicy
 from tillwork.plans.intake import unhandled
-from tillwork.plans.publishing import publish
-from tillwork.session import staged
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, DISCOUNT_REQUESTS, ORDERS
 
 # Every discount that is in force, and among them those that the last run was asked for.
@@ -26,6 +22,7 @@ def discount(draft: Draft, order_ids: int | DataFrame | None = None, policy: Dis
     gets its earlier receipt again.
     """
     orders = draft.orders
+    standing = discounts.customer_standing(orders, draft.customers)
     if isinstance(order_ids, int):
         chosen = orders.where(F.col("order_id") == order_ids)
     else:
@@ -34,12 +31,12 @@ def discount(draft: Draft, order_ids: int | DataFrame | None = None, policy: Dis
 
     if draft.has(GRANTED):
         earlier = draft.put(GRANTED, discounts.still_in_force(draft.read(GRANTED), orders))
-        fresh = discounts.receipts(chosen.join(earlier, "order_id", "anti"), orders, draft.customers, policy)
+        fresh = discounts.receipts(chosen.join(earlier, "order_id", "anti"), standing, policy)
         issued = draft.put(RECEIPTS, fresh.unionByName(earlier.join(chosen, "order_id", "semi")))
         draft.put(GRANTED, earlier.join(issued, "order_id", "anti").unionByName(issued))
     else:
-        issued = draft.put(RECEIPTS, discounts.receipts(chosen, orders, draft.customers, policy))
-        draft.files[GRANTED] = draft.files_of(RECEIPTS)
+        issued = draft.put(RECEIPTS, discounts.receipts(chosen, standing, policy))
+        draft.link(GRANTED, draft.files_of(RECEIPTS))
     draft.put(ORDERS, discounts.discounted_orders(orders, issued))
 
 
@@ -55,8 +52,10 @@ def apply_discounts(
     ``order_ids`` is one id or a table with an ``order_id`` column, and defaults to the feed of
     discount requests. All orders are priced against the unchanged input. Unknown ids give nothing.
     """
-    step = partial(discount, order_ids=order_ids, policy=policy)
-    return discounts.printed(publish(spark, source, target, step, reads=[ORDERS, CUSTOMERS]).read(RECEIPTS))
+    reads = [ORDERS, CUSTOMERS, DISCOUNT_REQUESTS] if order_ids is None else [ORDERS, CUSTOMERS]
+    with publishing(spark, source, target, reads) as draft:
+        discount(draft, order_ids, policy)
+    return discounts.printed(draft.read(RECEIPTS))
 
 
 def replay_discount_calls(
@@ -66,15 +65,11 @@ def replay_discount_calls(
 
     Repeated requests compound, and each call lowers the lifetime value that later ones see.
     """
-
-    def serve(draft: Draft) -> None:
-        orders = draft.orders
+    with publishing(spark, source, target, reads=[DISCOUNT_REQUESTS, ORDERS, CUSTOMERS]) as draft:
         requests = unhandled(draft, DISCOUNT_REQUESTS, SERVED_CALLS)
-        served = staged(spark, replay.replay_calls(requests, orders, draft.customers, policy))
-        draft.append(SERVED_CALLS, served.drop("sent_at"))
-        draft.put(ORDERS, discounts.discounted_orders(orders, replay.last_calls(served)))
-
-    return publish(spark, source, target, serve, reads=[DISCOUNT_REQUESTS, ORDERS, CUSTOMERS]).read(SERVED_CALLS)
+        served = draft.append(SERVED_CALLS, replay.replay_calls(requests, draft.orders, draft.customers, policy))
+        draft.put(ORDERS, discounts.discounted_orders(draft.orders, replay.last_calls(served)))
+    return draft.read(SERVED_CALLS).drop("sent_at")
 
 
 def quote_discounts(spark: SparkSession, source: str, policy: DiscountPolicy = STANDARD_POLICY) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.operators import estimates
-from tillwork.plans.publishing import publish
 from tillwork.plans.reports import activity_of
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import open_shop, publishing
 from tillwork.sources.tables import ORDERS
 
 CUSTOMER_SKETCHES = "monthly_customer_sketches"
@@ -13,11 +12,9 @@ CUSTOMER_SKETCHES = "monthly_customer_sketches"
 
 def approx_unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish a small sketch of each month's buyers, and estimate distinct buyers over longer spans from these."""
-
-    def write(draft: Draft) -> None:
-        draft.put(CUSTOMER_SKETCHES, estimates.monthly_customer_sketches(draft.orders))
-
-    return estimates.unique_customers(publish(spark, source, target, write, reads=[ORDERS]).read(CUSTOMER_SKETCHES))
+    with publishing(spark, source, target, reads=[ORDERS]) as draft:
+        sketches = draft.put(CUSTOMER_SKETCHES, estimates.monthly_customer_sketches(draft.orders))
+    return estimates.unique_customers(sketches)
 
 
 def approx_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:

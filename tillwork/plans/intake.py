@@ -4,16 +4,15 @@ A job that appends also publishes a record of the messages that it has handled,
 from then on. So neither a rerun nor a feed that overlaps the last one inserts anything twice.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACTED_AT
 from tillwork.operators import catalog, intake
-from tillwork.operators.joins import lookup
-from tillwork.plans.publishing import publish
-from tillwork.sources.store import Draft, Snapshot, open_shop
+from tillwork.session import concurrently
+from tillwork.sources.store import Draft, Snapshot, publishing
 from tillwork.sources.tables import (
     CUSTOMERS,
     LINES,
@@ -27,7 +26,6 @@ from tillwork.sources.tables import (
     Table,
 )
 
-PRODUCT_MERGE = "product_merge"
 PRICED_CHANGES = "price_history_changes"
 SEEN_CHANGES = "price_history_seen"
 
@@ -42,52 +40,62 @@ def quarantine_of(feed: Table) -> str:
     return f"{feed.name}_quarantine"
 
 
-def unhandled(shop: Snapshot, feed: Table, record: str) -> DataFrame:
-    """Read the messages of a feed whose ids aren't in the table ``record`` yet."""
-    messages = shop.read(feed)
-    return lookup(messages, shop.read(record).select(feed.key), feed.key, "anti") if shop.has(record) else messages
+def unhandled(shop: Snapshot, feed: Table, record: str, messages: DataFrame | None = None) -> DataFrame:
+    """Return one copy of each message whose id isn't in the table ``record`` yet.
 
+    The ``messages`` default to the whole feed.
+    """
+    messages = shop.read(feed) if messages is None else messages
+    distinct = intake.without_copies(messages, feed)
+    if not shop.has(record):
+        return distinct
+    # Ids mostly rise with time, so this bound lets the scan skip the older files of a long record.
+    handled = shop.read(record).where(F.col(feed.key) >= messages.agg(F.min(feed.key)).scalar())
+    return distinct.join(handled, feed.key, "anti")
+
+
+def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table, after: int | None = None) -> DataFrame:
+    """Append the accepted messages to ``table`` and return them. Quarantine the others, and record all outcomes.
 
-def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table, after: int) -> DataFrame:
-    """Append the accepted messages to ``table`` under ids after ``after`` and return them. Quarantine the others."""
+    The new ids follow ``after``, or else the table's highest.
+    """
+    after = intake.highest_id(draft.read(table), table) if after is None else after
     keyed = intake.with_new_keys(verdicts, table, after)
-    accepted = keyed.where(intake.is_accepted()).select(table.columns)
-    draft.append_all(
+    inserted, *_ = draft.append_all(
         {
-            table: accepted,
+            table: keyed.where(intake.is_accepted()).select(table.columns),
             quarantine_of(feed): keyed.where(~intake.is_accepted()).select("sent.*", "reject_reason"),
             outcomes_of(feed): keyed.select(feed.key, "reject_reason", *table.columns),
         }
     )
-    return accepted
+    return inserted
 
 
 def insert_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert the new customers with defaults, generated ids and constraints, and tell what became of each."""
-
-    def vet(messages: DataFrame, shop: Snapshot) -> DataFrame:
-        return intake.vet_customers(messages, shop.customers)
-
-    outcomes = _insert(spark, source, target, NEW_CUSTOMERS, CUSTOMERS, vet)
-    return outcomes.drop("phone", "customer_segment", "city", "state")
+    outcomes = outcomes_of(NEW_CUSTOMERS)
+    with publishing(spark, source, target, reads=[NEW_CUSTOMERS, CUSTOMERS]) as draft:
+        verdicts = intake.vet_customers(unhandled(draft, NEW_CUSTOMERS, outcomes), draft.customers)
+        admit(draft, verdicts, NEW_CUSTOMERS, CUSTOMERS)
+    return draft.read(outcomes).drop("phone", "customer_segment", "city", "state")
 
 
 def insert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Parse and insert the new orders with defaults, generated ids and a known customer, and tell what became of each."""
-
-    def vet(messages: DataFrame, shop: Snapshot) -> DataFrame:
-        return intake.vet_orders(messages, shop.customers)
-
-    return _insert(spark, source, target, NEW_ORDERS, ORDERS, vet)
+    """Parse and insert the new orders with defaults, generated ids and a known customer, and tell each outcome."""
+    outcomes = outcomes_of(NEW_ORDERS)
+    with publishing(spark, source, target, reads=[NEW_ORDERS, ORDERS, CUSTOMERS]) as draft:
+        verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes), draft.customers)
+        admit(draft, verdicts, NEW_ORDERS, ORDERS)
+    return draft.read(outcomes)
 
 
 def insert_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Price the new lines from the catalog and their order's discount, insert them, and tell what became of each."""
-
-    def vet(messages: DataFrame, shop: Snapshot) -> DataFrame:
-        return intake.vet_lines(messages, shop.orders, shop.products)
-
-    return _insert(spark, source, target, NEW_LINES, LINES, vet)
+    outcomes = outcomes_of(NEW_LINES)
+    with publishing(spark, source, target, reads=[NEW_LINES, LINES, ORDERS, PRODUCTS]) as draft:
+        verdicts = intake.vet_lines(unhandled(draft, NEW_LINES, outcomes), draft.orders, draft.products)
+        admit(draft, verdicts, NEW_LINES, LINES)
+    return draft.read(outcomes)
 
 
 def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRACTED_AT) -> DataFrame:
@@ -95,12 +103,9 @@ def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRA
 
     The rows get new ids in the order of their values. They are not checked against the constraints.
     """
-    draft = Draft(open_shop(rows.sparkSession, store), store)
-    complete = intake.apply_defaults(rows, table, now)
-    keyed = intake.assign_ids(complete, table.key, intake.highest_id(draft.read(table), table), table.columns[1:])
-    draft.append(table, keyed)
-    draft.publish()
-    return keyed.to(table.schema)
+    with publishing(rows.sparkSession, store, store, reads=[table]) as draft:
+        complete, after = intake.apply_defaults(rows, table, now), intake.highest_id(draft.read(table), table)
+        return draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
 
 
 def upsert_products(
@@ -110,15 +115,16 @@ def upsert_products(
 
     Edits without a product id or name are quarantined. Merging the same edits again alters nothing.
     """
-
-    def merge(draft: Draft) -> None:
-        quarantine = quarantine_of(PRODUCT_CHANGES)
-        unusable = unhandled(draft, PRODUCT_CHANGES, quarantine).where(~catalog.is_usable())
-        draft.append(quarantine, intake.without_copies(unusable, PRODUCT_CHANGES))
-        merged = draft.put(PRODUCT_MERGE, catalog.upsert_products(draft.products, draft.read(PRODUCT_CHANGES), now))
-        draft.put(PRODUCTS, merged.select(PRODUCTS.columns))
-
-    return publish(spark, source, target, merge, reads=[PRODUCT_CHANGES, PRODUCTS]).read(PRODUCT_MERGE)
+    quarantine = quarantine_of(PRODUCT_CHANGES)
+    with publishing(spark, source, target, reads=[PRODUCT_CHANGES, PRODUCTS]) as draft:
+        changes = draft.read(PRODUCT_CHANGES)
+        unusable = unhandled(draft, PRODUCT_CHANGES, quarantine, changes.where(~catalog.is_usable()))
+        merged, _ = concurrently(
+            spark,
+            lambda: draft.put(PRODUCTS, catalog.upsert_products(draft.products, changes, now)),
+            lambda: draft.append(quarantine, unusable),
+        )
+    return merged
 
 
 def append_price_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -126,31 +132,8 @@ def append_price_history(spark: SparkSession, source: str, target: str | None =
 
     Run it before `upsert_products`, while the products still have the prices that the edits start from.
     """
-
-    def append(draft: Draft) -> None:
-        changes = unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES)
+    with publishing(spark, source, target, reads=[PRODUCT_CHANGES, PRODUCTS, PRICE_HISTORY]) as draft:
+        changes = draft.append(SEEN_CHANGES, unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES))
         moves = catalog.price_changes(changes, draft.products, intake.highest_id(draft.price_history, PRICE_HISTORY))
-        draft.append_all(
-            {
-                PRICE_HISTORY: moves.select(PRICE_HISTORY.columns),
-                PRICED_CHANGES: moves,
-                SEEN_CHANGES: changes.select(PRODUCT_CHANGES.key).distinct(),
-            }
-        )
-
-    return publish(spark, source, target, append, reads=[PRODUCT_CHANGES, PRODUCTS, PRICE_HISTORY]).read(PRICED_CHANGES)
-
-
-def _insert(
-    spark: SparkSession,
-    source: str,
-    target: str | None,
-    feed: Table,
-    table: Table,
-    vet: Callable[[DataFrame, Snapshot], DataFrame],
-) -> DataFrame:
-    def insert(draft: Draft) -> None:
-        messages = intake.without_copies(unhandled(draft, feed, outcomes_of(feed)), feed)
-        admit(draft, vet(messages, draft), feed, table, intake.highest_id(draft.read(table), table))
-
-    return publish(spark, source, target, insert, reads=[feed, table, *table.parents]).read(outcomes_of(feed))
+        draft.append_all({PRICE_HISTORY: moves, PRICED_CHANGES: moves})
+    return draft.read(PRICED_CHANGES)

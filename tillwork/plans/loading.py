@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tillwork.clock import EXTRACT_DATE
 from tillwork.functions.money import dollars, total
 from tillwork.operators import constraints, customers, pricing, sales
-from tillwork.plans.publishing import publish
 from tillwork.quality import log
 from tillwork.session import concurrently
 from tillwork.sources import synthetic
 from tillwork.sources.layout import LOOKUP_LAYOUTS, ORDER_MONTH, Layout
-from tillwork.sources.store import Draft, Snapshot, open_shop
+from tillwork.sources.store import Draft, Snapshot, open_shop, publishing
 from tillwork.sources.tables import (
     BUSINESS_TABLES,
     CUSTOMERS,
@@ -35,19 +34,12 @@ def load_store(spark: SparkSession, source: str, target: str | None = None) -> D
     """Copy the five business tables unchanged into a store laid out for lookups, and return its `load_summary`.
 
     A missing table or column, a wrong type or a lost row fails the job before anything is published.
-    Run on a store in place, it rewrites tables that many appends have left in many small folders.
+    The quality log is copied too, if there is one. Run on a store in place, the job restores the
+    layout of tables that appends have scattered.
     """
-    draft = Draft(open_shop(spark, source), target)
-    draft.verify(*BUSINESS_TABLES)
-
-    def load(table: Table) -> None:
-        rows = draft.read(table)
-        written, expected = draft.put(table, rows, LOOKUP_LAYOUTS[table]).count(), rows.count()
-        if written != expected:
-            raise RuntimeError(f"{table.name}: wrote {written} rows instead of {expected}")
-
-    concurrently(spark, *(partial(load, table) for table in BUSINESS_TABLES))
-    return _summary(draft.publish())
+    with publishing(spark, source, target, reads=BUSINESS_TABLES) as draft:
+        concurrently(spark, *(partial(_load, draft, table) for table in STORED_TABLES if draft.has(table)))
+    return _summary(draft)
 
 
 def load_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -69,15 +61,13 @@ def write_order_line_facts(
     Given ``months``, as ``yyyy-MM`` or None for undated lines, only those months of the target's
     table are written anew.
     """
-
-    def write(draft: Draft) -> None:
+    with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
         facts = sales.order_line_facts(draft.lines, draft.orders, draft.customers, draft.products)
         if months:
             draft.replace_partitions(LINE_FACTS, facts, months)
         else:
             draft.put(LINE_FACTS, facts, FACTS_LAYOUT)
-
-    return publish(spark, source, target, write, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]).read(LINE_FACTS)
+    return draft.read(LINE_FACTS)
 
 
 def register_views(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> list[str]:
@@ -116,6 +106,13 @@ def generate_order_items(spark: SparkSession, source: str, seed: int = 0) -> Dat
     return synthetic.generate_lines(shop.orders, shop.products, seed)
 
 
+def _load(draft: Draft, table: Table) -> None:
+    rows = draft.read(table)
+    written, expected = draft.put(table, rows, LOOKUP_LAYOUTS.get(table)).count(), rows.count()
+    if written != expected:
+        raise RuntimeError(f"{table.name}: wrote {written} rows instead of {expected}")
+
+
 def _summary(shop: Snapshot) -> DataFrame:
     def row_count(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()

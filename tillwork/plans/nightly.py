@@ -1,5 +1,6 @@
 """The nightly maintenance run: five jobs in a row, resumable after any of them and published as one."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.clock import EXTRACTED_AT, as_utc
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans import cleanup, discounts, pricing, quality, standardize
-from tillwork.plans.publishing import publish
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import BUSINESS_TABLES, DISCOUNT_REQUESTS
 
+logger = logging.getLogger(__name__)
+
 FINISHED_STAGES = "nightly_stages"
 
 
@@ -38,9 +40,10 @@ def nightly_maintenance(
         "run_quality_checks": partial(quality.check_everything, now=now),
     }
     settings = f"{as_utc(now)} {days_threshold}"
-    step = partial(run_stages, stages=stages, settings=settings)
-    reads = [*BUSINESS_TABLES, DISCOUNT_REQUESTS]
-    return publish(spark, source, target, step, reads, run=("nightly_maintenance", settings)).orders
+    with publishing(spark, source, target, reads=[*BUSINESS_TABLES, DISCOUNT_REQUESTS]) as draft:
+        if draft.start_run("nightly_maintenance", settings):
+            run_stages(draft, stages, settings)
+    return draft.orders
 
 
 def run_stages(draft: Draft, stages: Mapping[str, Callable[[Draft], None]], settings: str) -> None:
@@ -55,6 +58,7 @@ def run_stages(draft: Draft, stages: Mapping[str, Callable[[Draft], None]], sett
     finished = list(progress.notes.get(FINISHED_STAGES, []))
     for name, stage in stages.items():
         if name not in finished:
+            logger.info("Starting stage %s, with %d of %d finished", name, len(finished), len(stages))
             attempt = Draft(progress if finished else draft, workplace)
             stage(attempt)
             finished.append(name)

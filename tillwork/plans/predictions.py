@@ -1,6 +1,5 @@
 """Jobs that learn from the shop's history. Each publishes its result together with a report on the model."""
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +8,10 @@ from pyspark.sql import functions as F
 from tillwork.clock import EXTRACT_DATE
 from tillwork.learning import anomalies, categories, clusters, customers, demand, recommend, response
 from tillwork.operators.pricing import stale_prices
-from tillwork.plans.publishing import publish
 from tillwork.plans.reports import activity_of
 from tillwork.session import staged
-from tillwork.sources.store import Draft, Snapshot, open_shop
-from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS, Table
+from tillwork.sources.store import open_shop, publishing
+from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
 
 # The latest dates in the current extract whose outcome is fully known, so that predictions can be tested.
 BACKTEST_CUTOFF = date(2024, 4, 1)
@@ -27,11 +25,10 @@ def predict_churn(
 
     ``churn_predictions_report`` sets the model's area under the ROC curve beside that of idle days alone.
     """
-
-    def predict(shop: Snapshot) -> DataFrame:
-        return customers.predict_churn(shop.customers, shop.orders, cutoff)
-
-    return _with_report(spark, source, target, [CUSTOMERS, ORDERS], "churn_predictions", predict, customers.churn_quality)
+    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+        predictions = draft.put("churn_predictions", customers.predict_churn(draft.customers, draft.orders, cutoff))
+        draft.put("churn_predictions_report", customers.churn_quality(predictions))
+    return predictions
 
 
 def predict_customer_value(
@@ -41,11 +38,10 @@ def predict_customer_value(
 
     ``value_predictions_report`` shows the revenue captured by the top 15% by prediction and by past revenue.
     """
-
-    def predict(shop: Snapshot) -> DataFrame:
-        return customers.predict_value(shop.customers, shop.orders, cutoff)
-
-    return _with_report(spark, source, target, [CUSTOMERS, ORDERS], "value_predictions", predict, customers.value_quality)
+    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+        predictions = draft.put("value_predictions", customers.predict_value(draft.customers, draft.orders, cutoff))
+        draft.put("value_predictions_report", customers.value_quality(predictions))
+    return predictions
 
 
 def cluster_customers(
@@ -55,11 +51,10 @@ def cluster_customers(
 
     ``customer_clusters_report`` gives each cluster's size and mean measures.
     """
-
-    def assign(shop: Snapshot) -> DataFrame:
-        return clusters.cluster_customers(activity_of(shop, today), count)
-
-    return _with_report(spark, source, target, [CUSTOMERS, ORDERS], "customer_clusters", assign, clusters.cluster_profiles)
+    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+        clustered = draft.put("customer_clusters", clusters.cluster_customers(activity_of(draft, today), count))
+        draft.put("customer_clusters_report", clusters.cluster_profiles(clustered))
+    return clustered
 
 
 def predict_missing_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -67,11 +62,10 @@ def predict_missing_categories(spark: SparkSession, source: str, target: str | N
 
     ``category_predictions_report`` gives the accuracy on the products whose category is known.
     """
-
-    def predict(shop: Snapshot) -> DataFrame:
-        return categories.predict_categories(shop.products)
-
-    return _with_report(spark, source, target, [PRODUCTS], "category_predictions", predict, categories.category_accuracy)
+    with publishing(spark, source, target, reads=[PRODUCTS]) as draft:
+        predictions = draft.put("category_predictions", categories.predict_categories(draft.products))
+        draft.put("category_predictions_report", categories.category_accuracy(predictions))
+    return predictions
 
 
 def forecast_product_demand(
@@ -81,11 +75,11 @@ def forecast_product_demand(
 
     ``demand_forecast_report`` sets the forecast's error beside that of repeating the previous month.
     """
-
-    def predict(shop: Snapshot) -> DataFrame:
-        return demand.forecast_demand(shop.products, shop.lines, shop.orders, month)
-
-    return _with_report(spark, source, target, [PRODUCTS, LINES, ORDERS], "demand_forecast", predict, demand.forecast_errors)
+    with publishing(spark, source, target, reads=[PRODUCTS, LINES, ORDERS]) as draft:
+        predicted = demand.forecast_demand(draft.products, draft.lines, draft.orders, month)
+        forecast = draft.put("demand_forecast", predicted)
+        draft.put("demand_forecast_report", demand.forecast_errors(forecast))
+    return forecast
 
 
 def recommend_products(
@@ -99,15 +93,14 @@ def recommend_products(
 
     ``recommendations_report`` sets the lists' hit rate on later purchases beside that of offering best sellers.
     """
-
-    def write(draft: Draft) -> None:
-        bought = staged(spark, recommend.purchases(draft.lines, draft.orders, draft.customers, draft.products))
+    with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
+        bought = staged(recommend.purchases(draft.lines, draft.orders, draft.customers, draft.products))
         in_past = F.col("first_bought") <= cutoff
         model = recommend.Recommender(bought.where(in_past), offers)
-        lists = {"taste_groups": draft.put("recommendations", model.recommendations()), "best_sellers": model.best_sellers()}
+        recommendations = draft.put("recommendations", model.recommendations())
+        lists = {"taste_groups": recommendations, "best_sellers": model.best_sellers()}
         draft.put("recommendations_report", recommend.hit_rates(lists, bought.where(~in_past)))
-
-    return publish(spark, source, target, write, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]).read("recommendations")
+    return recommendations
 
 
 def suggest_new_prices(
@@ -117,13 +110,13 @@ def suggest_new_prices(
 
     ``price_elasticities`` holds what was learned per category.
     """
-
-    def write(draft: Draft) -> None:
-        products, history, orders = draft.products, draft.price_history, draft.orders.where(F.col("order_date") <= today)
+    with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
+        products, history = draft.products, draft.price_history
+        orders = draft.orders.where(F.col("order_date") <= today)
         learned = draft.put("price_elasticities", response.price_elasticities(products, history, draft.lines, orders))
-        draft.put("price_suggestions", response.suggest_prices(stale_prices(products, history, today), products, learned))
-
-    return publish(spark, source, target, write, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]).read("price_suggestions")
+        stale = stale_prices(products, history, today)
+        suggestions = draft.put("price_suggestions", response.suggest_prices(stale, products, learned))
+    return suggestions
 
 
 def fit_discount_response(spark: SparkSession, source: str) -> DataFrame:
@@ -136,18 +129,3 @@ def score_order_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Score every order for likely fraud or entry errors, against what is usual for its customer and products."""
     shop = open_shop(spark, source)
     return anomalies.score_orders(shop.orders, shop.lines, shop.customers, shop.products)
-
-
-def _with_report(
-    spark: SparkSession,
-    source: str,
-    target: str | None,
-    reads: Sequence[Table],
-    name: str,
-    predict: Callable[[Snapshot], DataFrame],
-    report: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    def write(draft: Draft) -> None:
-        draft.put(f"{name}_report", report(draft.put(name, predict(draft))))
-
-    return publish(spark, source, target, write, reads).read(name)

@@ -1,15 +1,13 @@
 """Jobs on the price history."""
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, day_of
 from tillwork.operators import pricing
-from tillwork.plans.publishing import publish
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import PRICE_HISTORY, PRODUCTS
 
 STALE = "stale_pricing"
@@ -20,7 +18,9 @@ STALE_BY_CATEGORY = "stale_pricing_by_category"
 def report_stale_prices(draft: Draft, now: datetime, stale_days: int = pricing.STALE_DAYS) -> None:
     """Add the flagged products, their count and their summary by category to the draft."""
     stale = draft.put(STALE, pricing.stale_prices(draft.products, draft.price_history, day_of(now), stale_days))
-    draft.put_all({STALE_SUMMARY: pricing.stale_summary(stale, now), STALE_BY_CATEGORY: pricing.stale_by_category(stale)})
+    draft.put_all(
+        {STALE_SUMMARY: pricing.stale_summary(stale, now), STALE_BY_CATEGORY: pricing.stale_by_category(stale)}
+    )
 
 
 def detect_stale_pricing(
@@ -34,8 +34,9 @@ def detect_stale_pricing(
 
     The list is published with its two summaries, and becomes the SQL view ``stale_pricing``.
     """
-    step = partial(report_stale_prices, now=now, stale_days=stale_days)
-    stale = publish(spark, source, target, step, reads=[PRODUCTS, PRICE_HISTORY]).read(STALE)
+    with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY]) as draft:
+        report_stale_prices(draft, now, stale_days)
+    stale = draft.read(STALE)
     stale.createOrReplaceTempView(STALE)
     return stale.orderBy(F.desc("days_since_update"), "product_id")
 

@@ -2,25 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, as_utc, day_of
 from tillwork.operators import cleanup, standardize
-from tillwork.operators.intake import highest_id
-from tillwork.operators.joins import lookup
-from tillwork.plans.publishing import publish
+from tillwork.operators.joins import lookup, stacked
 from tillwork.quality import catalog, evaluation, log
-from tillwork.quality.catalog import CHECKS, Check, select_checks
+from tillwork.quality.catalog import CHECKS, Check, select_checks, tables_read
+from tillwork.quality.profile import profile
 from tillwork.quality.rules import Audit
 from tillwork.session import staged
 from tillwork.sources.layout import Layout
-from tillwork.sources.store import Draft, open_shop
-from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS, QUALITY_LOG
-
-CHECKED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, LINES)
+from tillwork.sources.store import Draft, open_shop, publishing
+from tillwork.sources.tables import BUSINESS_TABLES, CUSTOMERS, LINES, ORDERS, PRODUCTS, QUALITY_LOG
 
 RESULTS = "quality_results"
 RUN_SUMMARY = "quality_run_summary"
@@ -32,9 +28,12 @@ STRAY_LINES = "orphaned_order_items"
 
 
 def log_failures(draft: Draft, now: datetime, checks: Sequence[Check] = CHECKS) -> None:
-    """Evaluate the checks on the draft's tables, keep all results, and append the failures to its log."""
-    results = draft.put(RESULTS, evaluation.evaluate(Audit(draft.read, day_of(now)), checks).repartition(1))
-    draft.append(QUALITY_LOG, log.new_entries(results, highest_id(draft.quality_log, QUALITY_LOG), now))
+    """Evaluate the checks on the draft's tables, keep each one's latest result, and append the failures to its log."""
+    results = evaluation.evaluate(Audit(draft.read, day_of(now)), checks)
+    if draft.has(RESULTS):
+        results = results.unionByName(draft.read(RESULTS).where(~_is_among(checks)))
+    fresh = draft.put(RESULTS, results).where(_is_among(checks))
+    draft.append(QUALITY_LOG, log.new_entries(fresh, draft.quality_log, now))
 
 
 def check_everything(draft: Draft, now: datetime) -> None:
@@ -51,20 +50,28 @@ def run_quality_checks(
 
     Two summaries of today's log are published with it, and the latest report and the trends become SQL views.
     """
-    step, run = partial(check_everything, now=now), ("run_quality_checks", as_utc(now))
-    published = publish(spark, source, target, step, reads=CHECKED_TABLES, run=run).quality_log
+    with publishing(spark, source, target, reads=tables_read(CHECKS)) as draft:
+        if draft.start_run("run_quality_checks", as_utc(now)):
+            check_everything(draft, now)
+    published = draft.quality_log
     log.latest_report(published, day_of(now)).createOrReplaceTempView("latest_quality_report")
     log.trends(published, day_of(now)).createOrReplaceTempView("quality_trends")
     return published
 
 
 def run_checks(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT, checks: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    now: datetime = EXTRACTED_AT,
+    checks: Sequence[str] = (),
 ) -> DataFrame:
     """Run the checks or categories named, or all, log the failures, and return a row for each check."""
-    step = partial(log_failures, now=now, checks=select_checks(*checks))
-    run = (f"run_checks {sorted(checks)}", as_utc(now))
-    return publish(spark, source, target, step, reads=(), run=run).read(RESULTS)
+    chosen = select_checks(*checks)
+    with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
+        if draft.start_run(f"run_checks {sorted(checks)}", as_utc(now)):
+            log_failures(draft, now, chosen)
+    return draft.read(RESULTS).where(_is_among(chosen))
 
 
 def check_missing_data(
@@ -143,20 +150,28 @@ def unexpired_quality_log(spark: SparkSession, source: str, now: datetime = EXTR
     return log.unexpired(open_shop(spark, source).quality_log, now)
 
 
+def profile_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Show nulls, blanks, padding and value ranges for every column, to find what the checks don't cover."""
+    shop = open_shop(spark, source)
+    return stacked(profile(shop.read(table), table) for table in BUSINESS_TABLES)
+
+
 def quality_before_after(
     spark: SparkSession, source: str, now: datetime = EXTRACTED_AT, days_threshold: int = cleanup.DEAD_ORDER_DAYS
 ) -> DataFrame:
     """Measure, check by check, how many issues cleanup and standardization would remove or bring to light."""
     shop, today = open_shop(spark, source), day_of(now)
-    remaining = cleanup.apply_actions(shop.orders, cleanup.order_actions(shop.orders, shop.lines, today, days_threshold))
-    orders = staged(spark, standardize.reconcile_order_totals(remaining, shop.lines).select(ORDERS.columns))
+    # A remaining order keeps all of its lines, so the totals from before cleanup serve to reconcile it.
+    judged = cleanup.judge_orders(shop.orders, shop.lines, today, days_threshold)
+    orders = staged(standardize.apply_steps(judged, standardize.order_steps()).select(*ORDERS.columns, "action"))
+    lines = cleanup.remaining_lines(shop.lines, orders.where(cleanup.is_deleted()))
     tidied = {
         CUSTOMERS: standardize.standardize_customers(shop.customers),
         PRODUCTS: standardize.standardize_products(shop.products, now),
-        ORDERS: orders,
-        LINES: staged(spark, cleanup.remove_orphan_lines(shop.lines, orders)),
+        ORDERS: orders.where(~cleanup.is_deleted()),
+        LINES: staged(lines.select("order_id", "product_id", "quantity")),
     }
-    before, after = (evaluation.evaluate(Audit(read, today)) for read in (shop.read, tidied.__getitem__))
+    before, after = (evaluation.evaluate(Audit(read, today)) for read in (shop.read, tidied.get))
     return evaluation.compare(before, after)
 
 
@@ -164,12 +179,10 @@ def list_quality_offenders(
     spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE, checks: Sequence[str] = ()
 ) -> DataFrame:
     """Publish the rows behind every quality failure, in one folder per check, so that they can be fixed."""
-
-    def write(draft: Draft) -> None:
-        found = evaluation.offenders(Audit(draft.read, today), select_checks(*checks))
-        draft.put(OFFENDERS, found, Layout(partition_by="check_name"))
-
-    return publish(spark, source, target, write, reads=CHECKED_TABLES).read(OFFENDERS)
+    chosen = select_checks(*checks)
+    with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
+        draft.put(OFFENDERS, evaluation.offenders(Audit(draft.read, today), chosen), Layout(partition_by="check_name"))
+    return draft.read(OFFENDERS)
 
 
 def quarantine_bad_orders(
@@ -178,27 +191,23 @@ def quarantine_bad_orders(
     """Hold back the orders that fail a critical check, with their lines, publish the rest, and list those held.
 
     The target's orders and lines are the ones that passed, so any report can be run on it as it is.
+    What earlier runs on the same store held back stays in the quarantine.
     """
     critical = [check for check in CHECKS if check.table is ORDERS and check.severity == catalog.CRITICAL]
-
-    def divide(draft: Draft) -> None:
-        held = F.col("held")
+    fails, held = F.col("failed_checks") != "", F.col("held")
+    with publishing(spark, source, target, reads=tables_read(critical)) as draft:
         judged = evaluation.with_failed_checks(draft.orders, Audit(draft.read, today), critical)
-        orders = staged(spark, judged.withColumn("held", F.size("failed_checks") > 0))
-        lines = staged(spark, lookup(draft.lines, orders.select("order_id", "held"), "order_id"))
-        draft.put_all(
-            {
-                ORDERS: orders.where(~held).select(ORDERS.columns),
-                LINES: lines.where(~held).select(LINES.columns),
-                HELD_ORDERS: orders.where(held).withColumn("failed_checks", F.array_join("failed_checks", ",")).drop(held),
-                HELD_LINES: lines.where(held).select(LINES.columns),
-                STRAY_LINES: lines.where(held.isNull()).select(LINES.columns),
-            }
-        )
-
-    published = publish(spark, source, target, divide, reads=[ORDERS, LINES, CUSTOMERS])
+        explained = judged.withColumn("failed_checks", F.array_join("failed_checks", ","))
+        orders = stacked(draft.divide(ORDERS, explained, {HELD_ORDERS: fails}))
+        lines = lookup(draft.lines, orders.select("order_id", fails.alias("held")), "order_id")
+        draft.divide(LINES, lines, {HELD_LINES: held, STRAY_LINES: held.isNull()}, drop=["held"])
+
     return (
-        published.read(HELD_ORDERS)
-        .join(published.read(HELD_LINES).groupBy("order_id").count(), "order_id", "left")
+        draft.read(HELD_ORDERS)
+        .join(draft.read(HELD_LINES).groupBy("order_id").count(), "order_id", "left")
         .select("order_id", "failed_checks", "total_amount", F.zeroifnull("count").alias("line_count"))
     )
+
+
+def _is_among(checks: Sequence[Check]) -> Column:
+    return F.col("check_name").isin([check.name for check in checks])

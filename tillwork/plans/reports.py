@@ -12,9 +12,8 @@ from tillwork.functions.money import TOTAL, parse_dollars, total
 from tillwork.operators import customers, products, sales
 from tillwork.operators.customers import TOP_PERCENT
 from tillwork.operators.joins import stacked
-from tillwork.plans.publishing import publish
 from tillwork.session import concurrently, staged
-from tillwork.sources.store import Draft, Snapshot, open_shop
+from tillwork.sources.store import Snapshot, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS
 
 CUSTOMER_SUMMARY = "customer_revenue_summary"
@@ -126,18 +125,16 @@ def run_revenue_reports(
 
     The orders are totalled per customer once, for all nine customer reports.
     """
-
-    def write(draft: Draft) -> None:
-        activity = staged(spark, activity_of(draft, today))
+    with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
+        activity = staged(activity_of(draft, today))
 
         def write_report(name: str) -> None:
             draft.put(name, REPORTS[name](draft, activity))
 
         concurrently(spark, *(partial(write_report, name) for name in REPORTS))
 
-    published = publish(spark, source, target, write, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES])
-    published.read(CUSTOMER_SUMMARY).createOrReplaceTempView(CUSTOMER_SUMMARY)
-    return stacked(_index_entry(number, name, published.read(name)) for number, name in enumerate(REPORTS, start=1))
+    draft.read(CUSTOMER_SUMMARY).createOrReplaceTempView(CUSTOMER_SUMMARY)
+    return stacked(_index_entry(number, name, draft.read(name)) for number, name in enumerate(REPORTS, start=1))
 
 
 def _index_entry(number: int, name: str, report: DataFrame) -> DataFrame:

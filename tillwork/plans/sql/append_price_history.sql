@@ -1,5 +1,6 @@
 SELECT change_id,
-       (SELECT coalesce(max(price_id), 0) FROM pricing_history) + row_number() OVER (ORDER BY sent_at, change_id) AS price_id,
+       (SELECT coalesce(max(price_id), 0) FROM pricing_history) + row_number() OVER (ORDER BY sent_at, change_id)
+           AS price_id,
        product_id, old_price, new_price, sent_at::DATE AS effective_date, updated_by
 FROM (
     SELECT c.*, c.unit_price::DECIMAL(10, 2) AS new_price,

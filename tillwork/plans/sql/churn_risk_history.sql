@@ -6,10 +6,14 @@ snapshots AS (
 ),
 levels AS (
     SELECT customer_id, snapshot_date, sum(total_amount) AS revenue, snapshot_date - max(order_date) AS idle,
-           if(idle <= 30, 'Active', if(idle <= 60, 'Low Risk', if(idle <= 90, 'Medium Risk', 'High Risk'))) AS churn_risk
+           if(idle <= 30, 'Active', if(idle <= 60, 'Low Risk', if(idle <= 90, 'Medium Risk', 'High Risk')))
+               AS churn_risk
     FROM dated JOIN snapshots ON order_date <= snapshot_date GROUP BY 1, 2
 )
 SELECT snapshot_date, previous_risk, churn_risk, count(*) AS customer_count,
        coalesce(sum(revenue), 0)::DECIMAL(20, 2) AS revenue_to_date
-FROM (SELECT *, lag(churn_risk, 1, 'New') OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS previous_risk FROM levels)
+FROM (
+    SELECT *, lag(churn_risk, 1, 'New') OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS previous_risk
+    FROM levels
+)
 GROUP BY ALL

@@ -3,7 +3,8 @@ SELECT cohort_month, datediff('month', registration_date, order_date)::INT AS mo
        (100 * active_customers / cohort_size)::DECIMAL(38, 10)::DECIMAL(5, 2) AS retention_pct,
        sum(total_amount)::DECIMAL(20, 2) AS total_revenue
 FROM (
-    SELECT *, strftime(registration_date, '%Y-%m') AS cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+    SELECT *, strftime(registration_date, '%Y-%m') AS cohort_month,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM shop_customers
 )
 JOIN shop_orders USING (customer_id)

@@ -8,9 +8,11 @@ WITH messages AS (
            if(total_amount SIMILAR TO '-?[0-9]+([.][0-9]+)?', try_cast(total_amount AS DECIMAL(10, 2)), NULL) AS amount,
            if(discount_percent SIMILAR TO '-?[0-9]+([.][0-9]+)?', try_cast(discount_percent AS DECIMAL(5, 2)), NULL)
                AS discount,
-           CASE WHEN (order_date, ship_date) IS DISTINCT FROM (strftime(ordered, '%Y-%m-%d'), strftime(shipped, '%Y-%m-%d'))
+           CASE WHEN (order_date, ship_date)
+                     IS DISTINCT FROM (strftime(ordered, '%Y-%m-%d'), strftime(shipped, '%Y-%m-%d'))
                      OR year(ordered) NOT BETWEEN 1 AND 9999 OR year(shipped) NOT BETWEEN 1 AND 9999 THEN 'bad_date'
-                WHEN (total_amount IS NOT NULL AND amount IS NULL) OR (discount_percent IS NOT NULL AND discount IS NULL)
+                WHEN (total_amount IS NOT NULL AND amount IS NULL)
+                  OR (discount_percent IS NOT NULL AND discount IS NULL)
                      THEN 'bad_number'
                 WHEN greatest(length(ship_mode), length(order_status)) > 50 THEN 'too_long'
                 WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers)

@@ -13,7 +13,8 @@ FROM (
         if(cost > unit_price, 6, NULL),
         if(stock_quantity < 0, 8, NULL),
         if(stock_quantity = 0 AND product_id IN (
-            SELECT product_id FROM shop_order_items JOIN shop_orders USING (order_id) WHERE order_date > DATE '2024-06-24'
+            SELECT product_id FROM shop_order_items JOIN shop_orders USING (order_id)
+            WHERE order_date > DATE '2024-06-24'
         ), 19, NULL)
     ]) FROM shop_products
     UNION ALL

@@ -14,9 +14,11 @@ FROM (VALUES
     (12, 'Orders Missing Items', 'Business Rules', 'Critical', 'orders have no associated items'),
     (13, 'Unusually High Quantities', 'Business Rules', 'Medium', 'order items have quantities exceeding 100 units'),
     (14, 'Orphaned Order Items', 'Referential Integrity', 'Critical', 'order items reference non-existent orders'),
-    (15, 'Invalid Product References', 'Referential Integrity', 'Critical', 'order items reference non-existent products'),
+    (15, 'Invalid Product References', 'Referential Integrity', 'Critical',
+     'order items reference non-existent products'),
     (16, 'Invalid Customer References', 'Referential Integrity', 'Critical', 'orders reference non-existent customers'),
-    (17, 'Anomalous Order Values', 'Data Anomalies', 'Medium', 'orders have values 10x above average (potential outliers)'),
+    (17, 'Anomalous Order Values', 'Data Anomalies', 'Medium',
+     'orders have values 10x above average (potential outliers)'),
     (18, 'Duplicate Customer Emails', 'Data Anomalies', 'High', 'email addresses are used by multiple customers'),
     (19, 'Zero Stock Active Products', 'Data Anomalies', 'Medium', 'products with zero stock have recent orders')
 ) AS checks(check_no, check_name, check_category, severity, phrase)

@@ -1,51 +1,30 @@
 """Standardizing customers, products and order totals, together or one table at a time."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACTED_AT, as_utc
-from tillwork.functions.dates import instant
-from tillwork.operators import standardize
+from tillwork.operators import identity, labels, standardize
 from tillwork.operators.joins import stacked
-from tillwork.plans.publishing import publish
-from tillwork.session import staged
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS
 
 SUMMARY = "standardization_summary"
+LABEL_VARIANTS = "label_variants"
+CLOSED_ACCOUNTS = "closed_accounts"
 
 
 def standardize_tables(draft: Draft, now: datetime) -> None:
     """Standardize the draft's customers, products and orders, and keep the counts of changes beside them."""
-    customers, products = draft.customers, draft.products
-    orders = staged(draft.spark, standardize.reconcile_order_totals(draft.orders, draft.lines))
-    steps = stacked(
-        [
-            standardize.count_changes(customers, standardize.customer_steps()),
-            standardize.count_changes(products, standardize.product_steps()),
-            orders.agg(F.lit("order_totals").alias("step"), F.count_if("changed").alias("rows_changed")),
-        ]
-    )
-    # The headline total has never included the cities, and leaving them out keeps it comparable over time.
-    headline = F.sum(F.when(F.col("step") != "cities", F.col("rows_changed")))
-    summary = steps.agg(F.collect_list(F.struct("*")).alias("steps"), headline.alias("total_records_updated")).select(
-        F.inline("steps"),
-        "total_records_updated",
-        F.lit("Data Standardization Complete").alias("status"),
-        F.lit("All text fields formatted, prices rounded, data cleaned").alias("actions_performed"),
-        instant(now).alias("completed_at"),
-    )
-    draft.put_all(
-        {
-            CUSTOMERS: standardize.standardize_customers(customers).select(CUSTOMERS.columns),
-            PRODUCTS: standardize.standardize_products(products, now).select(PRODUCTS.columns),
-            ORDERS: orders.select(ORDERS.columns),
-            SUMMARY: summary,
-        }
-    )
+    standardized = {
+        CUSTOMERS: standardize.standardize_customers(draft.customers),
+        PRODUCTS: standardize.standardize_products(draft.products, now),
+        ORDERS: standardize.reconcile_order_totals(draft.orders, draft.lines),
+    }
+    written = draft.put_all({table: rows.select(*table.columns, "changed_by") for table, rows in standardized.items()})
+    draft.put(SUMMARY, standardize.summary(written, now))
 
 
 def standardize_data(
@@ -56,19 +35,26 @@ def standardize_data(
     The three tables are published together. The orders' ``total_amount`` is widened to
     ``decimal(20,2)``, so that no sum of lines is lost to overflow.
     """
-    step = partial(standardize_tables, now=now)
-    run = ("standardize_data", as_utc(now))
-    return publish(spark, source, target, step, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES], run=run).read(SUMMARY)
+    with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
+        if draft.start_run("standardize_data", as_utc(now)):
+            standardize_tables(draft, now)
+    return draft.read(SUMMARY)
+
+
+def standardization_preview(spark: SparkSession, source: str) -> DataFrame:
+    """List every customer and product value that `standardize_data` would change, before and after."""
+    shop = open_shop(spark, source)
+    return standardize.preview(shop.customers, shop.products)
 
 
 def standardize_customers(spark: SparkSession, source: str) -> DataFrame:
     """Return the customers with names, emails, phones, states and cities in standard form."""
-    return standardize.standardize_customers(open_shop(spark, source).customers)
+    return standardize.standardize_customers(open_shop(spark, source).customers).drop("changed_by")
 
 
 def standardize_products(spark: SparkSession, source: str, now: datetime = EXTRACTED_AT) -> DataFrame:
     """Return the products with names, categories and suppliers in standard form, restamped where changed."""
-    return standardize.standardize_products(open_shop(spark, source).products, now)
+    return standardize.standardize_products(open_shop(spark, source).products, now).drop("changed_by")
 
 
 def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -76,3 +62,31 @@ def reconcile_order_totals(spark: SparkSession, source: str) -> DataFrame:
     shop = open_shop(spark, source)
     reconciled = standardize.reconcile_order_totals(shop.orders, shop.lines)
     return reconciled.select("order_id", "line_count", "old_amount", "total_amount", "changed")
+
+
+def normalize_labels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Give statuses, ship modes, segments and tiers one spelling each, and list the spellings replaced.
+
+    Reports and rules match labels exactly, so this brings miscased and padded rows back into them.
+    """
+    tables = list(labels.LABEL_COLUMNS)
+    with publishing(spark, source, target, reads=tables) as draft:
+        found = stacked(labels.find_variants(draft.read(table), table) for table in tables)
+        variants = draft.put(LABEL_VARIANTS, found)
+        draft.put_all({table: labels.respell(draft.read(table), table, variants) for table in tables})
+    return variants
+
+
+def consolidate_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Fold accounts linked by shared emails or phones into one, move their orders over, and list the merged ones.
+
+    Each group keeps its lowest id. The other accounts go to ``closed_accounts`` as they were, with
+    that ``master_id``. `merge_duplicate_customers` shows the same groups without changing anything.
+    """
+    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+        accounts = draft.customers
+        closed = draft.append(CLOSED_ACCOUNTS, accounts.join(identity.find_masters(accounts), "customer_id"))
+        merged, _ = draft.put_all(
+            {CUSTOMERS: identity.fold_accounts(accounts, closed), ORDERS: identity.move_orders(draft.orders, closed)}
+        )
+    return merged.where(F.col("accounts_closed") > 0)

@@ -1,5 +1,6 @@
 """The shop's quality checks. Their names, severities and phrases are what the quality log shows."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.functions import col
@@ -199,3 +200,8 @@ def select_checks(*wanted: str) -> tuple[Check, ...]:
     if unknown:
         raise ValueError(f"No check or category is called {', '.join(sorted(unknown))}")
     return tuple(check for check in CHECKS if not wanted or check.name in wanted or check.category in wanted)
+
+
+def tables_read(checks: Iterable[Check]) -> list[Table]:
+    """Return the tables that it takes to evaluate the checks."""
+    return list(dict.fromkeys(table for check in checks for table in (check.table, *check.rule.other_tables)))

@@ -1,6 +1,6 @@
 """Running checks: counting issues, naming the rows behind them, and comparing or sampling the counts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,18 @@ from tillwork.functions.money import percentage
 from tillwork.functions.random import uniform
 from tillwork.operators.joins import stacked
 from tillwork.quality.catalog import CHECKS, Check
-from tillwork.quality.rules import Audit, RowRule
+from tillwork.quality.rules import Audit, Tally
 from tillwork.sources.tables import LINES, Table
 
 
 def evaluate(audit: Audit, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Return one row per check, passing or not, with the columns that the quality log keeps."""
+    passes: dict[DataFrame, list[Column]] = {}
+    for check in checks:
+        tally = check.rule.tally(check.table, audit)
+        passes.setdefault(tally.rows, []).append(_result(check, tally))
     return stacked(
-        results for table, its_checks in _by_table(checks).items() for results in _tallies(audit, table, its_checks)
+        rows.agg(F.array(*results).alias("results")).select(F.inline("results")) for rows, results in passes.items()
     )
 
 
@@ -67,7 +71,7 @@ def sampled_line_checks(audit: Audit, one_in: int = 10, seed: int = 0) -> DataFr
     sampled = Audit(lambda table: sample if table is LINES else audit.read(table), audit.today)
     return evaluate(sampled, _by_table(CHECKS)[LINES]).select(
         "check_name",
-        F.lit(lines.count()).cast("bigint").alias("records_total"),
+        lines.agg(F.count("*")).scalar().alias("records_total"),
         F.col("records_checked").alias("records_sampled"),
         F.col("issues_found").alias("issues_sampled"),
         (F.col("issues_found") * one_in).alias("estimated_issues"),
@@ -78,24 +82,12 @@ def _by_table(checks: Sequence[Check]) -> dict[Table, list[Check]]:
     return {check.table: [other for other in checks if other.table is check.table] for check in checks}
 
 
-def _tallies(audit: Audit, table: Table, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    rows, in_one_scan = audit.read(table), []
-    for check in checks:
-        if isinstance(check.rule, RowRule):
-            in_one_scan.append(_result(check, F.count_if(check.rule.scope()), F.count_if(check.rule.offends(audit))))
-        else:
-            counts = check.rule.tally(rows, audit).toDF("checked", "issues")
-            yield counts.select(F.inline(F.array(_result(check, F.col("checked"), F.col("issues")))))
-    if in_one_scan:
-        yield rows.agg(F.array(*in_one_scan).alias("results")).select(F.inline("results"))
-
-
-def _result(check: Check, checked: Column, issues: Column) -> Column:
+def _result(check: Check, tally: Tally) -> Column:
     return F.struct(
         F.lit(check.name).alias("check_name"),
         F.lit(check.category).alias("check_category"),
-        checked.alias("records_checked"),
-        issues.alias("issues_found"),
+        tally.checked.alias("records_checked"),
+        tally.issues.alias("issues_found"),
         F.lit(check.severity).alias("severity"),
-        F.concat(issues.cast("string"), F.lit(f" {check.phrase}")).alias("issue_details"),
+        F.concat(tally.issues.cast("string"), F.lit(f" {check.phrase}")).alias("issue_details"),
     )

@@ -2,15 +2,15 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwork.clock import day_of, midnight
 from tillwork.functions.dates import instant, utc_date
 from tillwork.functions.logic import place_in
-from tillwork.functions.money import mean, percentage
-from tillwork.operators.intake import apply_defaults, assign_ids
+from tillwork.functions.money import mean_count, percentage
+from tillwork.operators.intake import apply_defaults
 from tillwork.quality.catalog import CHECKS, SEVERITIES
 from tillwork.sources.tables import QUALITY_LOG
 
@@ -22,11 +22,18 @@ def unexpired(log: DataFrame, now: datetime, days: int = KEEP_DAYS) -> DataFrame
     return log.where(F.col("checked_at").isNull() | (F.col("checked_at") >= instant(now - timedelta(days=days))))
 
 
-def new_entries(results: DataFrame, after: int, now: datetime) -> DataFrame:
-    """Make log rows of the failed checks, with ids that follow ``after`` in catalog order."""
-    failed = apply_defaults(results.where(F.col("issues_found") > 0), QUALITY_LOG, now)
-    order = [place_in("check_name", [check.name for check in CHECKS]), "check_name"]
-    return assign_ids(failed, QUALITY_LOG.key, after, order).select(QUALITY_LOG.columns)
+def new_entries(results: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
+    """Make log rows of the failed checks, in catalog order, with ids that follow the highest one in ``log``."""
+    place = place_in("check_name", [check.name for check in CHECKS])
+    last_id = log.agg(F.zeroifnull(F.max(QUALITY_LOG.key))).scalar()
+    # The results have one row per check, so they are few enough to be numbered as an array.
+    failures = (
+        results.where(F.col("issues_found") > 0)
+        .agg(F.sort_array(F.collect_list(F.struct(place, *results.columns))).alias("failures"))
+        .select(F.posexplode("failures").alias("position", "failure"))
+        .select((last_id + F.col("position") + 1).alias(QUALITY_LOG.key), "failure.*")
+    )
+    return apply_defaults(failures, QUALITY_LOG, now).select(QUALITY_LOG.columns)
 
 
 def latest_report(log: DataFrame, today: date) -> DataFrame:
@@ -55,7 +62,7 @@ def trends(log: DataFrame, today: date, days: int = KEEP_DAYS) -> DataFrame:
         .agg(
             F.count("*").alias("total_checks"),
             F.sum("issues_found").alias("total_issues"),
-            mean("issues_found", DecimalType(24, 4)).alias("avg_issues_per_check"),
+            mean_count("issues_found", DecimalType(24, 4)).alias("avg_issues_per_check"),
         )
         .orderBy(F.desc("check_date"), "check_category")
     )

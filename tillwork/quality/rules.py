@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +17,48 @@ from tillwork.functions.statuses import needs_lines
 from tillwork.operators.constraints import holders, identity_of
 from tillwork.operators.joins import flag_known, lookup
 from tillwork.operators.products import is_recent
-from tillwork.sources.tables import LINES, ORDERS, Table
+from tillwork.sources.tables import LINES, ORDERS, PRODUCTS, Table
 
 
-@dataclass(frozen=True)
 class Audit:
-    """What is being checked: a way to ``read`` each table, and the day that counts as today."""
+    """What is being checked: a way to ``read`` each table, and the day that counts as today.
+
+    Asking twice for the same rows gives the same DataFrame, by which checks share their work.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], today: date):
+        self.read, self.links, self.today = cache(read), cache(self._links), today
+
+    def _links(self, child: Table, parent: Table) -> DataFrame:
+        """Give every key that ``parent`` has ``stored`` or that ``child`` points to its number of ``children``."""
+        counts = self.read(child).groupBy(parent.key).agg(F.count("*").alias("children"))
+        return self.read(parent).withColumn("stored", F.lit(True)).join(counts, parent.key, "full")
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A check's two counts as aggregates over ``rows``. Tallies of the same rows are taken in one pass."""
 
-    read: Callable[[Table], DataFrame]
-    today: date
+    rows: DataFrame
+    checked: Column
+    issues: Column
 
 
 class Rule(ABC):
     """A way to tell the offending rows of one table."""
 
+    @property
+    def other_tables(self) -> tuple[Table, ...]:
+        """The tables that the rule looks into, besides the one that it checks."""
+        return ()
+
     @abstractmethod
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
         """Add a column ``flag`` that is true for the offending rows."""
 
-    def tally(self, rows: DataFrame, audit: Audit) -> DataFrame:
-        """Return one row of two counts: the records checked and the issues found."""
-        return self.flag(rows, audit, "offends").agg(F.count("*"), F.count_if("offends"))
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        """Tell how to count the records checked and the issues found."""
+        return Tally(self.flag(audit.read(table), audit, "offends"), F.count("*"), F.count_if("offends"))
 
 
 @dataclass(frozen=True)
@@ -46,11 +68,11 @@ class RowRule(Rule):
     condition: Callable[[Audit], Column]
     scope: Callable[[], Column] = lambda: F.lit(True)
 
-    def offends(self, audit: Audit) -> Column:
-        return self.scope() & self.condition(audit)
-
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
-        return rows.withColumn(flag, self.offends(audit))
+        return rows.withColumn(flag, self.scope() & self.condition(audit))
+
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        return Tally(audit.read(table), F.count_if(self.scope()), F.count_if(self.scope() & self.condition(audit)))
 
 
 @dataclass(frozen=True)
@@ -59,24 +81,31 @@ class MissingParent(Rule):
 
     parent: Table
 
+    @property
+    def other_tables(self) -> tuple[Table, ...]:
+        return (self.parent,)
+
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
         return flag_known(rows, audit.read(self.parent), self.parent.key, flag).withColumn(flag, ~F.col(flag))
 
-    def tally(self, rows: DataFrame, audit: Audit) -> DataFrame:
-        key = self.parent.key
-        parents = audit.read(self.parent).select(key, F.lit(True).alias("found"))
-        dangling = F.when(F.col("found").isNull(), F.col("count"))
-        uses = rows.groupBy(key).count().join(parents, key, "left")
-        return uses.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(dangling)))
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        dangling = F.when(F.col("stored").isNull(), F.col("children"))
+        return Tally(audit.links(table, self.parent), F.zeroifnull(F.sum("children")), F.zeroifnull(F.sum(dangling)))
 
 
 class WithoutLines(Rule):
     """The order has no line although its status calls for some."""
 
+    other_tables = (LINES,)
+
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
         filled = audit.read(LINES).select("order_id").distinct().withColumn(flag, F.lit(False))
         return rows.join(filled, "order_id", "left").withColumn(flag, F.coalesce(flag, needs_lines()))
 
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        empty = F.col("children").isNull() & needs_lines()
+        return Tally(audit.links(LINES, table), F.count("stored"), F.count_if(empty))
+
 
 class SharedEmail(Rule):
     """The customer's non-empty address has other holders. The tally counts addresses, not customers."""
@@ -85,8 +114,8 @@ class SharedEmail(Rule):
         shared = holders(rows, "email").where(self._is_shared())
         return flag_known(rows.withColumn("identity", identity_of("email")), shared, "identity", flag).drop("identity")
 
-    def tally(self, rows: DataFrame, audit: Audit) -> DataFrame:
-        return holders(rows, "email").agg(F.count("*"), F.count_if(self._is_shared()))
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        return Tally(holders(audit.read(table), "email"), F.count("*"), F.count_if(self._is_shared()))
 
     @staticmethod
     def _is_shared() -> Column:
@@ -96,8 +125,10 @@ class SharedEmail(Rule):
 class SoldOutInDemand(Rule):
     """The product has a stock of exactly zero and is on a recent order of any status."""
 
+    other_tables = (LINES, ORDERS)
+
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
+        sold_out = audit.read(PRODUCTS).where(F.col("stock_quantity") == 0).select("product_id")
         recent_orders = audit.read(ORDERS).where(is_recent(audit.today)).select("order_id")
-        wanted = lookup(audit.read(LINES), recent_orders, "order_id", "semi").select("product_id").distinct()
-        flagged = rows.join(wanted.withColumn(flag, F.lit(True)), "product_id", "left")
-        return flagged.withColumn(flag, F.col(flag) & (F.col("stock_quantity") == 0))
+        wanted = lookup(lookup(audit.read(LINES), sold_out, "product_id", "semi"), recent_orders, "order_id", "semi")
+        return rows.join(wanted.select("product_id").distinct().withColumn(flag, F.lit(True)), "product_id", "left")

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -17,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join needn't sort when every partition of its smaller side is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, microseconds get Parquet statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -57,10 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(spark: SparkSession, rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table: later plans know its size and read only the columns they use."""
-    folder = scratch_location(spark)
-    rows.write.parquet(folder)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).make_temporary()
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

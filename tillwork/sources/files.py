@@ -9,8 +9,8 @@ class Folder:
     """A folder on the cluster's file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        path = self._jvm.org.apache.hadoop.fs.Path(str(location))
+        # PySpark has no file API of its own, so this goes to Hadoop's, with the session's settings.
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
@@ -38,5 +38,12 @@ class Folder:
         if self.holds(name) or not self._files.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def make_temporary(self) -> str:
+        """Make a new, empty folder inside, which is removed when the Spark application ends."""
+        temporary = self._child(f"tillwork-staged-{uuid.uuid4().hex}")
+        self._files.mkdirs(temporary)
+        self._files.deleteOnExit(temporary)
+        return temporary.toString()
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

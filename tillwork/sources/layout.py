@@ -36,9 +36,12 @@ LOOKUP_LAYOUTS = {
 }
 
 
-def write_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Write Parquet files, arranged by ``layout``, into a folder that doesn't exist yet."""
-    partitions = [layout.partition_by] if layout.partition_by else []
+def write_clustered(rows: DataFrame, path: str, layout: Layout, divide_by: str | None = None) -> None:
+    """Write Parquet files, arranged by ``layout``, into a folder that doesn't exist yet.
+
+    With ``divide_by``, each value of that column gets a folder of its own, with the layout inside it.
+    """
+    partitions = [column for column in (divide_by, layout.partition_by) if column]
     if layout.partition_by == ORDER_MONTH and ORDER_MONTH not in rows.columns:
         rows = rows.withColumn(ORDER_MONTH, month_label("order_date"))
     if layout.spread_by:

@@ -13,13 +13,16 @@ new version names their folders where they lie.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwork.functions.logic import among
 from tillwork.session import concurrently, scratch_location
@@ -29,8 +32,10 @@ from tillwork.sources.layout import PLAIN, Layout, write_clustered
 from tillwork.sources.table_files import REMOVED, TableFiles
 from tillwork.sources.tables import Table
 
-# A merged table is rewritten as one folder when it has more folders than this.
-MAX_MERGE_FOLDERS = 16
+logger = logging.getLogger(__name__)
+
+# Every append or merge adds a folder to its table. Beyond this many, they are rewritten as one.
+MAX_FOLDERS = 16
 
 
 class MissingTableError(LookupError):
@@ -61,23 +66,17 @@ class Snapshot:
 
     def read(self, table: Table | str, partitions: Sequence[str | None] | None = None) -> DataFrame:
         """Read a table, or only some of its ``partitions``, with its declared or published schema."""
-        files = self.files_of(table)
-        rows = files.scan(self.spark)
-        if partitions is not None:
-            if files.layout.partition_by is None:
-                raise ValueError(f"{_name(table)} is not partitioned")
-            rows = rows.where(among(F.col(files.layout.partition_by), partitions))
-        return rows.select(files.schema.names)
+        return self.files_of(table).read(self.spark, partitions)
 
     def verify(self, *declared: Table) -> None:
-        """Compare the tables' files with their schemas, since Spark would read a missing column as nulls."""
+        """Require the tables to exist and to match their schemas. Spark would read a missing column as nulls."""
 
         def check(table: Table) -> None:
-            files = self.files_of(table)
-            found = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*files.folders)
-            tables.require_columns(table.name, files.schema, found.schema)
+            delivered, *_ = self.files_of(table).folders
+            found = self.spark.read.parquet(delivered, mergeSchema=True)
+            tables.require_columns(table.name, table.schema, found.schema)
 
-        concurrently(self.spark, *(partial(check, table) for table in declared))
+        concurrently(self.spark, *(partial(check, table) for table in declared if self.files_of(table).external))
 
     @property
     def customers(self) -> DataFrame:
@@ -109,6 +108,9 @@ class Draft(Snapshot):
     """The next version of the store at ``target``: the tables of ``base`` plus a job's changes.
 
     The job reads its own changes back from the draft. Others see them after `publish`.
+
+    The writing methods return the rows as written, so a job can go on from them without computing
+    them again. Those keep any working columns, which a declared table doesn't show to its readers.
     """
 
     def __init__(self, base: Snapshot, target: str | None = None):
@@ -118,29 +120,56 @@ class Draft(Snapshot):
         super().__init__(base.spark, self.previous.location, version, dict(base.files), dict(base.notes))
 
     def put(self, table: Table | str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Replace a table, which keeps its layout unless given another. Returns the rows as written."""
-        layout = layout or (self.files_of(table).layout if self.has(table) else PLAIN)
-        self.files[_name(table)] = self._extended(table, TableFiles(rows.schema.toNullable(), {}, layout), rows)
-        return self.read(table)
+        """Replace a table, which keeps its layout unless given another."""
+        written = self._write(table, rows, layout or self._layout_of(table))
+        self.link(table, written)
+        return written.read(self.spark)
 
-    def put_all(self, results: Mapping[Table | str, DataFrame]) -> None:
+    def put_all(self, results: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
         """Replace several tables, writing them side by side."""
-        concurrently(self.spark, *(partial(self.put, table, rows) for table, rows in results.items()))
+        return concurrently(self.spark, *(partial(self.put, table, rows) for table, rows in results.items()))
 
-    def append(self, table: Table | str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting it. A table that doesn't exist yet is created."""
-        if self.has(table):
-            stored = self.files_of(table)
-            self.files[_name(table)] = self._extended(table, stored, rows.to(stored.schema))
-        else:
-            self.put(table, rows)
+    def divide(
+        self, table: Table, rows: DataFrame, set_aside: Mapping[str, Column], drop: Sequence[str] = ()
+    ) -> list[DataFrame]:
+        """Replace a table, but append each row that meets a condition of ``set_aside`` to the table so named.
 
-    def append_all(self, results: Mapping[Table | str, DataFrame]) -> None:
+        One pass writes them all, without the columns to ``drop``, which only the conditions need. The
+        result holds the rows kept, and then those set aside under each condition.
+        """
+        layout, numbers = self._layout_of(table), range(len(set_aside) + 1)
+        part = F.coalesce(*map(F.when, set_aside.values(), numbers[1:]), F.lit(0))
+        folder = Folder(self.spark, self._new_folder(table))
+        write_clustered(rows.withColumn("part", part).drop(*drop), folder.uri, layout, divide_by="part")
+
+        # Spark makes no folder for a part without rows.
+        schema, names = rows.drop(*drop).schema.toNullable(), [f"part={number}" for number in numbers]
+        kept, *others = (
+            TableFiles(schema, {f"{folder.uri}/{name}": []} if folder.holds(name) else {}) for name in names
+        )
+        self.link(table, replace(kept, layout=layout))
+        for name, written in zip(set_aside, others, strict=True):
+            # The newest schema reads the older folders too, should a column have been widened since.
+            self.link(name, replace(self._add(name, written), schema=written.schema))
+        return [written.read(self.spark) for written in (kept, *others)]
+
+    def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without rewriting the ones that it started with. A missing table is created."""
+        fitted = rows.to(self.files_of(table).schema) if self.has(table) else rows
+        written = self._write(table, fitted, self._layout_of(table))
+        stored = self._add(table, written)
+        if len(stored.folders) > MAX_FOLDERS:
+            first, *appended = stored.folders.items()
+            combined = self._write(table, replace(stored, folders=dict(appended)).read(self.spark), stored.layout)
+            self.link(table, replace(stored, folders=dict([first]) | combined.folders))
+        return written.read(self.spark)
+
+    def append_all(self, results: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
         """Add rows to several tables, writing them side by side."""
-        concurrently(self.spark, *(partial(self.append, table, rows) for table, rows in results.items()))
+        return concurrently(self.spark, *(partial(self.append, table, rows) for table, rows in results.items()))
 
     def merge(self, table: Table | str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
-        """Insert or replace rows by ``key``, or take out those where ``remove`` is true.
+        """Insert or replace rows of an unpartitioned table by ``key``, or take out those where ``remove`` is true.
 
         Only the changes are written, except now and then, when they are folded into the table.
         """
@@ -148,28 +177,58 @@ class Draft(Snapshot):
         if not self.has(table):
             self.put(table, changes.where(~F.col(REMOVED)).drop(REMOVED))
             return
-        stored = replace(self.files_of(table), schema=rows.schema.toNullable(), merge_key=key)
-        self.files[_name(table)] = self._extended(table, stored, changes)
-        if len(stored.folders) >= MAX_MERGE_FOLDERS:
+        if self._layout_of(table).partition_by:
+            raise ValueError(f"{_name(table)} is partitioned, so replace its partitions instead")
+        self.link(table, replace(self.files_of(table), schema=rows.schema.toNullable(), merge_key=key))
+        if len(self._add(table, self._write(table, changes, PLAIN)).folders) > MAX_FOLDERS:
             self.put(table, self.read(table))
 
     def replace_partitions(self, table: Table | str, rows: DataFrame, partitions: Sequence[str | None]) -> None:
         """Take those partitions of the target's table from ``rows``. The others keep their files."""
         stored = self.previous.files_of(table)
         kept = {folder: list(dict.fromkeys([*replaced, *partitions])) for folder, replaced in stored.folders.items()}
-        chosen = rows.where(among(F.col(stored.layout.partition_by), partitions))
-        self.files[_name(table)] = self._extended(table, replace(stored, folders=kept), chosen)
+        written = self._write(table, rows.where(among(F.col(stored.layout.partition_by), partitions)), stored.layout)
+        self.link(table, replace(stored, folders=kept | written.folders))
+
+    def link(self, table: Table | str, files: TableFiles) -> None:
+        """Let a table consist of files that exist already."""
+        if isinstance(table, Table):
+            files = replace(files, schema=StructType([files.schema[column] for column in table.columns]))
+        self.files[_name(table)] = files
+
+    def start_run(self, job: str, *settings: object) -> bool:
+        """Note a run of a job, and tell whether it is still to do.
+
+        It isn't if the job works in place and its last run had the same settings. That keeps a
+        repeated call from working on its own output.
+        """
+        noted = [str(setting) for setting in settings]
+        done = self.in_place and self.notes.get(job) == noted
+        self.notes[job] = noted
+        return not done
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. This fails if another job has published in the meantime."""
         content = {"tables": {name: files.to_json() for name, files in self.files.items()}, "notes": self.notes}
         Folder(self.spark, self.location).create_text(_version_file(self.version), json.dumps(content))
+        logger.info("Published version %d of %s", self.version, self.location)
         return Snapshot(self.spark, self.location, self.version, dict(self.files), dict(self.notes))
 
-    def _extended(self, table: Table | str, files: TableFiles, rows: DataFrame) -> TableFiles:
-        folder = f"{self.location}/data/{_name(table)}/{uuid.uuid4().hex}"
-        write_clustered(rows, folder, files.layout)
-        return replace(files, folders=files.folders | {folder: []})
+    def _layout_of(self, table: Table | str) -> Layout:
+        return self.files_of(table).layout if self.has(table) else PLAIN
+
+    def _new_folder(self, table: Table | str) -> str:
+        return f"{self.location}/data/{_name(table)}/{uuid.uuid4().hex}"
+
+    def _write(self, table: Table | str, rows: DataFrame, layout: Layout) -> TableFiles:
+        folder = self._new_folder(table)
+        write_clustered(rows, folder, layout)
+        return TableFiles(rows.schema.toNullable(), {folder: []}, layout)
+
+    def _add(self, table: Table | str, written: TableFiles) -> TableFiles:
+        stored = self.files.get(_name(table), written)
+        self.link(table, replace(stored, folders=stored.folders | written.folders))
+        return self.files_of(table)
 
 
 def open_shop(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
@@ -182,10 +241,25 @@ def open_shop(spark: SparkSession, location: str, version: int | None = None) ->
         shop.notes = content["notes"]
     for table in tables.FEEDS if shop.version else (*tables.STORED_TABLES, *tables.FEEDS):
         if folder.holds(f"{table.name}.parquet"):
-            shop.files[table.name] = TableFiles(table.schema, {f"{folder.uri}/{table.name}.parquet": []})
+            shop.files[table.name] = TableFiles(table.schema, {f"{folder.uri}/{table.name}.parquet": []}, external=True)
     return shop
 
 
+@contextmanager
+def publishing(spark: SparkSession, source: str, target: str | None, reads: Sequence[Table]) -> Iterator[Draft]:
+    """Give a job a draft of ``source``, and publish it to ``target`` if the job gets to the end of the block.
+
+    The tables that the job ``reads`` are verified first. A job that works in place and changes no
+    table adds no version.
+    """
+    shop = open_shop(spark, source)
+    shop.verify(*reads)
+    draft = Draft(shop, target)
+    yield draft
+    if not draft.in_place or draft.files != shop.files:
+        draft.publish()
+
+
 def _latest_version(store: Folder) -> int:
     """Find the highest version by bisection, since a stream leaves too many of them to list."""
     present, absent = 0, 1

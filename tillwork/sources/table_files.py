@@ -17,7 +17,7 @@ REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of one table lie."""
+    """Where the rows of one table lie. The files may hold more columns than the table shows."""
 
     schema: StructType
     # The folders, oldest first, each with those of its partitions that a later folder has replaced.
@@ -25,6 +25,8 @@ class TableFiles:
     layout: Layout = PLAIN
     # With a merge key, a row in a later folder replaces the rows with that key in earlier ones.
     merge_key: Sequence[str] = ()
+    # Whether the first folder came from outside, and so may not have the schema that it should.
+    external: bool = False
 
     @classmethod
     def from_json(cls, entry: dict) -> "TableFiles":
@@ -33,27 +35,34 @@ class TableFiles:
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "layout": vars(self.layout)}
 
-    def scan(self, spark: SparkSession) -> DataFrame:
-        """Read the present rows, with the partition column even if it isn't one of the table's own."""
+    def read(self, spark: SparkSession, partitions: Sequence[str | None] | None = None) -> DataFrame:
+        """Read the present rows, or only those of some ``partitions``, where None is the one for nulls."""
+        if partitions is not None and not self.layout.partition_by:
+            raise ValueError("The table is not partitioned")
+        if self.merge_key:
+            return self._read_merged(spark)
+        if not self.folders:
+            return spark.read.schema(self.schema).parquet()
+        return stacked(self._read_folder(spark, folder, partitions) for folder in self.folders)
+
+    def _read_folder(self, spark: SparkSession, folder: str, partitions: Sequence[str | None] | None) -> DataFrame:
         schema, partition = StructType(list(self.schema)), self.layout.partition_by
         if partition and partition not in schema.names:
             schema.add(partition, StringType())
-        if not (partition or self.merge_key):
-            return spark.read.schema(schema).parquet(*self.folders)
-
-        reader = spark.read.schema(schema.add(REMOVED, BooleanType()))
-        parts = [
-            reader.parquet(folder).where(~holds(among(F.col(partition), replaced))) if replaced else reader.parquet(folder)
-            for folder, replaced in self.folders.items()
-        ]
-        return (self._merged(parts) if self.merge_key else stacked(parts)).drop(REMOVED)
+        rows = spark.read.schema(schema).parquet(folder)
+        if replaced := self.folders[folder]:
+            rows = rows.where(~holds(among(F.col(partition), replaced)))
+        if partitions is not None:
+            rows = rows.where(among(F.col(partition), partitions))
+        return rows.select(self.schema.names)
 
-    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _read_merged(self, spark: SparkSession) -> DataFrame:
         """Lay the changes over the first folder, which isn't shuffled as long as they are small."""
-        base, *later = parts
+        reader = spark.read.schema(StructType(list(self.schema)).add(REMOVED, BooleanType()))
+        base, *later = (reader.parquet(folder) for folder in self.folders)
         key = F.struct(*self.merge_key)
         changes = stacked(part.withColumn("_age", F.lit(-index)) for index, part in enumerate(later))
         newest = F.row_number().over(Window.partitionBy(*self.merge_key).orderBy("_age")) == 1
         changed = changes.withColumn("_newest", newest).where(F.col("_newest") & ~holds(F.col(REMOVED)))
         untouched = base.withColumn("_key", key).join(changes.select(key.alias("_key")), "_key", "anti")
-        return stacked(rows.select(base.columns) for rows in (untouched, changed))
+        return stacked(rows.select(self.schema.names) for rows in (untouched, changed))

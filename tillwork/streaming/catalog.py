@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import utc_date
 from tillwork.operators import catalog
-from tillwork.operators.intake import without_copies
 from tillwork.operators.products import RECENT_DAYS
-from tillwork.plans.intake import quarantine_of
-from tillwork.session import staged
+from tillwork.plans.intake import quarantine_of, unhandled
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import NEW_LINES, PRODUCT_CHANGES, PRODUCTS
+from tillwork.streaming.lanes import first_arrivals, matching
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LIVE_PRODUCTS = "live_products"
+LATEST_EDITS = "live_products_latest_edits"
 ZERO_STOCK_ALERTS = "zero_stock_alerts"
 
 
@@ -26,16 +26,18 @@ def stream_product_upsert(
     A product takes that edit's time as ``last_updated``, unless the edit leaves it as the source has it.
     """
     job = StreamJob("product_upsert", spark, source, target, pace)
+    usable, quarantine = catalog.is_usable(), quarantine_of(PRODUCT_CHANGES)
     # An unusable edit forms a group of its own, so that one stream feeds both tables.
-    unusable = F.when(~catalog.is_usable(), F.col("change_id")).alias("unusable_edit")
+    unusable = F.when(~usable, F.col("change_id")).alias("unusable_edit")
     winners = job.arrivals(PRODUCT_CHANGES).groupBy("product_id", unusable).agg(catalog.latest_edit().alias("edit"))
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        edits = staged(spark, batch.select("edit.*"))
-        edited = catalog.apply_edits(job.shop.products, edits.where(catalog.is_usable()), F.col("edit.sent_at"), "right")
-        draft.files.setdefault(LIVE_PRODUCTS, job.shop.files_of(PRODUCTS))
+        edits = draft.put(LATEST_EDITS, batch.select("edit.*"))
+        edited = catalog.apply_edits(job.shop.products, edits.where(usable), F.col("edit.sent_at"), "right")
+        if not draft.has(LIVE_PRODUCTS):
+            draft.link(LIVE_PRODUCTS, job.shop.files_of(PRODUCTS))
         draft.merge(LIVE_PRODUCTS, edited.drop("action"), [PRODUCTS.key])
-        draft.merge(quarantine_of(PRODUCT_CHANGES), edits.where(~catalog.is_usable()), [PRODUCT_CHANGES.key])
+        draft.append(quarantine, unhandled(draft, PRODUCT_CHANGES, quarantine, edits.where(~usable)))
 
     return job.run(winners, "update", merge).read(LIVE_PRODUCTS)
 
@@ -48,7 +50,7 @@ def stream_zero_stock_demand(
     sold_out = job.shop.products.where(F.col("stock_quantity") == 0).select("product_id")
     # Dropping the copies after the join keeps all other products' messages out of the state.
     alerts = (
-        without_copies(job.arrivals(NEW_LINES).join(sold_out, "product_id"), NEW_LINES)
+        first_arrivals(matching(job.arrivals(NEW_LINES), sold_out), [NEW_LINES.key])
         .groupBy("product_id", F.window("sent_at", f"{days} days", "1 day"))
         .agg(
             F.count("*").alias("line_count"),

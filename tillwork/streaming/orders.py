@@ -9,14 +9,16 @@ from tillwork.functions.statuses import needs_lines
 from tillwork.operators import discounts, intake
 from tillwork.operators.cleanup import SAME_ORDER
 from tillwork.operators.discounts import STANDARD_POLICY, DiscountPolicy
-from tillwork.plans.intake import admit, outcomes_of, quarantine_of
-from tillwork.session import staged
+from tillwork.operators.joins import lookup
+from tillwork.plans.intake import admit, outcomes_of, quarantine_of, unhandled
+from tillwork.session import materialize, staged
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import DISCOUNT_REQUESTS, LINES, NEW_ORDERS, ORDERS
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DISTINCT_ORDERS = "distinct_orders"
 RECEIPTS = "live_discount_receipts"
+SEEN_REQUESTS = "discount_requests_seen"
 OPEN_FINDINGS = "open_order_findings"
 LAST_ORDER_ID = "last_order_id"
 
@@ -26,23 +28,22 @@ def stream_order_intake(
 ) -> DataFrame:
     """Validate incoming orders, insert each good one exactly once, quarantine the others, and tell each outcome.
 
-    The target's orders table is the source's with the accepted orders appended. The last id given
-    out is published with each batch, so the table is only searched for it when another job has
-    published in between.
+    The accepted orders are appended to the target's orders. Copies are told by the published
+    outcomes, which `insert_orders` shares, so the two jobs can take turns on one store. The last id
+    given out is published with each batch, and the table is only searched for it when another job
+    has changed it in between.
     """
-    job = StreamJob("order_intake", spark, source, target, pace)
+    job, outcomes = StreamJob("order_intake", spark, source, target, pace), outcomes_of(NEW_ORDERS)
 
     def insert(draft: Draft, messages: DataFrame) -> None:
-        draft.files.setdefault(ORDERS.name, job.shop.files_of(ORDERS))
-        noted_in, last_id = draft.notes.get(LAST_ORDER_ID, (None, None))
-        if noted_in != draft.previous.version:
+        noted_for, last_id = draft.notes.get(LAST_ORDER_ID, (None, None))
+        if noted_for != list(draft.files_of(ORDERS).folders):
             last_id = intake.highest_id(draft.orders, ORDERS)
-        verdicts = intake.vet_orders(staged(spark, messages), job.shop.customers)
+        verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes, messages), draft.customers)
         inserted = admit(draft, verdicts, NEW_ORDERS, ORDERS, last_id)
-        draft.notes[LAST_ORDER_ID] = (draft.version, last_id + inserted.count())
+        draft.notes[LAST_ORDER_ID] = (list(draft.files_of(ORDERS).folders), last_id + inserted.count())
 
-    messages = intake.without_copies(job.arrivals(NEW_ORDERS), NEW_ORDERS)
-    return job.run(messages, "append", insert).read(outcomes_of(NEW_ORDERS))
+    return job.run(job.arrivals(NEW_ORDERS), "append", insert).read(outcomes)
 
 
 def stream_dedupe_orders(
@@ -81,34 +82,21 @@ def stream_discount_requests(
 ) -> DataFrame:
     """Serve discount requests as they arrive, keeping one receipt per order however often it is asked for.
 
-    All orders are priced once, when the job starts, and an order keeps the price of its first
-    request. Requests for null or unknown orders are quarantined.
+    Lifetime values are totalled once, when the job starts, and an order keeps the price of its
+    first request. Requests for null or unknown orders are quarantined.
     """
     job = StreamJob("discount_requests", spark, source, target, pace)
-    amounts = ("original_amount", "discount_applied", "final_amount")
     orders = job.shop.orders
-    quotes = staged(spark, discounts.receipts(orders, orders, job.shop.customers, policy).select("order_id", *amounts))
-
-    # A refused request forms a group of its own, so that one stream feeds both tables.
-    refused = F.when(F.col("discount_applied").isNull(), F.col("request_id")).alias("refused_request")
-    tallies = (
-        intake.without_copies(job.arrivals(DISCOUNT_REQUESTS), DISCOUNT_REQUESTS)
-        .join(quotes, "order_id", "left")
-        .groupBy("order_id", refused)
-        .agg(
-            F.count("*").alias("request_count"),
-            F.min("sent_at").alias("first_requested_at"),
-            *(F.first(amount).alias(amount) for amount in amounts),
-        )
-    )
+    standing = staged(discounts.customer_standing(orders, job.shop.customers))
 
-    def record(draft: Draft, batch: DataFrame) -> None:
-        changed = staged(spark, batch)
-        refusals = changed.dropna(subset="refused_request").select("refused_request", "first_requested_at", "order_id")
-        draft.append(quarantine_of(DISCOUNT_REQUESTS), refusals.toDF(*DISCOUNT_REQUESTS.columns))
-        draft.merge(RECEIPTS, changed.where(F.isnull("refused_request")).drop("refused_request"), ["order_id"])
+    def serve(draft: Draft, messages: DataFrame) -> None:
+        requests = draft.append(SEEN_REQUESTS, unhandled(draft, DISCOUNT_REQUESTS, SEEN_REQUESTS, messages))
+        earlier = draft.read(RECEIPTS) if draft.has(RECEIPTS) else None
+        receipts = materialize(discounts.requested_receipts(requests, orders, standing, earlier, policy))
+        draft.merge(RECEIPTS, receipts, ["order_id"])
+        draft.append(quarantine_of(DISCOUNT_REQUESTS), lookup(requests, receipts, "order_id", "anti"))
 
-    return job.run(tallies, "update", record).read(RECEIPTS)
+    return job.run(job.arrivals(DISCOUNT_REQUESTS), "append", serve).read(RECEIPTS)
 
 
 def stream_order_reconciliation(
@@ -123,7 +111,7 @@ def stream_order_reconciliation(
     headers = job.arrivals(ORDERS).select(
         "order_id", F.lit(True).alias("is_order"), needs_lines().alias("needs_lines"), "total_amount"
     )
-    lines = job.arrivals(LINES).dropna(subset="order_id").select("order_id", F.lit(False).alias("is_order"), "line_total")
+    lines = job.arrivals(LINES).select("order_id", F.lit(False).alias("is_order"), "line_total")
     has_lines = F.col("line_count") > 0
     findings = {
         "orphaned_lines": ~F.col("has_order"),
@@ -131,7 +119,7 @@ def stream_order_reconciliation(
         "amount_mismatch": has_lines & differs(F.col("total_amount"), F.col("lines_total")),
     }
     balances = (
-        headers.unionByName(lines, allowMissingColumns=True)
+        headers.unionByName(lines.where(F.col("order_id").isNotNull()), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
             F.bool_or("is_order").alias("has_order"),

@@ -9,7 +9,6 @@ from tillwork.clock import EXTRACT_DATE
 from tillwork.quality.catalog import select_checks
 from tillwork.quality.evaluation import with_failed_checks
 from tillwork.quality.rules import Audit
-from tillwork.session import staged
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import ORDERS
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -36,19 +35,19 @@ def stream_quality_monitor(
     so the two tables always agree.
     """
     job = StreamJob("quality_monitor", spark, source, target, pace)
-    failing = F.size("failed_checks") > 0
-    marks = {
-        "orders_checked": F.lit(True),
-        **{column: F.array_contains("failed_checks", name) for name, column in MONITORED.items()},
-        "failing_orders": failing,
-    }
+    audit, checks = Audit(job.shop.read, today), select_checks(*MONITORED)
+    marks = {column: F.array_contains("failed_checks", name).cast("bigint") for name, column in MONITORED.items()}
+    counters = ["orders_checked", *marks, "failing_orders"]
 
     def record(draft: Draft, orders: DataFrame) -> None:
-        judged = staged(spark, with_failed_checks(orders, Audit(job.shop.read, today), select_checks(*MONITORED)))
-        counts = judged.select("order_date", *(mark.cast("bigint").alias(column) for column, mark in marks.items()))
+        judged = with_failed_checks(orders, audit, checks)
+        failing = draft.append(FAILING_ORDERS, judged.where(F.size("failed_checks") > 0))
+        counts = orders.withColumn("orders_checked", F.lit(1)).unionByName(
+            failing.withColumns({**marks, "failing_orders": F.lit(1)}), allowMissingColumns=True
+        )
         if draft.has(DAILY_COUNTS):
-            counts = counts.unionByName(draft.read(DAILY_COUNTS))
-        draft.put(DAILY_COUNTS, counts.groupBy("order_date").agg(*(F.sum(column).alias(column) for column in marks)))
-        draft.append(FAILING_ORDERS, judged.where(failing))
+            counts = counts.unionByName(draft.read(DAILY_COUNTS), allowMissingColumns=True)
+        sums = (F.zeroifnull(F.sum(counter)).alias(counter) for counter in counters)
+        draft.put(DAILY_COUNTS, counts.groupBy("order_date").agg(*sums))
 
     return job.run(job.arrivals(ORDERS), "append", record).read(DAILY_COUNTS)

@@ -12,12 +12,11 @@ from tillwork.functions.statuses import is_delivered
 from tillwork.operators.customers import average_order_value, churn_level, order_totals
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import ORDERS
+from tillwork.streaming.lanes import first_arrivals
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 CUSTOMER_REVENUE = "live_customer_revenue"
 MONTHLY_REVENUE = "live_monthly_revenue"
-# Over how many tasks one customer's orders of a month are spread before they are reduced to one.
-LANES = 64
 
 
 def stream_customer_revenue(
@@ -56,12 +55,7 @@ def stream_monthly_revenue(
     """
     job = StreamJob("monthly_revenue", spark, source, target, pace)
     orders = job.arrivals(ORDERS).where(is_delivered()).withColumn("month", month_start("order_date"))
-    debuts = (
-        orders.select("month", F.col("customer_id").alias("debut"), F.pmod(F.hash("order_id"), F.lit(LANES)))
-        .distinct()
-        .select("month", "debut")
-        .distinct()
-    )
+    debuts = first_arrivals(orders.select("month", F.col("customer_id").alias("debut")), ["month", "debut"])
     months = (
         orders.select("month", "order_id", "total_amount")
         .unionByName(debuts, allowMissingColumns=True)

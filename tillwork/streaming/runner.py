@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,20 @@ from tillwork.session import scratch_location
 from tillwork.sources.store import Draft, Snapshot, open_shop
 from tillwork.sources.tables import Table
 
+type BatchHandler = Callable[[Draft, DataFrame], object]
+
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark numbers the batches from 0.
+_BEFORE_FIRST_BATCH = -1
+
+
+class LostBatchError(RuntimeError):
+    """A stream's checkpoint is ahead of its target, so going on would leave a gap in the tables."""
 
 
 @dataclass(frozen=True)
@@ -38,9 +47,10 @@ class StreamJob:
     """One streaming job from a source to its target store. ``shop`` gives the source's static tables."""
 
     def __init__(self, name: str, spark: SparkSession, source: str, target: str | None, pace: Pace):
-        self.name, self.spark, self.pace = name, spark, pace
+        self.spark, self.pace = spark, pace
         self.shop = open_shop(spark, source)
-        self.target = target or scratch_location(spark)
+        self.target = open_shop(spark, target or scratch_location(spark)).location
+        self.checkpoint = f"{self.target}/checkpoints/{name}"
 
     def arrivals(self, table: Table) -> DataFrame:
         """Stream a table of the source with its declared schema."""
@@ -50,34 +60,40 @@ class StreamJob:
         # Spark streams a single file only if the path is a pattern. This one matches a folder too.
         return reader.parquet(f"{self.shop.location}/{{{table.name}.parquet}}")
 
-    def run(self, rows: DataFrame, output_mode: str, handle: Callable[[Draft, DataFrame], None]) -> Snapshot:
+    def run(self, rows: DataFrame, output_mode: str, handle: BatchHandler) -> Snapshot:
         """Let ``handle`` write each batch of ``rows`` into a draft of the target, and return the last version.
 
         A batch's number is published together with its changes. If Spark repeats the batch after a
         stop, the number shows that its changes are in already.
         """
-        last_batch = f"{self.name} batch"
-
-        def publish_batch(batch: DataFrame, number: int) -> None:
-            draft = Draft(open_shop(self.spark, self.target), self.target)
-            if number <= draft.notes.get(last_batch, -1):
-                # The rows still have to flow, since that is what brings the stream's state up to date.
-                batch.write.format("noop").mode("append").save()
-                return
-            handle(draft, batch)
-            draft.notes[last_batch] = number
-            draft.publish()
-
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(partial(self._publish, handle))
         with _state_on_disk(self.spark):
-            query = writer.option("checkpointLocation", f"{self.target}/checkpoints/{self.name}").start()
+            query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+        if self.checkpoint not in open_shop(self.spark, self.target).notes:
+            # Nothing has arrived yet. The job's tables are published all the same, without rows.
+            self._publish(handle, self.spark.createDataFrame([], rows.schema), _BEFORE_FIRST_BATCH)
         return open_shop(self.spark, self.target)
 
+    def _publish(self, handle: BatchHandler, batch: DataFrame, number: int) -> None:
+        published = open_shop(self.spark, self.target)
+        last_number = published.notes.get(self.checkpoint, _BEFORE_FIRST_BATCH)
+        if number > last_number + 1:
+            raise LostBatchError(f"{self.target} lacks batch {last_number + 1} of {self.checkpoint}")
+        if _BEFORE_FIRST_BATCH < number <= last_number:
+            # The rows still have to flow, since that is what brings the stream's state up to date.
+            batch.write.format("noop").mode("append").save()
+            return
+        draft = Draft(published if published.version else self.shop, self.target)
+        handle(draft, batch)
+        draft.notes[self.checkpoint] = number
+        draft.publish()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
