@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import days_ago, write_shop
-from tillwork.learning import anomalies, categories, customers, demand
+from tillwork.learning import anomalies, categories, customers, demand, recommend
 from tillwork.plans import predictions
 from tillwork.plans.predictions import BACKTEST_CUTOFF, BACKTEST_MONTH
 from tillwork.sources.store import open_shop
@@ -204,6 +204,16 @@ def test_offers_on_odd_rows(spark, odd_source, store):
     checked_offers(spark, odd_source, store)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_offers_are_the_same_for_customers_who_have_bought_through_the_head_of_a_shelf(
+    spark, small_extract, monkeypatch
+):
+    from_heads = predictions.recommend_products(spark, small_extract)
+    monkeypatch.setattr(recommend, "HEAD_PLACES", 15)
+    monkeypatch.setattr(recommend, "_PLACES_PER_CHUNK", 7)
+    assert_same(predictions.recommend_products(spark, small_extract), from_heads)
+
+
 def test_categories_are_predicted_well(spark, extract, store):
     found = predictions.predict_missing_categories(spark, extract, store).toPandas()
     known = found.dropna(subset="known_category")
@@ -270,3 +280,26 @@ def test_prices_follow_a_planted_elasticity(spark, tmp_path):
     assert list(found.advice[[0, 2, 38, 39]]) == ["no usable cost", "raise", "lower", "raise"]
     assert float(found.suggested_price[2]) == pytest.approx(96, abs=1)
     assert list(found.suggested_price[[0, 38, 39]]) == [None, Decimal("98.10"), Decimal("119.90")]
+
+
+def test_a_busy_season_is_not_taken_for_a_response_to_price(spark, tmp_path, store):
+    """Three times as many orders follow a price rise, and each still takes two units."""
+    ages = [400, 290, 250, 200]
+    change = {"price_id": 1, "product_id": 1, "effective_date": days_ago(300)}
+    content = {
+        PRODUCTS: [{"product_id": 1, "product_name": "Rake"}],
+        PRICE_HISTORY: [change | {"old_price": Decimal(10), "new_price": Decimal(12)}],
+        ORDERS: [{"order_id": age, "order_date": days_ago(age), "order_status": "Delivered"} for age in ages],
+        LINES: [{"order_item_id": age, "order_id": age, "product_id": 1, "quantity": 2} for age in ages],
+    }
+    predictions.suggest_new_prices(spark, write_shop(tmp_path / "extract", content), store)
+    assert rows_of(open_shop(spark, store).read("price_elasticities")) == [(None, 1, 0, None)]
+
+
+def test_suggestions_for_an_extract_cover_the_cost_and_promise_a_gain(spark, extract, store):
+    found = predictions.suggest_new_prices(spark, extract, store).toPandas()
+    whole_shop = open_shop(spark, store).read("price_elasticities").where(F.isnull("category")).first()
+    assert whole_shop.elasticity < -2 * whole_shop.standard_error
+    assert found[found.yearly_units == 0].suggested_price.isna().all()
+    proposed = found.dropna(subset="suggested_price")
+    assert (proposed.suggested_price >= proposed.cost).all() and (proposed.expected_profit_change >= 0).all()

@@ -11,7 +11,7 @@ from tillwork.functions.logic import holds
 from tillwork.functions.text import folded_label
 from tillwork.learning.linear import steady_sum
 from tillwork.operators.joins import lookup
-from tillwork.session import materialize
+from tillwork.session import staged
 
 # The count that stands in for a clue which was never seen with a category.
 SMOOTHING = 0.1
@@ -21,30 +21,15 @@ _ANY_PRODUCT = ""
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Predict every product's category with a confidence, and use it where the product has none."""
-    described = materialize(
+    described = staged(
         products.select("product_id", folded_label(F.col("category")).alias("known_category"), _clues().alias("clues"))
     )
     clues = described.select(
         "product_id", "known_category", F.size("clues").alias("length"), F.explode("clues").alias("clue")
     )
-    counts = materialize(clues.groupBy("clue", F.col("known_category").alias("candidate")).count())
-    vocabulary = counts.agg(F.count_distinct("clue")).scalar()
-    learned = counts.where(F.col("candidate").isNotNull())
-    volumes = learned.groupBy("candidate").agg(F.sum("count").alias("volume"))
-
-    own = holds(F.col("candidate") == F.col("known_category")).cast("int")
-    seen, volume = F.col("count") - own, F.col("volume") - own * F.col("length")
-    prior = F.log(seen) - (F.col("length") - 1) * F.log(volume + F.col("vocabulary") * SMOOTHING)
-    is_prior = F.col("clue") == _ANY_PRODUCT
-    candidates = (
-        lookup(clues, lookup(learned, volumes, "candidate").withColumn("vocabulary", vocabulary), "clue", "inner")
-        .where(seen > 0)
-        .groupBy("product_id", "candidate")
-        .agg(steady_sum(F.when(is_prior, prior).otherwise(F.log1p(seen / SMOOTHING))).alias("evidence"))
-    )
-    ranked = candidates.groupBy("product_id").agg(
-        F.sort_array(F.collect_list(F.struct("evidence", "candidate")), asc=False).alias("ranked")
-    )
+    # A product has at most one candidate per category.
+    best_first = F.sort_array(F.collect_list(F.struct("evidence", "candidate")), asc=False)
+    ranked = _weighed(clues, _trained(clues)).groupBy("product_id").agg(best_first.alias("ranked"))
 
     best = F.col("ranked")[0]
     odds = F.aggregate("ranked", F.lit(0.0), lambda so_far, other: so_far + F.exp(other["evidence"] - best["evidence"]))
@@ -70,3 +55,25 @@ def _clues() -> Column:
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     labels = (F.concat(F.lit(f"{column}:"), folded_label(F.col(column))) for column in ("subcategory", "supplier"))
     return F.array_union(F.array_compact(F.array(F.lit(_ANY_PRODUCT), *labels)), F.coalesce(words, F.array()))
+
+
+def _trained(clues: DataFrame) -> DataFrame:
+    """Count each ``clue`` per ``candidate`` category, beside that category's ``volume`` and the ``vocabulary`` size."""
+    counts = staged(clues.groupBy("clue", F.col("known_category").alias("candidate")).count())
+    volumes = counts.groupBy("candidate").agg(F.sum("count").alias("volume"))
+    vocabulary = counts.agg(F.count_distinct("clue")).scalar()
+    return staged(lookup(counts, volumes, "candidate", "inner").withColumn("vocabulary", vocabulary))
+
+
+def _weighed(clues: DataFrame, model: DataFrame) -> DataFrame:
+    """Give each product's candidates their ``evidence``, a log probability that leaves the product's own counts out."""
+    own = holds(F.col("candidate") == F.col("known_category")).cast("int")
+    seen, volume = F.col("count") - own, F.col("volume") - own * F.col("length")
+    prior = F.log(seen) - (F.col("length") - 1) * F.log(volume + F.col("vocabulary") * SMOOTHING)
+    weight = F.when(F.col("clue") == _ANY_PRODUCT, prior).otherwise(F.log1p(seen / SMOOTHING))
+    return (
+        lookup(clues, model, "clue", "inner")
+        .where(seen > 0)
+        .groupBy("product_id", "candidate")
+        .agg(steady_sum(weight).alias("evidence"))
+    )

@@ -14,7 +14,7 @@ from tillwork.session import materialize
 EXAMPLES_PER_FEATURE = 5
 # Tasks finish in any order, which moves a fit's last digits. Rounding makes reruns agree.
 _COEFFICIENT_PLACES = 6
-_FIXED_POINT = 1e9
+_FIXED_POINT = 1e6
 _MAX_PASSES = 50
 
 _INVERSE_LINKS: dict[str, Callable[[Column], Column]] = {
@@ -57,4 +57,4 @@ def fit(
 
 def steady_sum(value: Column) -> Column:
     """Sum doubles in fixed point, so that the result doesn't depend on the order of the rows."""
-    return F.sum((value * _FIXED_POINT).cast("bigint").cast("decimal(20,0)")).cast("double") / _FIXED_POINT
+    return F.sum((value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT

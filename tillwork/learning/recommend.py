@@ -12,12 +12,14 @@ from tillwork.functions.text import folded
 from tillwork.learning.linear import steady_sum
 from tillwork.operators.joins import lookup, stacked
 from tillwork.operators.ordering import numbered, running_totals
-from tillwork.session import materialize
+from tillwork.session import concurrently, shuffle_partitions, staged
 
 OFFERS = 10
 # A group's own buying is blended with that of this many average customers, which steadies small groups.
 PRIOR_CUSTOMERS = 50
-_PLACES_PER_CHUNK = 1000
+# This many of a shelf's first places are held as an array. That covers all but the busiest customers.
+HEAD_PLACES = 200
+_PLACES_PER_CHUNK = 10_000
 
 
 def purchases(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,51 +32,75 @@ def purchases(lines: DataFrame, orders: DataFrame, customers: DataFrame, product
 
 
 class Recommender:
-    """What can be learned from ``past``, which are `purchases` that are cheap to read again."""
+    """What can be learned from ``past``, which are `purchases` that are cheap to read again.
+
+    Someone who has bought n products finds all their offers in a shelf's first n + ``offers``
+    places. That is the customer's ``depth``.
+    """
 
     def __init__(self, past: DataFrame, offers: int = OFFERS):
-        self.past, self.offers = past.select("customer_id", "product_id"), offers
-        self.shopper_count = past.agg(F.count_distinct("customer_id")).first()[0]
-        buyers = past.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        self.popular = numbered(buyers, [F.desc("buyers"), "product_id"], "place").select(
-            "product_id", "place", (F.col("buyers") / self.shopper_count).alias("reach")
-        )
-        # Everybody buys the best sellers, so a purchase tells the more about taste the rarer it is.
-        leanings = (
-            lookup(past, self.popular.drop("place"), "product_id")
-            .groupBy("customer_id", "category")
-            .agg(steady_sum(-F.log("reach")).alias("leaning"), F.count("*").alias("bought"))
+        self.offers = offers
+        self.popular = staged(_by_popularity(past))
+        self.shoppers = staged(_tastes(past, self.popular).withColumn("depth", F.col("bought") + offers))
+        self.groups = self.shoppers.groupBy("taste").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
+        owned = lookup(past, self.shoppers, "customer_id").select("customer_id", "product_id", "taste", "depth")
+        common_shelves = lookup(_places(self.groups), self.popular, "place", "inner").select(
+            "taste", "place", "product_id", F.col("reach").alias("score")
         )
-        self.shoppers = materialize(
-            leanings.groupBy("customer_id").agg(
-                F.max(F.struct("leaning", "category"))["category"].alias("taste"),
-                (F.sum("bought") + offers).alias("depth"),
-            )
+        self.owned, self.common_shelves = concurrently(
+            past.sparkSession, lambda: staged(owned), lambda: staged(common_shelves)
         )
 
     def recommendations(self) -> DataFrame:
         """Give every customer the best-scoring products that others have bought and they haven't."""
-        groups = self.shoppers.groupBy("taste").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
-        bought = lookup(self.past, self.shoppers, "customer_id").select("taste", "product_id", F.lit(1).alias("buyers"))
-        fillers = lookup(_places(groups), self.popular, "place", "inner").select("taste", "product_id", F.lit(0))
-        stocked = bought.union(fillers).groupBy("taste", "product_id").agg(F.sum("buyers").alias("buyers"))
+        # A group's shelf holds what the group has bought, and enough best sellers for nobody to run out.
+        stocked = (
+            self.owned.unionByName(self.common_shelves, allowMissingColumns=True)
+            .groupBy("taste", "product_id")
+            .agg(F.count("customer_id").alias("buyers"))
+        )
         score = (F.col("buyers") + F.col("reach") * PRIOR_CUSTOMERS) / (F.col("members") + PRIOR_CUSTOMERS)
-        scored = lookup(lookup(stocked, self.popular, "product_id"), groups, "taste").select(
+        scored = lookup(lookup(stocked, self.popular, "product_id"), self.groups, "taste").select(
             "taste", "product_id", score.alias("score")
         )
         shelves = running_totals(scored, [F.desc("score"), "product_id"], {"place": F.lit(1)}, within=["taste"])
-        return self._first_unbought(shelves, ["taste", "place"])
+        return self._first_unbought(staged(shelves))
 
     def best_sellers(self) -> DataFrame:
         """Give every customer the products with the most buyers that they haven't bought, as a baseline."""
-        return self._first_unbought(self.popular.withColumnRenamed("reach", "score"), ["place"])
+        return self._first_unbought(self.common_shelves)
+
+    def _first_unbought(self, shelves: DataFrame) -> DataFrame:
+        shallow = F.col("depth") <= HEAD_PLACES
+        return self._picked_from_heads(shelves, shallow).unionByName(self._picked_by_joining(shelves, ~shallow))
+
+    def _picked_from_heads(self, shelves: DataFrame, chosen: Column) -> DataFrame:
+        """Take each chosen customer's purchases out of their shelf's head, both being short arrays."""
+        head = F.sort_array(F.collect_list(F.struct("place", "product_id", "score")))
+        heads = (
+            shelves.where(F.col("place") <= HEAD_PLACES)
+            .groupBy("taste")
+            .agg(head["product_id"].alias("products"), head["score"].alias("scores"))
+        )
+        shoppers = self.owned.where(chosen).groupBy("customer_id", "taste", "depth")
+        unbought = F.array_except(F.slice("products", 1, F.col("depth")), "bought")
+        return (
+            lookup(shoppers.agg(F.collect_list("product_id").alias("bought")), staged(heads), "taste")
+            .select("*", F.posexplode(F.slice(unbought, 1, self.offers)).alias("position", "product_id"))
+            .select(
+                "customer_id",
+                (F.col("position") + 1).alias("offer_rank"),
+                "product_id",
+                F.get("scores", (F.array_position("products", F.col("product_id")) - 1).cast("int")).alias("score"),
+            )
+        )
 
-    def _first_unbought(self, shelves: DataFrame, slot: list[str]) -> DataFrame:
-        """Someone who has bought n products finds all their offers in a shelf's first n + ``offers`` places."""
-        seen = lookup(_places(self.shoppers), shelves, slot, "inner")
+    def _picked_by_joining(self, shelves: DataFrame, chosen: Column) -> DataFrame:
+        """Go through the chosen customers' places as rows, so that any number of purchases is spread over tasks."""
+        seen = lookup(_places(self.shoppers.where(chosen)), shelves, ["place", "taste"], "inner")
         rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
         return (
-            seen.join(self.past, ["customer_id", "product_id"], "anti")
+            seen.join(self.owned.where(chosen), ["customer_id", "product_id"], "anti")
             .select("customer_id", rank.alias("offer_rank"), "product_id", "score")
             .where(F.col("offer_rank") <= self.offers)
         )
@@ -92,12 +118,33 @@ def hit_rates(lists: dict[str, DataFrame], later: DataFrame) -> DataFrame:
     )
 
 
+def _by_popularity(past: DataFrame) -> DataFrame:
+    """Give each product its ``reach``, the share of all customers who bought it, and its ``place`` by that."""
+    buyers = past.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    reach = F.col("buyers") / past.agg(F.count_distinct("customer_id")).scalar()
+    ranked = numbered(buyers, [F.desc("buyers"), "product_id"], "place")
+    return ranked.select("product_id", "place", reach.alias("reach"))
+
+
+def _tastes(past: DataFrame, popular: DataFrame) -> DataFrame:
+    """Everybody buys the best sellers, so a purchase tells the more about a customer's taste the rarer it is."""
+    return (
+        lookup(past, popular, "product_id")
+        .groupBy("customer_id", "category")
+        .agg(steady_sum(-F.log("reach")).alias("leaning"), F.count("*").alias("bought"))
+        .groupBy("customer_id")
+        .agg(F.max(F.struct("leaning", "category"))["category"].alias("taste"), F.sum("bought").alias("bought"))
+    )
+
+
 def _places(owners: DataFrame) -> DataFrame:
     """Give each row the places from 1 to its ``depth``, in chunks so that a deep one spreads over tasks."""
     depth, first = F.col("depth"), F.col("first_place")
-    chunks = owners.withColumn("first_place", _counting(F.lit(1), depth, _PLACES_PER_CHUNK)).hint("rebalance")
-    places = chunks.withColumn("place", _counting(first, F.least(first + _PLACES_PER_CHUNK - 1, depth), 1))
-    return places.drop("depth", "first_place")
+    chunks = owners.withColumn("first_place", _counting(F.lit(1), depth, _PLACES_PER_CHUNK))
+    # The chunks are few bytes but much work, so they must neither be coalesced nor be taken for broadcastable.
+    spread = chunks.repartition(shuffle_partitions(owners.sparkSession), *chunks.columns)
+    places = spread.withColumn("place", _counting(first, F.least(first + _PLACES_PER_CHUNK - 1, depth), 1))
+    return places.drop("depth", "first_place").hint("merge")
 
 
 def _counting(first: Column, last: Column, step: int) -> Column:

@@ -1,25 +1,12 @@
-"""How demand responds to discounts and to price changes."""
+"""How demand responds to discounts."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.logic import first_label
-from tillwork.functions.money import MONEY
 from tillwork.functions.statuses import is_delivered
 from tillwork.functions.text import folded_label
 from tillwork.operators.joins import lookup
-from tillwork.operators.pricing import IMPACT_DAYS, daily_sales, price_change_impact
 from tillwork.quality.catalog import MAX_DISCOUNT, MAX_QUANTITY
-from tillwork.session import materialize
-
-# How far a category's elasticity is expected to lie from that of the whole shop.
-CATEGORY_SPREAD = 0.5
-# A price change weighs as much as the units sold around it, up to this many, so no best seller rules alone.
-FULL_WEIGHT_UNITS = 100
-# History says little about prices far from the present one, so a proposal moves by at most this fraction.
-MAX_PRICE_STEP = 0.1
 
 
 def discount_response(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -50,88 +37,3 @@ def discount_response(lines: DataFrame, orders: DataFrame, products: DataFrame,
         (F.sum(y).cast("double") / F.sum(n)).alias("mean_quantity"),
         (F.sum(x).cast("double") / (F.sum(n) * 100)).alias("mean_discount"),
     )
-
-
-def price_elasticities(products: DataFrame, history: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Estimate per ``category`` by how many percent units move per percent of price, from past price changes.
-
-    Without an effect, half of the units sold around a change would fall after it. That share moves by
-    a quarter of the elasticity times the log of the price ratio, so a weighted regression gives the
-    elasticity. Each category is then drawn toward the whole shop's value as far as its own is
-    uncertain. The row with a null category has the whole shop's value.
-    """
-    sales = materialize(daily_sales(lines.where(F.col("quantity").between(1, MAX_QUANTITY)), orders))
-    observed = F.col("effective_date").between(
-        sales.agg(F.date_add(F.min("order_date"), IMPACT_DAYS)).scalar(),
-        sales.agg(F.date_sub(F.max("order_date"), IMPACT_DAYS - 1)).scalar(),
-    )
-    usable = history.where(observed & (F.col("old_price") > 0) & (F.col("new_price") > 0))
-    categories = products.select("product_id", folded_label(F.col("category")).alias("category"))
-
-    units = F.col("units_before") + F.col("units_after")
-    weight = F.least(units, F.lit(FULL_WEIGHT_UNITS))
-    x, y = F.log("new_price") - F.log("old_price"), F.col("units_after") / units * 4
-
-    def moment(a: Column, b: Column) -> Column:
-        return F.sum(weight * a * b) - F.sum(weight * a) * F.sum(weight * b) / F.sum(weight)
-
-    variation = F.when(moment(x, x) > 1e-9, moment(x, x))
-    slope = moment(x, y) / variation
-    uncertainty = F.try_divide(moment(y, y) / variation - slope * slope, F.count("*") - 2)
-    fits = materialize(
-        lookup(price_change_impact(usable, sales).where(units > 0), categories, "product_id")
-        .rollup("category")
-        .agg(
-            F.grouping("category").alias("whole_shop"),
-            F.count("*").alias("changes_seen"),
-            slope.alias("slope"),
-            uncertainty.alias("uncertainty"),
-        )
-        .where(F.col("category").isNotNull() | (F.col("whole_shop") == 1))
-    )
-    overall = fits.where(F.col("whole_shop") == 1).agg(F.max("slope")).scalar()
-    trust = CATEGORY_SPREAD**2 / (CATEGORY_SPREAD**2 + F.col("uncertainty"))
-    elasticity = overall + F.zeroifnull(trust * (F.col("slope") - overall))
-    return fits.select("category", "changes_seen", F.round(elasticity, 4).alias("elasticity"))
-
-
-def suggest_prices(stale: DataFrame, products: DataFrame, elasticities: DataFrame) -> DataFrame:
-    """Propose for each stale price the most profitable one within a step of it, and tell what to expect.
-
-    With a constant elasticity e below -1, profit peaks at cost times e / (1 + e). Otherwise it rises
-    with the price. An estimate that a higher price sells more is put down to noise and read as zero.
-    """
-    overall = elasticities.where(F.col("category").isNull()).agg(F.max("elasticity")).scalar()
-    by_category = elasticities.select(F.col("category").alias("family"), "elasticity")
-    costed = stale.join(products.select("product_id", "cost"), "product_id")
-    known = lookup(costed.withColumn("family", folded_label(F.col("category"))), by_category, "family")
-    estimate = F.coalesce("elasticity", overall)
-
-    price, cost, elasticity = F.col("current_price"), F.col("cost"), F.col("elasticity")
-    obstacles = {
-        "no usable price": price.isNull() | (price <= 0),
-        "no usable cost": cost.isNull() | (cost <= 0),
-        "no price changes to learn from": elasticity.isNull(),
-    }
-    lowest, highest = price * (1 - MAX_PRICE_STEP), price * (1 + MAX_PRICE_STEP)
-    peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(highest)
-    proposal = F.greatest(F.least(peak, highest), lowest, F.lit(Decimal("0.01"))).try_cast(MONEY)
-    suggested = F.col("suggested_price")
-    units_change = F.pow(F.try_divide(suggested, price), elasticity) - 1
-    moves = {"raise": suggested > price, "lower": suggested < price}
-    return (
-        known.withColumn("elasticity", F.when(estimate > 0, 0.0).otherwise(estimate))
-        .withColumn("suggested_price", F.when(first_label(obstacles).isNull(), proposal))
-        .select(
-            "product_id",
-            "product_name",
-            "category",
-            "days_since_update",
-            "current_price",
-            "cost",
-            "elasticity",
-            "suggested_price",
-            F.round(units_change * 100, 2).alias("expected_units_change_pct"),
-            first_label(obstacles | moves, otherwise="keep").alias("advice"),
-        )
-    )

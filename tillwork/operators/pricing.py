@@ -70,25 +70,27 @@ def stale_by_category(stale: DataFrame) -> DataFrame:
     )
 
 
-def price_periods(history: DataFrame) -> DataFrame:
-    """Turn the history into gapless periods per product, and flag changes that don't follow on from the last.
-
-    Only a day's last change counts. Settling that first leaves a product's window one row per day at most.
-    """
+def daily_changes(history: DataFrame) -> DataFrame:
+    """Keep each product's last complete change per day, ``valid_from``. A hot product then has few rows."""
     closing = F.max_by(F.struct("price_id", "old_price", "new_price"), "price_id")
-    daily = (
+    return (
         history.dropna(subset=["product_id", "effective_date", "new_price"])
         .groupBy("product_id", F.col("effective_date").alias("valid_from"))
         .agg(closing.alias("change"))
+        .select("product_id", "valid_from", "change.*")
     )
+
+
+def price_periods(history: DataFrame) -> DataFrame:
+    """Turn the `daily_changes` into gapless periods per product, and flag those that don't follow on from the last."""
     timeline = Window.partitionBy("product_id").orderBy("valid_from")
-    return daily.select(
+    return daily_changes(history).select(
         "product_id",
         "valid_from",
         F.date_sub(F.lead("valid_from").over(timeline), 1).alias("valid_to"),
-        "change.price_id",
-        F.col("change.new_price").alias("price"),
-        holds(F.col("change.old_price") != F.lag("change.new_price").over(timeline)).alias("chain_break"),
+        "price_id",
+        F.col("new_price").alias("price"),
+        holds(F.col("old_price") != F.lag("new_price").over(timeline)).alias("chain_break"),
     )
 
 
@@ -107,7 +109,8 @@ def line_price_audit(lines: DataFrame, orders: DataFrame, history: DataFrame) ->
         return F.width_bucket(F.unix_date(day), F.lit(first_day), F.lit(last_day + 1), AUDIT_BLOCKS)
 
     touched = F.sequence(block("valid_from"), F.coalesce(block("valid_to"), F.lit(AUDIT_BLOCKS + 1)))
-    periods = price_periods(history).withColumn("block", F.explode(touched))
+    # Spark's size estimate overlooks the copies, so the hint keeps it from broadcasting them.
+    periods = price_periods(history).withColumn("block", F.explode(touched)).hint("merge")
     charges = lookup(lines, dated, "order_id", "inner").withColumn("block", block("order_date"))
     excess = F.col("unit_price") - F.col("price")
     return (

@@ -24,7 +24,7 @@ from tillwork.operators.discounts import (
 from tillwork.operators.intake import without_copies
 from tillwork.operators.joins import lookup, stacked
 from tillwork.operators.ordering import running_totals
-from tillwork.session import materialize
+from tillwork.session import materialize, staged
 from tillwork.sources.tables import DISCOUNT_REQUESTS
 
 CALL_ORDER = ("sent_at", "request_id")
@@ -57,9 +57,9 @@ def replay_calls(
     )
     waiting = materialize(lookup(without_copies(requests, DISCOUNT_REQUESTS), terms, "order_id", "inner"))
     served = []
-    while not (busy := waiting.groupBy("account").count().where(F.col("count") > fold_limit)).isEmpty():
+    while not (busy := staged(waiting.groupBy("account").count().where(F.col("count") > fold_limit))).isEmpty():
         served.append(_fold(lookup(waiting, busy, "account", "anti"), policy))
-        guessed = materialize(_guess(lookup(waiting, busy, "account", "semi"), policy))
+        guessed = materialize(_guess(staged(lookup(waiting, busy, "account", "semi")), policy))
         served.append(guessed.where("confirmed").select("outcome.*"))
         waiting = materialize(_unconfirmed(guessed).select(waiting.columns))
     amount_type = orders.schema["total_amount"].dataType

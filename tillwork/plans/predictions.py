@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE
-from tillwork.learning import anomalies, categories, clusters, customers, demand, recommend, response
+from tillwork.learning import anomalies, categories, clusters, customers, demand, prices, recommend, response
 from tillwork.operators.pricing import stale_prices
 from tillwork.plans.reports import activity_of
 from tillwork.session import staged
@@ -113,9 +113,10 @@ def suggest_new_prices(
     with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
         products, history = draft.products, draft.price_history
         orders = draft.orders.where(F.col("order_date") <= today)
-        learned = draft.put("price_elasticities", response.price_elasticities(products, history, draft.lines, orders))
+        sales = staged(prices.plausible_sales(draft.lines, orders))
+        learned = draft.put("price_elasticities", prices.price_elasticities(products, history, sales, orders))
         stale = stale_prices(products, history, today)
-        suggestions = draft.put("price_suggestions", response.suggest_prices(stale, products, learned))
+        suggestions = draft.put("price_suggestions", prices.suggest_prices(stale, products, sales, learned, today))
     return suggestions
 
 
