@@ -1,4 +1,6 @@
+import re
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -32,3 +34,13 @@ def test_a_job_runs_and_shows_its_result(spark, small_extract, store, capsys):
     cli.main(["detect_stale_pricing", small_extract, "--target", store, "--now", "2024-07-01T12:00Z", "--show", "1"])
     assert capsys.readouterr().out.count("Critical - Review immediately") == 1
     assert open_shop(spark, store).has("stale_pricing")
+
+
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(cli.jobs())
+
+
+def test_a_missing_table_ends_the_run_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table shop_customers"):
+        cli.main(["top_customers", str(tmp_path)])

@@ -139,3 +139,10 @@ def test_a_night_on_a_loaded_store_keeps_its_layout(spark, awkward_extract, stor
     assert_same(orders, stated(awkward_extract, "nightly_maintenance"))
     june = orders.where(F.col("order_date").between("2024-06-01", "2024-06-30"))
     assert_same(open_shop(spark, store).read(ORDERS, partitions=["2024-06"]), june)
+
+
+def test_a_night_needs_neither_discount_requests_nor_an_earlier_log(spark, store):
+    loading.generate_shop(spark, store)
+    assert nightly.nightly_maintenance(spark, store, store).count() == 400
+    shop = open_shop(spark, store)
+    assert not shop.has(discounts.RECEIPTS) and not shop.quality_log.isEmpty()

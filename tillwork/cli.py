@@ -24,6 +24,8 @@ from tillwork.plans import (
     standardize,
 )
 from tillwork.session import build_session
+from tillwork.sources.store import MissingTableError
+from tillwork.sources.tables import SchemaMismatchError
 from tillwork.streaming import catalog, orders, revenue
 from tillwork.streaming import quality as monitoring
 from tillwork.streaming.runner import Pace
@@ -90,7 +92,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, options, shown = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillwork.__name__).setLevel(logging.INFO)
-    job(build_session(), **options).show(shown, truncate=60)
+    try:
+        job(build_session(), **options).show(shown, truncate=60)
+    except (MissingTableError, SchemaMismatchError) as error:
+        raise SystemExit(f"tillwork: {error}") from error
 
 
 def _is_job(function: Callable) -> bool:

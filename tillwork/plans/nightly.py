@@ -35,12 +35,12 @@ def nightly_maintenance(
     stages = {
         "cleanup_orders": partial(cleanup.clean, now=now, days_threshold=days_threshold),
         "standardize_data": partial(standardize.standardize_tables, now=now),
-        "apply_discounts": discounts.discount,
+        "apply_discounts": _discount_requested_orders,
         "detect_stale_pricing": partial(pricing.report_stale_prices, now=now),
         "run_quality_checks": partial(quality.check_everything, now=now),
     }
     settings = f"{as_utc(now)} {days_threshold}"
-    with publishing(spark, source, target, reads=[*BUSINESS_TABLES, DISCOUNT_REQUESTS]) as draft:
+    with publishing(spark, source, target, reads=BUSINESS_TABLES) as draft:
         if draft.start_run("nightly_maintenance", settings):
             run_stages(draft, stages, settings)
     return draft.orders
@@ -65,3 +65,10 @@ def run_stages(draft: Draft, stages: Mapping[str, Callable[[Draft], None]], sett
             attempt.notes[FINISHED_STAGES] = finished
             progress = attempt.publish()
     draft.files, draft.notes = progress.files, progress.notes
+
+
+def _discount_requested_orders(draft: Draft) -> None:
+    """A night on which no requests were delivered has nothing to discount, and goes on."""
+    if draft.has(DISCOUNT_REQUESTS):
+        draft.verify(DISCOUNT_REQUESTS)
+        discounts.discount(draft)
