@@ -32,7 +32,7 @@ def stated(extract: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     """Return the rows as tuples, with timestamps as plain UTC, sorted unless their order matters."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     rows = [
         tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row)
         for row in zip(*(column.to_pylist() for column in table.columns), strict=True)
@@ -40,15 +40,18 @@ def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     return rows if ordered else sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """Require the same columns, types and rows. Only doubles may differ, in their last digits."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _as_table(result), _as_table(expected)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual, ordered), rows_of(expected, ordered), strict=True):
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, re.split(r"[\[<]", str(column.type))[0]) for column in table.schema]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.settings import MANY_SLICES, SHUFFLED_JOINS, session_settings
+from tests.settings import FAR_FROM_UTC, MANY_SLICES, SHUFFLED_JOINS, session_settings
 from tests.shops import awkward_tables, write_shop
 from tillwork.session import build_session
 
@@ -17,6 +17,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # With this, a join that has lost its keys fails instead of pairing all rows.
         "spark.sql.crossJoin.enabled": "false",
@@ -35,7 +36,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
 
 

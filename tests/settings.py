@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Kiritimati"}
 
 
 @contextmanager

@@ -1,17 +1,19 @@
 """What the maintenance jobs publish, and how they take a stop or a second run."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, rows_of, stated
+from tests.shops import write_shop
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT
 from tillwork.operators import cleanup as steps
 from tillwork.operators.customers import revenue_after_deletions
-from tillwork.plans import cleanup, discounts, loading, nightly, pricing, quality, reports, standardize
+from tillwork.plans import cleanup, discounts, intake, loading, nightly, pricing, quality, reports, standardize
 from tillwork.sources.store import open_shop
-from tillwork.sources.tables import ORDERS
+from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS
 
 TOMORROW = EXTRACTED_AT + timedelta(days=1)
 
@@ -146,3 +148,21 @@ def test_a_night_needs_neither_discount_requests_nor_an_earlier_log(spark, store
     assert nightly.nightly_maintenance(spark, store, store).count() == 400
     shop = open_shop(spark, store)
     assert not shop.has(discounts.RECEIPTS) and not shop.quality_log.isEmpty()
+
+
+def test_a_run_with_the_same_settings_is_done_again_once_the_tables_have_changed(spark, awkward_extract, store):
+    cleanup.cleanup_orders(spark, awkward_extract, store)
+    intake.insert_orders(spark, store, store)
+    assert not cleanup.cleanup_preview(spark, store).isEmpty()
+    cleanup.cleanup_orders(spark, store, store)
+    assert cleanup.cleanup_preview(spark, store).isEmpty()
+
+
+def test_an_order_whose_lines_outgrow_the_declared_amount_can_still_be_reported(spark, tmp_path, store):
+    content = {
+        CUSTOMERS: [{"customer_id": 1, "customer_name": "Made Up"}],
+        ORDERS: [{"order_id": 1, "customer_id": 1}],
+        LINES: [{"order_item_id": n, "order_id": 1, "line_total": Decimal(90_000_000)} for n in range(3)],
+    }
+    standardize.standardize_data(spark, write_shop(tmp_path / "extract", content), store)
+    assert reports.customer_revenue_summary(spark, store).first().avg_order_value == 270_000_000

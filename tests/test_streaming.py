@@ -12,7 +12,7 @@ from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import awkward_tables, write_shop, write_table
 from tillwork.clock import EXTRACTED_AT
 from tillwork.plans.intake import insert_orders, quarantine_of
-from tillwork.sources.store import Draft, open_shop
+from tillwork.sources.store import Draft, MissingTableError, open_shop
 from tillwork.sources.tables import DISCOUNT_REQUESTS, LINES, NEW_LINES, NEW_ORDERS, ORDERS, PRODUCT_CHANGES, Table
 from tillwork.statements import statement
 from tillwork.streaming import catalog, lanes, orders, quality, revenue
@@ -136,7 +136,9 @@ def test_sold_out_products_too_many_to_broadcast_give_the_same_alerts(spark, awk
     assert_same(alerts, stated(awkward_extract, "stream_zero_stock_demand"))
 
 
-def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path, store):
+def test_a_stream_needs_its_folder_but_no_files_in_it(spark, tmp_path, store):
+    with pytest.raises(MissingTableError):
+        orders.stream_dedupe_orders(spark, str(tmp_path), store)
     arrivals = tmp_path / "shop_orders.parquet"
     arrivals.mkdir()
     assert orders.stream_dedupe_orders(spark, str(tmp_path), store).isEmpty()

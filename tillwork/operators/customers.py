@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from tillwork.functions.dates import days_since
 from tillwork.functions.logic import first_label, place_in
-from tillwork.functions.money import PERCENT, TOTAL, dollars, mean, percentage, quotient, total
+from tillwork.functions.money import PERCENT, dollars, mean, percentage, quotient, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.operators.joins import lookup
 from tillwork.operators.ordering import numbered
@@ -27,16 +27,18 @@ ACTIVE = "Active"
 # Frequency buckets, each with the fewest orders that reach it.
 FREQUENCY_BUCKETS = {"High Frequency (5+)": 5, "Medium Frequency (3-4)": 3, "Low Frequency (1-2)": 1, "No Orders": 0}
 
-PRECISE_MEAN = DecimalType(14, 6)
 _WHO = ("customer_id", "customer_name", "customer_segment", "loyalty_tier")
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Total the orders of all statuses per ``customer_id``. This works on a stream as well."""
+    # The mean has four more places than the amounts, whose own width grows when they are reconciled.
+    precise = DecimalType(orders.schema["total_amount"].dataType.precision + 4, 6)
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
         F.count("total_amount").alias("priced_orders"),
         total("total_amount").alias("total_revenue"),
+        mean("total_amount", precise).alias("avg_order_value"),
         F.max("order_date").alias("last_order_date"),
     )
 
@@ -56,11 +58,6 @@ def is_paying() -> Column:
     return F.col("total_revenue") > 0
 
 
-def average_order_value(result: DecimalType = PRECISE_MEAN) -> Column:
-    """Return the mean over those of a customer's orders that have an amount."""
-    return quotient(F.col("total_revenue"), F.col("priced_orders"), result)
-
-
 def churn_level(idle_days: Column) -> Column:
     """Name the risk of losing a customer who has been idle that long. Null days give null."""
     levels = {level: idle_days > days for level, days in CHURN_LEVELS.items()}
@@ -75,7 +72,7 @@ def revenue_summary(activity: DataFrame) -> DataFrame:
         "state",
         "total_orders",
         "total_revenue",
-        average_order_value().alias("avg_order_value"),
+        "avg_order_value",
         "last_order_date",
         "days_since_last_order",
     )
@@ -120,7 +117,7 @@ def top_percent_customers(activity: DataFrame, percent: float = TOP_PERCENT) ->
             *_WHO,
             "total_orders",
             dollars("total_revenue").alias("total_revenue"),
-            dollars(average_order_value(TOTAL)).alias("avg_order_value"),
+            dollars(quotient(F.col("total_revenue"), F.col("priced_orders"))).alias("avg_order_value"),
             percentage(F.col("revenue_rank"), F.col("paying_customers"), PERCENT).alias("percentile"),
         )
     )

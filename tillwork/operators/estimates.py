@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_label, month_number, month_start
@@ -18,14 +18,19 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ACCURACY = 5_000
 # 2**15 HyperLogLog registers take 16 KB and give a standard error of 0.6%.
 REGISTER_BITS = 15
+# Every input partition makes a sketch. They are merged in this many tasks first, so that no task gets them all.
+MERGE_LANES = 256
 
 
 def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
     """Summarize each ``month`` of delivered orders as ``total_orders`` and a sketch of its ``customers``."""
     return (
         orders.where(is_delivered() & F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy(month_start("order_date").alias("month"))
-        .agg(F.count("*").alias("total_orders"), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("customers"))
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(month_start("order_date").alias("month"), "lane")
+        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("customers"))
+        .groupBy("month")
+        .agg(F.sum("orders").alias("total_orders"), F.hll_union_agg("customers").alias("customers"))
     )
 
 
@@ -53,7 +58,7 @@ def revenue_cutoffs(activity: DataFrame, percents: Sequence[int] = TOP_PERCENTS)
     shortfall = -revenue.cast("double")
     bars = paying.agg(F.percentile_approx(shortfall, [percent / 100 for percent in percents], RANK_ACCURACY))
 
-    def top_group(index: int, percent: int):
+    def top_group(index: int, percent: int) -> Column:
         reaching = F.when(shortfall <= F.get("bars", index), revenue)
         return F.struct(
             F.lit(percent).alias("top_percent"),
@@ -93,10 +98,17 @@ def best_sellers(lines: DataFrame, share: float = 0.005) -> DataFrame:
     tenth lower, no such product is missed and none below four fifths of ``share`` gets in.
     """
     bar, counters = share * 0.9, int(50 / share)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(int(2 / share)), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     return (
         lines.where(F.col("product_id").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Unlike a plain aggregate, a constant group is left out when there are no sketches to merge.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
         .select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") > F.col("total_lines") * bar)
     )

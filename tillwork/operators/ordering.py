@@ -11,7 +11,7 @@ The sort order must be total, so it should end in a key. That also spreads rows
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwork.session import materialize
@@ -23,13 +23,18 @@ def numbered(rows: DataFrame, order: Order, number: str, out_of: str | None = No
     """Add the column ``number``, counting from 1 without gaps, and the row count as ``out_of`` if asked."""
     sliced = _sliced(rows, order)
     slices = sliced.groupBy("_slice").agg(F.count("*"), F.max("_position")).collect()
-    shifts, row_count = [], 0
+
+    # Positions are consecutive within a slice, so one shift per slice turns them into the numbers.
+    shift_of, row_count = {}, 0
     for slice_no, size, last_position in sorted(slices):
         row_count += size
-        shifts += [row_count - last_position] * (slice_no + 1 - len(shifts))
+        shift_of[slice_no] = row_count - last_position
+    shifts = [shift_of.get(slice_no) for slice_no in range(max(shift_of, default=0) + 1)]
+    # As JSON, thousands of shifts make one literal instead of thousands of expressions.
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
-    added = {number: F.col("_position") + shift} | ({out_of: F.lit(row_count).cast("bigint")} if out_of else {})
-    return sliced.withColumns(added).drop("_slice", "_position")
+
+    counted = sliced.withColumn(number, F.col("_position") + shift).drop("_slice", "_position")
+    return counted.withColumn(out_of, F.lit(row_count).cast("bigint")) if out_of else counted
 
 
 def running_totals(
@@ -74,7 +79,7 @@ def _sliced_groups(rows: DataFrame, order: Order, within: Sequence[str]) -> Data
     return _sliced(rows, [*within, *order]).withColumn("_group", F.struct(*within) if within else F.lit(0))
 
 
-def _in_slice():
+def _in_slice() -> WindowSpec:
     return Window.partitionBy("_slice", "_group").orderBy("_position")
 
 

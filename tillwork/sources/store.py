@@ -30,12 +30,13 @@ from tillwork.sources import tables
 from tillwork.sources.files import Folder
 from tillwork.sources.layout import PLAIN, Layout, write_clustered
 from tillwork.sources.table_files import REMOVED, TableFiles
-from tillwork.sources.tables import Table
+from tillwork.sources.tables import BUSINESS_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
 # Every append or merge adds a folder to its table. Beyond this many, they are rewritten as one.
 MAX_FOLDERS = 16
+_RUNS = "runs"
 
 
 class MissingTableError(LookupError):
@@ -118,6 +119,7 @@ class Draft(Snapshot):
         self.in_place = self.previous.location == base.location
         version = (base if self.in_place else self.previous).version + 1
         super().__init__(base.spark, self.previous.location, version, dict(base.files), dict(base.notes))
+        self._base, self._runs = base, {}
 
     def put(self, table: Table | str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table, which keeps its layout unless given another."""
@@ -199,16 +201,16 @@ class Draft(Snapshot):
     def start_run(self, job: str, *settings: object) -> bool:
         """Note a run of a job, and tell whether it is still to do.
 
-        It isn't if the job works in place and its last run had the same settings. That keeps a
-        repeated call from working on its own output.
+        It isn't if the job works in place, has run with the same settings, and no business table has
+        changed since. That keeps a repeated call from working on its own output.
         """
-        noted = [str(setting) for setting in settings]
-        done = self.in_place and self.notes.get(job) == noted
-        self.notes[job] = noted
-        return not done
+        self._runs[job] = [str(setting) for setting in settings]
+        return not (self.in_place and self.notes.get(_RUNS, {}).get(job) == self._runs[job])
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. This fails if another job has published in the meantime."""
+        changed = any(self.files.get(table.name) != self._base.files.get(table.name) for table in BUSINESS_TABLES)
+        self.notes[_RUNS] = self._runs if changed else self.notes.get(_RUNS, {}) | self._runs
         content = {"tables": {name: files.to_json() for name, files in self.files.items()}, "notes": self.notes}
         Folder(self.spark, self.location).create_text(_version_file(self.version), json.dumps(content))
         logger.info("Published version %d of %s", self.version, self.location)

@@ -2,5 +2,6 @@
 
 Each takes a session, a source and a ``target`` store, works off what has arrived, and returns the
 table as it then stands. Called again with the same target, it goes on where it stopped. No row is
-ever too late, so there are no watermarks, and the state is kept on disk in RocksDB.
+ever too late, so there are no watermarks. Running totals are state on disk, in RocksDB, and the
+jobs that must serve a message only once keep a record of handled ids in the store.
 """

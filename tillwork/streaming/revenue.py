@@ -9,7 +9,7 @@ from tillwork.clock import EXTRACT_DATE
 from tillwork.functions.dates import days_since, month_label, month_start
 from tillwork.functions.money import MONEY, mean, total
 from tillwork.functions.statuses import is_delivered
-from tillwork.operators.customers import average_order_value, churn_level, order_totals
+from tillwork.operators.customers import churn_level, order_totals
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import ORDERS
 from tillwork.streaming.lanes import first_arrivals
@@ -31,12 +31,7 @@ def stream_customer_revenue(
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
         rows = changed.join(job.shop.customers, "customer_id").select(
-            "customer_id",
-            "loyalty_tier",
-            "total_orders",
-            "total_revenue",
-            average_order_value().alias("avg_order_value"),
-            "last_order_date",
+            "customer_id", "loyalty_tier", "total_orders", "total_revenue", "avg_order_value", "last_order_date"
         )
         draft.merge(CUSTOMER_REVENUE, rows, ["customer_id"])
 

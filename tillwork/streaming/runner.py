@@ -1,5 +1,6 @@
 """Reading a table as a stream, and publishing each batch to a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.session import scratch_location
-from tillwork.sources.store import Draft, Snapshot, open_shop
+from tillwork.sources.files import Folder
+from tillwork.sources.store import Draft, MissingTableError, Snapshot, open_shop
 from tillwork.sources.tables import Table
 
 type BatchHandler = Callable[[Draft, DataFrame], object]
@@ -23,6 +25,8 @@ STATE_DEFAULTS = {
 }
 # Spark numbers the batches from 0.
 _BEFORE_FIRST_BATCH = -1
+# Starting a stream changes session settings for a moment, so streams in several threads take turns at it.
+_STARTING = threading.Lock()
 
 
 class LostBatchError(RuntimeError):
@@ -56,6 +60,8 @@ class StreamJob:
 
     def arrivals(self, table: Table) -> DataFrame:
         """Stream a table of the source with its declared schema."""
+        if not Folder(self.spark, self.shop.location).holds(f"{table.name}.parquet"):
+            raise MissingTableError(f"{self.shop.location} has no {table.name}.parquet for rows to arrive in")
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, Spark skips files that are a week older than the newest one that it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -70,7 +76,7 @@ class StreamJob:
         """
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(partial(self._publish, handle))
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
