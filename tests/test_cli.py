@@ -1,3 +1,4 @@
+import csv
 import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,14 +14,14 @@ from tillwork.streaming.runner import Pace
 def test_options_become_the_jobs_arguments():
     arguments = ["cleanup_orders", "in", "--target", "out", "--now", "2024-07-01T12:00Z", "--days-threshold", "30"]
     options = {"source": "in", "target": "out", "now": datetime(2024, 7, 1, 12, tzinfo=UTC), "days_threshold": 30}
-    assert cli.parse(arguments) == (cleanup.cleanup_orders, options, 20)
-    assert cli.parse(["stream_dedupe_orders", "in", "--every", "1 minute"])[1]["pace"] == Pace(every="1 minute")
-    _, options, _ = cli.parse(["write_order_line_facts", "in", "--months", "2024-06", "undated"])
-    assert options["months"] == ["2024-06", None]
+    assert cli.parse(arguments) == cli.Request(cleanup.cleanup_orders, options)
+    assert cli.parse(["stream_dedupe_orders", "in", "--every", "1 minute"]).options["pace"] == Pace(every="1 minute")
+    request = cli.parse(["write_order_line_facts", "in", "--months", "2024-06", "undated"])
+    assert request.options["months"] == ["2024-06", None]
 
 
 def test_the_run_time_defaults_to_the_present():
-    assert datetime.now(UTC) - cli.parse(["cleanup_orders", "in"])[1]["now"] < timedelta(minutes=1)
+    assert datetime.now(UTC) - cli.parse(["cleanup_orders", "in"]).options["now"] < timedelta(minutes=1)
 
 
 @pytest.mark.parametrize("arguments", [[], ["predict_customer_value"]])
@@ -44,3 +45,10 @@ def test_the_list_of_jobs_is_complete():
 def test_a_missing_table_ends_the_run_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table shop_customers"):
         cli.main(["top_customers", str(tmp_path)])
+
+
+def test_a_result_can_be_written_for_a_spreadsheet(spark, small_extract, tmp_path):
+    cli.main(["executive_summary", small_extract, "--output", str(tmp_path / "report")])
+    (written,) = (tmp_path / "report").glob("*.csv")
+    lines = {line["report_section"]: line["value"] for line in csv.DictReader(written.read_text().splitlines())}
+    assert len(lines) == 8 and re.fullmatch(r"\$\d+,\d{3}\.\d\d", lines["Total Revenue"])

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from tillwork.plans import (
     standardize,
 )
 from tillwork.session import build_session
+from tillwork.sources.formats import FORMATS, TEXT_FORMATS, write_rows
 from tillwork.sources.store import MissingTableError
 from tillwork.sources.tables import SchemaMismatchError
 from tillwork.streaming import catalog, orders, revenue
@@ -51,12 +53,24 @@ _JOB_MODULES = (
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _SPECIAL_OPTIONS = {
     "target": {"help": "the store to publish to, which may be the source"},
+    "file_format": {"choices": TEXT_FORMATS},
     "order_ids": {"type": int, "metavar": "ID", "help": "discount this one order instead of the requested ones"},
     "checks": {"nargs": "+", "help": "names or categories of checks"},
     "months": {"nargs": "+", "type": lambda month: None if month == "undated" else month, "help": "yyyy-MM or undated"},
 }
 
 
+@dataclass(frozen=True)
+class Request:
+    """A job with its keyword arguments, and what to do with its result."""
+
+    job: Callable[..., DataFrame]
+    options: dict[str, object]
+    show: int = 20
+    output: str | None = None
+    output_format: str = "csv"
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return the jobs by name: the public functions that take a session first and return a DataFrame."""
     return {
@@ -67,8 +81,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., DataFrame], dict[str, object], int]:
-    """Return the job asked for, its keyword arguments, and the number of result rows to show."""
+def parse(arguments: Sequence[str] | None = None) -> Request:
+    """Read the command line."""
     parser = argparse.ArgumentParser(prog="tillwork", description=tillwork.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -76,26 +90,33 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., DataFra
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
+        result = command.add_argument_group("the result")
+        result.add_argument("--show", type=int, default=Request.show, help="how many rows to print")
+        result.add_argument("--output", metavar="FOLDER", help="write all rows into this new folder instead")
+        result.add_argument("--output-format", choices=FORMATS, default=Request.output_format)
 
     options = vars(parser.parse_args(arguments))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    job, shown = options.pop("job"), options.pop("show")
-    return job, options, shown
+    handling = {name: options.pop(name) for name in ("job", "show", "output", "output_format")}
+    return Request(options=options, **handling)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    job, options, shown = parse(arguments)
+    """Run one job, and print or write its result."""
+    request = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillwork.__name__).setLevel(logging.INFO)
     try:
-        job(build_session(), **options).show(shown, truncate=60)
+        result = request.job(build_session(), **request.options)
     except (MissingTableError, SchemaMismatchError) as error:
         raise SystemExit(f"tillwork: {error}") from error
+    if request.output:
+        write_rows(result, request.output, request.output_format)
+    else:
+        result.show(request.show, truncate=60)
 
 
 def _is_job(function: Callable) -> bool:

@@ -13,8 +13,10 @@ from tillwork.operators import constraints, customers, pricing, sales
 from tillwork.quality import log
 from tillwork.session import concurrently
 from tillwork.sources import synthetic
+from tillwork.sources.files import Folder
+from tillwork.sources.formats import read_text_table
 from tillwork.sources.layout import LOOKUP_LAYOUTS, ORDER_MONTH, Layout
-from tillwork.sources.store import Draft, Snapshot, open_shop, publishing
+from tillwork.sources.store import Draft, MissingTableError, Snapshot, open_shop, publishing
 from tillwork.sources.tables import (
     BUSINESS_TABLES,
     CUSTOMERS,
@@ -42,6 +44,25 @@ def load_store(spark: SparkSession, source: str, target: str | None = None) -> D
     return _summary(draft)
 
 
+def import_tables(spark: SparkSession, source: str, target: str, file_format: str = "csv") -> DataFrame:
+    """Load a database export with one ``NAME.csv`` or ``NAME.json`` per table into a store, and summarize it.
+
+    The five business tables are required, and the quality log is taken if it is there.
+    """
+    export = Folder(spark, source)
+    names = {table: f"{table.name}.{file_format}" for table in STORED_TABLES}
+    if missing := [names[table] for table in BUSINESS_TABLES if not export.holds(names[table])]:
+        raise MissingTableError(f"{export.uri} has no {', '.join(missing)}")
+    draft = Draft(Snapshot(spark, export.uri), target)
+
+    def load(table: Table) -> None:
+        rows = read_text_table(spark, f"{export.uri}/{names[table]}", table, file_format)
+        draft.put(table, rows, LOOKUP_LAYOUTS.get(table))
+
+    concurrently(spark, *(partial(load, table) for table, name in names.items() if export.holds(name)))
+    return _summary(draft.publish())
+
+
 def load_summary(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of the five business tables, and total the orders of all statuses, in one row."""
     return _summary(open_shop(spark, source))
