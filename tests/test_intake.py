@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import write_shop, write_table
 from tillwork.clock import EXTRACTED_AT
-from tillwork.plans import intake
+from tillwork.plans import intake, quality
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import (
     CUSTOMERS,
@@ -60,6 +60,15 @@ def test_a_later_feed_may_overlap_an_earlier_one(spark, tmp_path, store):
     assert rows_of(open_shop(spark, store).customers.select("customer_id", "city")) == [(1, "Xa"), (2, "Xa"), (3, "Xa")]
 
 
+def test_the_id_of_a_removed_order_is_not_given_out_again(spark, tmp_path, store):
+    first, second = ({"intake_id": intake_id, "sent_at": EXTRACTED_AT} for intake_id in (1, 2))
+    intake.insert_orders(spark, write_shop(tmp_path / "extract", {NEW_ORDERS: [first]}), store)
+    assert quality.quarantine_bad_orders(spark, store, store).first().order_id == 1
+    write_table(Path(store) / "new_orders.parquet", NEW_ORDERS, [second])
+    intake.insert_orders(spark, store, store)
+    assert rows_of(open_shop(spark, store).orders.select("order_id")) == [(2,)]
+
+
 def test_appended_rows_get_defaults_only_for_missing_columns(spark, empty_extract, store):
     Draft(open_shop(spark, empty_extract), store).publish()
     priced = spark.createDataFrame([("Rake", Decimal("9.5"))], "product_name string, unit_price decimal(3,1)")

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same
 from tests.settings import SHUFFLED_JOINS, session_settings
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, lookup, named_in
 
 
 @pytest.fixture(params=["bigint", "string"])
@@ -33,6 +33,12 @@ def test_null_keys_are_not_known(spark):
     assert dict(flag_known(rows, entries, "key", "known").collect()) == {1: True, 2: False, None: False}
 
 
+def test_an_entry_is_kept_once_however_many_rows_name_it(spark):
+    rows = spark.createDataFrame([(1,), (1,), (3,), (None,)], "key long")
+    entries = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key long, label string")
+    assert named_in(entries, rows, "key").collect() == [(1, "a")]
+
+
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, rows, capsys):
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",

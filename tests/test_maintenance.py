@@ -124,6 +124,15 @@ def test_a_night_resumed_after_every_stage_equals_an_unbroken_one(spark, awkward
         assert_same(resumed.read(name), expected.read(name))
 
 
+def test_a_stopped_night_starts_over_if_its_extract_is_replaced(spark, tmp_path, store, monkeypatch):
+    source = write_shop(tmp_path / "extract", {ORDERS: [{"order_id": 1}]})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(standardize, "standardize_tables", stop)
+        nightly.nightly_maintenance(spark, source, store)
+    write_shop(tmp_path / "extract", {ORDERS: [{"order_id": 2}]})
+    assert rows_of(nightly.nightly_maintenance(spark, source, store).select("order_id")) == [(2,)]
+
+
 def test_the_next_night_neither_loses_nor_doubles_a_discount(spark, small_extract, store):
     first = nightly.nightly_maintenance(spark, small_extract, store)
     nightly.nightly_maintenance(spark, store, store)

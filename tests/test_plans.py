@@ -57,7 +57,7 @@ def test_standardizing_text_needs_no_shuffle(plan_of):
 @pytest.mark.parametrize(
     ("checks", "scans"),
     [(["Missing Data", "Data Consistency"], 3), (["Orders Missing Items", "Orphaned Order Items"], 2)],
-    ids=["row rules", "both ends of a reference"],
+    ids=["row rules", "both ends of a foreign key"],
 )
 def test_checks_share_one_scan_per_table(plan_of, checks, scans):
     assert plan_of(quality.evaluate_checks, checks=checks).count("ReadSchema") == scans

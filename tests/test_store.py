@@ -64,6 +64,14 @@ def test_a_feed_dropped_into_a_store_replaces_the_one_it_was_loaded_with(spark,
     assert not shop.orders.isEmpty()
 
 
+def test_a_feed_that_was_taken_away_is_gone(spark, store, draft):
+    delivery = Path(store) / "discount_requests.parquet"
+    write_table(delivery, DISCOUNT_REQUESTS, [])
+    assert draft().publish().has(DISCOUNT_REQUESTS)
+    delivery.unlink()
+    assert not open_shop(spark, store).has(DISCOUNT_REQUESTS)
+
+
 def test_merging_inserts_replaces_and_removes_across_compactions(spark, store, draft, pairs, monkeypatch):
     monkeypatch.setattr(stores, "MAX_FOLDERS", 3)
     batches = [{"a": 1, "b": 1, None: 1, "x": -1}, {"a": 2, None: 2}, {"b": -1}, {"c": 3}, {"b": 4, None: -1}, {}]

@@ -7,7 +7,7 @@ any join, so an account with a third of all orders costs no more than any other.
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -237,13 +237,14 @@ def _in_top(percent: float) -> Column:
 
 
 def _revenue_by(activity: DataFrame, label: str, order: Column) -> DataFrame:
-    groups = activity.groupBy(label).agg(
-        F.count("*").alias("customer_count"),
-        total("total_revenue").alias("revenue"),
-        mean("total_revenue").alias("mean_revenue"),
+    groups = materialize(
+        activity.groupBy(label).agg(
+            F.count("*").alias("customer_count"),
+            total("total_revenue").alias("revenue"),
+            mean("total_revenue").alias("mean_revenue"),
+        )
     )
-    # This window sees one row per label, not the customers.
-    all_revenue = F.sum("revenue").over(Window.partitionBy())
+    all_revenue = groups.agg(total("revenue")).scalar()
     return (
         groups.withColumn("pct_of_total_revenue", percentage(F.col("revenue"), all_revenue))
         .orderBy(order, label)

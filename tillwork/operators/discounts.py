@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.logic import holds
 from tillwork.functions.money import PERCENT, TOTAL, dollars, less_percent, or_zero, total
 from tillwork.functions.statuses import is_delivered, is_pending
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, named_in
 
 TRIAL_CAPS = (10, 15, 20, 25)
 
@@ -101,22 +101,24 @@ def receipts(chosen: DataFrame, standing: DataFrame, policy: DiscountPolicy = ST
     return priced.select("order_id", "customer_id", "loyalty_tier", *prices, "customer_lifetime_value")
 
 
-def requested_receipts(
-    requests: DataFrame,
-    orders: DataFrame,
-    standing: DataFrame,
-    earlier: DataFrame | None = None,
-    policy: DiscountPolicy = STANDARD_POLICY,
-) -> DataFrame:
-    """Give each stored order that new ``requests`` name its price, its number of requests and the time of the first.
-
-    An order among the ``earlier`` results keeps its price and has the new requests added to its count.
-    """
+def requested_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return the stored orders that ``requests`` name, with their ``request_count`` and ``first_requested_at``."""
     asked = requests.groupBy("order_id").agg(
         F.count("*").alias("request_count"), F.min("sent_at").alias("first_requested_at")
     )
-    prices = _prices(orders, policy)
-    fresh = with_standing(asked.join(orders, "order_id"), standing).withColumns(prices).select(*asked.columns, *prices)
+    return asked.join(orders, "order_id")
+
+
+def running_receipts(
+    requested: DataFrame, standing: DataFrame, earlier: DataFrame | None, policy: DiscountPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Price a batch of `requested_orders`, and return their receipts as they now stand.
+
+    An order among the ``earlier`` receipts keeps its price and has the new requests added to its count.
+    """
+    prices = _prices(requested, policy)
+    priced = with_standing(requested, named_in(standing, requested, "customer_id")).withColumns(prices)
+    fresh = priced.select("order_id", "request_count", "first_requested_at", *prices)
     if earlier is None:
         return fresh
 
@@ -126,7 +128,7 @@ def requested_receipts(
         "first_requested_at": F.least("first_requested_at", before["first_requested_at"]),
         **{name: F.when(before.isNull(), F.col(name)).otherwise(before[name]) for name in prices},
     }
-    known = earlier.select("order_id", F.struct("*").alias("before"))
+    known = named_in(earlier, requested, "order_id").select("order_id", F.struct("*").alias("before"))
     return fresh.join(known, "order_id", "left").withColumns(combined).drop("before")
 
 

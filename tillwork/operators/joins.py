@@ -37,6 +37,15 @@ def flag_known(rows: DataFrame, entries: DataFrame, on: str, flag: str) -> DataF
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
+def named_in(entries: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """Keep the ``entries`` whose unique key some of the ``rows`` have.
+
+    An outer join can't broadcast the side that it keeps, so a few rows would have a whole table
+    shuffled for their sake. Cut down by this first, the table is only scanned.
+    """
+    return entries.join(rows.select(on).distinct(), on)
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """Return the rows of all parts, matching their columns by name."""
     return reduce(DataFrame.unionByName, parts)

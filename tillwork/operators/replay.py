@@ -22,7 +22,7 @@ from tillwork.operators.discounts import (
     with_standing,
 )
 from tillwork.operators.intake import without_copies
-from tillwork.operators.joins import lookup, stacked
+from tillwork.operators.joins import lookup, named_in, stacked
 from tillwork.operators.ordering import running_totals
 from tillwork.session import materialize, staged
 from tillwork.sources.tables import DISCOUNT_REQUESTS
@@ -46,7 +46,7 @@ def replay_calls(
     fold_limit: int = FOLD_LIMIT,
 ) -> DataFrame:
     """Return, for each request that names a stored order, what it saw and what it did."""
-    requested = orders.join(requests.select("order_id").distinct(), "order_id")
+    requested = named_in(orders, requests, "order_id")
     terms = with_standing(requested, customer_standing(orders, customers)).select(
         "order_id",
         F.struct("customer_id", F.when(F.isnull("customer_id"), F.col("order_id")).alias("lone")).alias("account"),

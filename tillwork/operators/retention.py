@@ -188,11 +188,12 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
         .withColumn("level", F.call_function("div", worse * RFM_LEVELS, population).cast("int") + 1)
         .groupBy("scale", "level")
         .agg(F.min("merit").alias("lowest"))
-        .agg(F.collect_list(F.struct("scale", "level", "lowest")))
-    )
-    return scored.withColumn("cut_points", cut_points.scalar()).select(
-        *scored.columns, *(_level_reached(scale, merit).alias(scale) for scale, merit in merits.items())
+        .take(len(merits) * RFM_LEVELS)
     )
+    scores = dict.fromkeys(merits, F.lit(1))
+    for scale, level, lowest in sorted(cut_points):
+        scores[scale] = F.when(merits[scale] >= lowest, level).otherwise(scores[scale])
+    return scored.withColumns(scores)
 
 
 def loyalty_tier_review(customers: DataFrame, orders: DataFrame, today: date, days: int = QUALIFYING_DAYS) -> DataFrame:
@@ -216,8 +217,3 @@ def loyalty_tier_review(customers: DataFrame, orders: DataFrame, today: date, da
         .where(F.col("earned_tier") != F.col("loyalty_tier"))
         .withColumn("tiers_gained", present_place - place_in("earned_tier", TIERS))
     )
-
-
-def _level_reached(scale: str, merit: Column) -> Column:
-    reached = F.filter("cut_points", lambda cut: (cut["scale"] == scale) & (cut["lowest"] <= merit))
-    return F.array_max(reached["level"])

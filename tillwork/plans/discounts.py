@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators import discounts, replay
 from tillwork.operators.discounts import STANDARD_POLICY, DiscountPolicy
+from tillwork.operators.joins import named_in
 from tillwork.plans.intake import unhandled
 from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, DISCOUNT_REQUESTS, ORDERS
@@ -27,7 +28,7 @@ def discount(draft: Draft, order_ids: int | DataFrame | None = None, policy: Dis
         chosen = orders.where(F.col("order_id") == order_ids)
     else:
         named = draft.read(DISCOUNT_REQUESTS) if order_ids is None else order_ids
-        chosen = orders.join(named.select("order_id").distinct(), "order_id")
+        chosen = named_in(orders, named, "order_id")
 
     if draft.has(GRANTED):
         earlier = draft.put(GRANTED, discounts.still_in_force(draft.read(GRANTED), orders))

@@ -54,12 +54,9 @@ def unhandled(shop: Snapshot, feed: Table, record: str, messages: DataFrame | No
     return distinct.join(handled, feed.key, "anti")
 
 
-def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table, after: int | None = None) -> DataFrame:
-    """Append the accepted messages to ``table`` and return them. Quarantine the others, and record all outcomes.
-
-    The new ids follow ``after``, or else the table's highest.
-    """
-    after = intake.highest_id(draft.read(table), table) if after is None else after
+def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table) -> None:
+    """Append the accepted messages to ``table`` under new ids, quarantine the others, and record all outcomes."""
+    after = _last_id(draft, table)
     keyed = intake.with_new_keys(verdicts, table, after)
     inserted, *_ = draft.append_all(
         {
@@ -68,7 +65,7 @@ def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table, after: i
             outcomes_of(feed): keyed.select(feed.key, "reject_reason", *table.columns),
         }
     )
-    return inserted
+    _note_last_id(draft, table, after + inserted.count())
 
 
 def insert_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -104,8 +101,10 @@ def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRA
     The rows get new ids in the order of their values. They are not checked against the constraints.
     """
     with publishing(rows.sparkSession, store, store, reads=[table]) as draft:
-        complete, after = intake.apply_defaults(rows, table, now), intake.highest_id(draft.read(table), table)
-        return draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
+        complete, after = intake.apply_defaults(rows, table, now), _last_id(draft, table)
+        inserted = draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
+        _note_last_id(draft, table, after + inserted.count())
+    return inserted
 
 
 def upsert_products(
@@ -137,3 +136,19 @@ def append_price_history(spark: SparkSession, source: str, target: str | None =
         moves = catalog.price_changes(changes, draft.products, intake.highest_id(draft.price_history, PRICE_HISTORY))
         draft.append_all({PRICE_HISTORY: moves, PRICED_CHANGES: moves})
     return draft.read(PRICED_CHANGES)
+
+
+def _last_id(shop: Snapshot, table: Table) -> int:
+    """Return the highest id that is stored or that an insert gave out, even if its row has been deleted since.
+
+    The table is only searched if another job has changed it since the last insert.
+    """
+    folders, given_out = shop.notes.get(f"{table.name} last id", (None, None))
+    if folders == list(shop.files_of(table).folders):
+        return given_out
+    stored = intake.highest_id(shop.read(table), table)
+    return stored if given_out is None else max(stored, given_out)
+
+
+def _note_last_id(draft: Draft, table: Table, last_id: int) -> None:
+    draft.notes[f"{table.name} last id"] = (list(draft.files_of(table).folders), last_id)

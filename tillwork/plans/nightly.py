@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwork.clock import EXTRACTED_AT, as_utc
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans import cleanup, discounts, pricing, quality, standardize
+from tillwork.sources.files import Folder
 from tillwork.sources.store import Draft, open_shop, publishing
-from tillwork.sources.tables import BUSINESS_TABLES, DISCOUNT_REQUESTS
+from tillwork.sources.tables import BUSINESS_TABLES, DISCOUNT_REQUESTS, STORED_TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +53,12 @@ def run_stages(draft: Draft, stages: Mapping[str, Callable[[Draft], None]], sett
     The work store is named after the settings and the input files. A second attempt therefore finds
     the first one's progress, unless the input has moved on and that progress is out of date.
     """
-    inputs = sorted(folder for files in draft.files.values() for folder in files.folders)
+    inputs = [
+        Folder(draft.spark, folder).fingerprint()
+        for table in (*STORED_TABLES, DISCOUNT_REQUESTS)
+        if draft.has(table)
+        for folder in draft.files_of(table).folders
+    ]
     workplace = f"{draft.location}/runs/{uuid.uuid5(uuid.NAMESPACE_URL, f'{settings} {inputs}').hex}"
     progress = open_shop(draft.spark, workplace)
     finished = list(progress.notes.get(FINISHED_STAGES, []))

@@ -169,6 +169,7 @@ def quality_before_after(
         CUSTOMERS: standardize.standardize_customers(shop.customers),
         PRODUCTS: standardize.standardize_products(shop.products, now),
         ORDERS: orders.where(~cleanup.is_deleted()),
+        # The checks go over the lines several times, but use only these columns.
         LINES: staged(lines.select("order_id", "product_id", "quantity")),
     }
     before, after = (evaluation.evaluate(Audit(read, today)) for read in (shop.read, tidied.get))

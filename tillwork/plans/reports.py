@@ -123,7 +123,7 @@ def run_revenue_reports(
 ) -> DataFrame:
     """Publish all 14 reports together from one state of the shop, and list each with its rows and revenue total.
 
-    The orders are totalled per customer once, for all nine customer reports.
+    The orders are totalled per customer once, for all the customer reports.
     """
     with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
         activity = staged(activity_of(draft, today))

@@ -15,6 +15,16 @@ class Folder:
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
 
+    def exists(self) -> bool:
+        """Tell whether there is anything at this location."""
+        return self._files.exists(self._path)
+
+    def fingerprint(self) -> str:
+        """Describe what lies here by its time, files and size, so that a replacement can be noticed."""
+        content = self._files.getContentSummary(self._path)
+        modified = self._files.getFileStatus(self._path).getModificationTime()
+        return f"{self.uri} {modified} {content.getFileCount()} {content.getLength()}"
+
     def holds(self, name: str) -> bool:
         """Tell whether a file or folder of that name lies inside."""
         return self._files.exists(self._child(name))

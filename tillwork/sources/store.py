@@ -244,6 +244,9 @@ def open_shop(spark: SparkSession, location: str, version: int | None = None) ->
     for table in tables.FEEDS if shop.version else (*tables.STORED_TABLES, *tables.FEEDS):
         if folder.holds(f"{table.name}.parquet"):
             shop.files[table.name] = TableFiles(table.schema, {f"{folder.uri}/{table.name}.parquet": []}, external=True)
+        elif shop.has(table) and not any(Folder(spark, place).exists() for place in shop.files_of(table).folders):
+            # The store remembers a delivery of this feed that has been taken away since.
+            del shop.files[table.name]
     return shop
 
 

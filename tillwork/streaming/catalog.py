@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import utc_date
 from tillwork.operators import catalog
+from tillwork.operators.joins import named_in
 from tillwork.operators.products import RECENT_DAYS
 from tillwork.plans.intake import quarantine_of, unhandled
 from tillwork.sources.store import Draft
@@ -33,7 +34,8 @@ def stream_product_upsert(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         edits = draft.put(LATEST_EDITS, batch.select("edit.*"))
-        edited = catalog.apply_edits(job.shop.products, edits.where(usable), F.col("edit.sent_at"), "right")
+        stored = named_in(job.shop.products, edits, PRODUCTS.key)
+        edited = catalog.apply_edits(stored, edits.where(usable), F.col("edit.sent_at"), "right")
         if not draft.has(LIVE_PRODUCTS):
             draft.link(LIVE_PRODUCTS, job.shop.files_of(PRODUCTS))
         draft.merge(LIVE_PRODUCTS, edited.drop("action"), [PRODUCTS.key])

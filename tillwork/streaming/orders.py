@@ -9,18 +9,18 @@ from tillwork.functions.statuses import needs_lines
 from tillwork.operators import discounts, intake
 from tillwork.operators.cleanup import SAME_ORDER
 from tillwork.operators.discounts import STANDARD_POLICY, DiscountPolicy
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, named_in
 from tillwork.plans.intake import admit, outcomes_of, quarantine_of, unhandled
-from tillwork.session import materialize, staged
+from tillwork.session import staged
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import DISCOUNT_REQUESTS, LINES, NEW_ORDERS, ORDERS
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DISTINCT_ORDERS = "distinct_orders"
 RECEIPTS = "live_discount_receipts"
+LATEST_REQUESTED = "live_discount_latest_orders"
 SEEN_REQUESTS = "discount_requests_seen"
 OPEN_FINDINGS = "open_order_findings"
-LAST_ORDER_ID = "last_order_id"
 
 
 def stream_order_intake(
@@ -28,20 +28,15 @@ def stream_order_intake(
 ) -> DataFrame:
     """Validate incoming orders, insert each good one exactly once, quarantine the others, and tell each outcome.
 
-    The accepted orders are appended to the target's orders. Copies are told by the published
-    outcomes, which `insert_orders` shares, so the two jobs can take turns on one store. The last id
-    given out is published with each batch, and the table is only searched for it when another job
-    has changed it in between.
+    The accepted orders are appended to the target's orders. Copies are recognized from the published
+    outcomes, which `insert_orders` shares, so the two jobs can take turns on one store.
     """
     job, outcomes = StreamJob("order_intake", spark, source, target, pace), outcomes_of(NEW_ORDERS)
 
     def insert(draft: Draft, messages: DataFrame) -> None:
-        noted_for, last_id = draft.notes.get(LAST_ORDER_ID, (None, None))
-        if noted_for != list(draft.files_of(ORDERS).folders):
-            last_id = intake.highest_id(draft.orders, ORDERS)
-        verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes, messages), draft.customers)
-        inserted = admit(draft, verdicts, NEW_ORDERS, ORDERS, last_id)
-        draft.notes[LAST_ORDER_ID] = (list(draft.files_of(ORDERS).folders), last_id + inserted.count())
+        customers = named_in(draft.customers, messages, "customer_id")
+        verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes, messages), customers)
+        admit(draft, verdicts, NEW_ORDERS, ORDERS)
 
     return job.run(job.arrivals(NEW_ORDERS), "append", insert).read(outcomes)
 
@@ -92,9 +87,9 @@ def stream_discount_requests(
     def serve(draft: Draft, messages: DataFrame) -> None:
         requests = draft.append(SEEN_REQUESTS, unhandled(draft, DISCOUNT_REQUESTS, SEEN_REQUESTS, messages))
         earlier = draft.read(RECEIPTS) if draft.has(RECEIPTS) else None
-        receipts = materialize(discounts.requested_receipts(requests, orders, standing, earlier, policy))
-        draft.merge(RECEIPTS, receipts, ["order_id"])
-        draft.append(quarantine_of(DISCOUNT_REQUESTS), lookup(requests, receipts, "order_id", "anti"))
+        requested = draft.put(LATEST_REQUESTED, discounts.requested_orders(requests, orders))
+        draft.merge(RECEIPTS, discounts.running_receipts(requested, standing, earlier, policy), ["order_id"])
+        draft.append(quarantine_of(DISCOUNT_REQUESTS), lookup(requests, requested, "order_id", "anti"))
 
     return job.run(job.arrivals(DISCOUNT_REQUESTS), "append", serve).read(RECEIPTS)
 

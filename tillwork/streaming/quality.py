@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.clock import EXTRACT_DATE
+from tillwork.operators.joins import named_in
 from tillwork.quality.catalog import select_checks
 from tillwork.quality.evaluation import with_failed_checks
 from tillwork.quality.rules import Audit
 from tillwork.sources.store import Draft
-from tillwork.sources.tables import ORDERS
+from tillwork.sources.tables import CUSTOMERS, ORDERS
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DAILY_COUNTS = "order_quality_by_date"
@@ -35,12 +36,12 @@ def stream_quality_monitor(
     so the two tables always agree.
     """
     job = StreamJob("quality_monitor", spark, source, target, pace)
-    audit, checks = Audit(job.shop.read, today), select_checks(*MONITORED)
     marks = {column: F.array_contains("failed_checks", name).cast("bigint") for name, column in MONITORED.items()}
     counters = ["orders_checked", *marks, "failing_orders"]
 
     def record(draft: Draft, orders: DataFrame) -> None:
-        judged = with_failed_checks(orders, audit, checks)
+        others = {CUSTOMERS: named_in(job.shop.customers, orders, "customer_id")}
+        judged = with_failed_checks(orders, Audit(others.get, today), select_checks(*MONITORED))
         failing = draft.append(FAILING_ORDERS, judged.where(F.size("failed_checks") > 0))
         counts = orders.withColumn("orders_checked", F.lit(1)).unionByName(
             failing.withColumns({**marks, "failing_orders": F.lit(1)}), allowMissingColumns=True

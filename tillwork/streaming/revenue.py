@@ -16,6 +16,7 @@ from tillwork.streaming.lanes import first_arrivals
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 CUSTOMER_REVENUE = "live_customer_revenue"
+LATEST_TOTALS = "live_customer_latest_totals"
 MONTHLY_REVENUE = "live_monthly_revenue"
 
 
@@ -30,7 +31,8 @@ def stream_customer_revenue(
     job = StreamJob("customer_revenue", spark, source, target, pace)
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
-        rows = changed.join(job.shop.customers, "customer_id").select(
+        # Once written, the batch has a known size, and a small one is joined without shuffling the customers.
+        rows = draft.put(LATEST_TOTALS, changed).join(job.shop.customers, "customer_id").select(
             "customer_id", "loyalty_tier", "total_orders", "total_revenue", "avg_order_value", "last_order_date"
         )
         draft.merge(CUSTOMER_REVENUE, rows, ["customer_id"])
