@@ -9,6 +9,7 @@ from tillwork.functions.text import digits_only, folded, is_missing, looks_like_
 from tillwork.operators.components import connected_components
 from tillwork.operators.customers import TIERS, order_totals
 from tillwork.operators.joins import lookup
+from tillwork.session import staged
 
 MIN_PHONE_DIGITS = 7
 
@@ -16,8 +17,9 @@ MIN_PHONE_DIGITS = 7
 def find_masters(customers: DataFrame) -> DataFrame:
     """Map accounts to the ``master_id``, or lowest id, that a chain of shared emails or phones leads to.
 
-    Masters themselves and unlinked accounts get no row. The holders of a contact are linked to the
-    lowest id among them, not to each other, so a number that a million accounts share makes a million links.
+    Masters themselves and unlinked accounts get no row. A shared contact is represented by its
+    lowest holder, and only accounts with two shared contacts link these. So a phone number that a
+    million accounts share is a single node of the graph that has to be searched.
     """
     contacts = customers.select("customer_id", F.explode(_contacts()).alias("contact"))
     shared = (
@@ -25,8 +27,16 @@ def find_masters(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("low"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(contacts, shared, "contact", "inner").select("customer_id", "low")
-    return connected_components(links).toDF("customer_id", "master_id")
+    sharers = staged(
+        lookup(contacts, shared, "contact", "inner")
+        .groupBy("customer_id")
+        .agg(F.min("low").alias("node"), F.max("low").alias("other_node"))
+    )
+    return (
+        lookup(sharers, connected_components(sharers.select("node", "other_node")), "node")
+        .select("customer_id", F.coalesce("root", "node").alias("master_id"))
+        .where(F.col("customer_id") != F.col("master_id"))
+    )
 
 
 def merge_duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
