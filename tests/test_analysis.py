@@ -3,10 +3,12 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.comparing import rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.plans import analysis, cleanup, pricing
-from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY
+from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
 
 
 def delivered(*sales: tuple[int, date, int]) -> list[dict]:
@@ -95,3 +97,52 @@ def test_lines_are_audited_however_far_their_dates_lie_from_the_others(spark, tm
     }
     wrong = pricing.line_price_audit(spark, write_shop(tmp_path, content))
     assert rows_of(wrong.select("order_item_id", "list_price")) == [(1, 3), (2, 8)]
+
+
+def test_each_wrong_line_total_is_traced_to_its_slip(spark, tmp_path):
+    """Seven units at $9.99 less 15% come to $59.44."""
+    stored = {
+        None: ("59.44", "1.50"),
+        "discount_not_applied": ("69.93", "1.50"),
+        "rounded_per_unit": ("59.43", "1.50"),
+        "quantity_ignored": ("8.49", "1.50"),
+        "other_discount": ("62.94", "1.00"),
+        "unexplained": ("594.40", "1.50"),
+        "total_missing": (None, "1.50"),
+    }
+    line = {"order_id": 1, "quantity": 7, "unit_price": Decimal("9.99")}
+    lines = [
+        line | {"order_item_id": number, "line_total": total and Decimal(total), "discount_amount": Decimal(off)}
+        for number, (total, off) in enumerate(stored.values())
+    ]
+    source = write_shop(tmp_path, {ORDERS: [{"order_id": 1, "discount_percent": Decimal(15)}], LINES: lines})
+    found = pricing.line_total_audit(spark, source)
+    assert rows_of(found.select("order_item_id", "cause")) == list(enumerate(stored))[1:]
+
+
+def test_open_spells_count_only_for_as_long_as_they_were_watched(spark, tmp_path):
+    """One of four comes back on day 10. One is only watched until day 20, and one of the other two is back on 40."""
+    rhythms = [[10, 0], [20], [40, 0], [200]]
+    sales = [(who, days_ago(age), 10) for who, ages in enumerate(rhythms) for age in ages]
+    source = write_shop(tmp_path, {CUSTOMERS: customers(*["Gold"] * 4), ORDERS: delivered(*sales)})
+    assert rows_of(analysis.churn_risk_calibration(spark, source), ordered=True) == [
+        (None, "Active", 0, 4, pytest.approx(1 - 3 / 4 * 1 / 2)),
+        (None, "Low Risk", 30, 2, 0.5),
+        (None, "Medium Risk", 60, 1, 0),
+        (None, "High Risk", 90, 1, 0),
+    ]
+
+
+def test_growth_is_split_into_volume_price_discount_and_range(spark, tmp_path):
+    last_year, this_year = range(2)
+    sold = [(last_year, 1, 10, 10, 100), (this_year, 1, 12, 11, 120), (last_year, 2, 1, 7, 7), (this_year, 3, 1, 5, 5)]
+    content = {
+        PRODUCTS: [{"product_id": n, "product_name": "Rake", "category": " Tools"} for n in (1, 2, 3)],
+        ORDERS: delivered((0, days_ago(365), 107), (0, days_ago(1), 125)),
+        LINES: [
+            dict(zip(LINES.columns, (number, *what, Decimal(price), None, Decimal(total)), strict=True))
+            for number, (*what, price, total) in enumerate(sold)
+        ],
+    }
+    found = analysis.price_volume_mix(spark, write_shop(tmp_path, content))
+    assert rows_of(found) == [("tools", 107, 5, -7, 20, 12, -12, 125)]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillwork.plans import analysis, cleanup, discounts, loading, pricing, quality, reports, standardize
+from tillwork.plans import analysis, changes, cleanup, discounts, inventory, loading, pricing, quality, reports, standardize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,11 +26,14 @@ def plan_of(spark, small_extract, capsys):
         reports.slow_moving_products,
         analysis.overdue_customers,
         analysis.revenue_cube,
+        changes.nightly_preview,
         cleanup.cleanup_preview,
         cleanup.dedupe_orders,
         discounts.quote_discounts,
+        inventory.reorder_list,
         loading.constraint_violations,
         pricing.line_price_audit,
+        pricing.line_total_audit,
         pricing.price_change_impact,
         standardize.reconcile_order_totals,
     ],

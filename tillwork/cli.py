@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 import tillwork
 from tillwork.plans import (
     analysis,
+    changes,
     cleanup,
     discounts,
     estimates,
     intake,
+    inventory,
     loading,
     nightly,
     predictions,
@@ -44,7 +46,9 @@ _JOB_MODULES = (
     predictions,
     pricing,
     quality,
+    inventory,
     nightly,
+    changes,
     orders,
     revenue,
     catalog,
@@ -55,6 +59,8 @@ _SPECIAL_OPTIONS = {
     "target": {"help": "the store to publish to, which may be the source"},
     "file_format": {"choices": TEXT_FORMATS},
     "order_ids": {"type": int, "metavar": "ID", "help": "discount this one order instead of the requested ones"},
+    "since": {"type": int, "metavar": "VERSION", "help": "default: the one before --until"},
+    "until": {"type": int, "metavar": "VERSION", "help": "default: the latest"},
     "checks": {"nargs": "+", "help": "names or categories of checks"},
     "months": {"nargs": "+", "type": lambda month: None if month == "undated" else month, "help": "yyyy-MM or undated"},
 }

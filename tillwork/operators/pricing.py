@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwork.functions.dates import days_since, instant
-from tillwork.functions.logic import first_label, holds
-from tillwork.functions.money import mean_count, or_zero, total
+from tillwork.functions.logic import differs, first_label, holds
+from tillwork.functions.money import less_percent, mean_count, or_zero, percent_of, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.operators.joins import lookup
 
@@ -130,6 +130,40 @@ def line_price_audit(lines: DataFrame, orders: DataFrame, history: DataFrame) ->
     )
 
 
+def line_total_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """List the lines whose total isn't their price times their quantity less the order's discount.
+
+    The ``cause`` is the first known slip that reproduces the stored total. ``other_discount`` means that
+    the line agrees with its own ``discount_amount``, so it is the order's percentage that differs.
+    A line can't be judged without a price, a quantity and an order with a percentage.
+    """
+    price, quantity, percent, stored = map(F.col, ("unit_price", "quantity", "discount_percent", "line_total"))
+    wide = DecimalType(22, 2)
+    expected = less_percent(price * quantity, percent).cast(wide)
+    # The discount per unit and the total may each have been rounded by half a cent.
+    half_cents_off = F.abs(stored - (price - F.col("discount_amount")) * quantity) * 200
+    causes = {
+        "total_missing": stored.isNull(),
+        "discount_not_applied": stored == price * quantity,
+        "rounded_per_unit": stored == (price - percent_of(price, percent)) * quantity,
+        "quantity_ignored": stored == less_percent(price, percent),
+        "other_discount": half_cents_off <= F.abs(quantity.cast("bigint")) + 1,
+    }
+    return (
+        lookup(lines, orders.select("order_id", "discount_percent"), "order_id", "inner")
+        .where(expected.isNotNull() & differs(stored, expected))
+        .select(
+            "order_item_id",
+            "order_id",
+            "product_id",
+            "line_total",
+            expected.alias("expected_total"),
+            (stored - expected).cast(wide).alias("overcharge"),
+            first_label(causes, otherwise="unexplained").alias("cause"),
+        )
+    )
+
+
 def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Total the delivered ``units`` and ``revenue`` per ``product_id`` and ``order_date``."""
     delivered = orders.where(is_delivered() & F.col("order_date").isNotNull()).select("order_id", "order_date")

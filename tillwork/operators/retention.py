@@ -10,7 +10,7 @@ from tillwork.functions.dates import days_since, month_label, month_number, mont
 from tillwork.functions.logic import differs, first_label, place_in
 from tillwork.functions.money import PERCENT, TOTAL, from_cents, mean_count, or_zero, percentage, to_cents, total
 from tillwork.functions.statuses import is_delivered
-from tillwork.operators.customers import TIERS, churn_level, is_paying
+from tillwork.operators.customers import ACTIVE, CHURN_LEVELS, TIERS, churn_level, is_paying
 from tillwork.operators.ordering import numbered, running_totals
 from tillwork.session import materialize
 
@@ -21,6 +21,8 @@ RHYTHM_ORDER_DAYS = 4
 OVERDUE_FACTOR = 2
 # Loyalty tiers are earned by the delivered revenue of this many days.
 QUALIFYING_DAYS = 365
+# A customer counts as having come back with an order within this many days.
+RETURN_DAYS = 90
 
 
 def churn_risk_history(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
@@ -71,6 +73,38 @@ def churn_risk_history(customers: DataFrame, orders: DataFrame, today: date) ->
     )
 
 
+def churn_risk_calibration(customers: DataFrame, orders: DataFrame, today: date, days: int = RETURN_DAYS) -> DataFrame:
+    """Estimate per segment how likely a customer who reaches a churn level is to order within ``days`` more.
+
+    Each day with orders, of any status, starts an idle *spell*. Leaving out the spells that are still
+    open ``today`` would flatter the result, and counting them as lost would darken it. The Kaplan-Meier
+    estimate counts them for as long as they have been watched. Both windows hold a row per day at most.
+    """
+    length, ended = F.col("length"), F.col("ended_on")
+    next_day = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    lasting = F.sum("spells").over(Window.partitionBy("customer_segment").orderBy(length.desc()))
+    by_length = (
+        orders.where(F.col("order_date") <= today)
+        .select("customer_id", "order_date")
+        .distinct()
+        .withColumn("ended_on", next_day)
+        .join(customers, "customer_id")
+        .groupBy("customer_segment", F.datediff(F.coalesce(ended, F.lit(today)), "order_date").alias("length"))
+        .agg(F.count("*").alias("spells"), F.count(ended).alias("returns"))
+        .withColumn("stay_away", 1 - F.col("returns") / lasting)
+    )
+    limits = {ACTIVE: 0, **CHURN_LEVELS}
+    levels = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
+    stay_away = F.product(F.when(length <= F.col("idle_days") + days, F.col("stay_away")).otherwise(1))
+    return (
+        by_length.select("*", F.explode(levels).alias("churn_risk", "idle_days"))
+        .where(length > F.col("idle_days"))
+        .groupBy("customer_segment", "churn_risk", "idle_days")
+        .agg(F.sum("spells").alias("spells_seen"), (1 - stay_away).alias("return_probability"))
+        .orderBy("customer_segment", "idle_days")
+    )
+
+
 def overdue_customers(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """List regular customers who have been away longer than ever before, and much longer than is usual for them.
 

@@ -5,7 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.clock import EXTRACT_DATE
-from tillwork.operators import baskets, customers, identity, outliers, pricing, products, retention, sales, shipping
+from tillwork.operators import (
+    baskets,
+    customers,
+    growth,
+    identity,
+    outliers,
+    pricing,
+    products,
+    retention,
+    sales,
+    shipping,
+)
 from tillwork.operators.customers import TOP_PERCENT
 from tillwork.plans.reports import activity_of
 from tillwork.sources.store import open_shop
@@ -24,6 +35,14 @@ def churn_risk_history(spark: SparkSession, source: str, today: date = EXTRACT_D
     return retention.churn_risk_history(shop.customers, shop.orders, today)
 
 
+def churn_risk_calibration(
+    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = retention.RETURN_DAYS
+) -> DataFrame:
+    """Estimate per segment how many customers at each churn level still come back, to judge the levels' limits."""
+    shop = open_shop(spark, source)
+    return retention.churn_risk_calibration(shop.customers, shop.orders, today, days)
+
+
 def overdue_customers(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
     """List the customers who have broken their own rhythm of ordering, which fixed churn limits notice too late."""
     shop = open_shop(spark, source)
@@ -35,6 +54,14 @@ def revenue_bridge(spark: SparkSession, source: str, today: date = EXTRACT_DATE)
     return retention.revenue_bridge(open_shop(spark, source).orders, today)
 
 
+def price_volume_mix(
+    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = growth.PERIOD_DAYS
+) -> DataFrame:
+    """Explain each category's change in revenue since last year by volume, prices, discounts and products sold."""
+    shop = open_shop(spark, source)
+    return growth.price_volume_mix(shop.products, shop.lines, shop.orders, today, days)
+
+
 def loyalty_tier_review(
     spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = retention.QUALIFYING_DAYS
 ) -> DataFrame:

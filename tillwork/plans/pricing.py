@@ -1,4 +1,4 @@
-"""Jobs on the price history."""
+"""Jobs on list prices and on what the order lines were charged."""
 
 from datetime import date, datetime
 
@@ -64,6 +64,15 @@ def line_price_audit(spark: SparkSession, source: str) -> DataFrame:
     return pricing.line_price_audit(shop.lines, shop.orders, shop.price_history)
 
 
+def line_total_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Find the order lines whose total doesn't follow from price, quantity and discount, with the likely cause.
+
+    Look at them before `standardize_data` carries their totals over into the orders' amounts.
+    """
+    shop = open_shop(spark, source)
+    return pricing.line_total_audit(shop.lines, shop.orders)
+
+
 def price_change_impact(spark: SparkSession, source: str, days: int = pricing.IMPACT_DAYS) -> DataFrame:
     """Compare each product's delivered units and revenue before and after every price change."""
     shop = open_shop(spark, source)
