@@ -24,24 +24,60 @@ PAIRING_LIMIT = 500
 _MAX_LISTED = 8
 
 
+class Baskets:
+    """The baskets of ``items``, grouped once and stored, so that counting over them needn't shuffle the lines again.
+
+    An ``ordinary`` basket is one row with its sorted products. The ``oversized`` ones stay apart as
+    ``bulk``, with one row per order and product.
+    """
+
+    def __init__(self, items: DataFrame, pairing_limit: int):
+        self.oversized = staged(items.groupBy("order_id").count().where(F.col("count") > pairing_limit))
+        self.oversized_count = self.oversized.count()
+        self.bulk = items.where(F.lit(False))
+        if self.oversized_count:
+            self.bulk = staged(lookup(items, self.oversized, "order_id", "semi").distinct())
+            items = lookup(items, self.oversized, "order_id", "anti")
+        self.ordinary = staged(items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket")))
+
+    def count(self) -> int:
+        """Count the baskets of all sizes."""
+        return self.ordinary.count() + self.oversized_count
+
+    def items(self, set_size: int = 1) -> DataFrame:
+        """Return one row per order and product. Baskets too small for a set of that size may be left out."""
+        large_enough = self.ordinary.where(F.size("basket") >= set_size)
+        return large_enough.select("order_id", F.explode("basket").alias("product_id")).unionByName(self.bulk)
+
+    def pair_counts(self, min_orders: int, companions: int | None = None) -> DataFrame:
+        """Count ``orders_together`` exactly for each ``product_id`` and ``companion_id`` that reach ``min_orders``.
+
+        Given ``companions``, pairs that can't be among a product's best that many may be left out.
+        """
+        pairs = _paired(self.ordinary)
+        if self.oversized_count:
+            largest = self.oversized.orderBy(F.desc("count"), "order_id").take(min(min_orders - 1, _MAX_LISTED))
+            pairs = _with_oversized(pairs, self.bulk, [basket.order_id for basket in largest], min_orders, companions)
+        return pairs.where(F.col("orders_together") >= min_orders)
+
+
 def product_pairs(
     lines: DataFrame, companions: int = 5, min_orders: int = 2, pairing_limit: int = PAIRING_LIMIT
 ) -> DataFrame:
     """List each product's most frequent companions, ties to the lower id, with confidence and lift."""
-    items = _items(lines)
-    reach = _reach(items)
-    pairs = _pair_counts(items, min_orders, pairing_limit, companions)
+    baskets = Baskets(_items(lines), pairing_limit)
+    reach = baskets.items().groupBy("product_id").agg(F.count("*").alias("orders"))
+    pairs = baskets.pair_counts(min_orders, companions)
     best = _leading(pairs, "product_id", [F.desc("orders_together"), "companion_id"], companions)
     both = lookup(best.join(reach, "product_id"), reach.toDF("companion_id", "companion_orders"), "companion_id")
     confidence = F.col("orders_together") / F.col("orders")
-    basket_count = items.agg(F.count_distinct("order_id")).scalar()
     return both.select(
         "product_id",
         "companion_id",
         F.col("place").alias("companion_rank"),
         "orders_together",
         confidence.alias("confidence"),
-        (confidence * basket_count / F.col("companion_orders")).alias("lift"),
+        (confidence * baskets.count() / F.col("companion_orders")).alias("lift"),
     )
 
 
@@ -62,14 +98,14 @@ def frequent_product_sets(
     needed = max(min_orders, math.ceil(basket_count * min_support))
     # A product is in no more baskets than it has lines, and those are much cheaper to count.
     common = staged(all_items.groupBy("product_id").agg(F.count("*").alias("lines")).where(F.col("lines") >= needed))
-    items = staged(lookup(all_items, common, "product_id", "semi").distinct())
+    baskets = Baskets(lookup(all_items, common, "product_id", "semi"), pairing_limit)
 
-    pairs = lookup(_pair_counts(items, needed, pairing_limit), common, "product_id")
+    pairs = lookup(baskets.pair_counts(needed), common, "product_id")
     rarer_first = F.array("lines", "product_id") < F.array("companion_lines", "companion_id")
     links = staged(lookup(pairs, common.toDF("companion_id", "companion_lines"), "companion_id").where(rarer_first))
     sets = links.select(F.array("product_id").alias("stem"), "companion_id", F.col("orders_together").alias("count"))
 
-    found = [sets]
+    found, items = [sets], baskets.items(set_size=3)
     holdings = _holding(items.select("order_id", F.array("product_id").alias("stem")), sets, items)
     while not (candidates := staged(_extensions(found[-1], links))).isEmpty():
         holdings = materialize(_holding(holdings.select("order_id", _members().alias("stem")), candidates, items))
@@ -86,38 +122,16 @@ def _items(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id").where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def _reach(items: DataFrame) -> DataFrame:
-    return items.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
-
-
 def _leading(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
     """Keep each group's first rows. Spark already cuts the groups down before it shuffles them."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _pair_counts(items: DataFrame, min_orders: int, pairing_limit: int, companions: int | None = None) -> DataFrame:
-    """Count ``orders_together`` exactly for each ``product_id`` and ``companion_id`` that reach ``min_orders``.
-
-    Given ``companions``, pairs that can't be among a product's best that many may be left out.
-    """
-    oversized = staged(items.groupBy("order_id").count().where(F.col("count") > pairing_limit))
-    if oversized.isEmpty():
-        pairs = _paired(items)
-    else:
-        ordinary = _paired(lookup(items, oversized, "order_id", "anti"))
-        bulk = materialize(lookup(items, oversized, "order_id", "semi").distinct())
-        largest = oversized.orderBy(F.desc("count"), "order_id").take(min(min_orders - 1, _MAX_LISTED))
-        pairs = _with_oversized(ordinary, bulk, [basket.order_id for basket in largest], min_orders, companions)
-    return pairs.where(F.col("orders_together") >= min_orders)
-
-
-def _paired(items: DataFrame) -> DataFrame:
+def _paired(baskets: DataFrame) -> DataFrame:
     later_products = F.slice("basket", F.col("position") + 2, F.size("basket"))
     one_way = (
-        items.groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("position", "low"))
+        baskets.select("basket", F.posexplode("basket").alias("position", "low"))
         .select("low", F.explode(later_products).alias("high"))
         .groupBy("low", "high")
         .agg(F.count("*").alias("orders_together"))
