@@ -303,3 +303,17 @@ def test_suggestions_for_an_extract_cover_the_cost_and_promise_a_gain(spark, ext
     assert found[found.yearly_units == 0].suggested_price.isna().all()
     proposed = found.dropna(subset="suggested_price")
     assert (proposed.suggested_price >= proposed.cost).all() and (proposed.expected_profit_change >= 0).all()
+
+
+def test_the_price_response_holds_for_products_that_it_was_not_learned_from(spark, extract, store, report):
+    predictions.suggest_new_prices(spark, extract, store)
+    errors = report("price_suggestions", "squared_error")
+    assert errors["learned_elasticity"] < errors["no_response"]
+
+
+def test_the_anomaly_report_accounts_for_every_suspect_and_every_outlier(spark, extract, store):
+    suspects = predictions.score_order_anomalies(spark, extract, store).where("is_suspect").count()
+    counts = open_shop(spark, store).read("order_anomalies_report").toPandas().sum(numeric_only=True)
+    checks = query(extract, statement("check_data_anomalies")).to_pandas().set_index("check_name")
+    assert counts.model_only + counts.both == suspects
+    assert counts.rule_only + counts.both == checks.issues_found["Anomalous Order Values"]

@@ -9,9 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.logic import first_label
+from tillwork.functions.logic import first_label, holds
 from tillwork.functions.money import total
 from tillwork.operators.joins import lookup
+from tillwork.operators.outliers import is_outlier
 from tillwork.session import concurrently, staged
 
 # An order is suspect when one of its signals lies more standard deviations than this from the usual.
@@ -31,7 +32,8 @@ def score_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
 
     The signals are an amount or a discount that is unusual for the customer, a quantity or a price
     that is unusual for a product, and a total unlike the sum of the lines. One that can't be
-    computed is null, and an order without any scores 0.
+    computed is null, and an order without any scores 0. ``is_outlier`` is the verdict of the plain
+    ten-times-average rule, for comparison.
     """
     from_orders, from_lines = concurrently(
         orders.sparkSession, lambda: _order_signals(orders, customers), lambda: _line_signals(lines, products)
@@ -50,10 +52,19 @@ def score_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
             score.alias("anomaly_score"),
             main_reason.alias("main_reason"),
             (score > SUSPECT_SCORE).alias("is_suspect"),
+            holds(is_outlier(orders)).alias("is_outlier"),
         )
     )
 
 
+def suspect_counts(scored: DataFrame) -> DataFrame:
+    """Count per main reason the orders that the model, the ten-times-average rule or both single out."""
+    suspect, outlier = F.col("is_suspect"), F.col("is_outlier")
+    finders = {"model_only": suspect & ~outlier, "both": suspect & outlier, "rule_only": ~suspect & outlier}
+    counts = (F.count_if(found).alias(finder) for finder, found in finders.items())
+    return scored.where(suspect | outlier).groupBy("main_reason").agg(*counts)
+
+
 def _order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """A customer without history is expected to spend like their segment."""
     measures = {"amount": _scale("total_amount"), "discount": F.col("discount_percent").cast("double")}

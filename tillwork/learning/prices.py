@@ -38,21 +38,24 @@ def plausible_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return daily_sales(lines.where(F.col("quantity").between(1, MAX_QUANTITY)), orders).drop("revenue")
 
 
-def price_elasticities(products: DataFrame, history: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Estimate per ``category`` by how many percent units move per percent of price, from `plausible_sales`.
+def product_leanings(products: DataFrame, history: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Tell for each stored product, with its ``category``, how its `plausible_sales` have followed its price."""
+    categories = products.select("product_id", folded_label(F.col("category")).alias("category"))
+    return _leanings(_periods(history, sales, orders)).join(categories, "product_id")
+
+
+def price_elasticities(leanings: DataFrame) -> DataFrame:
+    """Estimate per ``category`` by how many percent units move per percent of price, from `product_leanings`.
 
     Each category is drawn toward the whole shop's value as far as its own is uncertain. The row
     with a null category has the whole shop's value.
     """
-    categories = products.select("product_id", folded_label(F.col("category")).alias("category"))
     lean, variation = F.col("lean"), F.col("variation")
     slope = F.sum(lean) / F.sum(variation)
     scatter = F.sum(lean * lean) - 2 * slope * F.sum(lean * variation) + slope * slope * F.sum(variation * variation)
     standard_error = F.sqrt(F.greatest(scatter, F.lit(0.0))) / F.sum(variation)
     fits = materialize(
-        _leanings(_periods(history, sales, orders))
-        .join(categories, "product_id")
-        .rollup("category")
+        leanings.rollup("category")
         .agg(
             (F.grouping("category") == 1).alias("whole_shop"),
             F.count("*").alias("products_seen"),
@@ -71,6 +74,25 @@ def price_elasticities(products: DataFrame, history: DataFrame, sales: DataFrame
     )
 
 
+def response_errors(leanings: DataFrame) -> DataFrame:
+    """Test on each product the elasticity of all the others, beside assuming that price doesn't matter.
+
+    The ``squared_error`` against the product's own elasticity is weighted as in the fit.
+    """
+    lean, variation = F.col("lean"), F.col("variation")
+    totals = leanings.agg(F.struct(F.sum(lean).alias("lean"), F.sum(variation).alias("variation"))).scalar()
+    held_out = F.zeroifnull(F.try_divide(F.col("totals.lean") - lean, F.col("totals.variation") - variation))
+    predictors = {"learned_elasticity": held_out, "no_response": F.lit(0.0)}
+    error = F.sum(variation * (lean / variation - F.col("elasticity")) ** 2) / F.sum(variation)
+    return (
+        leanings.withColumn("totals", totals)
+        .withColumns(predictors)
+        .unpivot(["lean", "variation"], list(predictors), "predictor", "elasticity")
+        .groupBy("predictor")
+        .agg(F.count("*").alias("products_tested"), error.alias("squared_error"))
+    )
+
+
 def suggest_prices(
     stale: DataFrame, products: DataFrame, sales: DataFrame, elasticities: DataFrame, today: date
 ) -> DataFrame:

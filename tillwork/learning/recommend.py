@@ -22,28 +22,27 @@ HEAD_PLACES = 200
 _PLACES_PER_CHUNK = 10_000
 
 
-def purchases(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """List each stored customer's stored products with their ``category`` and the day they were ``first_bought``."""
+def purchases(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """List each stored customer's product ids with the day they were ``first_bought``."""
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
     known = lookup(dated, customers.select("customer_id"), "customer_id", "semi")
     bought = lookup(lines, known, "order_id", "inner").groupBy("customer_id", "product_id")
-    categories = products.select("product_id", F.coalesce(folded(F.col("category")), F.lit("")).alias("category"))
-    return lookup(bought.agg(F.min("order_date").alias("first_bought")), categories, "product_id", "inner")
+    return bought.agg(F.min("order_date").alias("first_bought"))
 
 
 class Recommender:
     """What can be learned from ``past``, which are `purchases` that are cheap to read again.
 
     Someone who has bought n products finds all their offers in a shelf's first n + ``offers``
-    places. That is the customer's ``depth``.
+    places. That is the customer's ``depth``. Only stored ``products`` are offered or tell a taste.
     """
 
-    def __init__(self, past: DataFrame, offers: int = OFFERS):
+    def __init__(self, past: DataFrame, products: DataFrame, offers: int = OFFERS):
         self.offers = offers
-        self.popular = staged(_by_popularity(past))
+        self.popular = staged(_by_popularity(past, products))
         self.shoppers = staged(_tastes(past, self.popular).withColumn("depth", F.col("bought") + offers))
         self.groups = self.shoppers.groupBy("taste").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
-        owned = lookup(past, self.shoppers, "customer_id").select("customer_id", "product_id", "taste", "depth")
+        owned = lookup(past, self.shoppers, "customer_id", "inner").drop("first_bought", "bought")
         common_shelves = lookup(_places(self.groups), self.popular, "place", "inner").select(
             "taste", "place", "product_id", F.col("reach").alias("score")
         )
@@ -60,7 +59,7 @@ class Recommender:
             .agg(F.count("customer_id").alias("buyers"))
         )
         score = (F.col("buyers") + F.col("reach") * PRIOR_CUSTOMERS) / (F.col("members") + PRIOR_CUSTOMERS)
-        scored = lookup(lookup(stocked, self.popular, "product_id"), self.groups, "taste").select(
+        scored = lookup(lookup(stocked, self.popular, "product_id", "inner"), self.groups, "taste").select(
             "taste", "product_id", score.alias("score")
         )
         shelves = running_totals(scored, [F.desc("score"), "product_id"], {"place": F.lit(1)}, within=["taste"])
@@ -118,12 +117,13 @@ def hit_rates(lists: dict[str, DataFrame], later: DataFrame) -> DataFrame:
     )
 
 
-def _by_popularity(past: DataFrame) -> DataFrame:
-    """Give each product its ``reach``, the share of all customers who bought it, and its ``place`` by that."""
-    buyers = past.groupBy("product_id").agg(F.count("*").alias("buyers"))
+def _by_popularity(past: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each stored product its ``reach``, the share of all customers who bought it, and its ``place`` by that."""
+    categories = products.select("product_id", F.coalesce(folded(F.col("category")), F.lit("")).alias("category"))
+    buyers = past.groupBy("product_id").agg(F.count("*").alias("buyers")).join(categories, "product_id")
     reach = F.col("buyers") / past.agg(F.count_distinct("customer_id")).scalar()
     ranked = numbered(buyers, [F.desc("buyers"), "product_id"], "place")
-    return ranked.select("product_id", "place", reach.alias("reach"))
+    return ranked.select("product_id", "category", "place", reach.alias("reach"))
 
 
 def _tastes(past: DataFrame, popular: DataFrame) -> DataFrame:
@@ -134,6 +134,7 @@ def _tastes(past: DataFrame, popular: DataFrame) -> DataFrame:
         .agg(steady_sum(-F.log("reach")).alias("leaning"), F.count("*").alias("bought"))
         .groupBy("customer_id")
         .agg(F.max(F.struct("leaning", "category"))["category"].alias("taste"), F.sum("bought").alias("bought"))
+        .where(F.col("taste").isNotNull())
     )
 
 

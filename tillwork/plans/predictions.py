@@ -1,4 +1,4 @@
-"""Jobs that learn from the shop's history. Each publishes its result together with a report on the model."""
+"""Jobs that learn from the shop's history. Those that predict publish a report on the model with their result."""
 
 from datetime import date
 
@@ -94,9 +94,9 @@ def recommend_products(
     ``recommendations_report`` sets the lists' hit rate on later purchases beside that of offering best sellers.
     """
     with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
-        bought = staged(recommend.purchases(draft.lines, draft.orders, draft.customers, draft.products))
+        bought = staged(recommend.purchases(draft.lines, draft.orders, draft.customers))
         in_past = F.col("first_bought") <= cutoff
-        model = recommend.Recommender(bought.where(in_past), offers)
+        model = recommend.Recommender(bought.where(in_past), draft.products, offers)
         recommendations = draft.put("recommendations", model.recommendations())
         lists = {"taste_groups": recommendations, "best_sellers": model.best_sellers()}
         draft.put("recommendations_report", recommend.hit_rates(lists, bought.where(~in_past)))
@@ -108,13 +108,16 @@ def suggest_new_prices(
 ) -> DataFrame:
     """Learn how demand responded to past price changes, and propose a new price for each stale product.
 
-    ``price_elasticities`` holds what was learned per category.
+    ``price_elasticities`` holds what was learned per category, and ``price_suggestions_report`` tests the
+    response on products that it wasn't learned from.
     """
     with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
         products, history = draft.products, draft.price_history
         orders = draft.orders.where(F.col("order_date") <= today)
         sales = staged(prices.plausible_sales(draft.lines, orders))
-        learned = draft.put("price_elasticities", prices.price_elasticities(products, history, sales, orders))
+        leanings = staged(prices.product_leanings(products, history, sales, orders))
+        learned = draft.put("price_elasticities", prices.price_elasticities(leanings))
+        draft.put("price_suggestions_report", prices.response_errors(leanings))
         stale = stale_prices(products, history, today)
         suggestions = draft.put("price_suggestions", prices.suggest_prices(stale, products, sales, learned, today))
     return suggestions
@@ -126,7 +129,13 @@ def fit_discount_response(spark: SparkSession, source: str) -> DataFrame:
     return response.discount_response(shop.lines, shop.orders, shop.products, shop.customers)
 
 
-def score_order_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    """Score every order for likely fraud or entry errors, against what is usual for its customer and products."""
-    shop = open_shop(spark, source)
-    return anomalies.score_orders(shop.orders, shop.lines, shop.customers, shop.products)
+def score_order_anomalies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Score every order for likely fraud or entry errors, against what is usual for its customer and products.
+
+    ``order_anomalies_report`` sets the suspects beside the orders that the ten-times-average rule finds.
+    """
+    with publishing(spark, source, target, reads=[ORDERS, LINES, CUSTOMERS, PRODUCTS]) as draft:
+        scores = anomalies.score_orders(draft.orders, draft.lines, draft.customers, draft.products)
+        scored = draft.put("order_anomalies", scores)
+        draft.put("order_anomalies_report", anomalies.suspect_counts(scored))
+    return scored
