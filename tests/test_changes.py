@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_same, rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.plans import changes, cleanup, loading, nightly, standardize
-from tillwork.sources.store import open_shop
+from tillwork.sources.store import MissingVersionError, open_shop
 from tillwork.sources.tables import CUSTOMERS, ORDERS
 
 DELETION = ("shop_orders", 2, "deleted", None, None, None)
@@ -42,6 +42,12 @@ def test_the_first_version_inserts_every_row(spark, maintained):
     assert rows_of(changes.version_changes(spark, maintained, until=1).select("change")) == [("inserted",)] * 3
 
 
+@pytest.mark.parametrize("versions", [{"until": 0}, {"until": 4}, {"since": -1}])
+def test_a_version_that_was_never_published_is_refused(spark, maintained, versions):
+    with pytest.raises(MissingVersionError):
+        changes.version_changes(spark, maintained, **versions)
+
+
 def test_tables_that_a_job_left_alone_are_not_read(spark, maintained):
     read = changes.version_changes(spark, maintained, until=2).inputFiles()
     assert read and not [path for path in read if CUSTOMERS.name in path]

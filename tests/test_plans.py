@@ -4,7 +4,18 @@ import re
 
 import pytest
 
-from tillwork.plans import analysis, changes, cleanup, discounts, inventory, loading, pricing, quality, reports, standardize
+from tillwork.plans import (
+    analysis,
+    changes,
+    cleanup,
+    discounts,
+    inventory,
+    loading,
+    pricing,
+    quality,
+    reports,
+    standardize,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -8,8 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from tillwork.functions.dates import days_since, instant
 from tillwork.functions.logic import differs, first_label, holds
-from tillwork.functions.money import less_percent, mean_count, or_zero, percent_of, total
+from tillwork.functions.money import less_percent, mean_count, or_zero, total
 from tillwork.functions.statuses import is_delivered
+from tillwork.operators.intake import line_prices
 from tillwork.operators.joins import lookup
 
 STALE_DAYS = 180
@@ -138,14 +139,14 @@ def line_total_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
     A line can't be judged without a price, a quantity and an order with a percentage.
     """
     price, quantity, percent, stored = map(F.col, ("unit_price", "quantity", "discount_percent", "line_total"))
-    wide = DecimalType(22, 2)
-    expected = less_percent(price * quantity, percent).cast(wide)
+    proper, wide = line_prices(), DecimalType(22, 2)
+    expected = proper["line_total"].cast(wide)
     # The discount per unit and the total may each have been rounded by half a cent.
     half_cents_off = F.abs(stored - (price - F.col("discount_amount")) * quantity) * 200
     causes = {
         "total_missing": stored.isNull(),
         "discount_not_applied": stored == price * quantity,
-        "rounded_per_unit": stored == (price - percent_of(price, percent)) * quantity,
+        "rounded_per_unit": stored == (price - proper["discount_amount"]) * quantity,
         "quantity_ignored": stored == less_percent(price, percent),
         "other_discount": half_cents_off <= F.abs(quantity.cast("bigint")) + 1,
     }

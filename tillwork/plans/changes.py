@@ -30,7 +30,7 @@ def nightly_preview(
 def version_changes(spark: SparkSession, source: str, since: int | None = None, until: int | None = None) -> DataFrame:
     """List the rows and values that differ between two versions of a store, by default the last two.
 
-    Version 0 stands for a shop without rows.
+    With ``since=0``, the comparison is with a shop without rows.
     """
     after = open_shop(spark, source, until)
     since = max(after.version - 1, 0) if since is None else since

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, as_utc, day_of
 from tillwork.operators import cleanup, standardize
 from tillwork.operators.joins import lookup, stacked
-from tillwork.quality import catalog, evaluation, log
+from tillwork.quality import catalog, drift, evaluation, log
 from tillwork.quality.catalog import CHECKS, Check, select_checks, tables_read
 from tillwork.quality.profile import profile
 from tillwork.quality.rules import Audit
@@ -150,6 +150,19 @@ def unexpired_quality_log(spark: SparkSession, source: str, now: datetime = EXTR
     return log.unexpired(open_shop(spark, source).quality_log, now)
 
 
+def quality_regressions(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+    """Tell which checks fail for the first time in 30 days, or at a higher rate than any that was logged."""
+    shop = open_shop(spark, source)
+    return drift.regressions(evaluation.evaluate(Audit(shop.read, today)), shop.quality_log, today)
+
+
+def daily_order_volume(
+    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = drift.WATCHED_DAYS
+) -> DataFrame:
+    """Compare each day's order count with what is usual for its weekday, to spot lost or doubled loads."""
+    return drift.daily_order_volume(open_shop(spark, source).orders, today, days)
+
+
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
     """Show nulls, blanks, padding and value ranges for every column, to find what the checks don't cover."""
     shop = open_shop(spark, source)

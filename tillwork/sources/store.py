@@ -43,6 +43,10 @@ class MissingTableError(LookupError):
     """An extract or store has no table of the name asked for."""
 
 
+class MissingVersionError(LookupError):
+    """A store has no version of the number asked for."""
+
+
 @dataclass
 class Snapshot:
     """One state of the shop's tables. Later jobs don't change what it reads."""
@@ -236,6 +240,8 @@ class Draft(Snapshot):
 def open_shop(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
     """Open an extract, or a store at its latest or the given version."""
     folder = Folder(spark, location)
+    if version is not None and not folder.holds(_version_file(version)):
+        raise MissingVersionError(f"{folder.uri} has no version {version}")
     shop = Snapshot(spark, folder.uri, version or _latest_version(folder))
     if shop.version:
         content = json.loads(folder.read_text(_version_file(shop.version)))
