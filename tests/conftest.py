@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.settings import FAR_FROM_UTC, MANY_SLICES, SHUFFLED_JOINS, session_settings
-from tests.shops import awkward_tables, write_shop
+from tests.shops import EXTRACTED_AT, awkward_tables, write_shop
+from tillwork import clock
 from tillwork.session import build_session
 
 
@@ -27,6 +28,18 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def as_of_the_extracts():
+    clock.fix(EXTRACTED_AT)
+
+
+@pytest.fixture
+def in_the_present():
+    clock.fix(None)
+    yield
+    clock.fix(EXTRACTED_AT)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: shuffled joins, and work cut into many slices."""
@@ -41,13 +54,20 @@ def far_from_utc(spark):
 
 
 @pytest.fixture(scope="session")
-def small_extract() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def extracts() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_extract(extracts) -> str:
+    return str(extracts / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def extract() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def extract(extracts) -> str:
+    return str(extracts / "sf0.01")
 
 
 @pytest.fixture(scope="session")

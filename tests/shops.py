@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT
 from tillwork.sources import tables
 from tillwork.sources.tables import Table
 
 type Rows = Sequence[Mapping[str, object]]
 
+# When the test extracts were taken. The tests run with the clock fixed at this instant.
+EXTRACTED_AT = datetime(2024, 7, 1, 12, tzinfo=UTC)
+EXTRACT_DATE = EXTRACTED_AT.date()
+
 NAMES = ["ANA RUIZ", "li wei", "Bo McKel", "Ida Lund", "ana de sol", " Al Bo", "Éva Nagy", "Jo Ann\n", "", "x" * 101]
 EMAILS = [None, "", " ", "none", "a.b@c", "@.", "É@x.example", "é@x.example", " é@x.example", "a@b\n.c", "😀" * 101]
 PHONES = [None, "", "n/a", "000-0000", "555-0100", "(555) 0100", "12345", "٥٥٥٠١٠٠", "5" * 21]

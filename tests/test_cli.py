@@ -20,8 +20,10 @@ def test_options_become_the_jobs_arguments():
     assert request.options["months"] == ["2024-06", None]
 
 
-def test_the_run_time_defaults_to_the_present():
-    assert datetime.now(UTC) - cli.parse(["cleanup_orders", "in"]).options["now"] < timedelta(minutes=1)
+def test_the_run_time_defaults_to_the_present(spark, empty_extract, in_the_present):
+    request = cli.parse(["quality_run_summary", empty_extract])
+    (completed_at,) = request.job(spark, **request.options).toArrow()["completed_at"].to_pylist()
+    assert abs(datetime.now(UTC) - completed_at) < timedelta(minutes=1)
 
 
 @pytest.mark.parametrize("arguments", [[], ["predict_customer_value"]])

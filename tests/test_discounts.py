@@ -5,8 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.comparing import assert_same, query, rows_of, stated
-from tests.shops import write_shop
-from tillwork.clock import EXTRACTED_AT
+from tests.shops import EXTRACTED_AT, write_shop
 from tillwork.operators.discounts import DiscountPolicy
 from tillwork.operators.replay import replay_calls
 from tillwork.plans import discounts

@@ -3,19 +3,18 @@
 from datetime import timedelta
 
 from tests.comparing import rows_of
-from tests.shops import days_ago, write_shop
-from tillwork.clock import EXTRACTED_AT
+from tests.shops import EXTRACTED_AT, days_ago, write_shop
 from tillwork.plans import quality
 from tillwork.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, QUALITY_LOG
 
 
 def test_a_lost_day_and_a_doubled_one_stand_out_but_quiet_sundays_do_not(spark, tmp_path):
-    counts = {age: 10 if days_ago(age).weekday() == 6 else 100 for age in range(1, 100)} | {3: 0, 12: 200}
+    counts = {age: 10 if days_ago(age).weekday() == 6 else 100 for age in range(1, 400)} | {3: 0, 12: 200}
     days = [days_ago(age) for age, count in counts.items() for _ in range(count)]
     source = write_shop(tmp_path, {ORDERS: [{"order_id": n, "order_date": day} for n, day in enumerate(days)]})
-    judged = rows_of(quality.daily_order_volume(spark, source, days=30), ordered=True)
-    assert len(judged) == 30
-    assert [day for day in judged if day[-1] != "usual"] == [
+    judged = rows_of(quality.daily_order_volume(spark, source), ordered=True)
+    assert len(judged) == 399 and {day[-1] for day in judged[-7:]} == {None}
+    assert [day for day in judged[:-7] if day[-1] != "usual"] == [
         (days_ago(3), 0, 100, "low"),
         (days_ago(12), 200, 100, "high"),
     ]

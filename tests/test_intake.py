@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
-from tests.shops import write_shop, write_table
-from tillwork.clock import EXTRACTED_AT
+from tests.shops import EXTRACTED_AT, write_shop, write_table
 from tillwork.plans import intake, quality
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import (

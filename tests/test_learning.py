@@ -13,11 +13,11 @@ from tests.comparing import assert_same, query, rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.learning import anomalies, categories, customers, demand, recommend
 from tillwork.plans import predictions
-from tillwork.plans.predictions import BACKTEST_CUTOFF, BACKTEST_MONTH
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
 from tillwork.statements import statement
 
+BACKTEST_CUTOFF, BACKTEST_MONTH = date(2024, 4, 1), date(2024, 6, 1)
 AROUND_THE_CUTOFF = """
     SELECT customer_id, (DATE '2024-04-01' - max(order_date) FILTER (past))::INT AS idle_days,
            bool_and(past) AS churned,

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, rows_of, stated
-from tests.shops import write_shop
-from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT
+from tests.shops import EXTRACT_DATE, EXTRACTED_AT, write_shop
 from tillwork.operators import cleanup as steps
 from tillwork.operators.customers import revenue_after_deletions
 from tillwork.plans import cleanup, discounts, intake, loading, nightly, pricing, quality, reports, standardize

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of, stated
-from tests.shops import write_shop, write_table
-from tillwork.clock import EXTRACTED_AT
+from tests.shops import EXTRACTED_AT, write_shop, write_table
 from tillwork.plans import quality
 from tillwork.quality.catalog import CHECKS, select_checks
 from tillwork.sources.store import open_shop

@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of, stated
-from tests.shops import awkward_tables, write_shop, write_table
-from tillwork.clock import EXTRACTED_AT
+from tests.shops import EXTRACTED_AT, awkward_tables, write_shop, write_table
 from tillwork.plans.intake import insert_orders, quarantine_of
 from tillwork.sources.store import Draft, MissingTableError, open_shop
 from tillwork.sources.tables import DISCOUNT_REQUESTS, LINES, NEW_LINES, NEW_ORDERS, ORDERS, PRODUCT_CHANGES, Table

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -54,7 +54,7 @@ _JOB_MODULES = (
     catalog,
     monitoring,
 )
-_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_TIME_PARSERS = {date | None: date.fromisoformat, datetime | None: datetime.fromisoformat}
 _SPECIAL_OPTIONS = {
     "target": {"help": "the store to publish to, which may be the source"},
     "file_format": {"choices": TEXT_FORMATS},
@@ -133,7 +133,7 @@ def _is_job(function: Callable) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
-    flag, present = f"--{name.replace('_', '-')}", datetime.now(UTC)
+    flag = f"--{name.replace('_', '-')}"
     if default is parameter.empty:
         if name != "spark":
             command.add_argument(name)
@@ -142,7 +142,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
     elif name in _SPECIAL_OPTIONS:
         command.add_argument(flag, default=default, **_SPECIAL_OPTIONS[name])
-    elif parameter.annotation in _PARSERS:
-        # On the command line a job runs as of the present, unless told otherwise.
-        default = {"now": present, "today": present.date()}.get(name, default)
-        command.add_argument(flag, type=_PARSERS[parameter.annotation], default=default, help="default: %(default)s")
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.annotation in _TIME_PARSERS:
+        command.add_argument(flag, type=_TIME_PARSERS[parameter.annotation], help="in ISO format, UTC")
+    elif parameter.annotation in (int, float):
+        command.add_argument(flag, type=parameter.annotation, default=default, help="default: %(default)s")

@@ -1,14 +1,33 @@
 """The run time of a job.
 
-No job reads the wall clock. Ages, expiry and timestamps all come from a ``now`` or ``today``
-argument, so a rerun or a backfill gives the same rows as the first run.
+Ages, expiry and timestamps all come from a job's ``now`` or ``today`` argument, so a rerun or a backfill
+can give the same rows as the first run. Without that argument, a job reads this clock once, when it starts.
 """
 
 from datetime import UTC, date, datetime
 
-# When the shop's current extract was taken. Jobs run as of this instant unless told otherwise.
-EXTRACTED_AT = datetime(2024, 7, 1, 12, tzinfo=UTC)
-EXTRACT_DATE = EXTRACTED_AT.date()
+_fixed_at: datetime | None = None
+
+
+def now() -> datetime:
+    """Return the present in UTC, or the instant that the clock is fixed at."""
+    return _fixed_at or datetime.now(UTC)
+
+
+def today() -> date:
+    """Return the UTC date of `now`."""
+    return now().date()
+
+
+def fix(moment: datetime | None) -> None:
+    """Run all of this process's jobs as of ``moment``, such as the time of an old extract. None lets time go on."""
+    global _fixed_at
+    _fixed_at = moment and as_utc(moment)
+
+
+def fixed_at() -> datetime | None:
+    """Return the instant that the clock is fixed at, if any."""
+    return _fixed_at
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.operators import (
     baskets,
     customers,
@@ -23,49 +23,55 @@ from tillwork.sources.store import open_shop
 
 
 def top_customers_at_risk(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, percent: float = TOP_PERCENT
+    spark: SparkSession, source: str, today: date | None = None, percent: float = TOP_PERCENT
 ) -> DataFrame:
     """List the top customers by revenue who have gone idle, with the share of revenue at stake."""
     return customers.top_customers_at_risk(activity_of(open_shop(spark, source), today), percent)
 
 
-def churn_risk_history(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def churn_risk_history(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Backfill churn risk for every past month end, and count how customers moved between the levels."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return retention.churn_risk_history(shop.customers, shop.orders, today)
 
 
 def churn_risk_calibration(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = retention.RETURN_DAYS
+    spark: SparkSession, source: str, today: date | None = None, days: int = retention.RETURN_DAYS
 ) -> DataFrame:
     """Estimate per segment how many customers at each churn level still come back, to judge the levels' limits."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return retention.churn_risk_calibration(shop.customers, shop.orders, today, days)
 
 
-def overdue_customers(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def overdue_customers(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """List the customers who have broken their own rhythm of ordering, which fixed churn limits notice too late."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return retention.overdue_customers(shop.customers, shop.orders, today)
 
 
-def revenue_bridge(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def revenue_bridge(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Explain each month's change in revenue by new, returning, growing, shrinking and lapsed customers."""
+    today = today or clock.today()
     return retention.revenue_bridge(open_shop(spark, source).orders, today)
 
 
 def price_volume_mix(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = growth.PERIOD_DAYS
+    spark: SparkSession, source: str, today: date | None = None, days: int = growth.PERIOD_DAYS
 ) -> DataFrame:
     """Explain each category's change in revenue since last year by volume, prices, discounts and products sold."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return growth.price_volume_mix(shop.products, shop.lines, shop.orders, today, days)
 
 
 def loyalty_tier_review(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = retention.QUALIFYING_DAYS
+    spark: SparkSession, source: str, today: date | None = None, days: int = retention.QUALIFYING_DAYS
 ) -> DataFrame:
     """List the customers whose loyalty tier, and so their discount, no longer fits what they spend."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return retention.loyalty_tier_review(shop.customers, shop.orders, today, days)
 
@@ -76,7 +82,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return retention.cohort_retention(shop.customers, shop.orders)
 
 
-def rfm_scores(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def rfm_scores(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Score every paying customer from 1 to 5 on recency, frequency and revenue, relative to all others."""
     return retention.rfm_scores(activity_of(open_shop(spark, source), today))
 
@@ -99,8 +105,9 @@ def restated_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     return sales.restated_monthly_revenue(shop.orders, shop.lines)
 
 
-def shipping_performance(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def shipping_performance(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Show per month and ship mode how many days delivered orders took to ship, and how many dates are unusable."""
+    today = today or clock.today()
     return shipping.shipping_performance(open_shop(spark, source).orders, today)
 
 
@@ -109,15 +116,17 @@ def peel_order_outliers(spark: SparkSession, source: str) -> DataFrame:
     return outliers.peel_outliers(open_shop(spark, source).orders)
 
 
-def clearance_candidates(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def clearance_candidates(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Rank stocked products that sell slowly and have a stale price by the money tied up, per category."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     stale = pricing.stale_prices(shop.products, shop.price_history, today)
     return products.clearance_candidates(shop.products, shop.lines, stale)
 
 
-def stock_cover(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def stock_cover(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Show, for products ordered in the last week, how long their stock lasts and what pending orders lack."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return products.stock_cover(shop.products, shop.lines, shop.orders, today)
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.clock import EXTRACTED_AT
+from tillwork import clock
 from tillwork.operators.changes import table_changes
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.operators.joins import stacked
@@ -15,13 +15,14 @@ from tillwork.sources.tables import BUSINESS_TABLES, Table
 
 
 def nightly_preview(
-    spark: SparkSession, source: str, now: datetime = EXTRACTED_AT, days_threshold: int = DEAD_ORDER_DAYS
+    spark: SparkSession, source: str, now: datetime | None = None, days_threshold: int = DEAD_ORDER_DAYS
 ) -> DataFrame:
     """List every row that `nightly_maintenance` would delete and every value that it would change.
 
     The real job runs into a scratch store, so this shows the net effect of all its stages: an amount
     that is first reset to its lines and then discounted appears once, with its final value.
     """
+    now = now or clock.now()
     trial = scratch_location(spark)
     nightly_maintenance(spark, source, trial, now, days_threshold)
     return _changes(open_shop(spark, source), open_shop(spark, trial))

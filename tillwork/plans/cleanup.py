@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, as_utc, day_of
+from tillwork import clock
+from tillwork.clock import as_utc, day_of
 from tillwork.operators import cleanup, customers
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans.reports import CUSTOMER_SUMMARY, activity_of
@@ -30,13 +31,14 @@ def cleanup_orders(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    now: datetime = EXTRACTED_AT,
+    now: datetime | None = None,
     days_threshold: int = DEAD_ORDER_DAYS,
 ) -> DataFrame:
     """Delete duplicate and old dead orders with their lines, mark empty pending orders, and return a summary.
 
     Both tables are published together. Cleaning them again changes nothing.
     """
+    now = now or clock.now()
     with publishing(spark, source, target, reads=[ORDERS, LINES]) as draft:
         if draft.start_run("cleanup_orders", as_utc(now), days_threshold):
             clean(draft, now, days_threshold)
@@ -44,9 +46,10 @@ def cleanup_orders(
 
 
 def cleanup_preview(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days_threshold: int = DEAD_ORDER_DAYS
+    spark: SparkSession, source: str, today: date | None = None, days_threshold: int = DEAD_ORDER_DAYS
 ) -> DataFrame:
     """List every order and line that `cleanup_orders` would delete or change, with the reason."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     judged = cleanup.judge_orders(shop.orders, shop.lines, today, days_threshold)
     touched = staged(judged.where(F.col("action").isNotNull()).select("order_id", "action", "kept_order_id"))
@@ -57,13 +60,14 @@ def refresh_customer_revenue(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    today: date = EXTRACT_DATE,
+    today: date | None = None,
     days_threshold: int = DEAD_ORDER_DAYS,
 ) -> DataFrame:
     """Store the customer summary, merge in what cleanup does to it, and show the affected customers.
 
     Only the rows of customers who lose an order are computed and written a second time.
     """
+    today = today or clock.today()
     with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
         orders = draft.orders
         before, deleted = concurrently(
@@ -94,9 +98,10 @@ def dedupe_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def purge_dead_orders(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days_threshold: int = DEAD_ORDER_DAYS
+    spark: SparkSession, source: str, today: date | None = None, days_threshold: int = DEAD_ORDER_DAYS
 ) -> DataFrame:
     """Return the orders without the old cancelled, failed and refunded ones."""
+    today = today or clock.today()
     return cleanup.purge_dead_orders(open_shop(spark, source).orders, today, days_threshold)
 
 

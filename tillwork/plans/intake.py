@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACTED_AT
+from tillwork import clock
 from tillwork.operators import catalog, intake
 from tillwork.session import concurrently
 from tillwork.sources.store import Draft, Snapshot, publishing
@@ -95,11 +95,12 @@ def insert_order_items(spark: SparkSession, source: str, target: str | None = No
     return draft.read(outcomes)
 
 
-def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def append_rows(rows: DataFrame, table: Table, store: str, now: datetime | None = None) -> DataFrame:
     """Insert any rows into a table of the store, with defaults for the columns they lack, and return them.
 
     The rows get new ids in the order of their values. They are not checked against the constraints.
     """
+    now = now or clock.now()
     with publishing(rows.sparkSession, store, store, reads=[table]) as draft:
         complete, after = intake.apply_defaults(rows, table, now), _last_id(draft, table)
         inserted = draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
@@ -108,12 +109,13 @@ def append_rows(rows: DataFrame, table: Table, store: str, now: datetime = EXTRA
 
 
 def upsert_products(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Merge the catalog edits into the products, restamp those that really change, and tell each one's action.
 
     Edits without a product id or name are quarantined. Merging the same edits again alters nothing.
     """
+    now = now or clock.now()
     quarantine = quarantine_of(PRODUCT_CHANGES)
     with publishing(spark, source, target, reads=[PRODUCT_CHANGES, PRODUCTS]) as draft:
         changes = draft.read(PRODUCT_CHANGES)

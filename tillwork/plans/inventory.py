@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.operators import inventory
 from tillwork.operators.inventory import ReorderPolicy
 from tillwork.sources.store import open_shop, publishing
@@ -26,12 +26,13 @@ def allocate_stock(spark: SparkSession, source: str, target: str | None = None)
 def reorder_list(
     spark: SparkSession,
     source: str,
-    today: date = EXTRACT_DATE,
+    today: date | None = None,
     lead_days: int = ReorderPolicy.lead_days,
     cover_days: int = ReorderPolicy.cover_days,
     service_level: float = ReorderPolicy.service_level,
 ) -> DataFrame:
     """List the products that may run out before a delivery could arrive, with the units to order."""
+    today = today or clock.today()
     shop, policy = open_shop(spark, source), ReorderPolicy(lead_days, cover_days, service_level)
     return inventory.reorder_list(shop.products, shop.lines, shop.orders, today, policy)
 

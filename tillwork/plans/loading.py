@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.functions.money import dollars, total
 from tillwork.operators import constraints, customers, pricing, sales
 from tillwork.quality import log
@@ -91,8 +91,9 @@ def write_order_line_facts(
     return draft.read(LINE_FACTS)
 
 
-def register_views(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> list[str]:
+def register_views(spark: SparkSession, source: str, today: date | None = None) -> list[str]:
     """Make every table of the source and the four standard views available to ``spark.sql``, and name them."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     activity = customers.customer_activity(shop.customers, shop.orders, today)
     views = {name: shop.read(name) for name in shop.files} | {

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.clock import EXTRACTED_AT, as_utc
+from tillwork import clock
+from tillwork.clock import as_utc
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans import cleanup, discounts, pricing, quality, standardize
 from tillwork.sources.files import Folder
@@ -24,7 +25,7 @@ def nightly_maintenance(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    now: datetime = EXTRACTED_AT,
+    now: datetime | None = None,
     days_threshold: int = DEAD_ORDER_DAYS,
 ) -> DataFrame:
     """Clean up, standardize, discount, flag stale prices and check quality, and return the published orders.
@@ -33,6 +34,7 @@ def nightly_maintenance(
     report to them. After a stop, call it again with the same arguments: it goes on from the first
     unfinished stage. Readers of the target see nothing until the last stage is done.
     """
+    now = now or clock.now()
     stages = {
         "cleanup_orders": partial(cleanup.clean, now=now, days_threshold=days_threshold),
         "standardize_data": partial(standardize.standardize_tables, now=now),

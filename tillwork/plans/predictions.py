@@ -1,11 +1,11 @@
 """Jobs that learn from the shop's history. Those that predict publish a report on the model with their result."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.learning import anomalies, categories, clusters, customers, demand, prices, recommend, response
 from tillwork.operators.pricing import stale_prices
 from tillwork.plans.reports import activity_of
@@ -13,18 +13,18 @@ from tillwork.session import staged
 from tillwork.sources.store import open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
 
-# The latest dates in the current extract whose outcome is fully known, so that predictions can be tested.
-BACKTEST_CUTOFF = date(2024, 4, 1)
-BACKTEST_MONTH = date(2024, 6, 1)
+# Without a cutoff, predictions are made as of the latest day whose outcome is fully known, so they can be tested.
+BACKTEST_AGE = timedelta(days=customers.HORIZON_DAYS + 1)
 
 
 def predict_churn(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = BACKTEST_CUTOFF
+    spark: SparkSession, source: str, target: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Estimate which customers will place no order in the 90 days after the cutoff, beside whether they did.
 
     ``churn_predictions_report`` sets the model's area under the ROC curve beside that of idle days alone.
     """
+    cutoff = cutoff or clock.today() - BACKTEST_AGE
     with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
         predictions = draft.put("churn_predictions", customers.predict_churn(draft.customers, draft.orders, cutoff))
         draft.put("churn_predictions_report", customers.churn_quality(predictions))
@@ -32,12 +32,13 @@ def predict_churn(
 
 
 def predict_customer_value(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = BACKTEST_CUTOFF
+    spark: SparkSession, source: str, target: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Predict each customer's delivered revenue in the 90 days after the cutoff, beside what it came to.
 
     ``value_predictions_report`` shows the revenue captured by the top 15% by prediction and by past revenue.
     """
+    cutoff = cutoff or clock.today() - BACKTEST_AGE
     with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
         predictions = draft.put("value_predictions", customers.predict_value(draft.customers, draft.orders, cutoff))
         draft.put("value_predictions_report", customers.value_quality(predictions))
@@ -45,7 +46,7 @@ def predict_customer_value(
 
 
 def cluster_customers(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE, count: int = 4
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None, count: int = 4
 ) -> DataFrame:
     """Learn customer groups from recency, order count and revenue, to set beside the loyalty tiers.
 
@@ -69,12 +70,14 @@ def predict_missing_categories(spark: SparkSession, source: str, target: str | N
 
 
 def forecast_product_demand(
-    spark: SparkSession, source: str, target: str | None = None, month: date = BACKTEST_MONTH
+    spark: SparkSession, source: str, target: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Forecast a month's delivered units for every product from the earlier months, beside the actual units.
 
-    ``demand_forecast_report`` sets the forecast's error beside that of repeating the previous month.
+    ``month`` is any day in it, and defaults to the last full month. ``demand_forecast_report`` sets the
+    forecast's error beside that of repeating the previous month.
     """
+    month = month or clock.today().replace(day=1) - timedelta(days=1)
     with publishing(spark, source, target, reads=[PRODUCTS, LINES, ORDERS]) as draft:
         predicted = demand.forecast_demand(draft.products, draft.lines, draft.orders, month)
         forecast = draft.put("demand_forecast", predicted)
@@ -86,13 +89,14 @@ def recommend_products(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    cutoff: date = BACKTEST_CUTOFF,
+    cutoff: date | None = None,
     offers: int = recommend.OFFERS,
 ) -> DataFrame:
     """Learn from the purchases up to the cutoff which new products to offer each customer.
 
     ``recommendations_report`` sets the lists' hit rate on later purchases beside that of offering best sellers.
     """
+    cutoff = cutoff or clock.today() - BACKTEST_AGE
     with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
         bought = staged(recommend.purchases(draft.lines, draft.orders, draft.customers))
         in_past = F.col("first_bought") <= cutoff
@@ -104,13 +108,14 @@ def recommend_products(
 
 
 def suggest_new_prices(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Learn how demand responded to past price changes, and propose a new price for each stale product.
 
     ``price_elasticities`` holds what was learned per category, and ``price_suggestions_report`` tests the
     response on products that it wasn't learned from.
     """
+    today = today or clock.today()
     with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
         products, history = draft.products, draft.price_history
         orders = draft.orders.where(F.col("order_date") <= today)

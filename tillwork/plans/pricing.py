@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, day_of
+from tillwork import clock
+from tillwork.clock import day_of
 from tillwork.operators import pricing
 from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import PRICE_HISTORY, PRODUCTS
@@ -27,13 +28,14 @@ def detect_stale_pricing(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    now: datetime = EXTRACTED_AT,
+    now: datetime | None = None,
     stale_days: int = pricing.STALE_DAYS,
 ) -> DataFrame:
     """Flag the products whose price hasn't changed for too long, oldest first, with a recommended action.
 
     The list is published with its two summaries, and becomes the SQL view ``stale_pricing``.
     """
+    now = now or clock.now()
     with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY]) as draft:
         report_stale_prices(draft, now, stale_days)
     stale = draft.read(STALE)
@@ -41,14 +43,16 @@ def detect_stale_pricing(
     return stale.orderBy(F.desc("days_since_update"), "product_id")
 
 
-def stale_pricing_summary(spark: SparkSession, source: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def stale_pricing_summary(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
     """Count the products with stale prices in one row."""
+    now = now or clock.now()
     shop = open_shop(spark, source)
     return pricing.stale_summary(pricing.stale_prices(shop.products, shop.price_history, day_of(now)), now)
 
 
-def stale_pricing_by_category(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def stale_pricing_by_category(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Show how many products have stale prices in each category, and how stale they are."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return pricing.stale_by_category(pricing.stale_prices(shop.products, shop.price_history, today))
 

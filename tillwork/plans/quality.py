@@ -6,7 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE, EXTRACTED_AT, as_utc, day_of
+from tillwork import clock
+from tillwork.clock import as_utc, day_of
 from tillwork.operators import cleanup, standardize
 from tillwork.operators.joins import lookup, stacked
 from tillwork.quality import catalog, drift, evaluation, log
@@ -44,12 +45,13 @@ def check_everything(draft: Draft, now: datetime) -> None:
 
 
 def run_quality_checks(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run all checks, log the failures, expire log rows older than 30 days, and return the whole log.
 
     Two summaries of today's log are published with it, and the latest report and the trends become SQL views.
     """
+    now = now or clock.now()
     with publishing(spark, source, target, reads=tables_read(CHECKS)) as draft:
         if draft.start_run("run_quality_checks", as_utc(now)):
             check_everything(draft, now)
@@ -60,13 +62,10 @@ def run_quality_checks(
 
 
 def run_checks(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    now: datetime = EXTRACTED_AT,
-    checks: Sequence[str] = (),
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None, checks: Sequence[str] = ()
 ) -> DataFrame:
     """Run the checks or categories named, or all, log the failures, and return a row for each check."""
+    now = now or clock.now()
     chosen = select_checks(*checks)
     with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
         if draft.start_run(f"run_checks {sorted(checks)}", as_utc(now)):
@@ -75,92 +74,98 @@ def run_checks(
 
 
 def check_missing_data(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Check for missing emails, phones, product categories and ship dates, and log the failures."""
     return run_checks(spark, source, target, now, [catalog.MISSING_DATA])
 
 
 def check_data_consistency(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Check for negative prices and stock, losses, shipping before ordering and bad emails, and log the failures."""
     return run_checks(spark, source, target, now, [catalog.DATA_CONSISTENCY])
 
 
 def check_business_rules(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Check for excessive discounts, worthless or empty orders and huge quantities, and log the failures."""
     return run_checks(spark, source, target, now, [catalog.BUSINESS_RULES])
 
 
 def check_referential_integrity(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Check that lines point to stored orders and products, and orders to stored customers, and log the failures."""
     return run_checks(spark, source, target, now, [catalog.REFERENTIAL_INTEGRITY])
 
 
 def check_data_anomalies(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Check for outlying order values, shared emails and demand for sold-out products, and log the failures."""
     return run_checks(spark, source, target, now, [catalog.DATA_ANOMALIES])
 
 
 def evaluate_checks(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, checks: Sequence[str] = ()
+    spark: SparkSession, source: str, today: date | None = None, checks: Sequence[str] = ()
 ) -> DataFrame:
     """Count the issues for the checks or categories named, or all, without logging anything."""
+    today = today or clock.today()
     return evaluation.evaluate(Audit(open_shop(spark, source).read, today), select_checks(*checks))
 
 
 def sampled_quality_rates(spark: SparkSession, source: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Estimate the order-line checks from a random sample of the lines, as a quick look between full runs."""
-    return evaluation.sampled_line_checks(Audit(open_shop(spark, source).read, EXTRACT_DATE), one_in, seed)
+    return evaluation.sampled_line_checks(Audit(open_shop(spark, source).read, clock.today()), one_in, seed)
 
 
-def latest_quality_report(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def latest_quality_report(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """List today's logged failures with their error rates, most severe first, also as a SQL view."""
+    today = today or clock.today()
     report = log.latest_report(open_shop(spark, source).quality_log, today)
     report.createOrReplaceTempView("latest_quality_report")
     return report
 
 
-def quality_trends(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def quality_trends(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Total the logged failures per day and category over the last 30 days, also as a SQL view."""
+    today = today or clock.today()
     trends = log.trends(open_shop(spark, source).quality_log, today)
     trends.createOrReplaceTempView("quality_trends")
     return trends
 
 
-def quality_severity_summary(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def quality_severity_summary(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Count today's logged failures per severity, with the areas that they affect."""
+    today = today or clock.today()
     return log.severity_summary(open_shop(spark, source).quality_log, today)
 
 
-def quality_run_summary(spark: SparkSession, source: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def quality_run_summary(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
     """Count today's logged failures in one row."""
+    now = now or clock.now()
     return log.run_summary(open_shop(spark, source).quality_log, now)
 
 
-def unexpired_quality_log(spark: SparkSession, source: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def unexpired_quality_log(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
     """Return the quality log without the rows that the next full run would expire."""
+    now = now or clock.now()
     return log.unexpired(open_shop(spark, source).quality_log, now)
 
 
-def quality_regressions(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def quality_regressions(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Tell which checks fail for the first time in 30 days, or at a higher rate than any that was logged."""
+    today = today or clock.today()
     shop = open_shop(spark, source)
     return drift.regressions(evaluation.evaluate(Audit(shop.read, today)), shop.quality_log, today)
 
 
-def daily_order_volume(
-    spark: SparkSession, source: str, today: date = EXTRACT_DATE, days: int = drift.WATCHED_DAYS
-) -> DataFrame:
+def daily_order_volume(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Compare each day's order count with what is usual for its weekday, to spot lost or doubled loads."""
-    return drift.daily_order_volume(open_shop(spark, source).orders, today, days)
+    today = today or clock.today()
+    return drift.daily_order_volume(open_shop(spark, source).orders_until(today), today)
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -170,9 +175,10 @@ def profile_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_before_after(
-    spark: SparkSession, source: str, now: datetime = EXTRACTED_AT, days_threshold: int = cleanup.DEAD_ORDER_DAYS
+    spark: SparkSession, source: str, now: datetime | None = None, days_threshold: int = cleanup.DEAD_ORDER_DAYS
 ) -> DataFrame:
     """Measure, check by check, how many issues cleanup and standardization would remove or bring to light."""
+    now = now or clock.now()
     shop, today = open_shop(spark, source), day_of(now)
     # A remaining order keeps all of its lines, so the totals from before cleanup serve to reconcile it.
     judged = cleanup.judge_orders(shop.orders, shop.lines, today, days_threshold)
@@ -190,9 +196,10 @@ def quality_before_after(
 
 
 def list_quality_offenders(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE, checks: Sequence[str] = ()
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None, checks: Sequence[str] = ()
 ) -> DataFrame:
     """Publish the rows behind every quality failure, in one folder per check, so that they can be fixed."""
+    today = today or clock.today()
     chosen = select_checks(*checks)
     with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
         draft.put(OFFENDERS, evaluation.offenders(Audit(draft.read, today), chosen), Layout(partition_by="check_name"))
@@ -200,13 +207,14 @@ def list_quality_offenders(
 
 
 def quarantine_bad_orders(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Hold back the orders that fail a critical check, with their lines, publish the rest, and list those held.
 
     The target's orders and lines are the ones that passed, so any report can be run on it as it is.
     What earlier runs on the same store held back stays in the quarantine.
     """
+    today = today or clock.today()
     critical = [check for check in CHECKS if check.table is ORDERS and check.severity == catalog.CRITICAL]
     fails, held = F.col("failed_checks") != "", F.col("held")
     with publishing(spark, source, target, reads=tables_read(critical)) as draft:

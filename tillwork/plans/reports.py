@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.functions.money import TOTAL, parse_dollars, total
 from tillwork.operators import customers, products, sales
 from tillwork.operators.customers import TOP_PERCENT
@@ -37,19 +37,20 @@ REPORTS: dict[str, Callable[[Snapshot, DataFrame], DataFrame]] = {
 }
 
 
-def activity_of(shop: Snapshot, today: date = EXTRACT_DATE) -> DataFrame:
+def activity_of(shop: Snapshot, today: date | None = None) -> DataFrame:
     """Return the per-customer figures that the customer reports start from."""
+    today = today or clock.today()
     return customers.customer_activity(shop.customers, shop.orders, today)
 
 
-def customer_revenue_summary(spark: SparkSession, source: str, today: date = EXTRACT_DATE) -> DataFrame:
+def customer_revenue_summary(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Show order count, revenue, average order value and recency for every customer, also as a SQL view."""
     summary = customers.revenue_summary(activity_of(open_shop(spark, source), today))
     summary.createOrReplaceTempView(CUSTOMER_SUMMARY)
     return summary
 
 
-def top_customers(spark: SparkSession, source: str, today: date = EXTRACT_DATE, count: int = 20) -> DataFrame:
+def top_customers(spark: SparkSession, source: str, today: date | None = None, count: int = 20) -> DataFrame:
     """List the customers with the highest revenue."""
     return customers.top_customers(activity_of(open_shop(spark, source), today), count)
 
@@ -79,7 +80,7 @@ def purchase_frequency(spark: SparkSession, source: str) -> DataFrame:
     return customers.purchase_frequency(activity_of(open_shop(spark, source)))
 
 
-def churn_risk(spark: SparkSession, source: str, today: date = EXTRACT_DATE, count: int = 20) -> DataFrame:
+def churn_risk(spark: SparkSession, source: str, today: date | None = None, count: int = 20) -> DataFrame:
     """List the paying customers who have been idle longest, with their churn risk."""
     return customers.churn_risk(activity_of(open_shop(spark, source), today), count)
 
@@ -119,7 +120,7 @@ def discount_effectiveness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_revenue_reports(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Publish all 14 reports together from one state of the shop, and list each with its rows and revenue total.
 

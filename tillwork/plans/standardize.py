@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACTED_AT, as_utc
+from tillwork import clock
+from tillwork.clock import as_utc
 from tillwork.operators import identity, labels, standardize
 from tillwork.operators.joins import stacked
 from tillwork.sources.store import Draft, open_shop, publishing
@@ -28,13 +29,14 @@ def standardize_tables(draft: Draft, now: datetime) -> None:
 
 
 def standardize_data(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Standardize customer and product text, reset order totals to their lines, and count the changes per step.
 
     The three tables are published together. The orders' ``total_amount`` is widened to
     ``decimal(20,2)``, so that no sum of lines is lost to overflow.
     """
+    now = now or clock.now()
     with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
         if draft.start_run("standardize_data", as_utc(now)):
             standardize_tables(draft, now)
@@ -52,8 +54,9 @@ def standardize_customers(spark: SparkSession, source: str) -> DataFrame:
     return standardize.standardize_customers(open_shop(spark, source).customers).drop("changed_by")
 
 
-def standardize_products(spark: SparkSession, source: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def standardize_products(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
     """Return the products with names, categories and suppliers in standard form, restamped where changed."""
+    now = now or clock.now()
     return standardize.standardize_products(open_shop(spark, source).products, now).drop("changed_by")
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACTED_AT
+from tillwork import clock
 from tillwork.functions.dates import instant
 from tillwork.functions.random import pick, uniform
 from tillwork.functions.statuses import DELIVERED
@@ -64,9 +64,10 @@ def generate_customers(spark: SparkSession, ids: range = range(1, 101)) -> DataF
 
 
 def generate_products(
-    spark: SparkSession, ids: range = range(1, 51), seed: int = 0, now: datetime = EXTRACTED_AT
+    spark: SparkSession, ids: range = range(1, 51), seed: int = 0, now: datetime | None = None
 ) -> DataFrame:
     """Make up products. Price and cost are drawn separately, so some products lose money."""
+    now = now or clock.now()
     return _as_table(
         spark.range(ids.start, ids.stop, ids.step),
         PRODUCTS,

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return.
 
 Next to the jobs, ``sql/<name>.sql`` states a result in DuckDB's dialect, over views named after the
-tables and as of the default run time. The statements ignore scale on purpose: they are short to read,
+tables and as of 2024-07-01 12:00 UTC. The statements ignore scale on purpose: they are short to read,
 and the tests compare every job with its statement. ``{{other}}`` stands for the statement of that name.
 """
 

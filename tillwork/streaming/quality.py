@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.operators.joins import named_in
 from tillwork.quality.catalog import select_checks
 from tillwork.quality.evaluation import with_failed_checks
@@ -28,13 +28,14 @@ MONITORED = {
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Run the row-level order checks continuously, count issues per order date, and quarantine failing orders.
 
     A batch's counts are added to the published ones in the same version as its quarantined orders,
     so the two tables always agree.
     """
+    today = today or clock.today()
     job = StreamJob("quality_monitor", spark, source, target, pace)
     marks = {column: F.array_contains("failed_checks", name).cast("bigint") for name, column in MONITORED.items()}
     counters = ["orders_checked", *marks, "failing_orders"]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.clock import EXTRACT_DATE
+from tillwork import clock
 from tillwork.functions.dates import days_since, month_label, month_start
 from tillwork.functions.money import MONEY, mean, total
 from tillwork.functions.statuses import is_delivered
@@ -21,13 +21,14 @@ MONTHLY_REVENUE = "live_monthly_revenue"
 
 
 def stream_customer_revenue(
-    spark: SparkSession, source: str, target: str | None = None, today: date = EXTRACT_DATE, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, today: date | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each customer's order count, revenue, recency and churn risk current as orders arrive.
 
     A batch writes only the customers that it changes. Churn risk grows precisely while nothing
     arrives for a customer, so it is worked out on reading and not stored.
     """
+    today = today or clock.today()
     job = StreamJob("customer_revenue", spark, source, target, pace)
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
