@@ -34,15 +34,20 @@ def test_the_bridge_names_every_kind_of_movement(spark, tmp_path):
     sales = [(who, date(2024, month, 9), spent) for who, months in spending.items() for month, spent in months.items()]
     bridge = analysis.revenue_bridge(spark, write_shop(tmp_path, {ORDERS: delivered(*sales)}), today=date(2024, 4, 30))
     assert rows_of(bridge, ordered=True) == [
-        ("2024-01", 0, 157, 0, 0, 0, 0, 157),
-        ("2024-02", 157, 20, 0, 30, -5, -7, 195),
-        ("2024-03", 195, 0, 0, 0, 0, -195, 0),
-        ("2024-04", 0, 0, 9, 0, 0, 0, 9),
+        ("2024-01", 0, 157, 0, 0, 0, 0, 157, False),
+        ("2024-02", 157, 20, 0, 30, -5, -7, 195, False),
+        ("2024-03", 195, 0, 0, 0, 0, -195, 0, False),
+        ("2024-04", 0, 0, 9, 0, None, None, 9, True),
     ]
 
 
-def test_the_bridge_adds_up(spark, awkward_extract):
-    for _, *steps, closing in rows_of(analysis.revenue_bridge(spark, awkward_extract)):
+def test_nobody_has_lapsed_on_the_first_day_of_a_month(spark, tmp_path):
+    bridge = analysis.revenue_bridge(spark, write_shop(tmp_path, {ORDERS: delivered((0, days_ago(5), 80))}))
+    assert rows_of(bridge)[-1] == ("2024-07", 80, 0, 0, 0, None, None, 0, True)
+
+
+def test_the_bridge_adds_up_in_every_finished_month(spark, awkward_extract):
+    for _, *steps, closing, _ in rows_of(analysis.revenue_bridge(spark, awkward_extract).where("NOT is_open")):
         assert sum(steps) == closing
 
 

@@ -51,10 +51,14 @@ def test_only_uneven_demand_calls_for_safety_stock(spark, tmp_path):
     ]
 
 
-def test_an_old_backlog_is_ordered_but_a_mistyped_quantity_is_not(spark, tmp_path):
-    sales = [("Pending", 200, 0, 5), ("Pending", 3, 1, 4006), ("Pending", 3, 2, 5)]
-    source = shop_of(tmp_path, [{"stock_quantity": 2}, {"stock_quantity": 0}, {"stock_quantity": None}], sales)
-    assert rows_of(inventory.reorder_list(spark, source).select("product_id", "units_to_order")) == [(0, 3)]
+def test_an_old_backlog_is_ordered_and_bulk_lines_count_but_are_flagged(spark, tmp_path):
+    weekly_lots = [("Delivered", age, 1, 120) for age in range(7, 90, 7)]
+    sales = [("Pending", 200, 0, 5), ("Pending", 0, 1, 120), ("Pending", 3, 2, 5), *weekly_lots]
+    source = shop_of(tmp_path, [{"stock_quantity": 2}, {"stock_quantity": 10}, {"stock_quantity": None}], sales)
+    backlog, bulk = inventory.reorder_list(spark, source).orderBy("product_id").collect()
+    assert (backlog.units_to_order, backlog.doubtful_units) == (3, 0)
+    assert (bulk.recent_units, bulk.free_units, bulk.doubtful_units) == (1440, -110, 1560)
+    assert bulk.units_to_order == 110 + 224 + bulk.safety_stock + 480
 
 
 @pytest.mark.parametrize("terms", [{"service_level": 95}, {"lead_days": 0}, {"history_days": 1}])

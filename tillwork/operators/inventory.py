@@ -76,10 +76,11 @@ def reorder_list(
 
     Free units are the stock less what pending orders claim. The reorder point is the mean demand of
     the lead time plus a safety stock for its scatter. Demand is that of delivered and pending orders
-    on the full days before ``today``, where a day without orders counts as zero. Quantities that are
-    likely entry errors are left out, and so are products of unknown stock.
+    on the full days before ``today``, where a day without orders counts as zero. Every positive quantity
+    counts, and ``doubtful_units`` tells how many of them are on lines that the quality checks report as
+    unusually large. Products of unknown stock are left out.
     """
-    days = policy.history_days
+    days, quantity = policy.history_days, F.col("quantity")
     in_history = F.col("order_date").between(today - timedelta(days=days), today - timedelta(days=1))
     relevant = orders.where(is_pending() | (is_delivered() & in_history)).select(
         "order_id", F.when(in_history, F.col("order_date")).alias("day"), is_pending().alias("pending")
@@ -87,14 +88,19 @@ def reorder_list(
     # As decimals, a best seller's squared daily units neither overflow nor depend on the order of adding.
     sold = F.when(F.col("day").isNotNull(), F.col("units")).otherwise(0).cast(DecimalType(15, 0))
     demand = (
-        lookup(lines.where(F.col("quantity").between(1, MAX_QUANTITY)), relevant, "order_id", "inner")
+        lookup(lines.where(quantity > 0), relevant, "order_id", "inner")
         .groupBy("product_id", "day")
-        .agg(F.sum("quantity").alias("units"), F.sum(F.when(F.col("pending"), F.col("quantity"))).alias("claimed"))
+        .agg(
+            F.sum(quantity).alias("units"),
+            F.sum(F.when(F.col("pending"), quantity)).alias("claimed"),
+            F.sum(F.when(quantity > MAX_QUANTITY, quantity)).alias("doubtful"),
+        )
         .groupBy("product_id")
         .agg(
             F.sum(sold).cast("bigint").alias("recent_units"),
             (F.sum(sold * sold) * days - F.sum(sold) * F.sum(sold)).cast("double").alias("scatter"),
             F.zeroifnull(F.sum("claimed")).alias("pending_units"),
+            F.zeroifnull(F.sum("doubtful")).alias("doubtful_units"),
         )
     )
     recent, daily_variance = F.col("recent_units"), F.col("scatter") / (days * (days - 1))
@@ -113,6 +119,7 @@ def reorder_list(
             safety.alias("safety_stock"),
             point.alias("reorder_point"),
             (point - free + F.ceil(recent * policy.cover_days / days)).alias("units_to_order"),
+            "doubtful_units",
         )
     )
 

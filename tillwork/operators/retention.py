@@ -135,7 +135,8 @@ def revenue_bridge(orders: DataFrame, today: date) -> DataFrame:
 
     The steps between are the customers who are ``new``, who ``returned`` after a gap, who ``grew``
     or ``shrank``, and who ``lapsed``. Delivered orders up to ``today`` count, and those without a
-    customer count as one account.
+    customer count as one account. The month of ``today`` ``is_open``: its customers may still order, so
+    nobody has shrunk or lapsed in it yet and those two steps are null.
     """
     month, cents, earlier = F.col("month"), F.col("cents"), F.col("earlier")
     timeline = Window.partitionBy("customer_id").orderBy("month")
@@ -151,6 +152,7 @@ def revenue_bridge(orders: DataFrame, today: date) -> DataFrame:
     carried_over = {"opening": cents, "lapsed": F.when(differs(F.col("later"), F.add_months(month, 1)), -cents)}
     shown_in = F.add_months(month, F.col("movement").isin(*carried_over).cast("int"))
     steps = ("opening", "new", "returned", "grew", "shrank", "lapsed", "closing")
+    is_open = month == month_label(F.lit(today))
     return (
         orders.where(is_delivered() & (F.col("order_date") <= today))
         .groupBy("customer_id", month_start("order_date").alias("month"))
@@ -162,6 +164,7 @@ def revenue_bridge(orders: DataFrame, today: date) -> DataFrame:
         .where(shown_in <= today)
         .groupBy(month_label(shown_in).alias("month"))
         .agg(*(or_zero(from_cents(F.sum(F.when(F.col("movement") == step, cents)))).alias(step) for step in steps))
+        .withColumns({"is_open": is_open, **{step: F.when(~is_open, F.col(step)) for step in ("shrank", "lapsed")}})
         .orderBy("month")
     )
 

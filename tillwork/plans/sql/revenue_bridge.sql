@@ -8,13 +8,13 @@ WITH spending AS (
     FROM spending later
     FULL JOIN spending earlier
         ON later.customer_id IS NOT DISTINCT FROM earlier.customer_id AND later.month = earlier.month + INTERVAL 1 MONTH
-)
-SELECT month, coalesce(COLUMNS(* EXCLUDE (month)), 0)::DECIMAL(20, 2)
-FROM (
+), steps AS (
     SELECT strftime(first_day, '%Y-%m') AS month, sum(before) AS opening, sum(after) FILTER (is_first) AS new,
            sum(after) FILTER (before IS NULL AND NOT is_first) AS returned,
            sum(after - before) FILTER (after > before) AS grew, sum(after - before) FILTER (after < before) AS shrank,
            -sum(before) FILTER (after IS NULL) AS lapsed, sum(after) AS closing
     FROM compared WHERE first_day <= DATE '2024-07-01' GROUP BY 1
 )
+SELECT * REPLACE (if(is_open, NULL, shrank) AS shrank, if(is_open, NULL, lapsed) AS lapsed)
+FROM (SELECT month, coalesce(COLUMNS(* EXCLUDE (month)), 0)::DECIMAL(20, 2), month = '2024-07' AS is_open FROM steps)
 ORDER BY month

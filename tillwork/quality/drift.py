@@ -10,7 +10,6 @@ from tillwork.functions.dates import instant
 from tillwork.functions.logic import first_label
 from tillwork.quality.log import KEEP_DAYS
 
-WATCHED_DAYS = 365
 # A day is compared with the same weekday of this many weeks before it.
 BASELINE_WEEKS = 8
 # A count is unusual if it is off by both this share of the usual one and this many standard deviations of chance.
@@ -46,26 +45,22 @@ def regressions(results: DataFrame, log: DataFrame, today: date, days: int = KEE
     )
 
 
-def daily_order_volume(orders: DataFrame, today: date, days: int = WATCHED_DAYS) -> DataFrame:
-    """Judge the order count of each of the ``days`` before ``today`` as ``low``, ``high`` or ``usual``, newest first.
+def daily_order_volume(orders: DataFrame, today: date) -> DataFrame:
+    """Judge each day's order count as ``low``, ``high`` or ``usual``, from yesterday back to the first order.
 
     The usual count is the median of the same weekday in the weeks before, so neither weekends nor
-    one bad day raise an alarm. Days without orders count as zero. Where the usual count is zero, as
-    before the shop opened, there is no verdict.
+    one bad day raise an alarm. Days without orders count as zero. There is no verdict in the first
+    week, nor where the usual count is zero.
     """
-    first_shown, last = today - timedelta(days=days), today - timedelta(days=1)
-    first = first_shown - timedelta(weeks=BASELINE_WEEKS)
-    calendar = orders.sparkSession.range((today - first).days).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date")
-    )
-    counts = orders.where(F.col("order_date").between(first, last)).groupBy("order_date").count()
+    yesterday = F.lit(today - timedelta(days=1))
+    counts = orders.where(F.col("order_date") <= yesterday).groupBy("order_date").count()
+    calendar = counts.agg(F.explode(F.sequence(F.min("order_date"), yesterday)).alias("order_date"))
 
     weeks_before = Window.partitionBy(F.weekday("order_date")).orderBy("order_date").rowsBetween(-BASELINE_WEEKS, -1)
     count, usual = F.zeroifnull("count"), F.col("usual_count")
     return (
         calendar.join(counts, "order_date", "left")
         .withColumn("usual_count", F.percentile(count, 0.5).over(weeks_before))
-        .where(F.col("order_date") >= first_shown)
         .select("order_date", count.alias("order_count"), usual, _volume_verdict(count, usual).alias("verdict"))
         .orderBy(F.desc("order_date"))
     )
