@@ -19,6 +19,10 @@ class Folder:
         """Tell whether there is anything at this location."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Tell whether a single file lies at this location."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def fingerprint(self) -> str:
         """Describe what lies here by its time, files and size, so that a replacement can be noticed."""
         content = self._files.getContentSummary(self._path)

@@ -29,6 +29,7 @@ from tillwork.session import concurrently, scratch_location
 from tillwork.sources import tables
 from tillwork.sources.files import Folder
 from tillwork.sources.layout import PLAIN, Layout, write_clustered
+from tillwork.sources.schemas import verify_delivery
 from tillwork.sources.table_files import REMOVED, TableFiles
 from tillwork.sources.tables import BUSINESS_TABLES, Table
 
@@ -70,18 +71,18 @@ class Snapshot:
         return self.files[_name(table)]
 
     def read(self, table: Table | str, partitions: Sequence[str | None] | None = None) -> DataFrame:
-        """Read a table, or only some of its ``partitions``, with its declared or published schema."""
+        """Read a table, or only some of its ``partitions``. Files that came from outside are verified first."""
+        self._verify(table)
         return self.files_of(table).read(self.spark, partitions)
 
     def verify(self, *declared: Table) -> None:
-        """Require the tables to exist and to match their schemas. Spark would read a missing column as nulls."""
+        """Require the tables to exist and each of their files to match, before any work is spent on them."""
+        concurrently(self.spark, *(partial(self._verify, table) for table in declared))
 
-        def check(table: Table) -> None:
+    def _verify(self, table: Table | str) -> None:
+        if self.files_of(table).external and _name(table) in tables.DECLARED:
             delivered, *_ = self.files_of(table).folders
-            found = self.spark.read.parquet(delivered, mergeSchema=True)
-            tables.require_columns(table.name, table.schema, found.schema)
-
-        concurrently(self.spark, *(partial(check, table) for table in declared if self.files_of(table).external))
+            verify_delivery(self.spark, tables.DECLARED[_name(table)], delivered)
 
     @property
     def customers(self) -> DataFrame:

@@ -248,3 +248,4 @@ DISCOUNT_REQUESTS = Table("discount_requests", _schema(request_id=BIGINT, sent_a
 BUSINESS_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, LINES, PRICE_HISTORY)
 STORED_TABLES = (*BUSINESS_TABLES, QUALITY_LOG)
 FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_LINES, PRODUCT_CHANGES, DISCOUNT_REQUESTS)
+DECLARED = {table.name: table for table in (*STORED_TABLES, *FEEDS)}

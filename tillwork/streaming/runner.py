@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.session import scratch_location
 from tillwork.sources.files import Folder
+from tillwork.sources.schemas import delivered_files, verify_files
 from tillwork.sources.store import Draft, MissingTableError, Snapshot, open_shop
 from tillwork.sources.tables import Table
 
@@ -57,11 +58,13 @@ class StreamJob:
         self.shop = open_shop(spark, source)
         self.target = open_shop(spark, target or scratch_location(spark)).location
         self.checkpoint = f"{self.target}/checkpoints/{name}"
+        self._verified: dict[Table, set[str]] = {}
 
     def arrivals(self, table: Table) -> DataFrame:
-        """Stream a table of the source with its declared schema."""
+        """Stream a table of the source with its declared schema. A file that doesn't match it stops the job."""
         if not Folder(self.spark, self.shop.location).holds(f"{table.name}.parquet"):
             raise MissingTableError(f"{self.shop.location} has no {table.name}.parquet for rows to arrive in")
+        self._verify_new_files(table)
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default, Spark skips files that are a week older than the newest one that it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -88,6 +91,12 @@ class StreamJob:
             self._publish(handle, self.spark.createDataFrame([], rows.schema), _BEFORE_FIRST_BATCH)
         return open_shop(self.spark, self.target)
 
+    def _verify_new_files(self, table: Table) -> None:
+        location = f"{self.shop.location}/{table.name}.parquet"
+        present = set(delivered_files(self.spark, table, location))
+        verify_files(self.spark, table, location, sorted(present - self._verified.get(table, set())))
+        self._verified[table] = present
+
     def _publish(self, handle: BatchHandler, batch: DataFrame, number: int) -> None:
         published = open_shop(self.spark, self.target)
         last_number = published.notes.get(self.checkpoint, _BEFORE_FIRST_BATCH)
@@ -97,6 +106,8 @@ class StreamJob:
             # The rows still have to flow, since that is what brings the stream's state up to date.
             batch.write.format("noop").mode("append").save()
             return
+        for table in self._verified:
+            self._verify_new_files(table)
         draft = Draft(published if published.version else self.shop, self.target)
         handle(draft, batch)
         draft.notes[self.checkpoint] = number
