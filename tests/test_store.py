@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, rows_of
 from tests.shops import write_table
+from tillwork.plans import intake, loading, pricing, quality
 from tillwork.sources import store as stores
 from tillwork.sources.layout import LOOKUP_LAYOUTS, Layout
-from tillwork.sources.store import Draft, MissingTableError, open_shop, publishing
+from tillwork.sources.store import Draft, MissingTableError, UsedTargetError, open_shop, publishing
 from tillwork.sources.tables import DISCOUNT_REQUESTS, ORDERS, SchemaMismatchError
 
 
@@ -112,7 +113,7 @@ def test_many_appends_are_combined_but_the_first_folder_is_never_rewritten(spark
 @pytest.mark.parametrize("layout", [None, LOOKUP_LAYOUTS[ORDERS]], ids=["plain", "by month"])
 def test_dividing_sends_each_row_to_one_table(spark, small_extract, store, layout):
     large, huge = F.col("total_amount") > 100, F.col("total_amount") > 200
-    with publishing(spark, small_extract, store, reads=[ORDERS]) as changes:
+    with publishing("job", spark, small_extract, store, reads=[ORDERS]) as changes:
         orders = changes.put(ORDERS, changes.orders, layout)
         changes.divide(ORDERS, orders.withColumn("note", F.lit("seen")), {"large": large, "huge": huge})
     shop = open_shop(spark, store)
@@ -120,7 +121,7 @@ def test_dividing_sends_each_row_to_one_table(spark, small_extract, store, layou
     assert_same(shop.read("large"), orders.where(large).withColumn("note", F.lit("seen")))
     assert shop.read("huge").isEmpty()
 
-    with publishing(spark, store, store, reads=[ORDERS]) as changes:
+    with publishing("job", spark, store, store, reads=[ORDERS]) as changes:
         widened = changes.orders.withColumn("total_amount", F.col("total_amount").cast("decimal(20,2)"))
         changes.divide(ORDERS, widened, {"large": F.lit(True)})
     shop = open_shop(spark, store)
@@ -130,10 +131,10 @@ def test_dividing_sends_each_row_to_one_table(spark, small_extract, store, layou
 
 def test_a_job_that_fails_or_changes_nothing_adds_no_version(spark, small_extract, store, pairs):
     Draft(open_shop(spark, small_extract), store).publish()
-    with pytest.raises(InterruptedError), publishing(spark, store, store, reads=[ORDERS]) as changes:
+    with pytest.raises(InterruptedError), publishing("job", spark, store, store, reads=[ORDERS]) as changes:
         changes.put("table", pairs(("a", 1)))
         raise InterruptedError
-    with publishing(spark, store, store, reads=[ORDERS]):
+    with publishing("job", spark, store, store, reads=[ORDERS]):
         pass
     assert open_shop(spark, store).version == 1
 
@@ -151,3 +152,30 @@ def test_an_extract_may_be_partitioned(spark, small_extract, tmp_path):
     extract = open_shop(spark, str(tmp_path))
     extract.verify(ORDERS)
     assert_same(extract.orders, orders)
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [(intake.insert_orders, pricing.detect_stale_pricing), (quality.check_missing_data, quality.check_business_rules)],
+    ids=["rows", "log"],
+)
+def test_a_second_job_may_build_on_a_target_but_not_roll_it_back(spark, small_extract, store, first, second):
+    first(spark, small_extract, store)
+    before = open_shop(spark, store)
+    with pytest.raises(UsedTargetError):
+        second(spark, small_extract, store)
+    second(spark, store, store)
+    with pytest.raises(UsedTargetError):
+        first(spark, small_extract, store)
+
+    after = open_shop(spark, store)
+    assert after.version == 2 and after.orders.count() == before.orders.count()
+    assert before.quality_log.exceptAll(after.quality_log).isEmpty()
+    assert after.quality_log.count() == after.quality_log.select("log_id").distinct().count()
+
+
+def test_a_used_store_is_loaded_anew_only_on_request(spark, small_extract, empty_extract, store):
+    pricing.detect_stale_pricing(spark, small_extract, store)
+    with pytest.raises(UsedTargetError):
+        loading.load_store(spark, empty_extract, store)
+    assert loading.load_store(spark, empty_extract, store, replace=True).first().total_orders == 0

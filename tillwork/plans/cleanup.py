@@ -39,7 +39,7 @@ def cleanup_orders(
     Both tables are published together. Cleaning them again changes nothing.
     """
     now = now or clock.now()
-    with publishing(spark, source, target, reads=[ORDERS, LINES]) as draft:
+    with publishing("cleanup_orders", spark, source, target, [ORDERS, LINES]) as draft:
         if draft.start_run("cleanup_orders", as_utc(now), days_threshold):
             clean(draft, now, days_threshold)
     return draft.read(SUMMARY)
@@ -68,7 +68,7 @@ def refresh_customer_revenue(
     Only the rows of customers who lose an order are computed and written a second time.
     """
     today = today or clock.today()
-    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+    with publishing("refresh_customer_revenue", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
         orders = draft.orders
         before, deleted = concurrently(
             spark,

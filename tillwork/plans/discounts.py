@@ -54,7 +54,7 @@ def apply_discounts(
     discount requests. All orders are priced against the unchanged input. Unknown ids give nothing.
     """
     reads = [ORDERS, CUSTOMERS, DISCOUNT_REQUESTS] if order_ids is None else [ORDERS, CUSTOMERS]
-    with publishing(spark, source, target, reads) as draft:
+    with publishing("apply_discounts", spark, source, target, reads) as draft:
         discount(draft, order_ids, policy)
     return discounts.printed(draft.read(RECEIPTS))
 
@@ -66,7 +66,7 @@ def replay_discount_calls(
 
     Repeated requests compound, and each call lowers the lifetime value that later ones see.
     """
-    with publishing(spark, source, target, reads=[DISCOUNT_REQUESTS, ORDERS, CUSTOMERS]) as draft:
+    with publishing("replay_discount_calls", spark, source, target, [DISCOUNT_REQUESTS, ORDERS, CUSTOMERS]) as draft:
         requests = unhandled(draft, DISCOUNT_REQUESTS, SERVED_CALLS)
         served = draft.append(SERVED_CALLS, replay.replay_calls(requests, draft.orders, draft.customers, policy))
         draft.put(ORDERS, discounts.discounted_orders(draft.orders, replay.last_calls(served)))

@@ -12,7 +12,7 @@ CUSTOMER_SKETCHES = "monthly_customer_sketches"
 
 def approx_unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish a small sketch of each month's buyers, and estimate distinct buyers over longer spans from these."""
-    with publishing(spark, source, target, reads=[ORDERS]) as draft:
+    with publishing("approx_unique_customers", spark, source, target, [ORDERS]) as draft:
         sketches = draft.put(CUSTOMER_SKETCHES, estimates.monthly_customer_sketches(draft.orders))
     return estimates.unique_customers(sketches)
 

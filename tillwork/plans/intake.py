@@ -71,7 +71,7 @@ def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table) -> None:
 def insert_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert the new customers with defaults, generated ids and constraints, and tell what became of each."""
     outcomes = outcomes_of(NEW_CUSTOMERS)
-    with publishing(spark, source, target, reads=[NEW_CUSTOMERS, CUSTOMERS]) as draft:
+    with publishing("insert_customers", spark, source, target, [NEW_CUSTOMERS, CUSTOMERS]) as draft:
         verdicts = intake.vet_customers(unhandled(draft, NEW_CUSTOMERS, outcomes), draft.customers)
         admit(draft, verdicts, NEW_CUSTOMERS, CUSTOMERS)
     return draft.read(outcomes).drop("phone", "customer_segment", "city", "state")
@@ -80,7 +80,7 @@ def insert_customers(spark: SparkSession, source: str, target: str | None = None
 def insert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Parse and insert the new orders with defaults, generated ids and a known customer, and tell each outcome."""
     outcomes = outcomes_of(NEW_ORDERS)
-    with publishing(spark, source, target, reads=[NEW_ORDERS, ORDERS, CUSTOMERS]) as draft:
+    with publishing("insert_orders", spark, source, target, [NEW_ORDERS, ORDERS, CUSTOMERS]) as draft:
         verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes), draft.customers)
         admit(draft, verdicts, NEW_ORDERS, ORDERS)
     return draft.read(outcomes)
@@ -89,7 +89,7 @@ def insert_orders(spark: SparkSession, source: str, target: str | None = None) -
 def insert_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Price the new lines from the catalog and their order's discount, insert them, and tell what became of each."""
     outcomes = outcomes_of(NEW_LINES)
-    with publishing(spark, source, target, reads=[NEW_LINES, LINES, ORDERS, PRODUCTS]) as draft:
+    with publishing("insert_order_items", spark, source, target, [NEW_LINES, LINES, ORDERS, PRODUCTS]) as draft:
         verdicts = intake.vet_lines(unhandled(draft, NEW_LINES, outcomes), draft.orders, draft.products)
         admit(draft, verdicts, NEW_LINES, LINES)
     return draft.read(outcomes)
@@ -101,7 +101,7 @@ def append_rows(rows: DataFrame, table: Table, store: str, now: datetime | None
     The rows get new ids in the order of their values. They are not checked against the constraints.
     """
     now = now or clock.now()
-    with publishing(rows.sparkSession, store, store, reads=[table]) as draft:
+    with publishing("append_rows", rows.sparkSession, store, store, [table]) as draft:
         complete, after = intake.apply_defaults(rows, table, now), _last_id(draft, table)
         inserted = draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
         _note_last_id(draft, table, after + inserted.count())
@@ -117,7 +117,7 @@ def upsert_products(
     """
     now = now or clock.now()
     quarantine = quarantine_of(PRODUCT_CHANGES)
-    with publishing(spark, source, target, reads=[PRODUCT_CHANGES, PRODUCTS]) as draft:
+    with publishing("upsert_products", spark, source, target, [PRODUCT_CHANGES, PRODUCTS]) as draft:
         changes = draft.read(PRODUCT_CHANGES)
         unusable = unhandled(draft, PRODUCT_CHANGES, quarantine, changes.where(~catalog.is_usable()))
         merged, _ = concurrently(
@@ -133,7 +133,7 @@ def append_price_history(spark: SparkSession, source: str, target: str | None =
 
     Run it before `upsert_products`, while the products still have the prices that the edits start from.
     """
-    with publishing(spark, source, target, reads=[PRODUCT_CHANGES, PRODUCTS, PRICE_HISTORY]) as draft:
+    with publishing("append_price_history", spark, source, target, [PRODUCT_CHANGES, PRODUCTS, PRICE_HISTORY]) as draft:
         changes = draft.append(SEEN_CHANGES, unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES))
         moves = catalog.price_changes(changes, draft.products, intake.highest_id(draft.price_history, PRICE_HISTORY))
         draft.append_all({PRICE_HISTORY: moves, PRICED_CHANGES: moves})

@@ -18,7 +18,7 @@ def allocate_stock(spark: SparkSession, source: str, target: str | None = None)
 
     ``stock_allocations`` has the units that each line gets.
     """
-    with publishing(spark, source, target, reads=[PRODUCTS, LINES, ORDERS]) as draft:
+    with publishing("allocate_stock", spark, source, target, [PRODUCTS, LINES, ORDERS]) as draft:
         allocations = draft.put(ALLOCATIONS, inventory.allocate_stock(draft.products, draft.lines, draft.orders))
     return inventory.order_readiness(allocations)
 

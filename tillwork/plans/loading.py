@@ -16,7 +16,7 @@ from tillwork.sources import synthetic
 from tillwork.sources.files import Folder
 from tillwork.sources.formats import read_text_table
 from tillwork.sources.layout import LOOKUP_LAYOUTS, ORDER_MONTH, Layout
-from tillwork.sources.store import Draft, MissingTableError, Snapshot, open_shop, publishing
+from tillwork.sources.store import Draft, MissingTableError, Snapshot, open_shop, publishing, start_draft
 from tillwork.sources.tables import (
     BUSINESS_TABLES,
     CUSTOMERS,
@@ -32,28 +32,32 @@ LINE_FACTS = "order_line_facts"
 FACTS_LAYOUT = Layout(ORDER_MONTH, spread_by=["product_id", "order_item_id"], sort_by=["product_id", "order_date"])
 
 
-def load_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_store(spark: SparkSession, source: str, target: str | None = None, replace: bool = False) -> DataFrame:
     """Copy the five business tables unchanged into a store laid out for lookups, and return its `load_summary`.
 
     A missing table or column, a wrong type or a lost row fails the job before anything is published.
     The quality log is copied too, if there is one. Run on a store in place, the job restores the
-    layout of tables that appends have scattered.
+    layout of tables that appends have scattered. A store that other jobs have changed is only loaded anew from
+    another source if the caller wants to ``replace`` their work.
     """
-    with publishing(spark, source, target, reads=BUSINESS_TABLES) as draft:
+    with publishing("load_store", spark, source, target, BUSINESS_TABLES, replace) as draft:
         concurrently(spark, *(partial(_load, draft, table) for table in STORED_TABLES if draft.has(table)))
     return _summary(draft)
 
 
-def import_tables(spark: SparkSession, source: str, target: str, file_format: str = "csv") -> DataFrame:
+def import_tables(
+    spark: SparkSession, source: str, target: str, file_format: str = "csv", replace: bool = False
+) -> DataFrame:
     """Load a database export with one ``NAME.csv`` or ``NAME.json`` per table into a store, and summarize it.
 
-    The five business tables are required, and the quality log is taken if it is there.
+    The five business tables are required, and the quality log is taken if it is there. As with `load_store`,
+    it takes ``replace`` to start a used store afresh.
     """
     export = Folder(spark, source)
     names = {table: f"{table.name}.{file_format}" for table in STORED_TABLES}
     if missing := [names[table] for table in BUSINESS_TABLES if not export.holds(names[table])]:
         raise MissingTableError(f"{export.uri} has no {', '.join(missing)}")
-    draft = Draft(Snapshot(spark, export.uri), target)
+    draft = start_draft("import_tables", Snapshot(spark, export.uri), target, replace)
 
     def load(table: Table) -> None:
         rows = read_text_table(spark, f"{export.uri}/{names[table]}", table, file_format)
@@ -82,7 +86,7 @@ def write_order_line_facts(
     Given ``months``, as ``yyyy-MM`` or None for undated lines, only those months of the target's
     table are written anew.
     """
-    with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
+    with publishing("write_order_line_facts", spark, source, target, [LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
         facts = sales.order_line_facts(draft.lines, draft.orders, draft.customers, draft.products)
         if months:
             draft.replace_partitions(LINE_FACTS, facts, months)
@@ -109,7 +113,7 @@ def register_views(spark: SparkSession, source: str, today: date | None = None)
 
 def generate_shop(spark: SparkSession, target: str, scale: int = 1, seed: int = 0) -> DataFrame:
     """Publish a made-up shop with 100 customers, 50 products and 400 orders per unit of scale, and summarize it."""
-    draft = Draft(Snapshot(spark, location="generated"), target)
+    draft = start_draft("generate_shop", Snapshot(spark, location="generated"), target)
     draft.put_all(
         {
             CUSTOMERS: synthetic.generate_customers(spark, range(1, 100 * scale + 1)),

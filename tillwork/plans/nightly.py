@@ -43,7 +43,7 @@ def nightly_maintenance(
         "run_quality_checks": partial(quality.check_everything, now=now),
     }
     settings = f"{as_utc(now)} {days_threshold}"
-    with publishing(spark, source, target, reads=BUSINESS_TABLES) as draft:
+    with publishing("nightly_maintenance", spark, source, target, BUSINESS_TABLES) as draft:
         if draft.start_run("nightly_maintenance", settings):
             run_stages(draft, stages, settings)
     return draft.orders

@@ -25,7 +25,7 @@ def predict_churn(
     ``churn_predictions_report`` sets the model's area under the ROC curve beside that of idle days alone.
     """
     cutoff = cutoff or clock.today() - BACKTEST_AGE
-    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+    with publishing("predict_churn", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
         predictions = draft.put("churn_predictions", customers.predict_churn(draft.customers, draft.orders, cutoff))
         draft.put("churn_predictions_report", customers.churn_quality(predictions))
     return predictions
@@ -39,7 +39,7 @@ def predict_customer_value(
     ``value_predictions_report`` shows the revenue captured by the top 15% by prediction and by past revenue.
     """
     cutoff = cutoff or clock.today() - BACKTEST_AGE
-    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+    with publishing("predict_customer_value", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
         predictions = draft.put("value_predictions", customers.predict_value(draft.customers, draft.orders, cutoff))
         draft.put("value_predictions_report", customers.value_quality(predictions))
     return predictions
@@ -52,7 +52,7 @@ def cluster_customers(
 
     ``customer_clusters_report`` gives each cluster's size and mean measures.
     """
-    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+    with publishing("cluster_customers", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
         clustered = draft.put("customer_clusters", clusters.cluster_customers(activity_of(draft, today), count))
         draft.put("customer_clusters_report", clusters.cluster_profiles(clustered))
     return clustered
@@ -63,7 +63,7 @@ def predict_missing_categories(spark: SparkSession, source: str, target: str | N
 
     ``category_predictions_report`` gives the accuracy on the products whose category is known.
     """
-    with publishing(spark, source, target, reads=[PRODUCTS]) as draft:
+    with publishing("predict_missing_categories", spark, source, target, [PRODUCTS]) as draft:
         predictions = draft.put("category_predictions", categories.predict_categories(draft.products))
         draft.put("category_predictions_report", categories.category_accuracy(predictions))
     return predictions
@@ -78,7 +78,7 @@ def forecast_product_demand(
     forecast's error beside that of repeating the previous month.
     """
     month = month or clock.today().replace(day=1) - timedelta(days=1)
-    with publishing(spark, source, target, reads=[PRODUCTS, LINES, ORDERS]) as draft:
+    with publishing("forecast_product_demand", spark, source, target, [PRODUCTS, LINES, ORDERS]) as draft:
         predicted = demand.forecast_demand(draft.products, draft.lines, draft.orders, month)
         forecast = draft.put("demand_forecast", predicted)
         draft.put("demand_forecast_report", demand.forecast_errors(forecast))
@@ -97,7 +97,7 @@ def recommend_products(
     ``recommendations_report`` sets the lists' hit rate on later purchases beside that of offering best sellers.
     """
     cutoff = cutoff or clock.today() - BACKTEST_AGE
-    with publishing(spark, source, target, reads=[LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
+    with publishing("recommend_products", spark, source, target, [LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
         bought = staged(recommend.purchases(draft.lines, draft.orders, draft.customers))
         in_past = F.col("first_bought") <= cutoff
         model = recommend.Recommender(bought.where(in_past), draft.products, offers)
@@ -116,7 +116,7 @@ def suggest_new_prices(
     response on products that it wasn't learned from.
     """
     today = today or clock.today()
-    with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
+    with publishing("suggest_new_prices", spark, source, target, [PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
         products, history = draft.products, draft.price_history
         orders = draft.orders.where(F.col("order_date") <= today)
         sales = staged(prices.plausible_sales(draft.lines, orders))
@@ -139,7 +139,7 @@ def score_order_anomalies(spark: SparkSession, source: str, target: str | None =
 
     ``order_anomalies_report`` sets the suspects beside the orders that the ten-times-average rule finds.
     """
-    with publishing(spark, source, target, reads=[ORDERS, LINES, CUSTOMERS, PRODUCTS]) as draft:
+    with publishing("score_order_anomalies", spark, source, target, [ORDERS, LINES, CUSTOMERS, PRODUCTS]) as draft:
         scores = anomalies.score_orders(draft.orders, draft.lines, draft.customers, draft.products)
         scored = draft.put("order_anomalies", scores)
         draft.put("order_anomalies_report", anomalies.suspect_counts(scored))

@@ -36,7 +36,7 @@ def detect_stale_pricing(
     The list is published with its two summaries, and becomes the SQL view ``stale_pricing``.
     """
     now = now or clock.now()
-    with publishing(spark, source, target, reads=[PRODUCTS, PRICE_HISTORY]) as draft:
+    with publishing("detect_stale_pricing", spark, source, target, [PRODUCTS, PRICE_HISTORY]) as draft:
         report_stale_prices(draft, now, stale_days)
     stale = draft.read(STALE)
     stale.createOrReplaceTempView(STALE)

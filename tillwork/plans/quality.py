@@ -52,7 +52,7 @@ def run_quality_checks(
     Two summaries of today's log are published with it, and the latest report and the trends become SQL views.
     """
     now = now or clock.now()
-    with publishing(spark, source, target, reads=tables_read(CHECKS)) as draft:
+    with publishing("run_quality_checks", spark, source, target, tables_read(CHECKS)) as draft:
         if draft.start_run("run_quality_checks", as_utc(now)):
             check_everything(draft, now)
     published = draft.quality_log
@@ -66,9 +66,9 @@ def run_checks(
 ) -> DataFrame:
     """Run the checks or categories named, or all, log the failures, and return a row for each check."""
     now = now or clock.now()
-    chosen = select_checks(*checks)
-    with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
-        if draft.start_run(f"run_checks {sorted(checks)}", as_utc(now)):
+    chosen, job = select_checks(*checks), f"run_checks {sorted(checks)}"
+    with publishing(job, spark, source, target, tables_read(chosen)) as draft:
+        if draft.start_run(job, as_utc(now)):
             log_failures(draft, now, chosen)
     return draft.read(RESULTS).where(_is_among(chosen))
 
@@ -201,7 +201,7 @@ def list_quality_offenders(
     """Publish the rows behind every quality failure, in one folder per check, so that they can be fixed."""
     today = today or clock.today()
     chosen = select_checks(*checks)
-    with publishing(spark, source, target, reads=tables_read(chosen)) as draft:
+    with publishing("list_quality_offenders", spark, source, target, tables_read(chosen)) as draft:
         draft.put(OFFENDERS, evaluation.offenders(Audit(draft.read, today), chosen), Layout(partition_by="check_name"))
     return draft.read(OFFENDERS)
 
@@ -217,7 +217,7 @@ def quarantine_bad_orders(
     today = today or clock.today()
     critical = [check for check in CHECKS if check.table is ORDERS and check.severity == catalog.CRITICAL]
     fails, held = F.col("failed_checks") != "", F.col("held")
-    with publishing(spark, source, target, reads=tables_read(critical)) as draft:
+    with publishing("quarantine_bad_orders", spark, source, target, tables_read(critical)) as draft:
         judged = evaluation.with_failed_checks(draft.orders, Audit(draft.read, today), critical)
         explained = judged.withColumn("failed_checks", F.array_join("failed_checks", ","))
         orders = stacked(draft.divide(ORDERS, explained, {HELD_ORDERS: fails}))

@@ -126,7 +126,7 @@ def run_revenue_reports(
 
     The orders are totalled per customer once, for all the customer reports.
     """
-    with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
+    with publishing("run_revenue_reports", spark, source, target, [CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
         activity = staged(activity_of(draft, today))
 
         def write_report(name: str) -> None:

@@ -37,7 +37,7 @@ def standardize_data(
     ``decimal(20,2)``, so that no sum of lines is lost to overflow.
     """
     now = now or clock.now()
-    with publishing(spark, source, target, reads=[CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
+    with publishing("standardize_data", spark, source, target, [CUSTOMERS, PRODUCTS, ORDERS, LINES]) as draft:
         if draft.start_run("standardize_data", as_utc(now)):
             standardize_tables(draft, now)
     return draft.read(SUMMARY)
@@ -73,7 +73,7 @@ def normalize_labels(spark: SparkSession, source: str, target: str | None = None
     Reports and rules match labels exactly, so this brings miscased and padded rows back into them.
     """
     tables = list(labels.LABEL_COLUMNS)
-    with publishing(spark, source, target, reads=tables) as draft:
+    with publishing("normalize_labels", spark, source, target, tables) as draft:
         found = stacked(labels.find_variants(draft.read(table), table) for table in tables)
         variants = draft.put(LABEL_VARIANTS, found)
         draft.put_all({table: labels.respell(draft.read(table), table, variants) for table in tables})
@@ -86,7 +86,7 @@ def consolidate_customers(spark: SparkSession, source: str, target: str | None =
     Each group keeps its lowest id. The other accounts go to ``closed_accounts`` as they were, with
     that ``master_id``. `merge_duplicate_customers` shows the same groups without changing anything.
     """
-    with publishing(spark, source, target, reads=[CUSTOMERS, ORDERS]) as draft:
+    with publishing("consolidate_customers", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
         accounts = draft.customers
         closed = draft.append(CLOSED_ACCOUNTS, accounts.join(identity.find_masters(accounts), "customer_id"))
         merged, _ = draft.put_all(

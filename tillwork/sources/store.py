@@ -38,6 +38,8 @@ logger = logging.getLogger(__name__)
 # Every append or merge adds a folder to its table. Beyond this many, they are rewritten as one.
 MAX_FOLDERS = 16
 _RUNS = "runs"
+# Names the job that made a version from another source, for as long as the store holds no other changes.
+_SOLE_JOB = "sole job"
 
 
 class MissingTableError(LookupError):
@@ -48,6 +50,10 @@ class MissingVersionError(LookupError):
     """A store has no version of the number asked for."""
 
 
+class UsedTargetError(RuntimeError):
+    """Publishing from another source would undo the changes that the target holds."""
+
+
 @dataclass
 class Snapshot:
     """One state of the shop's tables. Later jobs don't change what it reads."""
@@ -117,14 +123,24 @@ class Draft(Snapshot):
 
     The writing methods return the rows as written, so a job can go on from them without computing
     them again. Those keep any working columns, which a declared table doesn't show to its readers.
+
+    A draft of another source replaces all that the target holds. Jobs ask `require_no_loss` first.
     """
 
-    def __init__(self, base: Snapshot, target: str | None = None):
+    def __init__(self, base: Snapshot, target: str | None = None, job: str | None = None):
         self.previous = open_shop(base.spark, target or scratch_location(base.spark))
         self.in_place = self.previous.location == base.location
         version = (base if self.in_place else self.previous).version + 1
         super().__init__(base.spark, self.previous.location, version, dict(base.files), dict(base.notes))
-        self._base, self._runs = base, {}
+        self._base, self._job, self._runs = base, job, {}
+
+    def require_no_loss(self) -> None:
+        """Refuse to replace a target, unless all that it holds is an earlier run of this same job."""
+        if self.previous.version and not self.in_place and self.previous.notes.get(_SOLE_JOB) != self._job:
+            raise UsedTargetError(
+                f"{self.location} holds changes that {self._job} from {self._base.location} would undo. "
+                "Give the store as the source too, or start it afresh with load_store's option to replace it."
+            )
 
     def put(self, table: Table | str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table, which keeps its layout unless given another."""
@@ -216,6 +232,7 @@ class Draft(Snapshot):
         """Make all changes visible at once. This fails if another job has published in the meantime."""
         changed = any(self.files.get(table.name) != self._base.files.get(table.name) for table in BUSINESS_TABLES)
         self.notes[_RUNS] = self._runs if changed else self.notes.get(_RUNS, {}) | self._runs
+        self.notes[_SOLE_JOB] = None if self.in_place else self._job
         content = {"tables": {name: files.to_json() for name, files in self.files.items()}, "notes": self.notes}
         Folder(self.spark, self.location).create_text(_version_file(self.version), json.dumps(content))
         logger.info("Published version %d of %s", self.version, self.location)
@@ -257,16 +274,26 @@ def open_shop(spark: SparkSession, location: str, version: int | None = None) ->
     return shop
 
 
+def start_draft(job: str, base: Snapshot, target: str | None, replace: bool = False) -> Draft:
+    """Start a job's draft, if that loses none of the target's changes or the caller wants to ``replace`` them."""
+    draft = Draft(base, target, job)
+    if not replace:
+        draft.require_no_loss()
+    return draft
+
+
 @contextmanager
-def publishing(spark: SparkSession, source: str, target: str | None, reads: Sequence[Table]) -> Iterator[Draft]:
+def publishing(
+    job: str, spark: SparkSession, source: str, target: str | None, reads: Sequence[Table], replace: bool = False
+) -> Iterator[Draft]:
     """Give a job a draft of ``source``, and publish it to ``target`` if the job gets to the end of the block.
 
-    The tables that the job ``reads`` are verified first. A job that works in place and changes no
-    table adds no version.
+    The tables that the job ``reads`` are verified first. A target that holds other changes is refused, unless it
+    is the source or the caller wants to ``replace`` it. A job that works in place and changes no table adds no version.
     """
     shop = open_shop(spark, source)
     shop.verify(*reads)
-    draft = Draft(shop, target)
+    draft = start_draft(job, shop, target, replace)
     yield draft
     if not draft.in_place or draft.files != shop.files:
         draft.publish()
