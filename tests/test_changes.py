@@ -1,12 +1,14 @@
 """Auditing what jobs change in a store. The customer is made up."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same, rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.plans import changes, cleanup, loading, nightly, standardize
+from tillwork.session import shared_folder
 from tillwork.sources.store import MissingVersionError, open_shop
 from tillwork.sources.tables import CUSTOMERS, ORDERS
 
@@ -55,7 +57,9 @@ def test_tables_that_a_job_left_alone_are_not_read(spark, maintained):
 
 def test_the_preview_changes_nothing_and_shows_what_the_night_then_does(spark, awkward_extract, store):
     loading.load_store(spark, awkward_extract, store)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    stores = set(scratch.glob("*/versions"))
     previewed = changes.nightly_preview(spark, store)
-    assert open_shop(spark, store).version == 1
+    assert open_shop(spark, store).version == 1 and set(scratch.glob("*/versions")) == stores
     nightly.nightly_maintenance(spark, store, store)
     assert_same(changes.version_changes(spark, store), previewed)

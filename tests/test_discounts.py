@@ -1,14 +1,17 @@
 import random
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import EXTRACTED_AT, write_shop
+from tillwork.operators import replay
 from tillwork.operators.discounts import DiscountPolicy
 from tillwork.operators.replay import replay_calls
-from tillwork.plans import discounts
+from tillwork.plans import discounts, loading
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import CUSTOMERS, DISCOUNT_REQUESTS, ORDERS
 from tillwork.statements import statement
@@ -136,3 +139,32 @@ def test_a_busy_account_that_crosses_the_loyalty_threshold_both_ways(spark, tmp_
 def test_one_order_requested_until_nothing_is_left_to_take_off(spark, tmp_path):
     source = one_customer(tmp_path, None, ["99999999.99", "6000"], [0] * 5000)
     assert replayed(spark, source, fold_limit=100) == served_one_by_one(source)
+
+
+def test_a_burst_of_bonus_flips_takes_one_pass(spark, tmp_path, monkeypatch):
+    """Each discounted refund lifts what order 0 sees over the threshold by $8, and each sale takes it back."""
+    amounts = ["0.05", "4519.50", *["-100", "160"] * 8]
+    requested = [*[0] * 40, *(order_id for other in range(2, 18) for order_id in (other, 0))]
+    source = one_customer(tmp_path, "Silver", amounts, requested)
+    expected = served_one_by_one(source)
+    bonuses = [call[3] > 5000 for call in expected if call[1] == 0]
+    assert sum(earlier != later for earlier, later in pairwise(bonuses)) >= 10
+    monkeypatch.setattr(replay, "_guess", passes := Mock(wraps=replay._guess))
+    assert replayed(spark, source, fold_limit=35) == expected
+    assert passes.call_count == 1
+
+
+@pytest.mark.parametrize("jobs", permutations([discounts.apply_discounts, discounts.replay_discount_calls]))
+def test_one_request_discounts_once_across_both_jobs(spark, tmp_path, store, jobs):
+    for job, source in zip(jobs, [one_customer(tmp_path / "extract", "Gold", ["100"], [0]), store], strict=True):
+        job(spark, source, store)
+        assert open_shop(spark, store).orders.first().total_amount == 90
+
+
+def test_one_discount_rewrites_one_month_of_a_loaded_store(spark, small_extract, store):
+    loading.load_store(spark, small_extract, store)
+    order_id = open_shop(spark, store).orders_of(["2024-03"]).where("total_amount > 100").first().order_id
+    elsewhere = discounts.apply_discounts(spark, small_extract, f"{store}-plain", order_id)
+    assert_same(discounts.apply_discounts(spark, store, store, order_id), elsewhere)
+    assert_same(open_shop(spark, store).orders, open_shop(spark, f"{store}-plain").orders)
+    assert list(open_shop(spark, store).files_of(ORDERS).folders.values()) == [["2024-03"], []]

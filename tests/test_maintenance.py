@@ -174,3 +174,10 @@ def test_an_order_whose_lines_outgrow_the_declared_amount_can_still_be_reported(
     }
     standardize.standardize_data(spark, write_shop(tmp_path / "extract", content), store)
     assert reports.customer_revenue_summary(spark, store).first().avg_order_value == 270_000_000
+
+
+def test_a_cleanup_that_deletes_no_line_rewrites_none(spark, small_extract, store):
+    cleanup.cleanup_orders(spark, small_extract, store)
+    cleanup.cleanup_orders(spark, store, store, days_threshold=200)
+    first, second = (open_shop(spark, store, version) for version in (1, 2))
+    assert second.files_of(LINES) == first.files_of(LINES)

@@ -1,6 +1,10 @@
 """Dates and instants that mean the same in every session time zone."""
 
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +42,15 @@ def month_label(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """Number the calendar months consecutively, so that they can be subtracted."""
     return F.year(day) * 12 + F.month(day)
+
+
+def month_end(day: date) -> date:
+    """Return the last day of a date's month."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
+def in_months(day: str, months: Sequence[str | None]) -> Column:
+    """Tell whether a date lies in one of the ``yyyy-MM`` months, or is null for None, in a way that a scan can use."""
+    firsts = [month and date.fromisoformat(f"{month}-01") for month in months]
+    tests = (F.col(day).between(first, month_end(first)) if first else F.col(day).isNull() for first in firsts)
+    return reduce(or_, tests, F.lit(False))

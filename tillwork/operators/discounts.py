@@ -12,6 +12,15 @@ from tillwork.functions.statuses import is_delivered, is_pending
 from tillwork.operators.joins import lookup, named_in
 
 TRIAL_CAPS = (10, 15, 20, 25)
+RECEIPT_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "loyalty_tier",
+    "original_amount",
+    "discount_applied",
+    "final_amount",
+    "customer_lifetime_value",
+)
 
 
 @dataclass(frozen=True)
@@ -58,10 +67,19 @@ def adds_to_lifetime_value() -> Column:
     return holds(is_delivered() & F.col("customer_id").isNotNull())
 
 
-def customer_standing(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each ``customer_id``, stored or not, its ``loyalty_tier`` and what it has ``spent`` on delivered orders."""
-    spent = orders.where(adds_to_lifetime_value()).groupBy("customer_id").agg(total("total_amount").alias("spent"))
-    return spent.join(customers.select("customer_id", "loyalty_tier"), "customer_id", "full")
+def customer_standing(orders: DataFrame, customers: DataFrame, buyers_of: DataFrame | None = None) -> DataFrame:
+    """Give each ``customer_id``, stored or not, its ``loyalty_tier`` and what it has ``spent`` on delivered orders.
+
+    With ``buyers_of``, some of the orders, only their customers are totalled.
+    """
+    delivered, tiers = orders.where(adds_to_lifetime_value()), customers.select("customer_id", "loyalty_tier")
+    spent = total("total_amount").alias("spent")
+    if buyers_of is None:
+        return delivered.groupBy("customer_id").agg(spent).join(tiers, "customer_id", "full")
+    buyers = buyers_of.select("customer_id").distinct()
+    totals = lookup(delivered, buyers, "customer_id", "semi").groupBy("customer_id").agg(spent)
+    their_tiers = lookup(tiers, buyers, "customer_id", "semi")
+    return buyers.join(totals, "customer_id", "left").join(their_tiers, "customer_id", "left")
 
 
 def with_standing(orders: DataFrame, standing: DataFrame) -> DataFrame:
@@ -98,7 +116,22 @@ def receipts(chosen: DataFrame, standing: DataFrame, policy: DiscountPolicy = ST
     """Price the ``chosen`` orders, all against the same `customer_standing`, and give each a receipt."""
     prices = _prices(chosen, policy)
     priced = with_standing(chosen, standing).withColumns(prices)
-    return priced.select("order_id", "customer_id", "loyalty_tier", *prices, "customer_lifetime_value")
+    return priced.select(*RECEIPT_COLUMNS)
+
+
+def receipts_once(
+    chosen: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    in_force: DataFrame | None,
+    policy: DiscountPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Like `receipts`, but an order whose discount is ``in_force`` already gets that receipt again."""
+    standing = customer_standing(orders, customers, buyers_of=chosen)
+    if in_force is None:
+        return receipts(chosen, standing, policy)
+    fresh = receipts(chosen.join(in_force, "order_id", "anti"), standing, policy)
+    return fresh.unionByName(in_force.join(chosen, "order_id", "semi"))
 
 
 def requested_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:

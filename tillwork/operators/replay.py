@@ -6,11 +6,12 @@ accounts have few calls, and those are folded through in order, all accounts sid
 A busy account can't go through one task. Calls for different orders are linked by a single fact,
 whether the lifetime value earns the loyalty bonus, and that seldom changes. So all of its calls are
 priced in parallel on the guess that it doesn't, and running totals then give the true lifetime
-values. Everything before the first call that proves the guess wrong is exact, and the rest goes into
-another pass.
+values. Everything before the first call that proves the guess wrong is exact. Such calls come in bursts,
+while the account hovers around the threshold, so as many of the next calls as fit a task are folded through
+in order, however often the bonus flips among them. The rest goes into another pass.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import TOTAL, less_percent, or_zero
@@ -46,8 +47,8 @@ def replay_calls(
     fold_limit: int = FOLD_LIMIT,
 ) -> DataFrame:
     """Return, for each request that names a stored order, what it saw and what it did."""
-    requested = named_in(orders, requests, "order_id")
-    terms = with_standing(requested, customer_standing(orders, customers)).select(
+    requested = staged(named_in(orders, requests, "order_id"))
+    terms = with_standing(requested, customer_standing(orders, customers, buyers_of=requested)).select(
         "order_id",
         F.struct("customer_id", F.when(F.isnull("customer_id"), F.col("order_id")).alias("lone")).alias("account"),
         adds_to_lifetime_value().alias("counts"),
@@ -60,8 +61,9 @@ def replay_calls(
     while not (busy := staged(waiting.groupBy("account").count().where(F.col("count") > fold_limit))).isEmpty():
         served.append(_fold(lookup(waiting, busy, "account", "anti"), policy))
         guessed = materialize(_guess(staged(lookup(waiting, busy, "account", "semi")), policy))
-        served.append(guessed.where("confirmed").select("outcome.*"))
-        waiting = materialize(_unconfirmed(guessed).select(waiting.columns))
+        folded = materialize(_fold_next(materialize(_unconfirmed(guessed)), fold_limit, policy))
+        served += [calls.where("confirmed").select("outcome.*") for calls in (guessed, folded)]
+        waiting = materialize(_unconfirmed(folded).select(waiting.columns))
     amount_type = orders.schema["total_amount"].dataType
     return stacked([*served, _fold(waiting, policy)]).withColumns(
         {amount: F.col(amount).cast(amount_type) for amount in ("original_amount", "final_amount")}
@@ -69,8 +71,8 @@ def replay_calls(
 
 
 def last_calls(served: DataFrame) -> DataFrame:
-    """Reduce `replay_calls` to the percentage and the amount that each order ends up with."""
-    last = F.max_by(F.struct("discount_applied", "final_amount"), F.struct(*CALL_ORDER))
+    """Reduce `replay_calls` to each order's last call, whose percentage and amount it ends up with."""
+    last = F.max_by(F.struct(*served.drop("order_id", *CALL_ORDER).columns), F.struct(*CALL_ORDER))
     return served.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
 
 
@@ -98,8 +100,7 @@ def _change(outcome: Column) -> Column:
 
 def _fold(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:
     def serve(state: Column, call: Column) -> Column:
-        earlier = F.filter(state["served"], lambda outcome: outcome["order_id"] == call["order_id"])
-        amount = F.coalesce(F.try_element_at(earlier, F.lit(-1))["final_amount"], call["amount"])
+        amount = F.coalesce(F.try_element_at(state["served"], call["previous_turn"])["final_amount"], call["amount"])
         # Going through one-element arrays evaluates the amount and the outcome once, not at every use.
         outcomes = F.transform(F.array(amount), lambda amount: _outcome(call, amount, state["change"], policy))
         return F.transform(outcomes, lambda outcome: advanced(state, call, outcome))[0]
@@ -109,10 +110,21 @@ def _fold(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:
         return F.struct(F.array_append(state["served"], outcome).alias("served"), change.alias("change"))
 
     start = F.struct(F.array().cast(f"array<struct<{_OUTCOME}>>").alias("served"), F.lit(0).cast(TOTAL).alias("change"))
-    terms = ("order_id", "counts", "tier", "amount", "lifetime_value")
+    # Each call knows the turn of its order's last one, so the fold looks the amount up instead of searching for it.
+    linked = calls.withColumn("turn", F.row_number().over(Window.partitionBy("account").orderBy(*CALL_ORDER)))
+    same_order = Window.partitionBy("account", "order_id").orderBy("turn")
+    terms = ("order_id", "counts", "tier", "amount", "lifetime_value", "previous_turn")
     queue = F.sort_array(F.collect_list(F.struct(*CALL_ORDER, *terms)))
-    queues = calls.groupBy("account").agg(queue.alias("queue"))
-    return queues.select(F.inline(F.aggregate("queue", start, serve, lambda state: state["served"])))
+    queues = linked.withColumn("previous_turn", F.lag("turn").over(same_order)).groupBy("account")
+    outcomes = F.aggregate("queue", start, serve, lambda state: state["served"])
+    return queues.agg(queue.alias("queue")).select(F.inline(outcomes))
+
+
+def _fold_next(calls: DataFrame, count: int, policy: DiscountPolicy) -> DataFrame:
+    """Give each account's next ``count`` calls their exact ``outcome``, and mark them as ``confirmed``."""
+    is_next = F.col("turns_ahead") <= count
+    outcomes = _fold(calls.where(is_next), policy).select("request_id", F.struct("*").alias("outcome"))
+    return calls.drop("outcome").join(outcomes, "request_id", "left").withColumn("confirmed", is_next)
 
 
 def _guess(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:
@@ -129,8 +141,10 @@ def _guess(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:
     true_bonus = policy.loyalty_bonus(F.col("outcome.customer_lifetime_value"))
     surprises = guessed.where(true_bonus != policy.loyalty_bonus(F.col("lifetime_value")))
     first_surprise = surprises.groupBy("account").agg(F.min("turn").alias("surprise"))
-    confirmed = F.col("surprise").isNull() | (F.col("turn") <= F.col("surprise"))
-    return lookup(guessed, first_surprise, "account").select(*calls.columns, "outcome", confirmed.alias("confirmed"))
+    ahead = F.zeroifnull(F.col("turn") - F.col("surprise"))
+    return lookup(guessed, first_surprise, "account").select(
+        *calls.columns, "outcome", ahead.alias("turns_ahead"), (ahead <= 0).alias("confirmed")
+    )
 
 
 def _ladders(calls: DataFrame, policy: DiscountPolicy) -> DataFrame:

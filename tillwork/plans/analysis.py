@@ -1,6 +1,6 @@
 """Deeper looks at customers, products and orders than the standard reports give. None changes a table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +33,7 @@ def churn_risk_history(spark: SparkSession, source: str, today: date | None = No
     """Backfill churn risk for every past month end, and count how customers moved between the levels."""
     today = today or clock.today()
     shop = open_shop(spark, source)
-    return retention.churn_risk_history(shop.customers, shop.orders, today)
+    return retention.churn_risk_history(shop.customers, shop.orders_until(today), today)
 
 
 def churn_risk_calibration(
@@ -42,20 +42,20 @@ def churn_risk_calibration(
     """Estimate per segment how many customers at each churn level still come back, to judge the levels' limits."""
     today = today or clock.today()
     shop = open_shop(spark, source)
-    return retention.churn_risk_calibration(shop.customers, shop.orders, today, days)
+    return retention.churn_risk_calibration(shop.customers, shop.orders_until(today), today, days)
 
 
 def overdue_customers(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """List the customers who have broken their own rhythm of ordering, which fixed churn limits notice too late."""
     today = today or clock.today()
     shop = open_shop(spark, source)
-    return retention.overdue_customers(shop.customers, shop.orders, today)
+    return retention.overdue_customers(shop.customers, shop.orders_until(today), today)
 
 
 def revenue_bridge(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Explain each month's change in revenue by new, returning, growing, shrinking and lapsed customers."""
     today = today or clock.today()
-    return retention.revenue_bridge(open_shop(spark, source).orders, today)
+    return retention.revenue_bridge(open_shop(spark, source).orders_until(today), today)
 
 
 def price_volume_mix(
@@ -64,7 +64,8 @@ def price_volume_mix(
     """Explain each category's change in revenue since last year by volume, prices, discounts and products sold."""
     today = today or clock.today()
     shop = open_shop(spark, source)
-    return growth.price_volume_mix(shop.products, shop.lines, shop.orders, today, days)
+    orders = shop.orders_until(today, since=today - growth.YEAR_OF_WEEKS - timedelta(days=days))
+    return growth.price_volume_mix(shop.products, shop.lines, orders, today, days)
 
 
 def loyalty_tier_review(
@@ -73,7 +74,8 @@ def loyalty_tier_review(
     """List the customers whose loyalty tier, and so their discount, no longer fits what they spend."""
     today = today or clock.today()
     shop = open_shop(spark, source)
-    return retention.loyalty_tier_review(shop.customers, shop.orders, today, days)
+    orders = shop.orders_until(today, since=today - timedelta(days=days))
+    return retention.loyalty_tier_review(shop.customers, orders, today, days)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import clock
+from tillwork.operators import discounts
 from tillwork.operators.changes import table_changes
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
-from tillwork.operators.joins import stacked
-from tillwork.plans.nightly import nightly_maintenance
-from tillwork.session import scratch_location
+from tillwork.operators.joins import named_in, stacked
+from tillwork.plans.discounts import GRANTED
+from tillwork.plans.standardize import tidied_tables
 from tillwork.sources.store import Snapshot, open_shop
-from tillwork.sources.tables import BUSINESS_TABLES, Table
+from tillwork.sources.tables import BUSINESS_TABLES, CUSTOMERS, DISCOUNT_REQUESTS, ORDERS, Table
 
 
 def nightly_preview(
@@ -19,13 +20,19 @@ def nightly_preview(
 ) -> DataFrame:
     """List every row that `nightly_maintenance` would delete and every value that it would change.
 
-    The real job runs into a scratch store, so this shows the net effect of all its stages: an amount
-    that is first reset to its lines and then discounted appears once, with its final value.
+    This is the net effect of all its stages: an amount that is first reset to its lines and then
+    discounted appears once, with its final value. Nothing is published.
     """
     now = now or clock.now()
-    trial = scratch_location(spark)
-    nightly_maintenance(spark, source, trial, now, days_threshold)
-    return _changes(open_shop(spark, source), open_shop(spark, trial))
+    shop = open_shop(spark, source)
+    after = tidied_tables(shop, now, days_threshold)
+    if shop.has(DISCOUNT_REQUESTS):
+        orders = after[ORDERS]
+        chosen = named_in(orders, shop.read(DISCOUNT_REQUESTS), "order_id")
+        in_force = discounts.still_in_force(shop.read(GRANTED), orders) if shop.has(GRANTED) else None
+        issued = discounts.receipts_once(chosen, orders, after[CUSTOMERS], in_force)
+        after[ORDERS] = discounts.discounted_orders(orders, issued)
+    return stacked(table_changes(shop.read(table), rows, table) for table, rows in after.items())
 
 
 def version_changes(spark: SparkSession, source: str, since: int | None = None, until: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tillwork.operators import cleanup, customers
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans.reports import CUSTOMER_SUMMARY, activity_of
 from tillwork.session import concurrently, staged
+from tillwork.sources.layout import Layout
 from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS
 
@@ -19,11 +20,16 @@ SUMMARY = "cleanup_summary"
 REFRESHED_CUSTOMERS = "customer_revenue_refreshed"
 
 
-def clean(draft: Draft, now: datetime, days_threshold: int) -> None:
-    """Clean the draft's orders and lines, archive the deleted orders with their reasons, and add a summary."""
-    judged = cleanup.judge_orders(draft.orders, draft.lines, day_of(now), days_threshold).drop("lines_total")
-    remaining, deleted = draft.divide(ORDERS, judged, {DELETED_ORDERS: cleanup.is_deleted()})
-    lines_left = draft.put(LINES, cleanup.remaining_lines(draft.lines, deleted))
+def clean(draft: Draft, now: datetime, days_threshold: int, order_layout: Layout | None = None) -> None:
+    """Clean the draft's orders and lines, archive the deleted orders with their reasons, and add a summary.
+
+    The lines keep their files if none is deleted, and the orders keep their layout unless given another.
+    """
+    lines_left = draft.lines
+    judged = cleanup.judge_orders(draft.orders, lines_left, day_of(now), days_threshold).drop("lines_total")
+    remaining, deleted = draft.divide(ORDERS, judged, {DELETED_ORDERS: cleanup.is_deleted()}, layout=order_layout)
+    if not deleted.where(F.col("line_count") > 0).isEmpty():
+        lines_left = draft.put(LINES, cleanup.remaining_lines(lines_left, deleted))
     draft.put(SUMMARY, cleanup.summary(remaining.unionByName(deleted), lines_left, now, days_threshold))
 
 

@@ -1,44 +1,58 @@
-"""Quoting, costing and applying the tiered discounts."""
+"""Quoting, costing and applying the tiered discounts.
+
+The two jobs that apply them share two records, published with the orders: the requests that have been
+served, and the discounts in force. So a request takes effect once, whichever job comes across it first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.dates import month_label
 from tillwork.operators import discounts, replay
-from tillwork.operators.discounts import STANDARD_POLICY, DiscountPolicy
-from tillwork.operators.joins import named_in
+from tillwork.operators.discounts import RECEIPT_COLUMNS, STANDARD_POLICY, DiscountPolicy
+from tillwork.operators.joins import lookup, named_in
 from tillwork.plans.intake import unhandled
+from tillwork.session import concurrently, staged
+from tillwork.sources.layout import ORDER_MONTH
 from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, DISCOUNT_REQUESTS, ORDERS
 
-# Every discount that is in force, and among them those that the last run was asked for.
+# Each order's latest discount, and among them those that the last run was asked for.
 GRANTED = "discounts_granted"
 RECEIPTS = "discount_receipts"
+SERVED_REQUESTS = "discount_requests_served"
 SERVED_CALLS = "discount_calls"
+# If discounts touch more months than this, all orders are rewritten instead of those months' folders.
+FEW_MONTHS = 12
 
 
-def discount(draft: Draft, order_ids: int | DataFrame | None = None, policy: DiscountPolicy = STANDARD_POLICY) -> None:
+def discount(draft: Draft, order_ids: int | DataFrame, policy: DiscountPolicy = STANDARD_POLICY) -> None:
     """Discount the named orders of the draft once, and keep their receipts.
 
-    The record of granted discounts is published with the orders. An order on it is passed over and
-    gets its earlier receipt again.
+    An order whose discount is in force is passed over and gets its earlier receipt again.
     """
-    orders = draft.orders
-    standing = discounts.customer_standing(orders, draft.customers)
+    orders, customers = draft.orders, draft.customers
     if isinstance(order_ids, int):
-        chosen = orders.where(F.col("order_id") == order_ids)
+        chosen = staged(orders.where(F.col("order_id") == order_ids))
+        # As a literal, the one customer reaches the scans, which then skip all other customers' files.
+        is_buyer = F.col("customer_id").isin([order.customer_id for order in chosen.take(1)])
+        orders, customers = orders.where(is_buyer), customers.where(is_buyer)
     else:
-        named = draft.read(DISCOUNT_REQUESTS) if order_ids is None else order_ids
-        chosen = named_in(orders, named, "order_id")
+        chosen = staged(named_in(orders, order_ids, "order_id"))
 
+    in_force = discounts.still_in_force(draft.read(GRANTED), chosen) if draft.has(GRANTED) else None
+    issued = draft.put(RECEIPTS, discounts.receipts_once(chosen, orders, customers, in_force, policy))
     if draft.has(GRANTED):
-        earlier = draft.put(GRANTED, discounts.still_in_force(draft.read(GRANTED), orders))
-        fresh = discounts.receipts(chosen.join(earlier, "order_id", "anti"), standing, policy)
-        issued = draft.put(RECEIPTS, fresh.unionByName(earlier.join(chosen, "order_id", "semi")))
-        draft.put(GRANTED, earlier.join(issued, "order_id", "anti").unionByName(issued))
+        draft.merge(GRANTED, issued, ["order_id"])
     else:
-        issued = draft.put(RECEIPTS, discounts.receipts(chosen, standing, policy))
         draft.link(GRANTED, draft.files_of(RECEIPTS))
-    draft.put(ORDERS, discounts.discounted_orders(orders, issued))
+    _write_into_orders(draft, issued)
+
+
+def discount_requested(draft: Draft, policy: DiscountPolicy = STANDARD_POLICY) -> None:
+    """Discount the orders that the feed of requests names, and record those requests as served."""
+    requests = draft.read(DISCOUNT_REQUESTS)
+    concurrently(draft.spark, lambda: discount(draft, requests, policy), lambda: _take_requests(draft))
 
 
 def apply_discounts(
@@ -54,8 +68,12 @@ def apply_discounts(
     discount requests. All orders are priced against the unchanged input. Unknown ids give nothing.
     """
     reads = [ORDERS, CUSTOMERS, DISCOUNT_REQUESTS] if order_ids is None else [ORDERS, CUSTOMERS]
-    with publishing("apply_discounts", spark, source, target, reads) as draft:
-        discount(draft, order_ids, policy)
+    job = f"apply_discounts to order {order_ids}" if isinstance(order_ids, int) else "apply_discounts"
+    with publishing(job, spark, source, target, reads) as draft:
+        if order_ids is None:
+            discount_requested(draft, policy)
+        else:
+            discount(draft, order_ids, policy)
     return discounts.printed(draft.read(RECEIPTS))
 
 
@@ -67,9 +85,12 @@ def replay_discount_calls(
     Repeated requests compound, and each call lowers the lifetime value that later ones see.
     """
     with publishing("replay_discount_calls", spark, source, target, [DISCOUNT_REQUESTS, ORDERS, CUSTOMERS]) as draft:
-        requests = unhandled(draft, DISCOUNT_REQUESTS, SERVED_CALLS)
-        served = draft.append(SERVED_CALLS, replay.replay_calls(requests, draft.orders, draft.customers, policy))
-        draft.put(ORDERS, discounts.discounted_orders(draft.orders, replay.last_calls(served)))
+        orders, customers = draft.orders, draft.customers
+        served = draft.append(SERVED_CALLS, replay.replay_calls(_take_requests(draft), orders, customers, policy))
+        last = replay.last_calls(served).join(orders.select("order_id", "customer_id"), "order_id")
+        issued = staged(lookup(last, customers, "customer_id").select(*RECEIPT_COLUMNS))
+        draft.merge(GRANTED, issued, ["order_id"])
+        _write_into_orders(draft, issued)
     return draft.read(SERVED_CALLS).drop("sent_at")
 
 
@@ -83,3 +104,20 @@ def discount_policy_cost(spark: SparkSession, source: str, policy: DiscountPolic
     """Show per loyalty tier what discounting all pending orders would cost, under the cap and tighter ones."""
     shop = open_shop(spark, source)
     return discounts.policy_cost(shop.orders, shop.customers, policy=policy)
+
+
+def _take_requests(draft: Draft) -> DataFrame:
+    """Record the feed's new requests as served, and return them."""
+    return draft.append(SERVED_REQUESTS, unhandled(draft, DISCOUNT_REQUESTS, SERVED_REQUESTS))
+
+
+def _write_into_orders(draft: Draft, issued: DataFrame) -> None:
+    """Give the orders their receipts' amounts. In a loaded store, months without a receipt keep their files."""
+    month = month_label("order_date").alias(ORDER_MONTH)
+    if draft.has_order_months:
+        touched = draft.orders.join(issued, "order_id", "semi").select(month).distinct()
+        if len(months := [row[0] for row in touched.take(FEW_MONTHS + 1)]) <= FEW_MONTHS:
+            discounted = discounts.discounted_orders(draft.read(ORDERS, months), issued)
+            draft.replace_partitions(ORDERS, discounted.select("*", month), months)
+            return
+    draft.put(ORDERS, discounts.discounted_orders(draft.orders, issued))

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import clock
+from tillwork.functions.dates import in_months
+from tillwork.functions.logic import holds
 from tillwork.functions.money import dollars, total
 from tillwork.operators import constraints, customers, pricing, sales
+from tillwork.operators.joins import lookup
 from tillwork.quality import log
 from tillwork.session import concurrently
 from tillwork.sources import synthetic
@@ -87,8 +90,10 @@ def write_order_line_facts(
     table are written anew.
     """
     with publishing("write_order_line_facts", spark, source, target, [LINES, ORDERS, CUSTOMERS, PRODUCTS]) as draft:
-        facts = sales.order_line_facts(draft.lines, draft.orders, draft.customers, draft.products)
+        lines, orders = _of_months(draft, months) if months else (draft.lines, draft.orders)
+        facts = sales.order_line_facts(lines, orders, draft.customers, draft.products)
         if months:
+            draft.link(LINE_FACTS, draft.previous.files_of(LINE_FACTS))
             draft.replace_partitions(LINE_FACTS, facts, months)
         else:
             draft.put(LINE_FACTS, facts, FACTS_LAYOUT)
@@ -132,6 +137,15 @@ def generate_order_items(spark: SparkSession, source: str, seed: int = 0) -> Dat
     return synthetic.generate_lines(shop.orders, shop.products, seed)
 
 
+def _of_months(shop: Snapshot, months: Sequence[str | None]) -> tuple[DataFrame, DataFrame]:
+    """Return the lines and orders of some months. The undated lines include those without a stored order."""
+    orders = shop.orders_of(months)
+    if None not in months:
+        return lookup(shop.lines, orders.select("order_id"), "order_id", "semi"), orders
+    others = shop.orders.where(~holds(in_months("order_date", months)))
+    return lookup(shop.lines, others.select("order_id"), "order_id", "anti"), orders
+
+
 def _load(draft: Draft, table: Table) -> None:
     rows = draft.read(table)
     written, expected = draft.put(table, rows, LOOKUP_LAYOUTS.get(table)).count(), rows.count()

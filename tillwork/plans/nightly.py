@@ -13,8 +13,9 @@ from tillwork.clock import as_utc
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
 from tillwork.plans import cleanup, discounts, pricing, quality, standardize
 from tillwork.sources.files import Folder
+from tillwork.sources.layout import PLAIN
 from tillwork.sources.store import Draft, open_shop, publishing
-from tillwork.sources.tables import BUSINESS_TABLES, DISCOUNT_REQUESTS, STORED_TABLES
+from tillwork.sources.tables import BUSINESS_TABLES, DISCOUNT_REQUESTS, ORDERS, STORED_TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -31,19 +32,21 @@ def nightly_maintenance(
     """Clean up, standardize, discount, flag stale prices and check quality, and return the published orders.
 
     Each stage works on the tables that the one before left, and adds its own summary, receipts or
-    report to them. After a stop, call it again with the same arguments: it goes on from the first
+    report to them. After a stop, call it again with the same ``now`` and threshold: it goes on from the first
     unfinished stage. Readers of the target see nothing until the last stage is done.
     """
     now = now or clock.now()
-    stages = {
-        "cleanup_orders": partial(cleanup.clean, now=now, days_threshold=days_threshold),
-        "standardize_data": partial(standardize.standardize_tables, now=now),
-        "apply_discounts": _discount_requested_orders,
-        "detect_stale_pricing": partial(pricing.report_stale_prices, now=now),
-        "run_quality_checks": partial(quality.check_everything, now=now),
-    }
     settings = f"{as_utc(now)} {days_threshold}"
     with publishing("nightly_maintenance", spark, source, target, BUSINESS_TABLES) as draft:
+        # Standardizing rewrites all orders anyway, so cleanup leaves their sorting to it.
+        layout = draft.files_of(ORDERS).layout
+        stages = {
+            "cleanup_orders": partial(cleanup.clean, now=now, days_threshold=days_threshold, order_layout=PLAIN),
+            "standardize_data": partial(standardize.standardize_tables, now=now, order_layout=layout),
+            "apply_discounts": _discount_requested_orders,
+            "detect_stale_pricing": partial(pricing.report_stale_prices, now=now),
+            "run_quality_checks": partial(quality.check_everything, now=now),
+        }
         if draft.start_run("nightly_maintenance", settings):
             run_stages(draft, stages, settings)
     return draft.orders
@@ -78,5 +81,4 @@ def run_stages(draft: Draft, stages: Mapping[str, Callable[[Draft], None]], sett
 def _discount_requested_orders(draft: Draft) -> None:
     """A night on which no requests were delivered has nothing to discount, and goes on."""
     if draft.has(DISCOUNT_REQUESTS):
-        draft.verify(DISCOUNT_REQUESTS)
-        discounts.discount(draft)
+        discounts.discount_requested(draft)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwork import clock
 from tillwork.clock import as_utc, day_of
-from tillwork.operators import cleanup, standardize
+from tillwork.operators import cleanup
 from tillwork.operators.joins import lookup, stacked
+from tillwork.plans.standardize import tidied_tables
 from tillwork.quality import catalog, drift, evaluation, log
 from tillwork.quality.catalog import CHECKS, Check, select_checks, tables_read
 from tillwork.quality.profile import profile
@@ -17,7 +18,7 @@ from tillwork.quality.rules import Audit
 from tillwork.session import staged
 from tillwork.sources.layout import Layout
 from tillwork.sources.store import Draft, open_shop, publishing
-from tillwork.sources.tables import BUSINESS_TABLES, CUSTOMERS, LINES, ORDERS, PRODUCTS, QUALITY_LOG
+from tillwork.sources.tables import BUSINESS_TABLES, LINES, ORDERS, QUALITY_LOG
 
 RESULTS = "quality_results"
 RUN_SUMMARY = "quality_run_summary"
@@ -180,17 +181,9 @@ def quality_before_after(
     """Measure, check by check, how many issues cleanup and standardization would remove or bring to light."""
     now = now or clock.now()
     shop, today = open_shop(spark, source), day_of(now)
-    # A remaining order keeps all of its lines, so the totals from before cleanup serve to reconcile it.
-    judged = cleanup.judge_orders(shop.orders, shop.lines, today, days_threshold)
-    orders = staged(standardize.apply_steps(judged, standardize.order_steps()).select(*ORDERS.columns, "action"))
-    lines = cleanup.remaining_lines(shop.lines, orders.where(cleanup.is_deleted()))
-    tidied = {
-        CUSTOMERS: standardize.standardize_customers(shop.customers),
-        PRODUCTS: standardize.standardize_products(shop.products, now),
-        ORDERS: orders.where(~cleanup.is_deleted()),
-        # The checks go over the lines several times, but use only these columns.
-        LINES: staged(lines.select("order_id", "product_id", "quantity")),
-    }
+    tidied = tidied_tables(shop, now, days_threshold)
+    # The checks go over the lines twice, but use only these columns.
+    tidied[LINES] = staged(tidied[LINES].select("order_id", "product_id", "quantity"))
     before, after = (evaluation.evaluate(Audit(read, today)) for read in (shop.read, tidied.get))
     return evaluation.compare(before, after)
 

@@ -1,33 +1,54 @@
 """Standardizing customers, products and order totals, together or one table at a time."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import clock
-from tillwork.clock import as_utc
-from tillwork.operators import identity, labels, standardize
+from tillwork.clock import as_utc, day_of
+from tillwork.operators import cleanup, identity, labels, standardize
 from tillwork.operators.joins import stacked
-from tillwork.sources.store import Draft, open_shop, publishing
-from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from tillwork.session import concurrently, staged
+from tillwork.sources.layout import Layout
+from tillwork.sources.store import Draft, Snapshot, open_shop, publishing
+from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 
 SUMMARY = "standardization_summary"
 LABEL_VARIANTS = "label_variants"
 CLOSED_ACCOUNTS = "closed_accounts"
 
 
-def standardize_tables(draft: Draft, now: datetime) -> None:
+def standardize_tables(draft: Draft, now: datetime, order_layout: Layout | None = None) -> None:
     """Standardize the draft's customers, products and orders, and keep the counts of changes beside them."""
     standardized = {
         CUSTOMERS: standardize.standardize_customers(draft.customers),
         PRODUCTS: standardize.standardize_products(draft.products, now),
         ORDERS: standardize.reconcile_order_totals(draft.orders, draft.lines),
     }
-    written = draft.put_all({table: rows.select(*table.columns, "changed_by") for table, rows in standardized.items()})
+
+    def write(table: Table) -> DataFrame:
+        rows = standardized[table].select(*table.columns, "changed_by")
+        return draft.put(table, rows, order_layout if table is ORDERS else None)
+
+    written = concurrently(draft.spark, *(partial(write, table) for table in standardized))
     draft.put(SUMMARY, standardize.summary(written, now))
 
 
+def tidied_tables(shop: Snapshot, now: datetime, days_threshold: int) -> dict[Table, DataFrame]:
+    """Return the four tables as cleanup and then standardization would leave them, without publishing any."""
+    # A remaining order keeps all of its lines, so the totals from before cleanup serve to reconcile it.
+    judged = cleanup.judge_orders(shop.orders, shop.lines, day_of(now), days_threshold)
+    orders = staged(standardize.apply_steps(judged, standardize.order_steps()).select(*ORDERS.columns, "action"))
+    return {
+        CUSTOMERS: standardize.standardize_customers(shop.customers),
+        PRODUCTS: standardize.standardize_products(shop.products, now),
+        ORDERS: orders.where(~cleanup.is_deleted()),
+        LINES: cleanup.remaining_lines(shop.lines, orders.where(cleanup.is_deleted())),
+    }
+
+
 def standardize_data(
     spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:

@@ -18,19 +18,21 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwork.functions.dates import in_months
 from tillwork.functions.logic import among
 from tillwork.session import concurrently, scratch_location
 from tillwork.sources import tables
 from tillwork.sources.files import Folder
-from tillwork.sources.layout import PLAIN, Layout, write_clustered
+from tillwork.sources.layout import ORDER_MONTH, PLAIN, Layout, write_clustered
 from tillwork.sources.schemas import verify_delivery
-from tillwork.sources.table_files import REMOVED, TableFiles
+from tillwork.sources.table_files import REMOVED, Partitions, TableFiles
 from tillwork.sources.tables import BUSINESS_TABLES, Table
 
 logger = logging.getLogger(__name__)
@@ -76,7 +78,7 @@ class Snapshot:
             raise MissingTableError(f"{self.location} has no table {_name(table)}")
         return self.files[_name(table)]
 
-    def read(self, table: Table | str, partitions: Sequence[str | None] | None = None) -> DataFrame:
+    def read(self, table: Table | str, partitions: Partitions | None = None) -> DataFrame:
         """Read a table, or only some of its ``partitions``. Files that came from outside are verified first."""
         self._verify(table)
         return self.files_of(table).read(self.spark, partitions)
@@ -102,6 +104,24 @@ class Snapshot:
     def orders(self) -> DataFrame:
         return self.read(tables.ORDERS)
 
+    @property
+    def has_order_months(self) -> bool:
+        """Whether each month of orders has a folder of its own."""
+        return self.files_of(tables.ORDERS).layout.partition_by == ORDER_MONTH
+
+    def orders_until(self, last: date, since: date | None = None) -> DataFrame:
+        """Read the orders dated up to ``last``, and from ``since`` if given. Other months' folders aren't opened."""
+        dated, months = F.col("order_date") <= last, F.col(ORDER_MONTH) <= last.isoformat()[:7]
+        if since:
+            dated &= F.col("order_date") >= since
+            months &= F.col(ORDER_MONTH) >= since.isoformat()[:7]
+        return self.read(tables.ORDERS, months if self.has_order_months else None).where(dated)
+
+    def orders_of(self, months: Sequence[str | None]) -> DataFrame:
+        """Read the orders of some ``yyyy-MM`` months, where None stands for the undated ones."""
+        candidates = self.read(tables.ORDERS, months if self.has_order_months else None)
+        return candidates.where(in_months("order_date", months))
+
     @property
     def lines(self) -> DataFrame:
         return self.read(tables.LINES)
@@ -153,14 +173,19 @@ class Draft(Snapshot):
         return concurrently(self.spark, *(partial(self.put, table, rows) for table, rows in results.items()))
 
     def divide(
-        self, table: Table, rows: DataFrame, set_aside: Mapping[str, Column], drop: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        set_aside: Mapping[str, Column],
+        drop: Sequence[str] = (),
+        layout: Layout | None = None,
     ) -> list[DataFrame]:
         """Replace a table, but append each row that meets a condition of ``set_aside`` to the table so named.
 
         One pass writes them all, without the columns to ``drop``, which only the conditions need. The
         result holds the rows kept, and then those set aside under each condition.
         """
-        layout, numbers = self._layout_of(table), range(len(set_aside) + 1)
+        layout, numbers = layout or self._layout_of(table), range(len(set_aside) + 1)
         part = F.coalesce(*map(F.when, set_aside.values(), numbers[1:]), F.lit(0))
         folder = Folder(self.spark, self._new_folder(table))
         write_clustered(rows.withColumn("part", part).drop(*drop), folder.uri, layout, divide_by="part")
@@ -207,11 +232,13 @@ class Draft(Snapshot):
             self.put(table, self.read(table))
 
     def replace_partitions(self, table: Table | str, rows: DataFrame, partitions: Sequence[str | None]) -> None:
-        """Take those partitions of the target's table from ``rows``. The others keep their files."""
-        stored = self.previous.files_of(table)
+        """Take those partitions of a table from ``rows``. The others keep their files, until the folders pile up."""
+        stored = self.files_of(table)
         kept = {folder: list(dict.fromkeys([*replaced, *partitions])) for folder, replaced in stored.folders.items()}
         written = self._write(table, rows.where(among(F.col(stored.layout.partition_by), partitions)), stored.layout)
         self.link(table, replace(stored, folders=kept | written.folders))
+        if len(kept) >= MAX_FOLDERS:
+            self.put(table, self.read(table))
 
     def link(self, table: Table | str, files: TableFiles) -> None:
         """Let a table consist of files that exist already."""

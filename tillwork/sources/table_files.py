@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -14,6 +14,9 @@ from tillwork.sources.layout import PLAIN, Layout
 # In a folder of changes, this column marks the keys that were removed.
 REMOVED = "_removed"
 
+# Some partitions of a table: their values, with None for the one of nulls, or a condition on the partition column.
+type Partitions = Sequence[str | None] | Column
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -35,8 +38,8 @@ class TableFiles:
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "layout": vars(self.layout)}
 
-    def read(self, spark: SparkSession, partitions: Sequence[str | None] | None = None) -> DataFrame:
-        """Read the present rows, or only those of some ``partitions``, where None is the one for nulls."""
+    def read(self, spark: SparkSession, partitions: Partitions | None = None) -> DataFrame:
+        """Read the present rows, or only those of some ``partitions``."""
         if partitions is not None and not self.layout.partition_by:
             raise ValueError("The table is not partitioned")
         if self.merge_key:
@@ -45,7 +48,7 @@ class TableFiles:
             return spark.read.schema(self.schema).parquet()
         return stacked(self._read_folder(spark, folder, partitions) for folder in self.folders)
 
-    def _read_folder(self, spark: SparkSession, folder: str, partitions: Sequence[str | None] | None) -> DataFrame:
+    def _read_folder(self, spark: SparkSession, folder: str, partitions: Partitions | None) -> DataFrame:
         schema, partition = StructType(list(self.schema)), self.layout.partition_by
         if partition and partition not in schema.names:
             schema.add(partition, StringType())
@@ -53,7 +56,7 @@ class TableFiles:
         if replaced := self.folders[folder]:
             rows = rows.where(~holds(among(F.col(partition), replaced)))
         if partitions is not None:
-            rows = rows.where(among(F.col(partition), partitions))
+            rows = rows.where(partitions if isinstance(partitions, Column) else among(F.col(partition), partitions))
         return rows.select(self.schema.names)
 
     def _read_merged(self, spark: SparkSession) -> DataFrame:
