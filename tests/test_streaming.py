@@ -60,7 +60,6 @@ def rough_run(spark, tmp_path, store, monkeypatch):
     ("job", "streamed"),
     [
         (revenue.stream_customer_revenue, [ORDERS]),
-        (revenue.stream_monthly_revenue, [ORDERS]),
         (orders.stream_dedupe_orders, [ORDERS]),
         (orders.stream_order_reconciliation, [ORDERS, LINES]),
         (catalog.stream_zero_stock_demand, [NEW_LINES]),
@@ -71,6 +70,16 @@ def test_the_final_table_does_not_depend_on_the_run(rough_run, awkward_extract,
     assert_same(rough_run(job, *streamed), stated(awkward_extract, job.__name__))
 
 
+def test_monthly_revenue_remembers_one_row_per_month_and_customer(spark, rough_run, awkward_extract, store):
+    assert_same(rough_run(revenue.stream_monthly_revenue, ORDERS), stated(awkward_extract, "stream_monthly_revenue"))
+    buyers = """
+        SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS month FROM shop_orders
+        WHERE order_status = 'Delivered' AND customer_id IS NOT NULL
+    """
+    assert_same(open_shop(spark, store).read(revenue.MONTHLY_BUYERS), query(awkward_extract, buyers))
+    assert not (Path(store) / "checkpoints/monthly_revenue/state").exists()
+
+
 def test_discount_requests_are_served_or_quarantined_once(spark, rough_run, awkward_extract, store):
     receipts = rough_run(orders.stream_discount_requests, DISCOUNT_REQUESTS)
     assert_same(receipts, stated(awkward_extract, "stream_discount_requests"))

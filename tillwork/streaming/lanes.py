@@ -1,6 +1,6 @@
 """Spreading hot keys in a stream that keeps state, where adaptive execution is off and can't do it.
 
-A row's *lane* is the input partition that it came in. Shuffling by key and lane sends one key's
+A row's *lane* follows from the input partition that it came in. Shuffling by key and lane sends one key's
 rows to many tasks. Which lane a row takes never changes a result.
 """
 
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tillwork.session import staged
 
-# The most ids that are broadcast. More are joined through a shuffle, once for each of these lanes.
+# The most ids that are broadcast. More are joined through a shuffle, once for each lane.
 BROADCAST_IDS = 1_000_000
-JOIN_LANES = 64
+LANES = 64
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on one row per key, however late the others come. A flood of copies is thinned lane by lane first."""
-    thinned = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([*key, "_lane"])
+    thinned = stream.withColumn("_lane", F.spark_partition_id() % LANES).dropDuplicates([*key, "_lane"])
     return thinned.drop("_lane").dropDuplicates(list(key))
 
 
@@ -27,6 +27,6 @@ def matching(stream: DataFrame, ids: DataFrame) -> DataFrame:
     (key,), ids = ids.columns, staged(ids)
     if ids.count() <= BROADCAST_IDS:
         return stream.join(F.broadcast(ids), key)
-    in_every_lane = ids.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(JOIN_LANES - 1))))
-    spread = stream.withColumn("_lane", F.spark_partition_id() % JOIN_LANES)
+    in_every_lane = ids.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    spread = stream.withColumn("_lane", F.spark_partition_id() % LANES)
     return spread.join(in_every_lane.hint("merge"), [key, "_lane"]).drop("_lane")

@@ -1,23 +1,27 @@
 """Revenue reports that follow the orders as they arrive."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import clock
-from tillwork.functions.dates import days_since, month_label, month_start
-from tillwork.functions.money import MONEY, mean, total
+from tillwork.functions.dates import days_since, month_label
+from tillwork.functions.money import MONEY, quotient, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.operators.customers import churn_level, order_totals
+from tillwork.sources.layout import Layout
 from tillwork.sources.store import Draft
 from tillwork.sources.tables import ORDERS
-from tillwork.streaming.lanes import first_arrivals
 from tillwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
 CUSTOMER_REVENUE = "live_customer_revenue"
 LATEST_TOTALS = "live_customer_latest_totals"
 MONTHLY_REVENUE = "live_monthly_revenue"
+MONTHLY_BUYERS = "live_monthly_buyers"
+LATEST_BUYERS = "live_monthly_latest_buyers"
+MONTHLY_COUNTS = ("total_orders", "priced_orders", "unique_customers")
 
 
 def stream_customer_revenue(
@@ -47,23 +51,40 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the monthly revenue report current as orders arrive, correcting old months for late orders.
 
-    A stream can't count distinct values, and a set of customers per month would grow without limit.
-    So each customer's first order of a month is passed on a second time, as a *debut*, and the
-    debuts are counted.
+    A stream can't count distinct values, so the store keeps one row per month and customer, in a folder per
+    month. A batch is totalled per month and customer first, and is added to the report together with the
+    buyers that are new. The stream itself has no state.
     """
     job = StreamJob("monthly_revenue", spark, source, target, pace)
-    orders = job.arrivals(ORDERS).where(is_delivered()).withColumn("month", month_start("order_date"))
-    debuts = first_arrivals(orders.select("month", F.col("customer_id").alias("debut")), ["month", "debut"])
-    months = (
-        orders.select("month", "order_id", "total_amount")
-        .unionByName(debuts, allowMissingColumns=True)
-        .groupBy("month")
-        .agg(
-            F.count("order_id").alias("total_orders"),
-            F.count("debut").alias("unique_customers"),
+
+    def add(draft: Draft, orders: DataFrame) -> None:
+        per_buyer = orders.groupBy(month_label("order_date").alias("month"), "customer_id").agg(
+            F.count("*").alias("total_orders"),
+            F.count("total_amount").alias("priced_orders"),
             total("total_amount").alias("total_revenue"),
-            mean("total_amount", MONEY).alias("avg_order_value"),
         )
-        .withColumn("month", month_label("month"))
-    )
-    return job.run(months, "complete", lambda draft, report: draft.put(MONTHLY_REVENUE, report)).read(MONTHLY_REVENUE)
+        batch = draft.put(LATEST_BUYERS, per_buyer)
+        parts = [batch, _record_new_buyers(draft, batch).withColumn("unique_customers", F.lit(1))]
+        if draft.has(MONTHLY_REVENUE):
+            parts.append(draft.read(MONTHLY_REVENUE))
+        counts = (F.zeroifnull(F.sum(name)).alias(name) for name in MONTHLY_COUNTS)
+        months = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("month")
+        average = quotient(total("total_revenue"), F.sum("priced_orders"), MONEY).alias("avg_order_value")
+        draft.put(MONTHLY_REVENUE, months.agg(*counts, total("total_revenue").alias("total_revenue"), average))
+
+    published = job.run(job.arrivals(ORDERS).where(is_delivered()), "append", add)
+    return published.read(MONTHLY_REVENUE).drop("priced_orders")
+
+
+def _record_new_buyers(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Add and return the batch's buyers that their month doesn't have yet. Only the batch's months are read."""
+    buyers = batch.where(F.col("customer_id").isNotNull()).select("customer_id", "month")
+    if not draft.has(MONTHLY_BUYERS):
+        return draft.put(MONTHLY_BUYERS, buyers, Layout(partition_by="month", sort_by=["customer_id"]))
+    month = F.col("month")
+    months = [row.month for row in buyers.select(month).distinct().collect()]
+    known = draft.read(MONTHLY_BUYERS, month.isin(months) | month.isNull())
+    buyer = F.struct("customer_id", "month").alias("buyer")
+    # The known buyers are cut down by the batch first, so that a small batch doesn't shuffle them.
+    returning = known.select(buyer).join(buyers.select(buyer), "buyer", "semi")
+    return draft.append(MONTHLY_BUYERS, buyers.select(buyer).join(returning, "buyer", "anti").select("buyer.*"))
