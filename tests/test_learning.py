@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import days_ago, write_shop
-from tillwork.learning import anomalies, categories, customers, demand, recommend
+from tillwork.learning import anomalies, categories, customers, demand, linear, prices, recommend
 from tillwork.plans import predictions
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
@@ -275,11 +275,15 @@ def test_prices_follow_a_planted_elasticity(spark, tmp_path):
             line = {"order_item_id": number * 1000 + age, "order_id": age, "product_id": number, "quantity": units}
             content[LINES].append(line)
 
-    found = predictions.suggest_new_prices(spark, write_shop(tmp_path, content)).toPandas().set_index("product_id")
+    source = write_shop(tmp_path, content)
+    found = predictions.suggest_new_prices(spark, source, max_step=0.07).toPandas().set_index("product_id")
     assert found.groupby("category").elasticity.mean().to_dict() == pytest.approx({"Toys": -3, "Tools": -0.5}, abs=0.1)
     assert list(found.advice[[0, 2, 38, 39]]) == ["no usable cost", "raise", "lower", "raise"]
     assert float(found.suggested_price[2]) == pytest.approx(96, abs=1)
-    assert list(found.suggested_price[[0, 38, 39]]) == [None, Decimal("98.10"), Decimal("119.90")]
+    assert list(found.suggested_price[[0, 38, 39]]) == [None, Decimal("101.37"), Decimal("116.63")]
+    # Product 12 is at its best price already, and the price of product 25 has only ever moved by 2%.
+    assert found.advice[12] == "keep" and float(found.suggested_price[25]) == pytest.approx(104, abs=0.1)
+    assert list(found.limited_by[[2, 25, 39]]) == [None, "evidence", "max_step"]
 
 
 def test_a_busy_season_is_not_taken_for_a_response_to_price(spark, tmp_path, store):
@@ -293,7 +297,7 @@ def test_a_busy_season_is_not_taken_for_a_response_to_price(spark, tmp_path, sto
         LINES: [{"order_item_id": age, "order_id": age, "product_id": 1, "quantity": 2} for age in ages],
     }
     predictions.suggest_new_prices(spark, write_shop(tmp_path / "extract", content), store)
-    assert rows_of(open_shop(spark, store).read("price_elasticities")) == [(None, 1, 0, None)]
+    assert rows_of(open_shop(spark, store).read("price_elasticities")) == [(None, 1, 0, prices.LONE_PRODUCT_ERROR)]
 
 
 def test_suggestions_for_an_extract_cover_the_cost_and_promise_a_gain(spark, extract, store):
@@ -317,3 +321,57 @@ def test_the_anomaly_report_accounts_for_every_suspect_and_every_outlier(spark,
     checks = query(extract, statement("check_data_anomalies")).to_pandas().set_index("check_name")
     assert counts.model_only + counts.both == suspects
     assert counts.rule_only + counts.both == checks.issues_found["Anomalous Order Values"]
+
+
+def test_products_that_sell_in_bulk_are_forecast_and_priced_at_their_true_level(spark, tmp_path):
+    """Of 1,000 products, 50 sell one or two lots of 120 a month. One of the others has a mistyped quantity."""
+    rng, months = random.Random(7), [days_ago(15 + round(30.4 * age)) for age in range(18)]
+    sales = [(age, number, 120) for age in range(18) for number in range(50) for _ in range(rng.randint(1, 2))]
+    sales += [(age, number, rng.randint(0, 3)) for age in range(18) for number in range(50, 1000)] + [(2, 999, 4006)]
+    product = {"product_name": "Rake", "unit_price": Decimal(10), "cost": Decimal(6)}
+    content = {
+        PRODUCTS: [product | {"product_id": number} for number in range(1000)],
+        ORDERS: [{"order_id": age, "order_date": day, "order_status": "Delivered"} for age, day in enumerate(months)],
+        LINES: [dict(zip(LINES.columns, (number, *sale), strict=False)) for number, sale in enumerate(sales)],
+    }
+    source = write_shop(tmp_path, content)
+
+    found = predictions.forecast_product_demand(spark, source).toPandas().set_index("product_id").sort_index()
+    errors = {name: (found[name] - found.actual_units).abs().sum() for name in ("forecast_units", "previous_units")}
+    assert errors["forecast_units"] < errors["previous_units"]
+    assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.1)
+    assert found.forecast_units[:50].between(110, 250).all() and found.forecast_units[999] < 5
+
+    yearly = predictions.suggest_new_prices(spark, source).where("product_id = 0").first().yearly_units
+    assert yearly == sum(units for age, number, units in sales if number == 0 and age < 12)
+
+
+def test_a_mistyped_price_leaves_the_rest_of_a_products_history_to_learn_from(spark, tmp_path, store):
+    periods = {400: (10, 100), 350: (11, 83), 300: (1100, 83), 250: (10, 100)}
+    content = {
+        PRODUCTS: [{"product_id": 1, "product_name": "Rake"}],
+        PRICE_HISTORY: [
+            {"price_id": age, "product_id": 1, "effective_date": days_ago(age), "new_price": Decimal(price)}
+            for age, (price, _) in periods.items()
+        ],
+        ORDERS: [{"order_id": age, "order_date": days_ago(age), "order_status": "Delivered"} for age in periods],
+        LINES: [
+            {"order_item_id": age, "order_id": age, "product_id": 1, "quantity": units}
+            for age, (_, units) in periods.items()
+        ],
+    }
+    predictions.suggest_new_prices(spark, write_shop(tmp_path / "extract", content), store)
+    assert open_shop(spark, store).read("price_elasticities").first().elasticity == pytest.approx(-2, abs=0.15)
+
+
+def test_a_fit_that_does_not_settle_is_repeated_with_a_stronger_penalty(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_PASSES", 6)
+    separable, unused = spark.range(200), linear.Fit(F.lit(0.5), "prior")
+    fitted = linear.fit(separable, [F.col("id")], F.col("id") >= 100, "binomial", unused)
+    low, high = separable.agg(F.min(fitted.prediction), F.max(fitted.prediction)).first()
+    assert low < 0.5 < high and float(fitted.method.split()[-1]) > 2 * linear.LEAST_PENALTY
+
+
+def test_the_report_names_the_method_even_with_few_customers(spark, awkward_extract, store, report):
+    predictions.predict_churn(spark, awkward_extract, store)
+    assert report("churn_predictions", "method")["churn_probability"].startswith("binomial regression on")

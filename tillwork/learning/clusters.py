@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import mean
 from tillwork.operators.customers import is_paying
-from tillwork.session import concurrently, materialize
+from tillwork.session import concurrently, materialize, shuffle_partitions
 
 MEASURES = ("idle_days", "total_orders", "total_revenue")
-# The centres are fitted to a grid with this many cells per standard deviation, weighted by customers.
-GRID = 50
-GRID_PARTITIONS = 4
 # A single start can waste a centre on a few outliers, so the best of several is kept.
 STARTS = 3
 
@@ -23,8 +20,8 @@ STARTS = 3
 def cluster_customers(activity: DataFrame, clusters: int = 4) -> DataFrame:
     """Give each paying customer with a dated order a ``cluster_no``, counting from the highest mean revenue.
 
-    A customer's point is the logarithm of each measure, scaled to mean 0 and variance 1. The many
-    passes of k-means go over grid cells, whose number hardly grows with that of the customers.
+    A customer's point is the logarithm of each measure, scaled to mean 0 and variance 1. The passes
+    of k-means go over the distinct points, each weighted by its customers.
     """
     customers = materialize(
         activity.where(is_paying() & F.col("last_order_date").isNotNull())
@@ -60,13 +57,13 @@ def _standardized(customers: DataFrame) -> list[Column]:
 
 
 def _centres(customers: DataFrame, point: Sequence[Column], clusters: int) -> Sequence[Sequence[float]]:
-    cell = {measure: F.rint(coordinate * GRID) / GRID for measure, coordinate in zip(MEASURES, point, strict=True)}
-    counted = customers.withColumns(cell).groupBy(*MEASURES).count()
-    # The random starts depend on how the cells are arranged, so that is fixed here.
-    cells = materialize(counted.repartition(GRID_PARTITIONS, *MEASURES).sortWithinPartitions(*MEASURES))
-    if len(few := cells.select(*MEASURES).take(clusters + 1)) <= clusters:
+    counted = customers.withColumns(dict(zip(MEASURES, point, strict=True))).groupBy(*MEASURES).count()
+    # The random starts depend on how the points are arranged, so hashing and sorting fix that.
+    spread = counted.repartition(shuffle_partitions(customers.sparkSession), *MEASURES)
+    points = materialize(spread.sortWithinPartitions(*MEASURES))
+    if len(few := points.select(*MEASURES).take(clusters + 1)) <= clusters:
         return few or [[0.0] * len(point)]
-    weighted = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(cells)
+    weighted = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(points)
     starts = (KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=5e-3) for seed in range(STARTS))
     models = concurrently(customers.sparkSession, *(partial(start.fit, weighted) for start in starts))
     return min(models, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters()

@@ -14,22 +14,21 @@ from tillwork.functions.logic import holds
 from tillwork.functions.money import or_zero, percentage, quotient, total
 from tillwork.functions.statuses import is_delivered
 from tillwork.functions.text import folded_label
-from tillwork.learning.linear import fit, steady_sum
+from tillwork.learning.linear import Fit, fit, steady_sum
 from tillwork.operators.customers import TIERS, TOP_PERCENT, group_size
+from tillwork.operators.joins import lookup
 from tillwork.operators.ordering import running_totals
 from tillwork.session import materialize
 
 HORIZON_DAYS = 90
 # An order's weight in a customer's momentum halves in this many days.
 HALF_LIFE_DAYS = 90
-# Beyond this many orders, more say nothing new. The limit keeps a walk-in account from bending a fit.
-MANY_ORDERS = 100
-# The most common segments get an effect of their own, and the others share one.
-SEGMENTS_MODELLED = 3
 # A customer's own orders are blended with this many average ones to give their typical order.
 PRIOR_ORDERS = 3
-# Outcomes beyond this multiple of the expected are cut off in training, as one mistyped amount would skew it.
-MAX_FACTOR = 5.0
+# A segment's own outcomes are blended with this many that met the prediction to give its effect.
+PRIOR_OUTCOMES = 20
+# In training, outcomes lose weight beyond about this multiple of the expected, as one mistyped amount would skew it.
+SURPRISING_FACTOR = 5.0
 
 
 def customers_at(customers: DataFrame, orders: DataFrame, day: date) -> DataFrame:
@@ -58,18 +57,19 @@ def customers_at(customers: DataFrame, orders: DataFrame, day: date) -> DataFram
 def predict_churn(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """Estimate by logistic regression each customer's chance of placing no order in the horizon after ``cutoff``."""
     examples = _training_examples(customers, orders, cutoff)
-    probability = fit(examples, _habits(), F.col("churned"), "binomial")
-    if probability is None:
-        probability = examples.agg((F.count_if("churned") + 1) / (F.count("*") + 2)).scalar()
-    scored = customers_at(customers, orders, cutoff)
-    return scored.select("customer_id", "idle_days", probability.alias("churn_probability"), "churned")
+    base_rate = Fit(examples.agg((F.count_if("churned") + 1) / (F.count("*") + 2)).scalar(), "smoothed base rate")
+    probability, method = fit(examples, _habits(), F.col("churned"), "binomial", prior=base_rate)
+    return customers_at(customers, orders, cutoff).select(
+        "customer_id", "idle_days", probability.alias("churn_probability"), "churned", F.lit(method).alias("method")
+    )
 
 
 def predict_value(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """Estimate each customer's delivered revenue in the horizon after ``cutoff``.
 
     The starting point is a customer's momentum times their typical order. A Poisson regression
-    learns the factor by which that is off, which keeps small and huge accounts on one scale.
+    learns the factor by which that is off, which keeps small and huge accounts on one scale. Every
+    segment then has an effect of its own, shrunk toward none as far as the segment is small.
     """
     examples = materialize(_training_examples(customers, orders, cutoff))
     spent, earned = (F.greatest(F.col(name).cast("double"), F.lit(0.0)) for name in ("past_revenue", "actual_revenue"))
@@ -77,18 +77,23 @@ def predict_value(customers: DataFrame, orders: DataFrame, cutoff: date) -> Data
     typical_order = (spent + PRIOR_ORDERS * float(shop_order)) / (F.col("deliveries") + PRIOR_ORDERS)
     starting_point = (1 + F.col("momentum")) * typical_order
 
-    segment = folded_label(F.col("customer_segment"))
-    by_size = examples.groupBy(segment.alias("segment")).count().dropna().orderBy(F.desc("count"), "segment")
-    features = [
-        *_habits(),
-        F.log(typical_order),
-        *(holds(segment == row.segment) for row in by_size.take(SEGMENTS_MODELLED)),
-        *(holds(F.col("loyalty_tier") == tier) for tier in TIERS[:-1]),
-    ]
-    factor = fit(examples, features, F.least(earned / starting_point, F.lit(MAX_FACTOR)), "poisson")
-    predicted = typical_order * F.col("recent_orders") if factor is None else factor * starting_point
-    scored = customers_at(customers, orders, cutoff)
-    return scored.select("customer_id", "past_revenue", predicted.alias("predicted_revenue"), "actual_revenue")
+    outcome = earned / starting_point
+    weight = 1 / F.hypot(F.lit(1.0), outcome / SURPRISING_FACTOR)
+    features = [*_habits(), F.log(typical_order), *(holds(F.col("loyalty_tier") == tier) for tier in TIERS[:-1])]
+    same_pace = Fit(F.col("recent_orders") / (1 + F.col("momentum")), "recent pace carried on")
+    factor, method = fit(examples, features, outcome, "poisson", prior=same_pace, weight=weight)
+
+    segment = folded_label(F.col("customer_segment")).alias("segment")
+    effect = (steady_sum(weight * outcome) + PRIOR_OUTCOMES) / (steady_sum(weight * factor) + PRIOR_OUTCOMES)
+    effects = examples.groupBy(segment).agg(effect.alias("effect"))
+    predicted = factor * starting_point * F.coalesce("effect", F.lit(1.0))
+    return lookup(customers_at(customers, orders, cutoff).select("*", segment), effects, "segment").select(
+        "customer_id",
+        "past_revenue",
+        predicted.alias("predicted_revenue"),
+        "actual_revenue",
+        F.lit(method).alias("method"),
+    )
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
@@ -127,5 +132,4 @@ def _training_examples(customers: DataFrame, orders: DataFrame, cutoff: date) ->
 
 
 def _habits() -> list[Column]:
-    counts = (F.least(count, F.lit(MANY_ORDERS)) for count in ("orders", "recent_orders", "momentum"))
-    return [F.log1p(measure) for measure in ("idle_days", "tenure_days", *counts)]
+    return [F.log1p(measure) for measure in ("idle_days", "tenure_days", "orders", "recent_orders", "momentum")]

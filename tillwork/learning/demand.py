@@ -5,43 +5,50 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.dates import month_number
+from tillwork.functions.dates import month_end, month_number
 from tillwork.functions.statuses import is_delivered
-from tillwork.learning.linear import fit
+from tillwork.learning.linear import Fit, credibility, fit, steadied
 from tillwork.operators.joins import lookup
-from tillwork.quality.catalog import MAX_QUANTITY
 from tillwork.session import materialize
 
 # The forecast blends a product's mean sales over these numbers of months.
 SPANS = {"last_month": 1, "last_quarter": 3, "last_year": 12}
-# How many of the months before the forecast are used to learn the blend.
-TRAINING_MONTHS = 3
-_MONTHS_READ = max(SPANS.values()) + TRAINING_MONTHS
+# A month's weight in learning the blend halves with every so many months of age.
+HALF_LIFE_MONTHS = 3
 
 
 def forecast_demand(products: DataFrame, lines: DataFrame, orders: DataFrame, month: date) -> DataFrame:
     """Forecast every product's units for the month of ``month``, beside the previous and the actual units.
 
-    One regression over all products learns how to weigh short and long averages, since most
-    products sell too rarely for a model of their own. It learns from plausible quantities only.
+    One regression over all products and all earlier months learns how to weigh short and long averages,
+    since most products sell too rarely for a model of their own. Every quantity counts, but a month that is
+    far out of line with the product's other months weighs little.
     """
-    age = month_number(F.lit(month)) - month_number("order_date")
-    delivered = orders.where(is_delivered() & age.between(0, _MONTHS_READ)).select("order_id", age.alias("age"))
+    age = (month_number(F.lit(month)) - month_number("order_date")).alias("age")
+    delivered = orders.where(is_delivered() & (F.col("order_date") <= month_end(month))).select("order_id", age)
     sales = materialize(_monthly_units(products, lookup(lines, delivered, "order_id", "inner")))
     months_known = delivered.agg(F.max("age")).first()[0] or 1
 
-    level, forecast = F.col("last_year"), None
-    if ages := range(1, min(TRAINING_MONTHS + 1, months_known)):
-        cases = (F.struct(F.col(f"usual_{age}").alias("sold"), *_averages_before(age, months_known)) for age in ages)
-        examples = sales.select(F.inline(F.array(*cases))).where(level > 0)
-        # Errors count relative to a product's level, or else the best seller alone would decide the blend.
-        weight = 1 / F.pow(level + 10, 2)
-        forecast = fit(examples, [F.col(span) for span in SPANS], F.col("sold"), "gaussian", weight, intercept=False)
-    return sales.select("*", *_averages_before(0, months_known)).select(
+    # A product is an example for each month in the year after one of its sales.
+    after_sales = F.transform("history.age", lambda sold: F.sequence(sold - max(SPANS.values()), sold - 1))
+    target, level = F.col("target"), F.col("last_year")
+    sold = F.zeroifnull(F.map_from_entries("history")[target])
+    examples = (
+        sales.withColumn("target", F.explode(F.array_distinct(F.flatten(after_sales))))
+        .where(target > 0)
+        .select(target, "typical", sold.alias("sold"), *_averages_before(target, months_known))
+    )
+    # Errors count relative to a product's level, or else the best seller alone would decide the blend.
+    weight = F.pow(0.5, target / HALF_LIFE_MONTHS) / F.pow(F.abs(level) + 10, 2)
+    weight *= credibility(F.col("sold"), F.col("typical"))
+    features, plain_mean = [F.col(span) for span in SPANS], Fit(level, "mean of the last year")
+    forecast, method = fit(examples, features, F.col("sold"), "gaussian", plain_mean, weight, intercept=False)
+    return sales.select("*", *_averages_before(F.lit(0), months_known)).select(
         "product_id",
         "previous_units",
-        F.greatest(level if forecast is None else forecast, F.lit(0.0)).alias("forecast_units"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
         "actual_units",
+        F.lit(method).alias("method"),
     )
 
 
@@ -59,15 +66,35 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _monthly_units(products: DataFrame, sold: DataFrame) -> DataFrame:
-    quantity = F.col("quantity")
-    plausible = F.when(quantity.between(0, MAX_QUANTITY), quantity)
-    columns = {"actual_units": (0, quantity), "previous_units": (1, quantity)}
-    columns |= {f"usual_{age}": (age, plausible) for age in range(1, _MONTHS_READ + 1)}
-    sums = (F.sum(F.when(F.col("age") == age, units)).alias(name) for name, (age, units) in columns.items())
-    return products.select("product_id").join(sold.groupBy("product_id").agg(*sums), "product_id", "left").fillna(0)
+    """Give every product the ``history`` of its earlier months with sales, and the ``typical`` units of one."""
+    age, units = F.col("age"), F.col("units")
+    per_product = (
+        sold.groupBy("product_id", age)
+        .agg(F.zeroifnull(F.sum("quantity")).alias("units"))
+        .groupBy("product_id")
+        .agg(
+            F.sum(F.when(age == 0, units)).alias("actual_units"),
+            F.sum(F.when(age == 1, units)).alias("previous_units"),
+            F.sort_array(F.collect_list(F.when(age > 0, F.struct(age, units)))).alias("history"),
+        )
+    )
+    # The lower median, with one empty month among them: it takes two months to make an amount typical.
+    sizes = F.sort_array(F.array_append(F.transform("history.units", lambda sold: F.abs(sold)), 0))
+    return (
+        products.select("product_id")
+        .join(per_product, "product_id", "left")
+        .fillna(0)
+        .withColumn("history", F.coalesce("history", F.array()))
+        .withColumn("typical", sizes[F.floor(F.size("history") / 2)].cast("double"))
+    )
 
 
-def _averages_before(age: int, months_known: int) -> list[Column]:
+def _averages_before(age: Column, months_known: int) -> list[Column]:
     """Average over each span of months before the one of that age, as far back as the shop has traded."""
-    spans = {name: range(age + 1, min(age + length, months_known) + 1) for name, length in SPANS.items()}
-    return [(sum(F.col(f"usual_{back}") for back in span) / len(span)).alias(name) for name, span in spans.items()]
+
+    def average(length: int) -> Column:
+        months = F.filter("history", lambda month: (month["age"] - age).between(1, length))
+        units = F.aggregate(months["units"], F.lit(0.0), lambda so_far, sold: so_far + steadied(sold, F.col("typical")))
+        return units / F.least(F.lit(length), months_known - age)
+
+    return [average(length).alias(name) for name, length in SPANS.items()]

@@ -1,7 +1,7 @@
 """Generalized linear models, fitted by MLlib and applied as plain column expressions."""
 
-import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tillwork.session import materialize
 
-# With fewer examples per feature than this, a fit would mostly learn noise.
-EXAMPLES_PER_FEATURE = 5
+LEAST_PENALTY = 1e-3
+MAX_PASSES = 50
+# A sale is half believed when it exceeds the typical one by this multiple of it plus this many units.
+CREDIBLE_MULTIPLE, CREDIBLE_UNITS = 4, 30
 # Tasks finish in any order, which moves a fit's last digits. Rounding makes reruns agree.
 _COEFFICIENT_PLACES = 6
 _FIXED_POINT = 1e6
-_MAX_PASSES = 50
 
 _INVERSE_LINKS: dict[str, Callable[[Column], Column]] = {
     "gaussian": lambda score: score,
@@ -24,35 +25,59 @@ _INVERSE_LINKS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+class Fit(NamedTuple):
+    """A ``prediction`` for any rows that have the features' columns, and the ``method`` that it came from."""
+
+    prediction: Column
+    method: str
+
+
 def fit(
     examples: DataFrame,
     features: Sequence[Column],
     label: Column,
     family: str,
+    prior: Fit,
     weight: Column | None = None,
     intercept: bool = True,
-) -> Column | None:
-    """Learn ``label`` from ``features``, and return the prediction for any rows that have their columns.
+) -> Fit:
+    """Learn ``label`` from ``features``, with a ridge penalty that is the stronger the fewer the examples are.
 
-    The result is None if there are too few examples, if all have the same label, or if the fit fails to settle.
+    A fit that fails to settle is repeated with ten times the penalty, which ends since the slopes then tend
+    to zero. Only if no two examples differ in their label is there nothing to learn, and the ``prior`` is returned.
     """
     inputs = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
     outputs = {"label": label.cast("double"), "weight": F.lit(1.0) if weight is None else weight}
     rows = materialize(examples.select(*(value.alias(name) for name, value in (inputs | outputs).items())))
-    enough = F.count("*") >= EXAMPLES_PER_FEATURE * len(features)
-    if not rows.agg(enough & (F.min("label") < F.max("label"))).first()[0]:
-        return None
+    count, varied = rows.agg(F.count("*"), F.min("label") < F.max("label")).first()
+    if not varied:
+        return prior
 
+    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", fitIntercept=intercept, regParam=1e-3, maxIter=_MAX_PASSES, tol=1e-4
+        family=family, weightCol="weight", fitIntercept=intercept, maxIter=MAX_PASSES, tol=1e-4
     )
-    model = regression.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows))
-    if model.summary.numIterations >= _MAX_PASSES:
-        logging.getLogger(__name__).warning("A %s regression did not converge and is not used", family)
-        return None
+    penalty = LEAST_PENALTY + (len(features) / count) ** 2
+    while (model := regression.setRegParam(penalty).fit(vectors)).summary.numIterations >= MAX_PASSES:
+        penalty *= 10
     constant, *slopes = (round(float(value), _COEFFICIENT_PLACES) for value in (model.intercept, *model.coefficients))
     terms = (feature * slope for feature, slope in zip(inputs.values(), slopes, strict=True))
-    return _INVERSE_LINKS[family](sum(terms, F.lit(constant)))
+    method = f"{family} regression on {count} examples, with penalty {penalty:.3g}"
+    return Fit(_INVERSE_LINKS[family](sum(terms, F.lit(constant))), method)
+
+
+def credibility(units: Column, typical: Column) -> Column:
+    """Weigh a sale against what is ``typical`` for its own product: near 1 up to a few times that, then falling.
+
+    So a product that always sells in bulk counts in full, and one mistyped quantity hardly at all.
+    """
+    excess = F.greatest(F.abs(units) - typical, F.lit(0.0))
+    return 1 / (1 + F.pow(excess / (CREDIBLE_MULTIPLE * typical + CREDIBLE_UNITS), 2))
+
+
+def steadied(units: Column, typical: Column) -> Column:
+    """Draw ``units`` toward the ``typical`` amount as far as they lack `credibility`."""
+    return typical + credibility(units, typical) * (units - typical)
 
 
 def steady_sum(value: Column) -> Column:

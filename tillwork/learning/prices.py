@@ -8,40 +8,42 @@ keeps seasons and growth out of it.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.logic import first_label
 from tillwork.functions.money import MONEY, TOTAL
 from tillwork.functions.statuses import is_delivered
 from tillwork.functions.text import folded_label
+from tillwork.learning.linear import steadied
 from tillwork.operators.joins import lookup
-from tillwork.operators.pricing import daily_changes, daily_sales
-from tillwork.quality.catalog import MAX_QUANTITY
+from tillwork.operators.pricing import daily_changes
 from tillwork.session import materialize, staged
 
 # How far a category's elasticity is expected to lie from that of the whole shop.
 CATEGORY_SPREAD = 0.5
-# A category needs this many products with a price change to have an elasticity of its own.
-MIN_PRODUCTS = 10
-# A product weighs as much as the units that it sold, up to this many, so that no best seller rules alone.
-FULL_WEIGHT_UNITS = 100
-# A product whose highest price is more than this many times its lowest probably has a mistyped one.
-MAX_PRICE_RATIO = 3
-# History says little about prices far from the present one, so a proposal moves by at most this fraction.
-MAX_PRICE_STEP = 0.1
+# A few products may agree by chance, so an estimate's standard error has this, divided by their number, added.
+LONE_PRODUCT_ERROR = 2.0
+# A product's weight grows with its units, and is half of the most that it can be at this many.
+HALF_WEIGHT_UNITS = 100
+# A price loses most of its weight when its logarithm is this far from the product's median, as it may be mistyped.
+ODD_PRICE_DISTANCE = 0.7
+# A product whose price never moved is taken to bear this share of the spread that others have seen.
+UNTRIED_SHARE = 0.5
+MAX_PRICE_STEP = 0.25
 YEAR = timedelta(days=365)
 
 
-def plausible_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Return the daily delivered ``units`` per product, without the quantities that are likely entry errors."""
-    return daily_sales(lines.where(F.col("quantity").between(1, MAX_QUANTITY)), orders).drop("revenue")
-
-
 def product_leanings(products: DataFrame, history: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Tell for each stored product, with its ``category``, how its `plausible_sales` have followed its price."""
+    """Tell for each stored product, with its ``category``, how its `daily_sales` have followed its price.
+
+    Every sale counts, but a day that is far out of line with the product's other days weighs little.
+    """
     categories = products.select("product_id", folded_label(F.col("category")).alias("category"))
-    return _leanings(_periods(history, sales, orders)).join(categories, "product_id")
+    # The window holds one row per day at most.
+    typical = F.expm1(F.avg(F.log1p(F.abs("units"))).over(Window.partitionBy("product_id")))
+    weighed = sales.withColumn("typical", typical).withColumn("units", steadied(F.col("units"), F.col("typical")))
+    return _leanings(_periods(history, weighed.drop("typical"), orders)).join(categories, "product_id")
 
 
 def price_elasticities(leanings: DataFrame) -> DataFrame:
@@ -60,17 +62,18 @@ def price_elasticities(leanings: DataFrame) -> DataFrame:
             (F.grouping("category") == 1).alias("whole_shop"),
             F.count("*").alias("products_seen"),
             slope.alias("slope"),
-            F.when(F.count("*") >= MIN_PRODUCTS, standard_error).alias("standard_error"),
+            F.hypot(standard_error, LONE_PRODUCT_ERROR / F.count("*")).alias("standard_error"),
         )
         .where(F.col("category").isNotNull() | F.col("whole_shop"))
     )
     overall = fits.where("whole_shop").agg(F.max("slope")).scalar()
     trust = CATEGORY_SPREAD**2 / (CATEGORY_SPREAD**2 + F.col("standard_error") ** 2)
+    error_left = F.col("standard_error") * F.when(F.col("whole_shop"), 1).otherwise(F.sqrt(trust))
     return fits.select(
         "category",
         "products_seen",
-        F.round(overall + F.zeroifnull(trust * (F.col("slope") - overall)), 4).alias("elasticity"),
-        F.round("standard_error", 4).alias("standard_error"),
+        F.round(overall + trust * (F.col("slope") - overall), 4).alias("elasticity"),
+        F.round(error_left, 4).alias("standard_error"),
     )
 
 
@@ -94,34 +97,48 @@ def response_errors(leanings: DataFrame) -> DataFrame:
 
 
 def suggest_prices(
-    stale: DataFrame, products: DataFrame, sales: DataFrame, elasticities: DataFrame, today: date
+    stale: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    leanings: DataFrame,
+    elasticities: DataFrame,
+    today: date,
+    max_step: float = MAX_PRICE_STEP,
 ) -> DataFrame:
-    """Propose for each stale price the most profitable one within a step of it, and tell what to expect in a year.
+    """Move each stale price toward the most profitable one as far as the evidence goes, and tell what to expect.
 
-    With a constant elasticity e below -1, profit peaks at cost times e / (1 + e). Otherwise it rises
-    with the price. No proposal is below cost, even if that takes more than a step. An estimate that
-    a higher price sells more is put down to noise and read as zero.
+    With a constant elasticity e below -1, profit peaks at cost times e / (1 + e). Otherwise it rises with the
+    price. A proposal moves no further than the product's price has ranged before, less as the direction is in
+    doubt, and never by more than the fraction ``max_step``. But none is below cost. ``limited_by`` names
+    whichever of these held it back. An estimate that a higher price sells more is put down to noise and read as zero.
     """
-    overall = elasticities.where(F.col("category").isNull()).agg(F.max("elasticity")).scalar()
-    by_category = elasticities.select(F.col("category").alias("family"), "elasticity")
+    if not 0 <= max_step < 1:
+        raise ValueError("The largest step must be a fraction from 0 to below 1")
+    estimate = F.struct("elasticity", "standard_error")
+    overall = elasticities.where(F.col("category").isNull()).agg(F.max(estimate)).scalar()
+    by_category = elasticities.select(F.col("category").alias("family"), estimate.alias("estimate"))
+    untried = leanings.agg(F.round(F.avg("price_spread") * UNTRIED_SHARE, 4)).scalar()
     last_year = sales.where(F.col("order_date") > today - YEAR).groupBy("product_id")
     described = (
         stale.join(products.select("product_id", "cost"), "product_id")
         .join(last_year.agg(F.sum("units").alias("yearly_units")), "product_id", "left")
+        .join(leanings.select("product_id", "price_spread"), "product_id", "left")
         .withColumns({"family": folded_label(F.col("category")), "yearly_units": F.zeroifnull("yearly_units")})
     )
-    estimate = F.coalesce("elasticity", overall)
 
     price, cost, elasticity = F.col("current_price"), F.col("cost"), F.col("elasticity")
     obstacles = {
         "no usable price": price.isNull() | (price <= 0),
         "no usable cost": cost.isNull() | (cost <= 0),
-        "no recent sales": F.col("yearly_units") == 0,
+        "no recent sales": F.col("yearly_units") <= 0,
         "no price changes to learn from": elasticity.isNull(),
     }
-    lowest, highest = price * (1 - MAX_PRICE_STEP), price * (1 + MAX_PRICE_STEP)
-    peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(highest)
+    supported = F.col("supported_step")
+    lowest, highest = (price * (1 + sign * F.least(supported, F.lit(max_step))) for sign in (-1, 1))
+    peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(float("inf"))
     proposal = F.greatest(F.least(peak, highest), lowest, cost).try_cast(MONEY)
+    held_back = ~peak.between(lowest, highest)
+    limits = {"cost": cost > highest, "max_step": held_back & (supported > max_step), "evidence": held_back}
 
     suggested = F.col("suggested_price")
     units_ratio = F.pow(F.try_divide(suggested, price), elasticity)
@@ -129,7 +146,10 @@ def suggest_prices(
     moves = {"raise": suggested > price, "lower": suggested < price}
     return (
         lookup(described, by_category, "family")
-        .withColumn("elasticity", F.when(estimate > 0, 0.0).otherwise(estimate))
+        .withColumn("estimate", F.coalesce("estimate", overall))
+        .select("*", "estimate.*")
+        .withColumn("elasticity", F.when(elasticity > 0, 0.0).otherwise(elasticity))
+        .withColumn("supported_step", F.coalesce("price_spread", untried) * _certainty(price, cost))
         .withColumn("suggested_price", F.when(first_label(obstacles).isNull(), proposal))
         .select(
             "product_id",
@@ -144,10 +164,18 @@ def suggest_prices(
             F.round((units_ratio - 1) * 100, 2).alias("expected_units_change_pct"),
             gain.try_cast(TOTAL).alias("expected_profit_change"),
             first_label(obstacles | moves, otherwise="keep").alias("advice"),
+            F.when(suggested.isNotNull(), first_label(limits)).alias("limited_by"),
         )
     )
 
 
+def _certainty(price: Column, cost: Column) -> Column:
+    """How sure the direction of more profit is: 0 within one standard error of level, and toward 1 beyond."""
+    margin = F.try_divide(price - cost, price).cast("double")
+    doubt = F.try_divide(F.col("standard_error") * margin, 1 + F.col("elasticity") * margin)
+    return F.greatest(1 - doubt * doubt, F.lit(0.0))
+
+
 def _periods(history: DataFrame, sales: DataFrame, orders: DataFrame) -> DataFrame:
     """List each product's prices, from the one before its first change, with the ``traffic`` and ``units`` at each."""
     changes = materialize(daily_changes(history))
@@ -186,18 +214,30 @@ def _traffic(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _leanings(periods: DataFrame) -> DataFrame:
-    """Give each product the ``lean`` of its units toward high prices, and the ``variation`` of price behind it."""
-    level, traffic, units = F.log("price"), F.col("traffic"), F.sum("units")
+    """Give each product the ``lean`` of its units toward high prices, and the ``variation`` of price behind it.
+
+    ``price_spread`` is twice the standard deviation of its log price: for two equally long periods, their distance.
+    """
+    level, traffic, units = F.col("level"), F.col("traffic"), F.col("units")
+    median_price = F.percentile_approx("price", 0.5).over(Window.partitionBy("product_id"))
+    belief = F.exp(-F.pow(level / ODD_PRICE_DISTANCE, 2))
     usual_level = F.sum(traffic * level) / F.sum(traffic)
-    weight = F.least(units, F.lit(FULL_WEIGHT_UNITS))
-    price_ratio = F.max("price") / F.min("price")
+    variance, weight = F.col("variance"), HALF_WEIGHT_UNITS * units / (HALF_WEIGHT_UNITS + units)
     return (
         periods.where((F.col("price") > 0) & (traffic > 0))
+        .withColumn("level", F.log("price") - F.log(median_price))
+        .withColumns({"traffic": traffic * belief, "units": units * belief})
         .groupBy("product_id")
         .agg(
-            (weight * (F.sum(F.col("units") * level) / units - usual_level)).alias("lean"),
-            (weight * (F.sum(traffic * level * level) / F.sum(traffic) - usual_level**2)).alias("variation"),
-            ((units > 0) & (price_ratio > 1) & (price_ratio <= MAX_PRICE_RATIO)).alias("telling"),
+            F.sum(units).alias("units"),
+            (F.try_divide(F.sum(units * level), F.sum(units)) - usual_level).alias("shift"),
+            (F.sum(traffic * level * level) / F.sum(traffic) - usual_level**2).alias("variance"),
+        )
+        .where((units > 0) & (variance > 0))
+        .select(
+            "product_id",
+            (weight * F.col("shift")).alias("lean"),
+            (weight * variance).alias("variation"),
+            F.round(2 * F.sqrt(variance), 4).alias("price_spread"),
         )
-        .where(F.col("telling") & (F.col("variation") > 0))
     )

@@ -1,16 +1,18 @@
 """Jobs that learn from the shop's history. Those that predict publish a report on the model with their result."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import clock
+from tillwork.functions.dates import month_end
 from tillwork.learning import anomalies, categories, clusters, customers, demand, prices, recommend, response
-from tillwork.operators.pricing import stale_prices
+from tillwork.operators.pricing import daily_sales, stale_prices
 from tillwork.plans.reports import activity_of
 from tillwork.session import staged
-from tillwork.sources.store import open_shop, publishing
+from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
 
 # Without a cutoff, predictions are made as of the latest day whose outcome is fully known, so they can be tested.
@@ -26,9 +28,8 @@ def predict_churn(
     """
     cutoff = cutoff or clock.today() - BACKTEST_AGE
     with publishing("predict_churn", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
-        predictions = draft.put("churn_predictions", customers.predict_churn(draft.customers, draft.orders, cutoff))
-        draft.put("churn_predictions_report", customers.churn_quality(predictions))
-    return predictions
+        predicted = customers.predict_churn(draft.customers, draft.orders_until(cutoff + BACKTEST_AGE), cutoff)
+        return _put_with_report(draft, "churn_predictions", predicted, customers.churn_quality)
 
 
 def predict_customer_value(
@@ -40,9 +41,8 @@ def predict_customer_value(
     """
     cutoff = cutoff or clock.today() - BACKTEST_AGE
     with publishing("predict_customer_value", spark, source, target, [CUSTOMERS, ORDERS]) as draft:
-        predictions = draft.put("value_predictions", customers.predict_value(draft.customers, draft.orders, cutoff))
-        draft.put("value_predictions_report", customers.value_quality(predictions))
-    return predictions
+        predicted = customers.predict_value(draft.customers, draft.orders_until(cutoff + BACKTEST_AGE), cutoff)
+        return _put_with_report(draft, "value_predictions", predicted, customers.value_quality)
 
 
 def cluster_customers(
@@ -79,10 +79,8 @@ def forecast_product_demand(
     """
     month = month or clock.today().replace(day=1) - timedelta(days=1)
     with publishing("forecast_product_demand", spark, source, target, [PRODUCTS, LINES, ORDERS]) as draft:
-        predicted = demand.forecast_demand(draft.products, draft.lines, draft.orders, month)
-        forecast = draft.put("demand_forecast", predicted)
-        draft.put("demand_forecast_report", demand.forecast_errors(forecast))
-    return forecast
+        predicted = demand.forecast_demand(draft.products, draft.lines, draft.orders_until(month_end(month)), month)
+        return _put_with_report(draft, "demand_forecast", predicted, demand.forecast_errors)
 
 
 def recommend_products(
@@ -108,24 +106,29 @@ def recommend_products(
 
 
 def suggest_new_prices(
-    spark: SparkSession, source: str, target: str | None = None, today: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date | None = None,
+    max_step: float = prices.MAX_PRICE_STEP,
 ) -> DataFrame:
     """Learn how demand responded to past price changes, and propose a new price for each stale product.
 
     ``price_elasticities`` holds what was learned per category, and ``price_suggestions_report`` tests the
-    response on products that it wasn't learned from.
+    response on products that it wasn't learned from. No proposal moves by more than the fraction ``max_step``,
+    except to cover the cost.
     """
     today = today or clock.today()
     with publishing("suggest_new_prices", spark, source, target, [PRODUCTS, PRICE_HISTORY, LINES, ORDERS]) as draft:
         products, history = draft.products, draft.price_history
-        orders = draft.orders.where(F.col("order_date") <= today)
-        sales = staged(prices.plausible_sales(draft.lines, orders))
+        orders = draft.orders_until(today)
+        sales = staged(daily_sales(draft.lines, orders).drop("revenue"))
         leanings = staged(prices.product_leanings(products, history, sales, orders))
         learned = draft.put("price_elasticities", prices.price_elasticities(leanings))
         draft.put("price_suggestions_report", prices.response_errors(leanings))
         stale = stale_prices(products, history, today)
-        suggestions = draft.put("price_suggestions", prices.suggest_prices(stale, products, sales, learned, today))
-    return suggestions
+        suggestions = prices.suggest_prices(stale, products, sales, leanings, learned, today, max_step)
+        return draft.put("price_suggestions", suggestions)
 
 
 def fit_discount_response(spark: SparkSession, source: str) -> DataFrame:
@@ -144,3 +147,12 @@ def score_order_anomalies(spark: SparkSession, source: str, target: str | None =
         scored = draft.put("order_anomalies", scores)
         draft.put("order_anomalies_report", anomalies.suspect_counts(scored))
     return scored
+
+
+def _put_with_report(
+    draft: Draft, name: str, predicted: DataFrame, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the predictions and their report, which names the ``method`` that they came from, and return the former."""
+    written = draft.put(name, predicted)
+    draft.put(f"{name}_report", report(written).withColumn("method", written.agg(F.max("method")).scalar()))
+    return written.drop("method")
