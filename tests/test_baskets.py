@@ -1,11 +1,14 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_same, query, rows_of, stated
 from tests.shops import write_shop
+from tillwork.operators import baskets as counting
 from tillwork.operators.baskets import frequent_product_sets, product_pairs
 from tillwork.plans import analysis
 from tillwork.sources.store import open_shop
@@ -60,7 +63,7 @@ def test_oversized_baskets_count_in_full_for_any_minimum(spark, mixed_baskets, m
 
 
 def test_a_huge_basket_is_not_paired_out_even_if_other_oversized_ones_tell_its_products_apart(spark, tmp_path):
-    """The couples make 20,000 kinds, which all meet in the huge basket."""
+    """Most of the 20,000 couples are too many to be giants, and all of them meet in the huge basket."""
     couples = [(first, first + 1) for first in range(0, 40_000, 2)]
     lines = open_shop(spark, shop_of(tmp_path, [range(40_000), *couples])).lines
     pairs = product_pairs(lines, pairing_limit=1).select("product_id", "companion_id", "orders_together")
@@ -87,3 +90,26 @@ def test_frequent_sets_count_oversized_baskets_and_respect_the_support(spark, mi
     found = sorted(rows_of(frequent_product_sets(lines, min_orders=2, min_support=Fraction(3, 100), pairing_limit=10)))
     assert found == sets_by_search(mixed_baskets, 5)
     assert [3, 7, 11, 50, 51] in [members for members, *_ in found]
+
+
+def test_pairs_are_the_same_with_few_giants_and_small_blocks(spark, mixed_baskets, monkeypatch):
+    monkeypatch.setattr(counting, "MAX_GIANTS", 4)
+    monkeypatch.setattr(counting, "BLOCK_SIZE", 2)
+    pairs = product_pairs(open_shop(spark, mixed_baskets).lines, pairing_limit=10)
+    assert_same(pairs, stated(mixed_baskets, "product_pairs"))
+
+
+def test_overlapping_giants_write_a_few_rows_per_product(spark, tmp_path, monkeypatch):
+    """Each of 2,048 products lies in its own choice of 13 giants, so there are four million pairs of kinds."""
+    masks = np.array(random.Random(6).sample(range(1, 2**13), 2048))
+    source = shop_of(tmp_path, [np.flatnonzero(masks >> giant & 1).tolist() for giant in range(13)])
+    writers = [Mock(wraps=counting.staged), Mock(wraps=counting.materialize)]
+    monkeypatch.setattr(counting, "staged", writers[0])
+    monkeypatch.setattr(counting, "materialize", writers[1])
+
+    pairs = analysis.product_pairs(spark, source).select("product_id", "companion_rank", "companion_id")
+    shared = np.bitwise_count(masks[:, None] & masks).astype(int) * ~np.eye(len(masks), dtype=bool)
+    best = np.argsort(-shared, kind="stable")[:, :5]
+    expected = [(own, rank + 1, other) for (own, rank), other in np.ndenumerate(best) if shared[own, other] >= 2]
+    assert sorted(rows_of(pairs)) == expected
+    assert max(call.args[0].count() for writer in writers for call in writer.call_args_list) < 10 * len(masks)

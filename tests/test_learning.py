@@ -1,6 +1,7 @@
 """Each model must do well on what it hasn't seen, never look ahead, and cope with odd or missing rows."""
 
 import random
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
@@ -375,3 +376,34 @@ def test_a_fit_that_does_not_settle_is_repeated_with_a_stronger_penalty(spark, m
 def test_the_report_names_the_method_even_with_few_customers(spark, awkward_extract, store, report):
     predictions.predict_churn(spark, awkward_extract, store)
     assert report("churn_predictions", "method")["churn_probability"].startswith("binomial regression on")
+
+
+def naive_bayes(products: list[tuple[int, str, str | None]], product_id: int) -> tuple[str, float]:
+    """Predict one product from all the others, weighing every category."""
+    clues = {number: {"", *name.split()} for number, name, _ in products}
+    smoothing = len(set().union(*clues.values())) * categories.SMOOTHING
+    members = defaultdict(list)
+    for number, _, category in products:
+        if category and number != product_id:
+            members[category].append(clues[number])
+    odds = {category: len(own) for category, own in members.items()}
+    for category, own in members.items():
+        for clue in clues[product_id] - {""}:
+            seen = sum(clue in other for other in own) + categories.SMOOTHING
+            odds[category] *= seen / (sum(map(len, own)) + smoothing)
+    best = max(odds, key=lambda category: (odds[category], category))
+    return best, odds[best] / sum(odds.values())
+
+
+def test_thousands_of_categories_count_in_full_but_are_not_each_weighed(spark, tmp_path, monkeypatch):
+    products = [(n, f"w{n % 5000} v{n % 4999}", f"c{n % 5000}") for n in range(11_000)]
+    products += [(-1, "", None), (-2, "unseen", None), (-3, "w1 v7 x", "one of a kind"), (-4, "", "c3")]
+    rows = [dict(zip(PRODUCTS.columns, product, strict=False)) for product in products]
+    weighed, weigh = [], categories._weighed
+    monkeypatch.setattr(categories, "_weighed", lambda *tables: weighed.append(weigh(*tables)) or weighed[0])
+
+    predicted = categories.predict_categories(open_shop(spark, write_shop(tmp_path, {PRODUCTS: rows})).products)
+    for row in predicted.where("product_id < 3").collect():
+        category, confidence = naive_bayes(products, row.product_id)
+        assert (row.predicted_category, row.confidence) == (category, pytest.approx(confidence, rel=1e-4))
+    assert weighed[0].count() < 8 * len(products)

@@ -2,44 +2,58 @@
 
 The model is a table of counts. Taking a product's own counts back out of it gives exactly the model
 that never saw that product, so every product is predicted by such a model from one pass of training.
+
+Categories are free text, so there may be very many. A product is weighed only against those that share a
+clue with it and against the two that are likeliest without any. All others can't win, and what they take
+from the confidence depends only on the product's number of clues, so it is summed once per such number.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.logic import holds
 from tillwork.functions.text import folded_label
 from tillwork.learning.linear import steady_sum
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, stacked
 from tillwork.session import staged
 
 # The count that stands in for a clue which was never seen with a category.
 SMOOTHING = 0.1
 # Every product has this clue, so its count per category is the category's size.
 _ANY_PRODUCT = ""
+CONFIDENCE_PLACES = 9
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Predict every product's category with a confidence, and use it where the product has none."""
-    described = staged(
-        products.select("product_id", folded_label(F.col("category")).alias("known_category"), _clues().alias("clues"))
-    )
-    clues = described.select(
-        "product_id", "known_category", F.size("clues").alias("length"), F.explode("clues").alias("clue")
-    )
+    labelled = products.select("product_id", folded_label(F.col("category")).alias("known_category"), _clues())
+    described = staged(labelled.withColumn("length", F.size("clues")))
+    clues = described.select("product_id", "known_category", "length", F.explode("clues").alias("clue"))
+    counts = staged(clues.groupBy("clue", F.col("known_category").alias("candidate")).count())
+    categories = _categories(counts)
+    defaults = _defaults(categories, described.agg(F.collect_set("length")).first()[0])
+
     # A product has at most one candidate per category.
-    best_first = F.sort_array(F.collect_list(F.struct("evidence", "candidate")), asc=False)
-    ranked = _weighed(clues, _trained(clues)).groupBy("product_id").agg(best_first.alias("ranked"))
+    best_first = F.sort_array(F.collect_list(F.struct("evidence", "candidate", "plain_prior")), asc=False)
+    ranked = _weighed(clues, counts, categories, defaults).groupBy("product_id").agg(best_first.alias("ranked"))
 
     best = F.col("ranked")[0]
-    odds = F.aggregate("ranked", F.lit(0.0), lambda so_far, other: so_far + F.exp(other["evidence"] - best["evidence"]))
+
+    def added_odds(so_far: Column, other: Column) -> Column:
+        """A candidate's evidence takes the place of the prior with which it is summed into the rest."""
+        in_rest = ~F.array_contains("favourites", other["candidate"])
+        replaced = F.when(in_rest, F.exp(other["plain_prior"] - best["evidence"])).otherwise(0)
+        return so_far + F.zeroifnull(F.exp(other["evidence"] - best["evidence"])) - replaced
+
+    odds = F.aggregate("ranked", F.zeroifnull(F.exp(F.col("rest") - best["evidence"])), added_odds)
+    confidence = F.when(best["evidence"].isNotNull(), F.round(1 / odds, CONFIDENCE_PLACES))
     # The only product with a category has nothing to learn from, and keeps it with no confidence.
     predicted = F.coalesce(best["candidate"], "known_category")
-    return described.join(ranked, "product_id", "left").select(
+    return lookup(described.join(ranked, "product_id", "left"), defaults, "length").select(
         "product_id",
         "known_category",
         predicted.alias("predicted_category"),
-        F.when(predicted.isNotNull(), F.zeroifnull(1 / odds)).alias("confidence"),
+        F.when(predicted.isNotNull(), F.zeroifnull(confidence)).alias("confidence"),
         F.coalesce("known_category", predicted).alias("final_category"),
     )
 
@@ -54,26 +68,51 @@ def category_accuracy(predictions: DataFrame) -> DataFrame:
 def _clues() -> Column:
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     labels = (F.concat(F.lit(f"{column}:"), folded_label(F.col(column))) for column in ("subcategory", "supplier"))
-    return F.array_union(F.array_compact(F.array(F.lit(_ANY_PRODUCT), *labels)), F.coalesce(words, F.array()))
+    given = F.array_compact(F.array(F.lit(_ANY_PRODUCT), *labels))
+    return F.array_union(given, F.coalesce(words, F.array())).alias("clues")
 
 
-def _trained(clues: DataFrame) -> DataFrame:
-    """Count each ``clue`` per ``candidate`` category, beside that category's ``volume`` and the ``vocabulary`` size."""
-    counts = staged(clues.groupBy("clue", F.col("known_category").alias("candidate")).count())
-    volumes = counts.groupBy("candidate").agg(F.sum("count").alias("volume"))
-    vocabulary = counts.agg(F.count_distinct("clue")).scalar()
-    return staged(lookup(counts, volumes, "candidate", "inner").withColumn("vocabulary", vocabulary))
+def _categories(counts: DataFrame) -> DataFrame:
+    """Give each ``candidate`` category its ``size`` in products, and its ``volume`` in clues, smoothing included."""
+    vocabulary = counts.agg(F.count_distinct("clue")).first()[0]
+    size = F.sum(F.when(F.col("clue") == _ANY_PRODUCT, F.col("count"))).alias("size")
+    known = counts.where(F.col("candidate").isNotNull()).groupBy("candidate")
+    return staged(known.agg(size, (F.sum("count") + vocabulary * SMOOTHING).alias("volume")))
+
+
+def _prior(own: Column | int = 0) -> Column:
+    """The log probability of a category that has seen none of a product's clues, with ``own`` products taken out.
+
+    It is null for a category that nothing is left of.
+    """
+    length = F.col("length")
+    return F.log(F.col("size") - own) - (length - 1) * F.log(F.col("volume") - own * length)
 
 
-def _weighed(clues: DataFrame, model: DataFrame) -> DataFrame:
+def _defaults(categories: DataFrame, lengths: list[int]) -> DataFrame:
+    """Give each ``length`` its two ``favourites`` by prior, one of which isn't a product's own, and the ``rest``."""
+    prior = F.col("prior")
+    priors = categories.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).withColumn("prior", _prior())
+    place = F.row_number().over(Window.partitionBy("length").orderBy(prior.desc(), F.desc("candidate")))
+    leading = priors.withColumn("place", place).where(F.col("place") <= 2).groupBy("length")
+    names = F.sort_array(F.collect_list("candidate"))
+    favourites = leading.agg(names.alias("favourites"), F.min(prior).alias("second"))
+    relative = F.when(~F.array_contains("favourites", F.col("candidate")), F.exp(prior - F.col("second")))
+    summed = lookup(priors, favourites, "length").groupBy("length", "favourites")
+    return staged(summed.agg((F.max("second") + F.log(F.sum(relative))).alias("rest")))
+
+
+def _weighed(clues: DataFrame, counts: DataFrame, categories: DataFrame, defaults: DataFrame) -> DataFrame:
     """Give each product's candidates their ``evidence``, a log probability that leaves the product's own counts out."""
+    product, is_real = ["product_id", "known_category", "length"], F.col("clue") != _ANY_PRODUCT
     own = holds(F.col("candidate") == F.col("known_category")).cast("int")
-    seen, volume = F.col("count") - own, F.col("volume") - own * F.col("length")
-    prior = F.log(seen) - (F.col("length") - 1) * F.log(volume + F.col("vocabulary") * SMOOTHING)
-    weight = F.when(F.col("clue") == _ANY_PRODUCT, prior).otherwise(F.log1p(seen / SMOOTHING))
-    return (
-        lookup(clues, model, "clue", "inner")
-        .where(seen > 0)
-        .groupBy("product_id", "candidate")
-        .agg(steady_sum(weight).alias("evidence"))
+    hinted = lookup(clues.where(is_real), counts, "clue", "inner").select(
+        *product, "candidate", F.log1p((F.col("count") - own) / SMOOTHING).alias("weight")
+    )
+    anyway = F.explode(F.array_append("favourites", F.col("known_category"))).alias("candidate")
+    unhinted = lookup(clues.where(~is_real), defaults, "length").select(*product, anyway, F.lit(0.0).alias("weight"))
+    hints = steady_sum(F.col("weight")).alias("hints")
+    candidates = stacked([hinted, unhinted]).groupBy(*product, "candidate").agg(hints)
+    return lookup(candidates, categories, "candidate", "inner").select(
+        "product_id", "candidate", (_prior(own) + F.col("hints")).alias("evidence"), _prior().alias("plain_prior")
     )

@@ -1,27 +1,29 @@
 """Which products are ordered together. A basket is the set of distinct products on one order.
 
 Counting companions means pairing the products of a basket, which is only done for orders of bounded
-size. Larger orders count in full but are never paired out or held in one task. Products that lie
-in exactly the same oversized baskets are of one *kind* and can't be told apart by them, so it is
-enough to know how many oversized baskets two kinds share. One order with the whole catalog on it
-makes one kind. A pair that must meet in n baskets meets in one outside the n - 1 largest, so in
-those not even the kinds are paired.
+size. Larger orders count in full but are never held in one task. The very largest, the *giants*, aren't
+paired out either. Each product carries the list of giants that hold it, its *kind*, so the giants that two
+products share can be read off any pair. Pairs that meet in giants alone are found by comparing kinds block
+by block, and only those that can make the result leave the comparison. One order with the whole catalog on
+it makes one kind.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup, stacked
 from tillwork.operators.ordering import Order
-from tillwork.session import materialize, staged
+from tillwork.session import materialize, shuffle_partitions, staged
 
 # The most lines that an order may have for its products to be paired.
 PAIRING_LIMIT = 500
-# At most this many of the largest baskets are listed in every kind instead of being paired.
-_MAX_LISTED = 8
+# This many of the largest oversized baskets are giants. Any further ones are paired block by block.
+MAX_GIANTS = 256
+# About how many members of an oversized basket make one block.
+BLOCK_SIZE = 500
 
 
 class Baskets:
@@ -54,10 +56,14 @@ class Baskets:
 
         Given ``companions``, pairs that can't be among a product's best that many may be left out.
         """
-        pairs = _paired(self.ordinary)
-        if self.oversized_count:
-            largest = self.oversized.orderBy(F.desc("count"), "order_id").take(min(min_orders - 1, _MAX_LISTED))
-            pairs = _with_oversized(pairs, self.bulk, [basket.order_id for basket in largest], min_orders, companions)
+        largest = self.oversized.orderBy(F.desc("count"), "order_id")
+        giants = [basket.order_id for basket in largest.take(MAX_GIANTS)] if self.oversized_count else []
+        in_giant, met = F.col("order_id").isin(giants), _pairs_within(self.ordinary)
+        if self.oversized_count > len(giants):
+            met = met.unionByName(_pairs_by_blocks(self.bulk.where(~in_giant)))
+        pairs = _counted_both_ways(met)
+        if giants:
+            pairs = _with_giants(pairs, self.bulk.where(in_giant), giants, min_orders, companions)
         return pairs.where(F.col("orders_together") >= min_orders)
 
 
@@ -128,52 +134,55 @@ def _leading(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _paired(baskets: DataFrame) -> DataFrame:
+def _pairs_within(baskets: DataFrame) -> DataFrame:
     later_products = F.slice("basket", F.col("position") + 2, F.size("basket"))
-    one_way = (
-        baskets.select("basket", F.posexplode("basket").alias("position", "low"))
-        .select("low", F.explode(later_products).alias("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("orders_together"))
+    lows = baskets.select("basket", F.posexplode("basket").alias("position", "low"))
+    return lows.select("low", F.explode(later_products).alias("high"))
+
+
+def _pairs_by_blocks(items: DataFrame) -> DataFrame:
+    met = _meetings(items.toDF("order_id", "member"))
+    return met.select(F.col("member").alias("low"), F.explode("others").alias("high")).where("low < high")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Let each ``member`` of an oversized basket meet all ``others`` in it, a block to a row, spread over all tasks."""
+    sizes = members.groupBy("order_id").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    blocks = staged(
+        lookup(members, sizes, "order_id")
+        .groupBy("order_id", "blocks", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
+        .agg(F.collect_list("member").alias("others"))
     )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    visits = blocks.select("order_id", every_block, F.col("others").alias("visitors"))
+    spread = visits.repartition(shuffle_partitions(members.sparkSession), "order_id", "block")
+    return spread.join(blocks, ["order_id", "block"]).select(F.explode("visitors").alias("member"), "others")
+
+
+def _counted_both_ways(met: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "companion_id")
-    return one_way.select(both_ways, "orders_together")
+    return met.groupBy("low", "high").agg(F.count("*").alias("orders_together")).select(both_ways, "orders_together")
 
 
-def _with_oversized(
-    ordinary: DataFrame, bulk: DataFrame, largest: list[int], min_orders: int, companions: int | None
+def _with_giants(
+    counted: DataFrame, items: DataFrame, giants: list[int], min_orders: int, companions: int | None
 ) -> DataFrame:
-    """Add the oversized baskets, whose items are ``bulk``, to the pair counts of the ordinary ones.
-
-    A kind is a 128-bit fingerprint of its baskets, with a list of those among the ``largest``.
-    """
-    is_listed = F.col("order_id").isin(largest)
-    kind = F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(f"fingerprint_{half}") for half in (0, 1)),
-        F.sort_array(F.collect_list(F.when(is_listed, F.col("order_id")))).alias("listed"),
-    )
-    kinds = materialize(bulk.groupBy("product_id").agg(kind.alias("kind")))
+    """Add the ``giants``, largest first, to the pair counts of all other baskets."""
+    kinds = materialize(items.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("kind")))
     companion_kinds = kinds.toDF("companion_id", "companion_kind")
-    listed_by_both = F.zeroifnull(F.array_size(F.array_intersect("kind.listed", "companion_kind.listed")))
-
-    present = lookup(bulk.where(~is_listed), kinds, "product_id").select("order_id", "kind").distinct()
-    overlaps = materialize(
-        lookup(present, present.toDF("order_id", "companion_kind"), "order_id", "inner")
-        .groupBy("kind", "companion_kind")
-        .agg((F.count("*") + listed_by_both).alias("shared"))
-    )
-    typed = lookup(lookup(ordinary, kinds, "product_id"), companion_kinds, "companion_id")
-    raised = lookup(typed, overlaps, ["kind", "companion_kind"]).select(
-        "product_id", "companion_id", (F.col("orders_together") + F.coalesce("shared", listed_by_both)).alias("shared")
+    in_giants = F.zeroifnull(F.array_size(F.array_intersect("kind", "companion_kind")))
+    raised = lookup(lookup(counted, kinds, "product_id"), companion_kinds, "companion_id").select(
+        "product_id", "companion_id", (F.col("orders_together") + in_giants).alias("shared")
     )
 
-    # Pairs that meet in oversized baskets alone. Within a kind the lowest ids win every tie, and one
-    # more than needed is kept because one of them may be the product itself.
-    if companions:
-        companion_kinds = _leading(companion_kinds, "companion_kind", ["companion_id"], companions + 1)
-    partners = lookup(companion_kinds, overlaps.where(F.col("shared") >= min_orders), "companion_kind", "inner")
-    if companions:
-        partners = _leading(partners, "kind", [F.desc("shared"), "companion_id"], companions + 1)
+    # Pairs that meet in giants alone. Within a kind the lowest ids win every tie, and one more than
+    # needed is kept because one of them may be the product itself.
+    wanted = companions and companions + 1
+    if wanted:
+        companion_kinds = _leading(companion_kinds, "companion_kind", ["companion_id"], wanted)
+    partners = lookup(companion_kinds, _overlaps(kinds, giants, min_orders, wanted), "companion_kind", "inner")
+    if wanted:
+        partners = _leading(partners, "kind", [F.desc("shared"), "companion_id"], wanted)
     unseen = lookup(kinds, partners, "kind", "inner").where(F.col("product_id") != F.col("companion_id"))
     return (
         raised.unionByName(unseen.select(raised.columns))
@@ -182,7 +191,28 @@ def _with_oversized(
     )
 
 
-def _members():
+def _overlaps(kinds: DataFrame, giants: list[int], min_orders: int, wanted: int | None) -> DataFrame:
+    """Pair the kinds that have ``shared`` at least ``min_orders`` giants, keeping each one's best ``wanted``.
+
+    Two kinds that share n giants share one outside the n - 1 largest, so nothing is compared in those.
+    """
+    distinct = kinds.groupBy("kind").agg(F.min("product_id").alias("lowest"))
+    places = F.explode(F.array_except("kind", F.lit(giants[: min_orders - 1]).cast("array<bigint>")))
+    met = _meetings(distinct.select(places.alias("order_id"), F.struct("kind", "lowest").alias("member")))
+
+    def scored(other: Column) -> Column:
+        shared = F.size(F.array_intersect("member.kind", other["kind"]))
+        fields = {"merit": -shared, "lowest": other["lowest"], "companion_kind": other["kind"], "shared": shared}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    frequent = F.filter(F.transform("others", scored), lambda pair: pair["shared"] >= min_orders)
+    kept = F.slice(F.sort_array(frequent), 1, wanted) if wanted else frequent
+    pairs = met.select("member.kind", F.inline(kept)).distinct()
+    best = _leading(pairs, "kind", ["merit", "lowest"], wanted) if wanted else pairs
+    return staged(best.select("kind", "companion_kind", "shared"))
+
+
+def _members() -> Column:
     return F.concat("stem", F.array("companion_id"))
 
 
