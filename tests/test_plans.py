@@ -1,9 +1,12 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from tillwork.learning import demand
+from tillwork.operators import ordering
 from tillwork.plans import (
     analysis,
     changes,
@@ -11,24 +14,50 @@ from tillwork.plans import (
     discounts,
     inventory,
     loading,
+    predictions,
     pricing,
     quality,
     reports,
     standardize,
 )
+from tillwork.sources import store as stores
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
 def plan_of(spark, small_extract, capsys):
-    def explain(job, **options) -> str:
-        job(spark, small_extract, **options).explain("formatted")
+    def explain(job, source=small_extract, **options) -> str:
+        job(spark, source, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
+@pytest.fixture
+def plans_written(monkeypatch, capsys):
+    """Watch a module's function that writes DataFrames. Calling the result explains what it has written."""
+
+    def watch(module, name: str):
+        monkeypatch.setattr(module, name, writer := Mock(wraps=getattr(module, name)))
+
+        def explain() -> str:
+            for call in writer.call_args_list:
+                call.args[0].explain("formatted")
+            return capsys.readouterr().out
+
+        return explain
+
+    return watch
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, small_extract, tmp_path_factory) -> str:
+    store = str(tmp_path_factory.mktemp("loaded") / "store")
+    loading.load_store(spark, small_extract, store)
+    return store
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -75,3 +104,39 @@ def test_standardizing_text_needs_no_shuffle(plan_of):
 )
 def test_checks_share_one_scan_per_table(plan_of, checks, scans):
     assert plan_of(quality.evaluate_checks, checks=checks).count("ReadSchema") == scans
+
+
+def test_all_checks_together_scan_the_lines_twice(plan_of):
+    assert len(re.findall("Location: .*shop_order_items", plan_of(quality.evaluate_checks))) == 2
+
+
+def test_two_distinct_counts_copy_no_lines(plan_of):
+    assert "Expand" not in plan_of(reports.category_performance)
+
+
+@pytest.mark.parametrize("job", [analysis.loyalty_tier_review, analysis.price_volume_mix, analysis.revenue_bridge])
+def test_a_job_with_date_bounds_opens_only_those_months_of_a_store(plan_of, plans_written, loaded, job):
+    sorted_on_the_way = plans_written(ordering, "materialize")
+    assert re.search(r"PartitionFilters: .*order_month#\d+ <= 2024-07", plan_of(job, loaded) + sorted_on_the_way())
+
+
+def test_one_discount_reads_one_customer(spark, loaded, plans_written):
+    order = stores.open_shop(spark, loaded).orders.dropna().first()
+    written = plans_written(stores, "write_clustered")
+    discounts.apply_discounts(spark, loaded, order_ids=order.order_id)
+    plans = written()
+    assert "FullOuter" not in plans and plans.count(f"EqualTo(customer_id,{order.customer_id})") >= 2
+
+
+def test_rewriting_one_month_of_facts_reads_one_month_of_orders(spark, loaded, store, plans_written):
+    loading.write_order_line_facts(spark, loaded, store)
+    written = plans_written(stores, "write_clustered")
+    loading.write_order_line_facts(spark, loaded, store, months=["2024-03"])
+    scans = [scan for scan in written().split("\n\n") if re.search("ReadSchema: .*order_date", scan)]
+    assert scans and all(re.search("PartitionFilters: .*= 2024-03", scan) for scan in scans)
+
+
+def test_the_forecast_pushes_its_date_bound_into_the_scan(spark, small_extract, plans_written):
+    written = plans_written(demand, "materialize")
+    predictions.forecast_product_demand(spark, small_extract)
+    assert "LessThanOrEqual(order_date,2024-06-30)" in written()

@@ -61,14 +61,24 @@ def top_products(products: DataFrame, lines: DataFrame, count: int = 15) -> Data
 
 
 def category_performance(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Show sold products, orders, units and revenue per category, highest revenue first."""
+    """Show sold products, orders, units and revenue per category, highest revenue first.
+
+    Two distinct counts in one aggregation would copy every line three times. So the sales are summed per
+    product before the join, and only the orders are counted on the lines themselves.
+    """
+    categories = products.select("product_id", "category")
+    priced = F.count("line_total").alias("priced_lines")
+    sold = lines.groupBy("product_id").agg(priced, *_sales_measures()).join(categories, "product_id")
+    ordered = lookup(lines, categories, "product_id", "inner").groupBy("category")
     return (
-        lookup(lines, products.select("product_id", "category"), "product_id", "inner")
+        sold.unionByName(ordered.agg(F.count_distinct("order_id").alias("total_orders")), allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("order_id").alias("total_orders"),
-            *_sales_measures(),
+            F.count("product_id").alias("product_count"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("units_sold").alias("units_sold"),
+            total("revenue").alias("revenue"),
+            quotient(total("revenue"), F.sum("priced_lines")).alias("revenue_per_line"),
         )
         .orderBy(F.desc("revenue"), "category")
         .select("category", "product_count", "total_orders", *_shown_sales())

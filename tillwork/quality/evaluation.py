@@ -16,6 +16,7 @@ from tillwork.sources.tables import LINES, Table
 
 def evaluate(audit: Audit, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Return one row per check, passing or not, with the columns that the quality log keeps."""
+    audit = Audit(audit.read, audit.today, planned=[(check.table, check.rule) for check in checks])
     passes: dict[DataFrame, list[Column]] = {}
     for check in checks:
         tally = check.rule.tally(check.table, audit)

@@ -5,7 +5,7 @@ other rows count per key before they join, so a tally never shuffles the rows th
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -23,17 +23,52 @@ from tillwork.sources.tables import LINES, ORDERS, PRODUCTS, Table
 class Audit:
     """What is being checked: a way to ``read`` each table, and the day that counts as today.
 
-    Asking twice for the same rows gives the same DataFrame, by which checks share their work.
+    Asking twice for the same rows gives the same DataFrame, by which checks share their work. An audit that
+    knows which rules are ``planned``, each with its table, lets more of them share the passes over the lines.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame], today: date):
+    def __init__(self, read: Callable[[Table], DataFrame], today: date, planned: Sequence[tuple[Table, "Rule"]] = ()):
         self.read, self.links, self.today = cache(read), cache(self._links), today
+        self.traces_demand = any(isinstance(rule, SoldOutInDemand) for _, rule in planned)
+        # The row rules on lines whose counts ride along in the links from lines to products, by column prefix.
+        riders = [rule for table, rule in planned if table is LINES and isinstance(rule, RowRule)]
+        self.riders = {rule: f"rule_{number}" for number, rule in enumerate(riders) if self.traces_demand}
+
+    def sold_out(self) -> DataFrame:
+        """Return the ids of the products with a stock of exactly zero."""
+        return self.read(PRODUCTS).where(F.col("stock_quantity") == 0).select("product_id")
+
+    def recent_orders(self) -> DataFrame:
+        """Return the ids of the recent orders of any status."""
+        return self.read(ORDERS).where(is_recent(self.today)).select("order_id")
 
     def _links(self, child: Table, parent: Table) -> DataFrame:
         """Give every key that ``parent`` has ``stored`` or that ``child`` points to its number of ``children``."""
-        counts = self.read(child).groupBy(parent.key).agg(F.count("*").alias("children"))
+        if self.traces_demand and (child, parent) == (LINES, PRODUCTS):
+            counts = self._lines_per_product()
+        else:
+            counts = self.read(child).groupBy(parent.key).agg(F.count("*").alias("children"))
         return self.read(parent).withColumn("stored", F.lit(True)).join(counts, parent.key, "full")
 
+    def _lines_per_product(self) -> DataFrame:
+        """Count each product's lines and its `riders`, and tell if it is ``sold_out_in_demand``, in one scan.
+
+        Only the lines of sold-out products keep their order id. All others merge before anything is shuffled.
+        """
+        counts = {"children": F.count("*")}
+        for rule, prefix in self.riders.items():
+            counts[f"{prefix}_checked"], counts[f"{prefix}_issues"] = rule.counts(self)
+        merged = (
+            flag_known(self.read(LINES), self.sold_out(), "product_id", "sold_out")
+            .groupBy("product_id", F.when(F.col("sold_out"), F.col("order_id")).alias("order_id"))
+            .agg(*(count.alias(name) for name, count in counts.items()))
+        )
+        return (
+            flag_known(merged, self.recent_orders(), "order_id", "recent")
+            .groupBy("product_id")
+            .agg(*(F.sum(name).alias(name) for name in counts), F.bool_or("recent").alias("sold_out_in_demand"))
+        )
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -71,8 +106,15 @@ class RowRule(Rule):
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
         return rows.withColumn(flag, self.scope() & self.condition(audit))
 
+    def counts(self, audit: Audit) -> tuple[Column, Column]:
+        """Return the records checked and the issues found, as aggregates over the table's rows."""
+        return F.count_if(self.scope()), F.count_if(self.scope() & self.condition(audit))
+
     def tally(self, table: Table, audit: Audit) -> Tally:
-        return Tally(audit.read(table), F.count_if(self.scope()), F.count_if(self.scope() & self.condition(audit)))
+        if prefix := audit.riders.get(self):
+            sums = (F.zeroifnull(F.sum(f"{prefix}_{count}")) for count in ("checked", "issues"))
+            return Tally(audit.links(table, PRODUCTS), *sums)
+        return Tally(audit.read(table), *self.counts(audit))
 
 
 @dataclass(frozen=True)
@@ -128,7 +170,11 @@ class SoldOutInDemand(Rule):
     other_tables = (LINES, ORDERS)
 
     def flag(self, rows: DataFrame, audit: Audit, flag: str) -> DataFrame:
-        sold_out = audit.read(PRODUCTS).where(F.col("stock_quantity") == 0).select("product_id")
-        recent_orders = audit.read(ORDERS).where(is_recent(audit.today)).select("order_id")
-        wanted = lookup(lookup(audit.read(LINES), sold_out, "product_id", "semi"), recent_orders, "order_id", "semi")
+        of_sold_out = lookup(audit.read(LINES), audit.sold_out(), "product_id", "semi")
+        wanted = lookup(of_sold_out, audit.recent_orders(), "order_id", "semi")
         return rows.join(wanted.select("product_id").distinct().withColumn(flag, F.lit(True)), "product_id", "left")
+
+    def tally(self, table: Table, audit: Audit) -> Tally:
+        if not audit.traces_demand:
+            return super().tally(table, audit)
+        return Tally(audit.links(LINES, table), F.count("stored"), F.count_if("sold_out_in_demand"))
