@@ -1,5 +1,6 @@
 """What the insert jobs write, and that nothing gets in twice. The people here are made up."""
 
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -96,3 +97,28 @@ def test_price_history_is_appended_once(spark, awkward_extract, store):
         intake.append_price_history(spark, source, store)
     expected = f"FROM pricing_history UNION ALL SELECT * EXCLUDE (change_id) FROM ({statement('append_price_history')})"
     assert_same(open_shop(spark, store).price_history, query(awkward_extract, expected))
+
+
+def price_edits() -> list[dict]:
+    """Edits of the stored product 1, which costs 10, and of the new product 2, a minute apart."""
+    prices = [(1, 12), (2, 7), (1, 10), (2, 7), (1, 15), (2, 8)]
+    edits = [{"product_id": product, "product_name": "Rake", "unit_price": Decimal(price)} for product, price in prices]
+    return [edit | {"change_id": n, "sent_at": EXTRACTED_AT + timedelta(minutes=n)} for n, edit in enumerate(edits)]
+
+
+@pytest.mark.parametrize("merged_in_between", [False, True])
+def test_a_growing_feed_gives_the_price_history_of_one_delivery(spark, tmp_path, store, merged_in_between):
+    rake = {"product_id": 1, "product_name": "Rake", "unit_price": Decimal(10)}
+    Draft(open_shop(spark, write_shop(tmp_path / "extract", {PRODUCTS: [rake]})), store).publish()
+    for count in (2, 3, 6):
+        write_table(Path(store) / "product_changes.parquet", PRODUCT_CHANGES, price_edits()[:count])
+        history = intake.append_price_history(spark, store, store)
+        if merged_in_between:
+            intake.upsert_products(spark, store, store)
+    assert rows_of(history.select("price_id", "product_id", "old_price", "new_price")) == [
+        (1, 1, 10, 12),
+        (2, 2, None, 7),
+        (3, 1, 12, 10),
+        (4, 1, 10, 15),
+        (5, 2, 7, 8),
+    ]

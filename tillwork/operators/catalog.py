@@ -57,20 +57,27 @@ def upsert_products(products: DataFrame, changes: DataFrame, now: datetime) -> D
     return apply_edits(products, winners, instant(now)).drop("change_id")
 
 
-def price_changes(changes: DataFrame, products: DataFrame, after: int) -> DataFrame:
-    """Make a history row, with its ``change_id``, of every edit that moves a product's price.
+def price_changes(changes: DataFrame, products: DataFrame, after: int, recorded: DataFrame | None = None) -> DataFrame:
+    """Make a history row, with its ``change_id``, of every edit that moves a product's price and isn't ``recorded``.
 
-    The ``changes`` must be free of copies. An edit's old price is the one that the product's previous
-    edit set, or the stored one for the first edit. The new ids follow ``after`` in the order of the edits.
+    The ``changes`` must be free of copies, and hold all edits of their products, earlier deliveries included. An
+    edit's old price is the one that the product's previous edit set. For the first edit it is the one from which
+    the recorded rows start, or else the stored one. The new ids follow ``after`` in the order of the edits.
     """
+    starting = products.select("product_id", "unit_price")
+    if recorded is not None:
+        original = recorded.groupBy("product_id").agg(F.min_by("old_price", PRICE_HISTORY.key).alias("unit_price"))
+        starting = starting.join(original, "product_id", "anti").unionByName(original)
     usable = round_prices(changes.where(is_usable())).select(
         *EDIT_ORDER, "product_id", F.col("unit_price").alias("new_price"), "updated_by"
     )
     chained = with_previous(usable, EDIT_ORDER, ["new_price"], within=["product_id"])
     old_price = F.when(F.col("previous").isNull(), F.col("unit_price")).otherwise(F.col("previous.new_price"))
     moves = (
-        lookup(chained, products.select("product_id", "unit_price"), "product_id")
+        lookup(chained, starting, "product_id")
         .select(*usable.columns, old_price.alias("old_price"), utc_date("sent_at").alias("effective_date"))
         .where(differs(F.col("old_price"), F.col("new_price")))
     )
+    if recorded is not None:
+        moves = moves.join(recorded, "change_id", "anti")
     return assign_ids(moves, PRICE_HISTORY.key, after, EDIT_ORDER).select("change_id", *PRICE_HISTORY.columns)

@@ -131,15 +131,23 @@ def upsert_products(
 def append_price_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Record the catalog edits that move a price in the price history, and return those rows with their edits.
 
-    Run it before `upsert_products`, while the products still have the prices that the edits start from.
+    Run it before `upsert_products`, while the products still have the prices that their first edits start from.
+    Later deliveries go on from the edits seen so far. An edit that arrives late gets the old price of its own time,
+    but rows that are already published stay as they are.
     """
     with publishing("append_price_history", spark, source, target, [PRODUCT_CHANGES, PRODUCTS, PRICE_HISTORY]) as draft:
-        changes = draft.append(SEEN_CHANGES, unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES))
-        moves = catalog.price_changes(changes, draft.products, intake.highest_id(draft.price_history, PRICE_HISTORY))
-        draft.append_all({PRICE_HISTORY: moves, PRICED_CHANGES: moves})
+        _record_price_changes(draft)
     return draft.read(PRICED_CHANGES)
 
 
+def _record_price_changes(draft: Draft) -> None:
+    fresh = draft.append(SEEN_CHANGES, unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES))
+    changes = lookup(draft.read(SEEN_CHANGES), fresh.select("product_id").distinct(), "product_id", "semi")
+    recorded = draft.read(PRICED_CHANGES) if draft.has(PRICED_CHANGES) else None
+    moves = catalog.price_changes(changes, draft.products, _last_id(draft, PRICE_HISTORY), recorded)
+    draft.append_all({PRICE_HISTORY: moves, PRICED_CHANGES: moves})
+
+
 def _last_id(shop: Snapshot, table: Table) -> int:
     """Return the highest id that is stored or that an insert gave out, even if its row has been deleted since.
 
