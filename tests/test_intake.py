@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import EXTRACTED_AT, write_shop, write_table
-from tillwork.plans import intake, quality
+from tillwork.plans import intake, loading, quality, standardize
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import (
+    BUSINESS_TABLES,
     CUSTOMERS,
     LINES,
     NEW_CUSTOMERS,
@@ -20,6 +21,7 @@ from tillwork.sources.tables import (
     ORDERS,
     PRODUCT_CHANGES,
     PRODUCTS,
+    ConstraintError,
 )
 from tillwork.statements import statement
 
@@ -122,3 +124,65 @@ def test_a_growing_feed_gives_the_price_history_of_one_delivery(spark, tmp_path,
         (4, 1, 10, 15),
         (5, 2, 7, 8),
     ]
+
+
+def test_a_plain_insert_keeps_the_constraints_or_is_refused_whole(spark, store):
+    people = "customer_name string, email string"
+    intake.append_rows(spark.createDataFrame([("Al Bo", "a@shop.example")], people), CUSTOMERS, store)
+    mixed = spark.createDataFrame([(None, "b@x"), ("Cy", "A@shop.example"), ("Di", "b@x"), ("Ed", "B@x")], people)
+    with pytest.raises(ConstraintError, match="missing_name"):
+        intake.append_rows(mixed, CUSTOMERS, store, all_or_nothing=True)
+    assert open_shop(spark, store).version == 1
+
+    verdicts = intake.append_rows(mixed, CUSTOMERS, store).select("customer_id", "reject_reason")
+    assert rows_of(verdicts) == [(2, "missing_name"), (3, "duplicate_email"), (4, None), (5, "duplicate_email")]
+    assert rows_of(open_shop(spark, store).customers.select("customer_name")) == [("Al Bo",), ("Di",)]
+
+
+def test_rows_that_bring_their_ids_may_not_take_one_twice_or_point_nowhere(spark, store):
+    def inserted(*rows) -> set[tuple]:
+        orders = spark.createDataFrame(list(rows), "order_id long, customer_id long, ship_mode string")
+        return set(rows_of(intake.append_rows(orders, ORDERS, store).select("order_id", "reject_reason")))
+
+    assert inserted((1, None, "a"), (1, None, "a"), (2, 9, "a")) == {(1, None), (2, "unknown_customer")}
+    assert inserted((1, None, "a"), (3, None, "a"), (3, None, "b")) == {(3, "id_taken")}
+    assert inserted((1, None, "b"), (None, None, "a")) == {(1, "id_taken"), (None, "missing_id")}
+    shop = open_shop(spark, store)
+    assert (shop.orders.count(), shop.read(intake.quarantine_of(ORDERS)).count()) == (1, 5)
+
+
+def test_a_constrained_store_holds_each_row_once_and_breaks_no_constraint(spark, awkward_extract, store):
+    first, again = (intake.insert_with_constraints(spark, awkward_extract, store) for _ in range(2))
+    assert_same(again, first)
+    assert loading.constraint_violations(spark, store).isEmpty()
+    shop = open_shop(spark, store)
+    for table in BUSINESS_TABLES:
+        held = shop.read(intake.quarantine_of(table)).drop("reject_reason")
+        assert_same(shop.read(table).union(held), query(awkward_extract, f"FROM {table.name}"))
+
+
+def test_all_feeds_together_equal_their_jobs_in_turn_and_apply_once(spark, awkward_extract, tmp_path, store):
+    stepwise = str(tmp_path / "stepwise")
+    intake.insert_customers(spark, awkward_extract, stepwise)
+    jobs = [intake.append_price_history, intake.upsert_products, intake.insert_orders, intake.insert_order_items]
+    _, merged, *_ = (job(spark, stepwise, stepwise) for job in jobs)
+    first, again = (intake.apply_feeds(spark, source, store).collect() for source in (awkward_extract, store))
+
+    given, expected = open_shop(spark, awkward_extract), open_shop(spark, stepwise)
+    for (table, (feed, amount)), row in zip(intake.FED_TABLES.items(), first, strict=True):
+        assert_same(open_shop(spark, store).read(table), expected.read(table))
+        before, after = given.read(table).count(), expected.read(table).toPandas()
+        updated = merged.where("action = 'updated'").count() if table is PRODUCTS else 0
+        rejected = expected.read(intake.quarantine_of(feed)).count()
+        assert row[:6] == (table.name, before, len(after) - before, updated, rejected, len(after))
+        assert row[6:] == (after[table.key].max(), amount and after[amount].sum())
+    assert {(row.rows_inserted, row.rows_updated) for row in again} == {(0, 0)}
+
+
+def test_neither_an_old_nor_a_late_edit_undoes_later_changes(spark, tmp_path, store):
+    late, *_, latest = (edit | {"product_id": 1, "product_name": "rake"} for edit in price_edits())
+    intake.apply_feeds(spark, write_shop(tmp_path / "extract", {PRODUCT_CHANGES: [latest]}), store)
+    standardize.standardize_data(spark, store, store)
+    write_table(Path(store) / "product_changes.parquet", PRODUCT_CHANGES, [latest, late])
+    intake.apply_feeds(spark, store, store)
+    assert rows_of(open_shop(spark, store).products.select("product_name", "unit_price")) == [("Rake", 8)]

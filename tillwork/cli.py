@@ -29,7 +29,7 @@ from tillwork.plans import (
 from tillwork.session import build_session
 from tillwork.sources.formats import FORMATS, TEXT_FORMATS, write_rows
 from tillwork.sources.store import MissingTableError, MissingVersionError, UsedTargetError
-from tillwork.sources.tables import SchemaMismatchError
+from tillwork.sources.tables import ConstraintError, SchemaMismatchError
 from tillwork.streaming import catalog, orders, revenue
 from tillwork.streaming import quality as monitoring
 from tillwork.streaming.runner import Pace
@@ -117,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(tillwork.__name__).setLevel(logging.INFO)
     try:
         result = request.job(build_session(), **request.options)
-    except (MissingTableError, MissingVersionError, SchemaMismatchError, UsedTargetError) as error:
+    except (ConstraintError, MissingTableError, MissingVersionError, SchemaMismatchError, UsedTargetError) as error:
         raise SystemExit(f"tillwork: {error}") from error
     if request.output:
         write_rows(result, request.output, request.output_format)

@@ -29,6 +29,11 @@ def latest_edit() -> Column:
     return F.max_by(F.struct(*PRODUCT_CHANGES.columns), F.struct(*EDIT_ORDER))
 
 
+def winning_edits(changes: DataFrame) -> DataFrame:
+    """Keep each product's `latest_edit` among the usable ones."""
+    return changes.where(is_usable()).groupBy("product_id").agg(latest_edit().alias("edit")).select("edit.*")
+
+
 def apply_edits(products: DataFrame, winners: DataFrame, stamp: Column, how: str = "full") -> DataFrame:
     """Lay each product's winning edit over it, and add the ``action`` taken and the edit's ``change_id``.
 
@@ -53,8 +58,7 @@ def apply_edits(products: DataFrame, winners: DataFrame, stamp: Column, how: str
 
 def upsert_products(products: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     """Merge the usable edits into the products, and tell for each product what ``action`` that came to."""
-    winners = changes.where(is_usable()).groupBy("product_id").agg(latest_edit().alias("edit")).select("edit.*")
-    return apply_edits(products, winners, instant(now)).drop("change_id")
+    return apply_edits(products, winning_edits(changes), instant(now)).drop("change_id")
 
 
 def price_changes(changes: DataFrame, products: DataFrame, after: int, recorded: DataFrame | None = None) -> DataFrame:

@@ -1,12 +1,12 @@
 """The tables' declared constraints, as conditions on new rows and as an audit of stored ones."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.logic import all_labels
-from tillwork.operators.joins import lookup, stacked
+from tillwork.functions.logic import all_labels, any_of, first_label, holds
+from tillwork.operators.joins import flag_known, lookup, stacked
 from tillwork.sources.tables import Table
 
 
@@ -32,6 +32,44 @@ def sharing(rows: DataFrame, column: str) -> DataFrame:
     return lookup(rows.withColumn("identity", identity_of(column)), shared, "identity", "semi").drop("identity")
 
 
+def unknown(parent: Table) -> str:
+    """Name the reason for rejecting a row whose reference to ``parent`` matches nothing."""
+    return f"unknown_{parent.key.removesuffix('_id')}"
+
+
+def vet_rows(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Give typed rows that are to be inserted the first ``reject_reason`` that applies, or null.
+
+    ``read`` gives the stored tables. Exact copies count once, and a row that is stored already, with the same id
+    and values, is left out. An id is taken if a different row has it, stored or new. A unique value belongs to
+    its stored holder, or else to the lowest id among the new rows that have no other flaw. Nulls pass all tests
+    but those for the id and the name.
+    """
+    key, stored = table.key, read(table)
+    rows = rows.to(stored.schema).distinct()
+    known = stored.select(key, F.struct("*").alias("stored")).join(rows.select(key).distinct(), key)
+    shared_ids = rows.groupBy(key).count().where(F.col("count") > 1)
+    judged = lookup(flag_known(rows, shared_ids, key, "shares_id"), known, key)
+    judged = judged.where(~holds(F.col("stored") == F.struct(*table.columns)))
+    for parent in table.parents:
+        judged = flag_known(judged, read(parent), parent.key, f"has_{parent.name}")
+    flaws = {
+        "missing_id": F.col(key).isNull(),
+        "id_taken": F.col("shares_id") | F.col("stored").isNotNull(),
+        "missing_name": any_of(F.col(column).isNull() for column in table.required),
+        "too_long": any_of(overlong(table).values()),
+        **{unknown(parent): F.col(parent.key).isNotNull() & ~F.col(f"has_{parent.name}") for parent in table.parents},
+    }
+    for column in table.unique:
+        judged = judged.withColumn("identity", identity_of(column))
+        stored_claims = stored.select(identity_of(column).alias("identity"), key, F.lit(False).alias("is_new"))
+        claims = stored_claims.union(judged.where(~any_of(flaws.values())).select("identity", key, F.lit(True)))
+        owners = claims.groupBy("identity").agg(F.min(F.struct("is_new", key))[key].alias(f"{column}_owner"))
+        judged = lookup(judged, owners, "identity")
+        flaws[f"duplicate_{column}"] = F.col(f"{column}_owner") != F.col(key)
+    return judged.select(*table.columns, first_label(flaws).alias("reject_reason"))
+
+
 def constraint_violations(stored: Mapping[Table, DataFrame]) -> DataFrame:
     """List each stored row once per unique, length or foreign-key rule that it breaks. Nulls break none."""
     return stacked(

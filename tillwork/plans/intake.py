@@ -5,15 +5,20 @@ from then on. So neither a rerun nor a feed that overlaps the last one inserts a
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import clock
-from tillwork.operators import catalog, intake
-from tillwork.session import concurrently
+from tillwork.functions.logic import any_of
+from tillwork.functions.money import TOTAL, total
+from tillwork.operators import catalog, constraints, intake
+from tillwork.operators.joins import flag_known, lookup, stacked
+from tillwork.session import concurrently, scratch_location, staged
 from tillwork.sources.store import Draft, Snapshot, publishing
 from tillwork.sources.tables import (
+    BUSINESS_TABLES,
     CUSTOMERS,
     LINES,
     NEW_CUSTOMERS,
@@ -23,11 +28,21 @@ from tillwork.sources.tables import (
     PRICE_HISTORY,
     PRODUCT_CHANGES,
     PRODUCTS,
+    ConstraintError,
     Table,
 )
 
 PRICED_CHANGES = "price_history_changes"
 SEEN_CHANGES = "price_history_seen"
+MERGED_CHANGES = "product_changes_merged"
+# Each business table with the feed that changes it, and the amount that sums it up.
+FED_TABLES = {
+    CUSTOMERS: (NEW_CUSTOMERS, None),
+    PRODUCTS: (PRODUCT_CHANGES, "unit_price"),
+    ORDERS: (NEW_ORDERS, "total_amount"),
+    LINES: (NEW_LINES, "line_total"),
+    PRICE_HISTORY: (PRODUCT_CHANGES, "new_price"),
+}
 
 
 def outcomes_of(feed: Table) -> str:
@@ -36,7 +51,7 @@ def outcomes_of(feed: Table) -> str:
 
 
 def quarantine_of(feed: Table) -> str:
-    """Name the table that holds the rejected messages of a feed, as sent."""
+    """Name the table that holds the rejected messages of a feed, or the rejected rows of a table, as they came."""
     return f"{feed.name}_quarantine"
 
 
@@ -70,42 +85,72 @@ def admit(draft: Draft, verdicts: DataFrame, feed: Table, table: Table) -> None:
 
 def insert_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert the new customers with defaults, generated ids and constraints, and tell what became of each."""
-    outcomes = outcomes_of(NEW_CUSTOMERS)
     with publishing("insert_customers", spark, source, target, [NEW_CUSTOMERS, CUSTOMERS]) as draft:
-        verdicts = intake.vet_customers(unhandled(draft, NEW_CUSTOMERS, outcomes), draft.customers)
-        admit(draft, verdicts, NEW_CUSTOMERS, CUSTOMERS)
-    return draft.read(outcomes).drop("phone", "customer_segment", "city", "state")
+        _insert_customers(draft)
+    return draft.read(outcomes_of(NEW_CUSTOMERS)).drop("phone", "customer_segment", "city", "state")
 
 
 def insert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Parse and insert the new orders with defaults, generated ids and a known customer, and tell each outcome."""
-    outcomes = outcomes_of(NEW_ORDERS)
     with publishing("insert_orders", spark, source, target, [NEW_ORDERS, ORDERS, CUSTOMERS]) as draft:
-        verdicts = intake.vet_orders(unhandled(draft, NEW_ORDERS, outcomes), draft.customers)
-        admit(draft, verdicts, NEW_ORDERS, ORDERS)
-    return draft.read(outcomes)
+        _insert_orders(draft)
+    return draft.read(outcomes_of(NEW_ORDERS))
 
 
 def insert_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Price the new lines from the catalog and their order's discount, insert them, and tell what became of each."""
-    outcomes = outcomes_of(NEW_LINES)
     with publishing("insert_order_items", spark, source, target, [NEW_LINES, LINES, ORDERS, PRODUCTS]) as draft:
-        verdicts = intake.vet_lines(unhandled(draft, NEW_LINES, outcomes), draft.orders, draft.products)
-        admit(draft, verdicts, NEW_LINES, LINES)
-    return draft.read(outcomes)
+        _insert_lines(draft)
+    return draft.read(outcomes_of(NEW_LINES))
 
 
-def append_rows(rows: DataFrame, table: Table, store: str, now: datetime | None = None) -> DataFrame:
-    """Insert any rows into a table of the store, with defaults for the columns they lack, and return them.
+def insert_rows(draft: Draft, table: Table, rows: DataFrame, all_or_nothing: bool = False) -> DataFrame:
+    """Append the typed rows that keep all of the table's constraints, and quarantine the others as given.
 
-    The rows get new ids in the order of their values. They are not checked against the constraints.
+    Returns the rows that weren't stored already, each with its ``reject_reason``. With ``all_or_nothing``, one
+    rejected row raises `ConstraintError` instead.
+    """
+    verdicts, quarantine = staged(constraints.vet_rows(rows, table, draft.read_or_empty)), quarantine_of(table)
+    rejected = verdicts.where(~intake.is_accepted())
+    if all_or_nothing and (first := rejected.orderBy(table.key).first()):
+        raise ConstraintError(f"{table.name}: row {first[table.key]} is rejected as {first.reject_reason}")
+    unheld = rejected.subtract(draft.read(quarantine)) if draft.has(quarantine) else rejected
+    draft.append_all({table: verdicts.where(intake.is_accepted()).select(table.columns), quarantine: unheld})
+    return verdicts
+
+
+def append_rows(
+    rows: DataFrame, table: Table, store: str, now: datetime | None = None, all_or_nothing: bool = False
+) -> DataFrame:
+    """Insert any rows into a table of the store through `insert_rows`, with defaults for the columns they lack.
+
+    Rows without the id column get new ids in the order of their values. A rejected row uses its id up.
     """
     now = now or clock.now()
-    with publishing("append_rows", rows.sparkSession, store, store, [table]) as draft:
-        complete, after = intake.apply_defaults(rows, table, now), _last_id(draft, table)
-        inserted = draft.append(table, intake.assign_ids(complete, table.key, after, table.columns[1:]))
-        _note_last_id(draft, table, after + inserted.count())
-    return inserted
+    with publishing("append_rows", rows.sparkSession, store, store, reads=[]) as draft:
+        complete = intake.apply_defaults(rows, table, now)
+        if table.key in rows.columns:
+            return insert_rows(draft, table, complete, all_or_nothing)
+        after = _last_id(draft, table) if draft.has(table) else 0
+        numbered = intake.assign_ids(complete, table.key, after, table.columns[1:])
+        verdicts = insert_rows(draft, table, numbered, all_or_nothing)
+        _note_last_id(draft, table, after + verdicts.count())
+        return verdicts
+
+
+def insert_with_constraints(
+    spark: SparkSession, source: str, target: str | None = None, all_or_nothing: bool = False
+) -> DataFrame:
+    """Insert the source's five tables into a store, empty or filled, under every constraint, and list the rejects.
+
+    Parents go before their children, so a rejected customer takes its orders and their lines along. Those rows are
+    marked ``parent_rejected``. Unlike other jobs, this one adds to the tables that the target has.
+    """
+    given, store = open_shop(spark, source), target or scratch_location(spark)
+    given.verify(*BUSINESS_TABLES)
+    with publishing("insert_with_constraints", spark, store, store, reads=[]) as draft:
+        verdicts = {table: insert_rows(draft, table, given.read(table), all_or_nothing) for table in BUSINESS_TABLES}
+    return stacked(_rejects(verdicts[table], table, given) for table in BUSINESS_TABLES)
 
 
 def upsert_products(
@@ -116,14 +161,12 @@ def upsert_products(
     Edits without a product id or name are quarantined. Merging the same edits again alters nothing.
     """
     now = now or clock.now()
-    quarantine = quarantine_of(PRODUCT_CHANGES)
     with publishing("upsert_products", spark, source, target, [PRODUCT_CHANGES, PRODUCTS]) as draft:
         changes = draft.read(PRODUCT_CHANGES)
-        unusable = unhandled(draft, PRODUCT_CHANGES, quarantine, changes.where(~catalog.is_usable()))
         merged, _ = concurrently(
             spark,
             lambda: draft.put(PRODUCTS, catalog.upsert_products(draft.products, changes, now)),
-            lambda: draft.append(quarantine, unusable),
+            lambda: _quarantine_unusable_edits(draft),
         )
     return merged
 
@@ -140,6 +183,86 @@ def append_price_history(spark: SparkSession, source: str, target: str | None =
     return draft.read(PRICED_CHANGES)
 
 
+def apply_feeds(spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None) -> DataFrame:
+    """Apply the waiting customers, catalog edits, orders and lines together, and sum up each table's change.
+
+    Each step works on what the one before left: price changes start from the old catalog, and new lines are
+    priced from the edited one. A later run applies only the messages that are new by then.
+    """
+    now = now or clock.now()
+    feeds = [NEW_CUSTOMERS, PRODUCT_CHANGES, NEW_ORDERS, NEW_LINES]
+    with publishing("apply_feeds", spark, source, target, [*BUSINESS_TABLES, *feeds]) as draft:
+        before = {table: draft.read(table) for table in BUSINESS_TABLES}
+        concurrently(spark, partial(_insert_customers, draft), partial(_record_price_changes, draft))
+        updated, _ = concurrently(spark, partial(_merge_new_edits, draft, now), partial(_insert_orders, draft))
+        _insert_lines(draft)
+    return stacked(_balance(draft, table, before[table], updated if table is PRODUCTS else 0) for table in before)
+
+
+def _insert_customers(draft: Draft) -> None:
+    messages = unhandled(draft, NEW_CUSTOMERS, outcomes_of(NEW_CUSTOMERS))
+    admit(draft, intake.vet_customers(messages, draft.customers), NEW_CUSTOMERS, CUSTOMERS)
+
+
+def _insert_orders(draft: Draft) -> None:
+    messages = unhandled(draft, NEW_ORDERS, outcomes_of(NEW_ORDERS))
+    admit(draft, intake.vet_orders(messages, draft.customers), NEW_ORDERS, ORDERS)
+
+
+def _insert_lines(draft: Draft) -> None:
+    messages = unhandled(draft, NEW_LINES, outcomes_of(NEW_LINES))
+    admit(draft, intake.vet_lines(messages, draft.orders, draft.products), NEW_LINES, LINES)
+
+
+def _quarantine_unusable_edits(draft: Draft) -> None:
+    unusable, quarantine = draft.read(PRODUCT_CHANGES).where(~catalog.is_usable()), quarantine_of(PRODUCT_CHANGES)
+    draft.append(quarantine, unhandled(draft, PRODUCT_CHANGES, quarantine, unusable))
+
+
+def _merge_new_edits(draft: Draft, now: datetime) -> int:
+    """Merge each product's latest edit of all seen, unless an earlier run did, and count the products updated."""
+    _quarantine_unusable_edits(draft)
+    unmerged = unhandled(draft, PRODUCT_CHANGES, MERGED_CHANGES, draft.read(SEEN_CHANGES))
+    fresh = draft.append(MERGED_CHANGES, unmerged.select(PRODUCT_CHANGES.key))
+    winners = catalog.winning_edits(draft.read(SEEN_CHANGES)).join(fresh, PRODUCT_CHANGES.key, "semi")
+    merged = draft.put(PRODUCTS, catalog.upsert_products(draft.products, winners, now))
+    return merged.where(F.col("action") == "updated").count()
+
+
+def _balance(shop: Snapshot, table: Table, before: DataFrame, updated: int) -> DataFrame:
+    feed, amount = FED_TABLES[table]
+    rejected = shop.read(quarantine_of(feed)).join(shop.read(feed).select(feed.key).distinct(), feed.key)
+    after = shop.read(table).agg(
+        F.count("*").alias("rows_after"),
+        F.max(table.key).alias("max_id"),
+        (total(amount) if amount else F.lit(None).cast(TOTAL)).alias("amount_total"),
+    )
+    return after.withColumn("rows_before", before.agg(F.count("*")).scalar()).select(
+        F.lit(table.name).alias("table_name"),
+        "rows_before",
+        (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted"),
+        F.lit(updated).cast("bigint").alias("rows_updated"),
+        rejected.agg(F.count("*")).scalar().alias("messages_rejected"),
+        *after.columns,
+    )
+
+
+def _rejects(verdicts: DataFrame, table: Table, given: Snapshot) -> DataFrame:
+    rejected = verdicts.where(~intake.is_accepted())
+    for parent in table.parents:
+        rejected = flag_known(rejected, given.read(parent), parent.key, f"gives_{parent.name}")
+    follows_parent = any_of(
+        (F.col("reject_reason") == constraints.unknown(parent)) & F.col(f"gives_{parent.name}")
+        for parent in table.parents
+    )
+    return rejected.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_id"),
+        "reject_reason",
+        follows_parent.alias("parent_rejected"),
+    )
+
+
 def _record_price_changes(draft: Draft) -> None:
     fresh = draft.append(SEEN_CHANGES, unhandled(draft, PRODUCT_CHANGES, SEEN_CHANGES))
     changes = lookup(draft.read(SEEN_CHANGES), fresh.select("product_id").distinct(), "product_id", "semi")

@@ -83,6 +83,10 @@ class Snapshot:
         self._verify(table)
         return self.files_of(table).read(self.spark, partitions)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Read a declared table, which has no rows if it doesn't exist yet."""
+        return self.read(table) if self.has(table) else table.empty(self.spark)
+
     def verify(self, *declared: Table) -> None:
         """Require the tables to exist and each of their files to match, before any work is spent on them."""
         concurrently(self.spark, *(partial(self._verify, table) for table in declared))
@@ -133,7 +137,7 @@ class Snapshot:
     @property
     def quality_log(self) -> DataFrame:
         """The quality log, which is empty for a shop that was never checked."""
-        return self.read(tables.QUALITY_LOG) if self.has(tables.QUALITY_LOG) else tables.QUALITY_LOG.empty(self.spark)
+        return self.read_or_empty(tables.QUALITY_LOG)
 
 
 class Draft(Snapshot):

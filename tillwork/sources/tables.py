@@ -28,6 +28,10 @@ class SchemaMismatchError(ValueError):
     """Files lack a declared column, or hold it with another type."""
 
 
+class ConstraintError(ValueError):
+    """A row breaks a declared constraint, and the insert was to take all rows or none."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A declared table or feed. Its first column is its key.
