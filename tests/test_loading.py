@@ -82,13 +82,6 @@ def test_rewriting_months_of_the_facts_replaces_only_those(spark, awkward_extrac
     assert files_read(after.where(~rewritten)) == files_read(before.where(~rewritten))
 
 
-def test_views_answer_sql(spark, small_extract):
-    assert "shop_orders" in loading.register_views(spark, small_extract)
-    views = {name: name for name in ("customer_revenue_summary", "latest_quality_report", "quality_trends")}
-    for view, name in (views | {"stale_pricing": "detect_stale_pricing"}).items():
-        assert_same(spark.sql(f"SELECT * FROM {view}"), stated(small_extract, name))
-
-
 def test_a_second_report_run_replaces_every_report(spark, small_extract, awkward_extract, store):
     for source in (small_extract, awkward_extract):
         reports.run_revenue_reports(spark, source, store)

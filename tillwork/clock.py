@@ -38,8 +38,3 @@ def as_utc(moment: datetime) -> datetime:
 def day_of(moment: datetime) -> date:
     """Return the UTC date of ``moment``, which is what the jobs call today."""
     return as_utc(moment).date()
-
-
-def midnight(day: date) -> datetime:
-    """Return the first instant of a UTC day."""
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)

@@ -24,7 +24,12 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def days_since(day: Column | str, today: date) -> Column:
+def utc_midnight(day: date | Column, days_later: int = 0) -> Column:
+    """Return the first instant of a UTC day, or of one that many days later."""
+    return F.timestamp_seconds((F.unix_date(F.lit(day)).cast("bigint") + days_later) * _SECONDS_PER_DAY)
+
+
+def days_since(day: Column | str, today: date | Column) -> Column:
     """Count the days from ``day`` to ``today``. The count is negative for a day that lies ahead."""
     return F.datediff(F.lit(today), day)
 

@@ -1,19 +1,18 @@
 """Loading an extract into a store, and the tables and views that are derived from it for SQL users."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork import clock
 from tillwork.functions.dates import in_months
 from tillwork.functions.logic import holds
 from tillwork.functions.money import dollars, total
-from tillwork.operators import constraints, customers, pricing, sales
+from tillwork.operators import constraints, sales
 from tillwork.operators.joins import lookup
-from tillwork.quality import log
+from tillwork.plans.views import LiveViews
 from tillwork.session import concurrently
 from tillwork.sources import synthetic
 from tillwork.sources.files import Folder
@@ -100,20 +99,9 @@ def write_order_line_facts(
     return draft.read(LINE_FACTS)
 
 
-def register_views(spark: SparkSession, source: str, today: date | None = None) -> list[str]:
-    """Make every table of the source and the four standard views available to ``spark.sql``, and name them."""
-    today = today or clock.today()
-    shop = open_shop(spark, source)
-    activity = customers.customer_activity(shop.customers, shop.orders, today)
-    views = {name: shop.read(name) for name in shop.files} | {
-        "customer_revenue_summary": customers.revenue_summary(activity),
-        "stale_pricing": pricing.stale_prices(shop.products, shop.price_history, today),
-        "latest_quality_report": log.latest_report(shop.quality_log, today),
-        "quality_trends": log.trends(shop.quality_log, today),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+def register_views(spark: SparkSession, source: str, now: datetime | None = None) -> LiveViews:
+    """Make the source's tables and the four standard views available to ``spark.sql``, current until closed."""
+    return LiveViews(spark, source, now)
 
 
 def generate_shop(spark: SparkSession, target: str, scale: int = 1, seed: int = 0) -> DataFrame:

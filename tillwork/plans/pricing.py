@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwork import clock
 from tillwork.clock import day_of
 from tillwork.operators import pricing
+from tillwork.plans.views import show_as_view
 from tillwork.sources.store import Draft, open_shop, publishing
 from tillwork.sources.tables import PRICE_HISTORY, PRODUCTS
 
@@ -39,7 +40,7 @@ def detect_stale_pricing(
     with publishing("detect_stale_pricing", spark, source, target, [PRODUCTS, PRICE_HISTORY]) as draft:
         report_stale_prices(draft, now, stale_days)
     stale = draft.read(STALE)
-    stale.createOrReplaceTempView(STALE)
+    show_as_view(stale, STALE)
     return stale.orderBy(F.desc("days_since_update"), "product_id")
 
 

@@ -11,6 +11,7 @@ from tillwork.clock import as_utc, day_of
 from tillwork.operators import cleanup
 from tillwork.operators.joins import lookup, stacked
 from tillwork.plans.standardize import tidied_tables
+from tillwork.plans.views import show_as_view
 from tillwork.quality import catalog, drift, evaluation, log
 from tillwork.quality.catalog import CHECKS, Check, select_checks, tables_read
 from tillwork.quality.profile import profile
@@ -57,8 +58,8 @@ def run_quality_checks(
         if draft.start_run("run_quality_checks", as_utc(now)):
             check_everything(draft, now)
     published = draft.quality_log
-    log.latest_report(published, day_of(now)).createOrReplaceTempView("latest_quality_report")
-    log.trends(published, day_of(now)).createOrReplaceTempView("quality_trends")
+    show_as_view(log.latest_report(published, day_of(now)), "latest_quality_report")
+    show_as_view(log.trends(published, day_of(now)), "quality_trends")
     return published
 
 
@@ -126,7 +127,7 @@ def latest_quality_report(spark: SparkSession, source: str, today: date | None =
     """List today's logged failures with their error rates, most severe first, also as a SQL view."""
     today = today or clock.today()
     report = log.latest_report(open_shop(spark, source).quality_log, today)
-    report.createOrReplaceTempView("latest_quality_report")
+    show_as_view(report, "latest_quality_report")
     return report
 
 
@@ -134,7 +135,7 @@ def quality_trends(spark: SparkSession, source: str, today: date | None = None)
     """Total the logged failures per day and category over the last 30 days, also as a SQL view."""
     today = today or clock.today()
     trends = log.trends(open_shop(spark, source).quality_log, today)
-    trends.createOrReplaceTempView("quality_trends")
+    show_as_view(trends, "quality_trends")
     return trends
 
 

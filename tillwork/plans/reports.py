@@ -12,6 +12,7 @@ from tillwork.functions.money import TOTAL, parse_dollars, total
 from tillwork.operators import customers, products, sales
 from tillwork.operators.customers import TOP_PERCENT
 from tillwork.operators.joins import stacked
+from tillwork.plans.views import show_as_view
 from tillwork.session import concurrently, staged
 from tillwork.sources.store import Snapshot, open_shop, publishing
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS
@@ -46,7 +47,7 @@ def activity_of(shop: Snapshot, today: date | None = None) -> DataFrame:
 def customer_revenue_summary(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """Show order count, revenue, average order value and recency for every customer, also as a SQL view."""
     summary = customers.revenue_summary(activity_of(open_shop(spark, source), today))
-    summary.createOrReplaceTempView(CUSTOMER_SUMMARY)
+    show_as_view(summary, CUSTOMER_SUMMARY)
     return summary
 
 
@@ -134,7 +135,7 @@ def run_revenue_reports(
 
         concurrently(spark, *(partial(write_report, name) for name in REPORTS))
 
-    draft.read(CUSTOMER_SUMMARY).createOrReplaceTempView(CUSTOMER_SUMMARY)
+    show_as_view(draft.read(CUSTOMER_SUMMARY), CUSTOMER_SUMMARY)
     return stacked(_index_entry(number, name, draft.read(name)) for number, name in enumerate(REPORTS, start=1))
 
 

@@ -5,8 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.clock import midnight
-from tillwork.functions.dates import instant
+from tillwork.functions.dates import utc_midnight
 from tillwork.functions.logic import first_label
 from tillwork.quality.log import KEEP_DAYS
 
@@ -24,7 +23,7 @@ def regressions(results: DataFrame, log: DataFrame, today: date, days: int = KEE
     logged one, or else ``known``. Most checks of a large shop fail a little every day, so ``new`` and
     ``worse`` are the ones to act on. Rates are compared because counts rise as the shop grows.
     """
-    start, end = (instant(midnight(day)) for day in (today - timedelta(days=days), today))
+    start, end = utc_midnight(today, -days), utc_midnight(today)
     rate = F.try_divide("issues_found", "records_checked")
     logged = (
         log.where((F.col("checked_at") >= start) & (F.col("checked_at") < end) & rate.isNotNull())

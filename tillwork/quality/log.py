@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillwork.clock import day_of, midnight
-from tillwork.functions.dates import instant, utc_date
+from tillwork.clock import day_of
+from tillwork.functions.dates import instant, utc_date, utc_midnight
 from tillwork.functions.logic import place_in
 from tillwork.functions.money import mean_count, percentage
 from tillwork.operators.intake import apply_defaults
@@ -36,7 +36,7 @@ def new_entries(results: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     return apply_defaults(failures, QUALITY_LOG, now).select(QUALITY_LOG.columns)
 
 
-def latest_report(log: DataFrame, today: date) -> DataFrame:
+def latest_report(log: DataFrame, today: date | Column) -> DataFrame:
     """List today's failures with their error rates: most severe first, then most issues."""
     return (
         _logged_on(log, today)
@@ -54,10 +54,10 @@ def latest_report(log: DataFrame, today: date) -> DataFrame:
     )
 
 
-def trends(log: DataFrame, today: date, days: int = KEEP_DAYS) -> DataFrame:
+def trends(log: DataFrame, today: date | Column, days: int = KEEP_DAYS) -> DataFrame:
     """Total the failures per day and category since midnight ``days`` ago, newest day first."""
     return (
-        log.where(F.col("checked_at") >= instant(midnight(today - timedelta(days=days))))
+        log.where(F.col("checked_at") >= utc_midnight(today, -days))
         .groupBy(utc_date("checked_at").alias("check_date"), "check_category")
         .agg(
             F.count("*").alias("total_checks"),
@@ -93,7 +93,6 @@ def run_summary(log: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _logged_on(log: DataFrame, day: date) -> DataFrame:
+def _logged_on(log: DataFrame, day: date | Column) -> DataFrame:
     """Compare with two instants, which reaches the Parquet scan where converting to a date would not."""
-    start, end = midnight(day), midnight(day + timedelta(days=1))
-    return log.where((F.col("checked_at") >= instant(start)) & (F.col("checked_at") < instant(end)))
+    return log.where((F.col("checked_at") >= utc_midnight(day)) & (F.col("checked_at") < utc_midnight(day, 1)))

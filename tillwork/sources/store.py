@@ -15,7 +15,7 @@ new version names their folders where they lie.
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -43,6 +43,9 @@ _RUNS = "runs"
 # Names the job that made a version from another source, for as long as the store holds no other changes.
 _SOLE_JOB = "sole job"
 
+# Each of these is called with the location of any store that this process has just published to.
+followers: list[Callable[[str], None]] = []
+
 
 class MissingTableError(LookupError):
     """An extract or store has no table of the name asked for."""
@@ -267,6 +270,8 @@ class Draft(Snapshot):
         content = {"tables": {name: files.to_json() for name, files in self.files.items()}, "notes": self.notes}
         Folder(self.spark, self.location).create_text(_version_file(self.version), json.dumps(content))
         logger.info("Published version %d of %s", self.version, self.location)
+        for follower in tuple(followers):
+            follower(self.location)
         return Snapshot(self.spark, self.location, self.version, dict(self.files), dict(self.notes))
 
     def _layout_of(self, table: Table | str) -> Layout:
