@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of, stated
-from tests.shops import EXTRACTED_AT, write_shop, write_table
+from tests.shops import EXTRACTED_AT, awkward_tables, days_ago, write_shop, write_table
 from tillwork.plans import quality
 from tillwork.quality.catalog import CHECKS, select_checks
-from tillwork.sources.store import open_shop
+from tillwork.sources.store import UsedTargetError, open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, QUALITY_LOG
 from tillwork.statements import statement
 
@@ -98,3 +98,36 @@ def test_a_family_repeated_after_another_returns_its_own_results_and_logs_nothin
     quality.check_data_consistency(spark, store, store)
     assert_same(quality.check_missing_data(spark, store, store), stated(awkward_extract, "check_missing_data"))
     assert open_shop(spark, store).version == 2
+
+
+def checks_on(day, folder: Path):
+    """Cut the awkward shop back to its state on that day, and run the checks' statement on it."""
+    content = awkward_tables()
+    later = {order["order_id"] for order in content[ORDERS] if (order["order_date"] or day) > day}
+    content[CUSTOMERS] = [row for row in content[CUSTOMERS] if (row["registration_date"] or day) <= day]
+    for table in (ORDERS, LINES):
+        content[table] = [row for row in content[table] if row["order_id"] not in later]
+    as_of_then = statement("evaluate_checks").replace(str(days_ago(7)), str(day - timedelta(days=7)))
+    return query(write_shop(folder, content), as_of_then)
+
+
+@pytest.mark.usefixtures("as_if_large", "far_from_utc")
+def test_the_history_equals_the_checks_on_each_days_state(spark, awkward_extract, tmp_path, store):
+    history = quality.backfill_quality_history(spark, awkward_extract, store, first_day=days_ago(362))
+    assert history.count() == 363 * len(CHECKS)
+    for age in (0, 1, 6, 7, 23, 24, 31, 90, 174, 181, 300, 359, 362):
+        found = history.where(F.col("check_date") == days_ago(age)).drop("check_date", "in_log")
+        assert_same(found, checks_on(days_ago(age), tmp_path / str(age)).select(found.columns))
+
+    logged = rows_of(open_shop(spark, store).quality_log.select("checked_at", "check_name", "log_id"))
+    expected = rows_of(history.where("in_log").select("check_date", "check_name"))
+    assert sorted((stamp.date(), name) for stamp, name, _ in logged) == sorted(expected)
+    assert {stamp.time() for stamp, *_ in logged} == {EXTRACTED_AT.time()} and min(expected)[0] == days_ago(30)
+    assert sorted(log_id for *_, log_id in logged) == list(range(1, len(logged) + 1))
+
+
+def test_the_history_of_an_empty_shop_is_all_zeros_and_never_replaces_its_own_log(spark, empty_extract, store):
+    history = quality.backfill_quality_history(spark, empty_extract, store)
+    assert rows_of(history.groupBy("records_checked", "issues_found").count()) == [(0, 0, 548 * len(CHECKS))]
+    with pytest.raises(UsedTargetError):
+        quality.backfill_quality_history(spark, store, store)

@@ -1,7 +1,7 @@
 """Running the quality checks, reporting on their log, and acting on what they find."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,18 @@ from tillwork.plans.standardize import tidied_tables
 from tillwork.plans.views import show_as_view
 from tillwork.quality import catalog, drift, evaluation, log
 from tillwork.quality.catalog import CHECKS, Check, select_checks, tables_read
+from tillwork.quality.history import check_history
 from tillwork.quality.profile import profile
 from tillwork.quality.rules import Audit
 from tillwork.session import staged
 from tillwork.sources.layout import Layout
-from tillwork.sources.store import Draft, open_shop, publishing
+from tillwork.sources.store import Draft, UsedTargetError, open_shop, publishing
 from tillwork.sources.tables import BUSINESS_TABLES, LINES, ORDERS, QUALITY_LOG
 
 RESULTS = "quality_results"
 RUN_SUMMARY = "quality_run_summary"
 SEVERITY_SUMMARY = "quality_severity_summary"
+HISTORY = "quality_history"
 OFFENDERS = "quality_offenders"
 HELD_ORDERS = "quarantined_orders"
 HELD_LINES = "quarantined_order_items"
@@ -118,6 +120,29 @@ def evaluate_checks(
     return evaluation.evaluate(Audit(open_shop(spark, source).read, today), select_checks(*checks))
 
 
+def backfill_quality_history(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Work out all checks for every past day, so that trends and regressions have a baseline from these tables.
+
+    ``first_day`` defaults to the start of last year. The target gets the history and, in place of the source's log,
+    a new one with the unexpired failures, which are marked ``in_log``. So it can't be the source itself.
+    """
+    now = now or clock.now()
+    today = day_of(now)
+    with publishing("backfill_quality_history", spark, source, target, tables_read(CHECKS)) as draft:
+        if draft.in_place:
+            raise UsedTargetError(f"Backfilling would replace the log of {draft.location}. Give it another target.")
+        history = draft.put(HISTORY, check_history(draft.read, first_day or date(today.year - 1, 1, 1), today))
+        draft.put(QUALITY_LOG, log.backdated_entries(history, now))
+    in_log = (F.col("issues_found") > 0) & (F.col("check_date") >= today - timedelta(days=log.KEEP_DAYS))
+    return history.drop("issue_details").withColumn("in_log", in_log)
+
+
 def sampled_quality_rates(spark: SparkSession, source: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Estimate the order-line checks from a random sample of the lines, as a quick look between full runs."""
     return evaluation.sampled_line_checks(Audit(open_shop(spark, source).read, clock.today()), one_in, seed)

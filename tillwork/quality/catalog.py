@@ -7,8 +7,15 @@ from pyspark.sql.functions import col
 
 from tillwork.functions.statuses import is_chargeable, is_delivered
 from tillwork.functions.text import is_missing, looks_like_email
-from tillwork.operators.outliers import is_outlier
-from tillwork.quality.rules import MissingParent, RowRule, Rule, SharedEmail, SoldOutInDemand, WithoutLines
+from tillwork.quality.rules import (
+    FarAboveMean,
+    MissingParent,
+    RowRule,
+    Rule,
+    SharedEmail,
+    SoldOutInDemand,
+    WithoutLines,
+)
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRODUCTS, Table
 
 SEVERITIES = CRITICAL, HIGH, MEDIUM, LOW = ("Critical", "High", "Medium", "Low")
@@ -173,7 +180,7 @@ CHECKS = (
         MEDIUM,
         "orders have values 10x above average (potential outliers)",
         ORDERS,
-        RowRule(lambda audit: is_outlier(audit.read(ORDERS))),
+        FarAboveMean(),
     ),
     Check(
         "Duplicate Customer Emails",

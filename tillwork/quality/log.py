@@ -11,6 +11,7 @@ from tillwork.functions.dates import instant, utc_date, utc_midnight
 from tillwork.functions.logic import place_in
 from tillwork.functions.money import mean_count, percentage
 from tillwork.operators.intake import apply_defaults
+from tillwork.operators.ordering import numbered
 from tillwork.quality.catalog import CHECKS, SEVERITIES
 from tillwork.sources.tables import QUALITY_LOG
 
@@ -36,6 +37,15 @@ def new_entries(results: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     return apply_defaults(failures, QUALITY_LOG, now).select(QUALITY_LOG.columns)
 
 
+def backdated_entries(history: DataFrame, now: datetime) -> DataFrame:
+    """Make a new log of a history's unexpired failures, each stamped on its ``check_date`` at the time of ``now``."""
+    time_of_day = F.unix_micros(instant(now)) - F.unix_micros(utc_midnight(day_of(now)))
+    stamp = F.timestamp_micros(F.unix_micros(utc_midnight(F.col("check_date"))) + time_of_day)
+    in_turn = ["check_date", place_in("check_name", [check.name for check in CHECKS])]
+    failures = unexpired(history.where(F.col("issues_found") > 0).withColumn("checked_at", stamp), now)
+    return numbered(failures, in_turn, QUALITY_LOG.key).select(QUALITY_LOG.columns)
+
+
 def latest_report(log: DataFrame, today: date | Column) -> DataFrame:
     """List today's failures with their error rates: most severe first, then most issues."""
     return (

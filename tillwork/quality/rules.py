@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.statuses import needs_lines
 from tillwork.operators.constraints import holders, identity_of
 from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.outliers import is_outlier
 from tillwork.operators.products import is_recent
 from tillwork.sources.tables import LINES, ORDERS, PRODUCTS, Table
 
@@ -117,6 +118,13 @@ class RowRule(Rule):
         return Tally(audit.read(table), *self.counts(audit))
 
 
+@dataclass(frozen=True)
+class FarAboveMean(RowRule):
+    """The order is an outlier against the mean of all orders."""
+
+    condition: Callable[[Audit], Column] = lambda audit: is_outlier(audit.read(ORDERS))
+
+
 @dataclass(frozen=True)
 class MissingParent(Rule):
     """The row's key into ``parent`` is null or matches nothing there."""
