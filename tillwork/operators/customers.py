@@ -43,7 +43,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
+def customer_activity(customers: DataFrame, orders: DataFrame, today: date | Column) -> DataFrame:
     """Give every stored customer their `order_totals` and idle days. Without orders, revenue is null."""
     return (
         customers.select(*_WHO, "city", "state")

@@ -25,7 +25,7 @@ AUDIT_BLOCKS = 12
 def stale_prices(
     products: DataFrame,
     history: DataFrame,
-    today: date,
+    today: date | Column,
     stale_days: int = STALE_DAYS,
     priced_since: date = PRICED_SINCE,
 ) -> DataFrame:
