@@ -46,8 +46,8 @@ def test_only_uneven_demand_calls_for_safety_stock(spark, tmp_path):
     steady, at_once = [("Delivered", age, 0, 1) for age in range(92)], [("Delivered", 40, 1, 90)]
     source = shop_of(tmp_path, [{"stock_quantity": 13}] * 2, steady + at_once)
     assert rows_of(inventory.reorder_list(spark, source).drop("supplier")) == [
-        (0, 90, 13, 0, 14, 31),
-        (1, 90, 13, 59, 73, 90),
+        (0, 90, 13, 0, 14, 31, 0),
+        (1, 90, 13, 59, 73, 90, 0),
     ]
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -28,34 +29,34 @@ _verified: set[tuple[str, str]] = set()
 
 def verify_delivery(spark: SparkSession, table: Table, location: str) -> None:
     """Require every file at ``location`` to match the table. A delivery is looked at again only once it has changed."""
-    delivery = (table.name, Folder(spark, location).fingerprint())
-    if delivery not in _verified:
-        verify_files(spark, table, location, delivered_files(spark, table, location))
+    folder = Folder(spark, location)
+    delivery = (table.name, folder.fingerprint())
+    if delivery not in _verified and (folder.is_file() or delivered_files(spark, table, location)):
+        verify_files(spark, table, location, [location])
         _verified.add(delivery)
 
 
-def delivered_files(spark: SparkSession, table: Table, location: str) -> list[str]:
-    """List the files that reading the table at ``location`` would take."""
-    return spark.read.schema(table.schema).parquet(location).inputFiles()
+def delivered_files(spark: SparkSession, table: Table, location: str) -> set[str]:
+    """Return the files that reading the table at ``location`` would take."""
+    return set(map(unquote, spark.read.schema(table.schema).parquet(location).inputFiles()))
 
 
-def verify_files(spark: SparkSession, table: Table, location: str, files: Sequence[str]) -> None:
-    """Require each of some ``files`` at ``location`` to hold all declared columns with their declared types."""
-    if not files:
-        return
+def verify_files(spark: SparkSession, table: Table, location: str, paths: Sequence[str]) -> None:
+    """Require each file under some ``paths`` within ``location`` to hold all declared columns with their types."""
     options = {} if Folder(spark, location).is_file() else {"basePath": location}
     try:
-        merged = spark.read.options(mergeSchema=True, **options).parquet(*files).schema
+        merged = spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
         raise SchemaMismatchError(f"{table.name}: its files hold a column with different types") from error
     require_columns(table.name, table.schema, merged)
-    if len(files) > 1 and (lacking := _lacking_somewhere(spark, table, files, options)):
+    is_one_file = len(paths) == 1 and Folder(spark, paths[0]).is_file()
+    if not is_one_file and (lacking := _lacking_somewhere(spark, table, paths, options)):
         raise SchemaMismatchError(f"{table.name}: some of its files lack {', '.join(lacking)}")
 
 
-def _lacking_somewhere(spark: SparkSession, table: Table, files: Sequence[str], options: dict[str, str]) -> list[str]:
+def _lacking_somewhere(spark: SparkSession, table: Table, paths: Sequence[str], options: dict[str, str]) -> list[str]:
     """Name the columns that some file lacks, which a merged schema hides.
 
     Spark fills a column that a file lacks with the column's default, so each gets a far-off default, and the
@@ -67,7 +68,7 @@ def _lacking_somewhere(spark: SparkSession, table: Table, files: Sequence[str],
     is_far = [F.col(name) == F.expr(value) for name, value in far.items()]
 
     def far_counts(schema: StructType) -> Sequence[int]:
-        rows = spark.read.schema(schema).options(**options).parquet(*files)
+        rows = spark.read.schema(schema).options(**options).parquet(*paths)
         return rows.where(reduce(or_, is_far)).agg(*map(F.count_if, is_far)).first()
 
     filled = far_counts(StructType([StructField(name, kind, metadata=defaults[name]) for name, kind in types.items()]))

@@ -93,8 +93,9 @@ class StreamJob:
 
     def _verify_new_files(self, table: Table) -> None:
         location = f"{self.shop.location}/{table.name}.parquet"
-        present = set(delivered_files(self.spark, table, location))
-        verify_files(self.spark, table, location, sorted(present - self._verified.get(table, set())))
+        present = delivered_files(self.spark, table, location)
+        if new := present - self._verified.get(table, set()):
+            verify_files(self.spark, table, location, [location] if new == present else sorted(new))
         self._verified[table] = present
 
     def _publish(self, handle: BatchHandler, batch: DataFrame, number: int) -> None:
