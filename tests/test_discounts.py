@@ -154,7 +154,7 @@ def test_a_burst_of_bonus_flips_takes_one_pass(spark, tmp_path, monkeypatch):
     assert passes.call_count == 1
 
 
-@pytest.mark.parametrize("jobs", permutations([discounts.apply_discounts, discounts.replay_discount_calls]))
+@pytest.mark.parametrize("jobs", list(permutations([discounts.apply_discounts, discounts.replay_discount_calls])))
 def test_one_request_discounts_once_across_both_jobs(spark, tmp_path, store, jobs):
     for job, source in zip(jobs, [one_customer(tmp_path / "extract", "Gold", ["100"], [0]), store], strict=True):
         job(spark, source, store)

@@ -171,9 +171,9 @@ def _unconfirmed(guessed: DataFrame) -> DataFrame:
     by_order = confirmed.groupBy("order_id").agg(F.sum(change).alias("order_change"))
     by_account = confirmed.groupBy("account").agg(F.sum(_counted(call, change)).alias("account_change"))
     others_change = or_zero("account_change") - _counted(call, F.col("order_change"))
-    return lookup(lookup(guessed.where(~F.col("confirmed")), by_order, "order_id"), by_account, "account").withColumns(
-        {
-            "amount": (F.col("amount") + or_zero("order_change")).cast(TOTAL),
-            "lifetime_value": (F.col("lifetime_value") + others_change).cast(TOTAL),
-        }
-    )
+    moved = {
+        "amount": (F.col("amount") + or_zero("order_change")).cast(TOTAL),
+        "lifetime_value": (F.col("lifetime_value") + others_change).cast(TOTAL),
+    }
+    waiting = lookup(lookup(guessed.where(~F.col("confirmed")), by_order, "order_id"), by_account, "account")
+    return waiting.withColumns(moved).select(guessed.columns)
