@@ -2,7 +2,7 @@
 
 Counting companions means pairing the products of a basket, which is only done for orders of bounded
 size. Larger orders count in full but are never held in one task. The very largest, the *giants*, aren't
-paired out either. Each product carries the list of giants that hold it, its *kind*, so the giants that two
+paired out either. Each product carries one bit per giant that holds it, its *kind*, so the giants that two
 products share can be read off any pair. Pairs that meet in giants alone are found by comparing kinds block
 by block, and only those that can make the result leave the comparison. One order with the whole catalog on
 it makes one kind.
@@ -168,9 +168,13 @@ def _with_giants(
     counted: DataFrame, items: DataFrame, giants: list[int], min_orders: int, companions: int | None
 ) -> DataFrame:
     """Add the ``giants``, largest first, to the pair counts of all other baskets."""
-    kinds = materialize(items.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("kind")))
+    place, words = F.col("place"), range(math.ceil(len(giants) / 64))
+    placed = items.withColumn("place", F.array_position(F.lit(giants), F.col("order_id")).cast("int") - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    kind = F.array(*(F.bit_or(F.when(F.floor(place / 64) == word, bit).otherwise(0)) for word in words))
+    kinds = materialize(placed.groupBy("product_id").agg(kind.alias("kind")))
     companion_kinds = kinds.toDF("companion_id", "companion_kind")
-    in_giants = F.zeroifnull(F.array_size(F.array_intersect("kind", "companion_kind")))
+    in_giants = F.zeroifnull(_shared(F.col("kind"), F.col("companion_kind"), words))
     raised = lookup(lookup(counted, kinds, "product_id"), companion_kinds, "companion_id").select(
         "product_id", "companion_id", (F.col("orders_together") + in_giants).alias("shared")
     )
@@ -180,7 +184,9 @@ def _with_giants(
     wanted = companions and companions + 1
     if wanted:
         companion_kinds = _leading(companion_kinds, "companion_kind", ["companion_id"], wanted)
-    partners = lookup(companion_kinds, _overlaps(kinds, giants, min_orders, wanted), "companion_kind", "inner")
+    # Two kinds that share n giants share one outside the n - 1 largest, so nothing is compared in those.
+    compared = lookup(placed.where(place >= min_orders - 1), kinds, "product_id")
+    partners = lookup(companion_kinds, _overlaps(compared, words, min_orders, wanted), "companion_kind", "inner")
     if wanted:
         partners = _leading(partners, "kind", [F.desc("shared"), "companion_id"], wanted)
     unseen = lookup(kinds, partners, "kind", "inner").where(F.col("product_id") != F.col("companion_id"))
@@ -191,25 +197,24 @@ def _with_giants(
     )
 
 
-def _overlaps(kinds: DataFrame, giants: list[int], min_orders: int, wanted: int | None) -> DataFrame:
-    """Pair the kinds that have ``shared`` at least ``min_orders`` giants, keeping each one's best ``wanted``.
+def _shared(kind: Column, other: Column, words: range) -> Column:
+    return sum(F.bit_count(kind[word].bitwiseAND(other[word])) for word in words)
 
-    Two kinds that share n giants share one outside the n - 1 largest, so nothing is compared in those.
-    """
-    distinct = kinds.groupBy("kind").agg(F.min("product_id").alias("lowest"))
-    places = F.explode(F.array_except("kind", F.lit(giants[: min_orders - 1]).cast("array<bigint>")))
-    met = _meetings(distinct.select(places.alias("order_id"), F.struct("kind", "lowest").alias("member")))
+
+def _overlaps(items: DataFrame, words: range, min_orders: int, wanted: int | None) -> DataFrame:
+    """Pair the kinds that meet among ``items`` and have ``shared`` enough giants. Keep each one's best ``wanted``."""
+    present = items.groupBy("order_id", "kind").agg(F.min("product_id").alias("lowest"))
+    met = _meetings(present.select("order_id", F.struct("kind", "lowest").alias("member")))
 
     def scored(other: Column) -> Column:
-        shared = F.size(F.array_intersect("member.kind", other["kind"]))
-        fields = {"merit": -shared, "lowest": other["lowest"], "companion_kind": other["kind"], "shared": shared}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        merit = -_shared(F.col("member.kind"), other["kind"], words)
+        return F.struct(merit.alias("merit"), other["lowest"].alias("lowest"), other["kind"].alias("companion_kind"))
 
-    frequent = F.filter(F.transform("others", scored), lambda pair: pair["shared"] >= min_orders)
+    frequent = F.filter(F.transform("others", scored), lambda pair: -pair["merit"] >= min_orders)
     kept = F.slice(F.sort_array(frequent), 1, wanted) if wanted else frequent
     pairs = met.select("member.kind", F.inline(kept)).distinct()
     best = _leading(pairs, "kind", ["merit", "lowest"], wanted) if wanted else pairs
-    return staged(best.select("kind", "companion_kind", "shared"))
+    return staged(best.select("kind", "companion_kind", (-F.col("merit")).alias("shared")))
 
 
 def _members() -> Column:
