@@ -38,7 +38,8 @@ def model(spark):
 
 def test_known_shapes_match_plain_regular_expressions(spark, model):
     chance = random.Random(12)
-    parts = ["token", "API_Key", "ſecret", "passwd'", "=", " : ", '"', " ", "😀", "\n", "abc", "AKIA", "Q7" * 8, "0f" * 6]
+    parts = ["token", "API_Key", "ſecret", "passwd'", "=", " : ", '"', " ", "😀", "\n"]
+    parts += ["abc", "AKIA", "Q7" * 8, "0f" * 6]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token: token: abcdefg", f'token = "{"ab" * 12}"', "é token=abcdef " * 20_000, "f" * 300_000]
     rows = with_secrets(documents_of(spark, texts), model).collect()

@@ -76,6 +76,7 @@ def test_the_job_matches_brute_force(spark, extract):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(-3, "a b"), (-3, "a b"), (5, "A  B"), (None, "a b"), (7, None), (6, ""), (8, "alone")]
+    rows += [(5, "tied to a copy by its id"), (9, "tied to a copy by its id")]
     documents = with_clutter(spark.createDataFrame(rows, "doc_id bigint, text string"), "fingerprint", "row", "node")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

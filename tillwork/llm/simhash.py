@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tillwork.llm.batches import BETWEEN_WHITESPACE, chunked_udf, split_words
 from tillwork.llm.forest import Forest
-from tillwork.llm.subsets import bounded_sample
+from tillwork.llm.subsets import bounded_sample, with_shared_id_links
 from tillwork.llm.vantage_tree import VantageTree
 from tillwork.operators.components import connected_components
 from tillwork.operators.joins import lookup
@@ -62,7 +62,7 @@ def simhash_components(documents: DataFrame, settings: SimHash = SimHash()) -> D
     prints = staged(documents.select(F.col("doc_id").cast("bigint"), measured))
     has_id = F.col("doc_id").isNotNull()
     points = staged(prints.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(_links(points, settings))
+    roots = connected_components(with_shared_id_links(_links(points, settings), prints.where(has_id), points))
     classes = points.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("lowest"))
     component = F.when(has_id, F.col("lowest")).alias("component_id")
     return lookup(prints, classes, "fingerprint").select("doc_id", "fingerprint", component)

@@ -1,4 +1,4 @@
-"""Picking rows: a sample of bounded size to fit on, and the rows of overfull groups."""
+"""Picking rows: a sample of bounded size to fit on, and the rows of overfull groups or repeated ids."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,13 @@ def split_off_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame,
     if crowded.isEmpty():
         return rows, None
     return lookup(keyed, crowded, "_key", "anti").drop("_key"), lookup(keyed, crowded, "_key", "semi").drop("_key")
+
+
+def with_shared_id_links(links: DataFrame, rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Add to the ``links`` between nodes those that tie together all rows of one id.
+
+    ``rows`` are (id, value), and ``points`` gives each distinct value its ``node``, the lowest id that has it.
+    """
+    key, value = rows.columns
+    _, repeated = split_off_crowded(rows, key, limit=1)
+    return links if repeated is None else links.union(lookup(repeated, points, value).select(key, "node"))
