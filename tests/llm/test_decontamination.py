@@ -2,15 +2,18 @@ import hashlib
 import random
 import re
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import assert_same
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, plan_of, prose, with_clutter, words
 from tillwork.llm.decontamination import drop_contaminated, with_contamination
 from tillwork.llm.queries import benchmark_contamination, read_table
 from tillwork.llm.wu_manber import PatternSet
+from tillwork.statements import statement
 
 ITEMS = "item_id bigint, text string"
 
@@ -88,6 +91,14 @@ def test_the_job_matches_brute_force_without_a_shuffle(spark, extract):
     assert "Exchange" not in plan_of(job) and plan_of(job).count("ArrowEvalPython") == 1
 
 
+def test_the_job_returns_what_its_statement_does(spark, small_extract):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{small_extract}/{name}.parquet").create_view(name)
+        expected = database.sql(statement("benchmark_contamination")).to_arrow_table()
+    assert_same(benchmark_contamination(spark, small_extract), expected)
+
+
 def test_dropping_keeps_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "clean"), (1, "clean"), (None, "also clean"), (None, "a leak here"), (2, None)]
     documents = with_clutter(spark.createDataFrame(rows, "doc_id bigint, text string"), "contamination", "row")

@@ -1,10 +1,12 @@
 """The corpus jobs: each applies one operator, with its production settings, to the whole tables in a folder."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.additive_model import AdditiveModel
-from tillwork.llm.chat import INSTRUCT, ChatTemplate, trained_text
+from tillwork.llm.chat import INSTRUCT, ChatTemplate, format_conversations, trained_text
 from tillwork.llm.decontamination import with_contamination
 from tillwork.llm.embedding_dedup import embedding_components
 from tillwork.llm.licences import train_licence_model, with_licences
@@ -32,7 +34,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """Return the key that the session names in `PSEUDONYM_KEY_SETTING`, or else the public `DEMONSTRATION_KEY`."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return DEMONSTRATION_KEY
 
 
 def is_held_out() -> Column:
@@ -128,6 +133,11 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Return every conversation as verified training text, with its loss mask."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
 def transcript_digests(transcripts: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Read the output of `format_conversations` back, and digest each conversation's turns and trained text.
 
