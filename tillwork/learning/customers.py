@@ -78,7 +78,8 @@ def predict_value(customers: DataFrame, orders: DataFrame, cutoff: date) -> Data
     starting_point = (1 + F.col("momentum")) * typical_order
 
     outcome = earned / starting_point
-    weight = 1 / F.hypot(F.lit(1.0), outcome / SURPRISING_FACTOR)
+    # A busy account's outcome averages over many orders, so it weighs as much as these would.
+    weight = (1 + F.col("momentum")) / F.hypot(F.lit(1.0), outcome / SURPRISING_FACTOR)
     features = [*_habits(), F.log(typical_order), *(holds(F.col("loyalty_tier") == tier) for tier in TIERS[:-1])]
     same_pace = Fit(F.col("recent_orders") / (1 + F.col("momentum")), "recent pace carried on")
     factor, method = fit(examples, features, outcome, "poisson", prior=same_pace, weight=weight)
