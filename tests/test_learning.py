@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.learning import anomalies, categories, customers, demand, linear, prices, recommend
+from tillwork.learning.reviews import review_yield
 from tillwork.plans import predictions
 from tillwork.sources.store import open_shop
 from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
@@ -407,3 +408,26 @@ def test_thousands_of_categories_count_in_full_but_are_not_each_weighed(spark, t
         category, confidence = naive_bayes(products, row.product_id)
         assert (row.predicted_category, row.confidence) == (category, pytest.approx(confidence, rel=1e-4))
     assert weighed[0].count() < 8 * len(products)
+
+
+def test_the_latest_clear_review_decides_whether_a_pick_was_right(spark):
+    scores = [(1, 5.0, True), (2, 4.0, False), (3, 2.0, False), (4, 4.5, False)]
+    looks = [(1, 1, 1, "Correct"), (2, 1, 2, " fraud"), (3, 1, 3, "Unclear"), (4, 2, 1, "Fraud"), (5, 2, 1, "CORRECT")]
+    looks += [(6, 3, 1, "Mistyped"), (7, 3, None, "Correct"), (8, 4, 1, None), (9, 99, 1, "Fraud")]
+    found = review_yield(
+        spark.createDataFrame(scores, "order_id long, anomaly_score double, is_outlier boolean"),
+        spark.createDataFrame(looks, "review_id long, order_id long, reviewed_at long, outcome string"),
+    )
+    assert rows_of(found, ordered=True) == [
+        ("every order", 4, 3, 2, 2 / 3, 1),
+        ("score above 2", 3, 2, 1, 0.5, 0.5),
+        ("score above 3", 3, 2, 1, 0.5, 0.5),
+        ("score above 4", 2, 1, 1, 1, 0.5),
+        ("ten times the average", 1, 1, 1, 1, 0.5),
+    ]
+
+
+def test_suspects_turn_out_wrong_far_more_often_than_other_reviewed_orders(spark, extract):
+    found = {row.picked_by: row for row in predictions.anomaly_review_yield(spark, extract).collect()}
+    assert found["score above 4"].precision > 2 * found["every order"].precision
+    assert found["score above 4"].recall > found["ten times the average"].recall

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillwork import clock
 from tillwork.functions.dates import month_end
 from tillwork.learning import anomalies, categories, clusters, customers, demand, prices, recommend, response
+from tillwork.learning.reviews import review_yield
 from tillwork.operators.pricing import daily_sales, stale_prices
 from tillwork.plans.reports import activity_of
 from tillwork.session import staged
 from tillwork.sources.store import Draft, open_shop, publishing
-from tillwork.sources.tables import CUSTOMERS, LINES, ORDERS, PRICE_HISTORY, PRODUCTS
+from tillwork.sources.tables import CUSTOMERS, LINES, ORDER_REVIEWS, ORDERS, PRICE_HISTORY, PRODUCTS
 
 # Without a cutoff, predictions are made as of the latest day whose outcome is fully known, so they can be tested.
 BACKTEST_AGE = timedelta(days=customers.HORIZON_DAYS + 1)
@@ -149,6 +150,14 @@ def score_order_anomalies(spark: SparkSession, source: str, target: str | None =
     return scored
 
 
+def anomaly_review_yield(spark: SparkSession, source: str) -> DataFrame:
+    """Test the anomaly score at several limits against the staff's reviews, to choose which orders to review."""
+    shop = open_shop(spark, source)
+    reviews = shop.read(ORDER_REVIEWS)
+    scores = anomalies.score_orders(shop.orders, shop.lines, shop.customers, shop.products)
+    return review_yield(staged(scores.select("order_id", "anomaly_score", "is_outlier")), reviews)
+
+
 def _put_with_report(
     draft: Draft, name: str, predicted: DataFrame, report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

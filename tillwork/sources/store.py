@@ -301,7 +301,7 @@ def open_shop(spark: SparkSession, location: str, version: int | None = None) ->
         content = json.loads(folder.read_text(_version_file(shop.version)))
         shop.files = {name: TableFiles.from_json(entry) for name, entry in content["tables"].items()}
         shop.notes = content["notes"]
-    for table in tables.FEEDS if shop.version else (*tables.STORED_TABLES, *tables.FEEDS):
+    for table in tables.DELIVERIES if shop.version else tables.DECLARED.values():
         if folder.holds(f"{table.name}.parquet"):
             shop.files[table.name] = TableFiles(table.schema, {f"{folder.uri}/{table.name}.parquet": []}, external=True)
         elif shop.has(table) and not any(Folder(spark, place).exists() for place in shop.files_of(table).folders):

@@ -249,7 +249,14 @@ PRODUCT_CHANGES = Table(
 
 DISCOUNT_REQUESTS = Table("discount_requests", _schema(request_id=BIGINT, sent_at=TIMESTAMP, order_id=BIGINT))
 
+# The staff's looks at single orders. They are kept beside the database, so no job loads or changes them.
+ORDER_REVIEWS = Table(
+    "order_reviews", _schema(review_id=BIGINT, order_id=BIGINT, reviewed_at=TIMESTAMP, outcome=TEXT, reviewed_by=TEXT)
+)
+
 BUSINESS_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, LINES, PRICE_HISTORY)
 STORED_TABLES = (*BUSINESS_TABLES, QUALITY_LOG)
 FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_LINES, PRODUCT_CHANGES, DISCOUNT_REQUESTS)
-DECLARED = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
+# What is delivered beside an extract or store, and always read where it lies.
+DELIVERIES = (*FEEDS, ORDER_REVIEWS)
+DECLARED = {table.name: table for table in (*STORED_TABLES, *DELIVERIES)}
