@@ -75,6 +75,7 @@ def test_ids_equal_those_of_the_sentencepiece_library_on_a_unigram_model(tokeniz
     chance = random.Random(6)
     texts = [*ODD_TEXTS[1:], "  two   spaces ", "if (x) {\r\n\treturn 𝔁;\r\n}", "=" * 70, "Привет, мир"]
     texts += [prose(chance, 8) for _ in range(200)]
+    texts += ["".join(chance.choices("theQX9+/日本語😀", k=5000)), prose(chance, 40).replace(" ", "")]
     expected = SentencePieceProcessor(model_file=model_file).encode(texts)
     assert load_tokenizer(model_file).encode(pa.array(texts)).to_pylist() == expected
 

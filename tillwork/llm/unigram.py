@@ -6,6 +6,7 @@ piece falls back to one piece per byte. Nothing is normalized, so decoding gives
 
 import os
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's stand-in for a space, its text for an unknown id, and what it charges for a missing character.
 MARKER, UNKNOWN_TEXT, FALLBACK_PENALTY = "▁", " ⁇ ", 10.0
 LATTICE_BYTES = 1 << 16
+# Cuts are looked for at spaces, and also this often, for scripts and blobs that have no spaces.
+CUT_STRIDE = 97
 # The length of the character that a UTF-8 byte opens, and 0 for a byte that continues one.
 CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16]).astype(np.uint8)
 
@@ -44,10 +47,11 @@ class UnigramTokenizer:
         self._byte_ids = np.array(byte_ids, np.int32)
         self._trie = DoubleArrayTrie({surfaces[number]: number for number in text_ids})
         self._fallback_score = self.scores[text_ids].min() - FALLBACK_PENALTY
-        # The bytes that some piece has before a space. After any other byte, a space starts a new piece.
-        self._joins_space = np.zeros(256, bool)
-        for surface in (surfaces[number] for number in text_ids if SPACE in surfaces[number][1:]):
-            self._joins_space[[byte for byte, following in zip(surface, surface[1:]) if following == SPACE]] = True
+        # Which byte follows which inside some piece. Between any other two, every segmentation has a cut.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, CHARACTER_BYTES == 0] = True
+        for pair in {pair for number in text_ids for pair in pairwise(surfaces[number])}:
+            self._joined[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return each text's list of ids. Null stays null, and the empty text has no ids."""
@@ -58,8 +62,8 @@ class UnigramTokenizer:
 
         # No piece reaches across a cut, so the words between cuts are solved alone, and equal words once.
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == SPACE)
-        is_cut[spaces] = ~self._joins_space[data[spaces - 1]]
+        for places in (np.flatnonzero(data == SPACE), np.arange(0, len(data), CUT_STRIDE)):
+            is_cut[places] = ~self._joined[data[places - 1], data[places]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
