@@ -79,14 +79,19 @@ class ChatTemplate:
 
     def unescape(self, text: Column) -> Column:
         """Take one backslash out of every escaped marker."""
-        return F.regexp_replace(text, self._marker_start("++") + r"\\", "$1")
+        unescaped = F.regexp_replace(text, self._marker_start("++") + r"\\", "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def _marker_start(self, backslashes: str) -> str:
-        return "(" + "|".join(rf"{re.escape(m[0])}(?=\\{backslashes}{re.escape(m[1:])})" for m in self.markers) + ")"
+        starts = (rf"{re.escape(marker[0])}(?=\\{backslashes}{re.escape(marker[1:])})" for marker in self.markers)
+        return f"(?=[{self._initials()}])({'|'.join(starts)})"
+
+    def _initials(self) -> str:
+        return re.escape("".join(sorted({marker[0] for marker in self.markers})))
 
     def _turn_pattern(self) -> str:
         """One turn, right after the last. Content stops at any marker and never backtracks, so there is one parse."""
-        initials = re.escape("".join(sorted({marker[0] for marker in self.markers})))
+        initials = self._initials()
         content = f"(?:[^{initials}]++|(?!{'|'.join(map(re.escape, self.markers))})[{initials}])*+"
         forms = (content.join(map(re.escape, markers)) for markers in (*self.roles.values(), self.named))
         return rf"\G(?:{'|'.join(forms)})"
@@ -94,7 +99,7 @@ class ChatTemplate:
     def _read_turn(self, piece: Column, end: Column) -> Column:
         def turn(role: Column, header: Column, closer: str) -> Column:
             size = F.length(piece) - header - len(closer)
-            text = self.unescape(F.substr(piece, header + 1, size))
+            text = let(F.substr(piece, header + 1, size), self.unescape)
             stop = end - len(closer)
             return F.struct(role.alias("role"), text.alias("text"), (stop - size).alias("start"), stop.alias("end"))
 
@@ -142,7 +147,7 @@ def trained_text(formatted: Column, loss_spans: Column, template: ChatTemplate =
     """Return all text under the loss mask, unescaped and with nothing between."""
 
     def covered(span: Column) -> Column:
-        return template.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        return let(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]), template.unescape)
 
     return F.array_join(F.transform(loss_spans, covered), "")
 
