@@ -1,8 +1,10 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, lowest_reachable, with_clutter
-from tillwork.llm.cover_tree import CoverTree, arrange, close_pairs, level_radii, unit_vectors
+from tillwork.llm.cover_tree import CoverTree, arrange, close_runs, level_radii, unit_vectors
 from tillwork.llm.embedding_dedup import embedding_components
 from tillwork.llm.queries import embedding_duplicates, read_table
 
@@ -21,6 +23,11 @@ def tree_of(points, threshold):
     return CoverTree(points[order], debuts, threshold)
 
 
+def linked_runs(left, right, threshold):
+    batches = close_runs(left, right, threshold)
+    return [pair for ours, theirs in batches for pair in zip(map(range, *ours), map(range, *theirs))]
+
+
 def brute_force(ids, vectors, threshold=0.95):
     points = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (points @ points.T >= threshold) & ~np.eye(len(ids), dtype=bool)
@@ -44,10 +51,16 @@ def test_the_dual_traversal_yields_exactly_the_close_pairs(dimensions, threshold
     points = unit_vectors(clustered(700, dimensions))
     left, right = tree_of(points[:400], threshold), tree_of(points[400:], threshold)
     for other, wanted in ((right, np.ones((400, 300), bool)), (left, np.triu(np.ones((400, 400), bool), 1))):
-        found = sorted([a, b] for batch in close_pairs(left, other, threshold) for a, b in zip(*batch))
+        pairs = (pair for ours, theirs in linked_runs(left, other, threshold) for pair in product(ours, theirs))
+        found = sorted([a, b] for a, b in pairs if other is right or a < b)
         assert found and found == np.argwhere((left.points @ other.points.T >= threshold) & wanted).tolist()
 
 
+def test_a_tight_group_is_linked_whole_and_not_paired_out():
+    tree = tree_of(unit_vectors(1 + np.random.default_rng(3).normal(0, 0.03, (30_000, 64))), 0.95)
+    assert linked_runs(tree, tree, 0.95) == [(range(30_000), range(30_000))]
+
+
 @pytest.mark.parametrize(("dimensions", "max_cells"), [(3, 512), (32, 3)])
 def test_blocks_cells_and_a_hot_vector_match_brute_force(spark, as_if_large, dimensions, max_cells):
     vectors = clustered(600, dimensions, seed=1)
@@ -72,6 +85,12 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_different_vectors_of_one_id_keep_their_own_links_in_one_component(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [0.0, 1.0]), (2, [-1.0, 0.0]), (3, [0.1, 1.0])]
+    found = embedding_components(spark.createDataFrame(rows, VECTORS)).drop("kept")
+    assert sorted(found.collect()) == [(1, 1, 1), (2, 0, 1), (2, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
 def test_a_cosine_at_the_threshold_links(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0] * 4), (3, [0.0, 0.0, -1e-9, 1.0])], VECTORS)
     assert [row.n_links for row in embedding_components(table, 0.5).orderBy("vec_id").collect()] == [1, 1, 0]

@@ -39,8 +39,8 @@ def may_be_within(cosines: np.ndarray, distance: np.ndarray | float) -> np.ndarr
 
 
 def level_radii(threshold: float) -> list[float]:
-    """Return the halving radii below the root, down to the linking distance. Single points form one more level."""
-    finest = max(distance_at(threshold), SMALLEST_RADIUS)
+    """Return the halving radii below the root, to half the linking distance. Single points form one more level."""
+    finest = max(distance_at(threshold) / 2, SMALLEST_RADIUS)
     return [finest * 2**doublings for doublings in reversed(range(math.ceil(math.log2(2 / finest))))]
 
 
@@ -74,6 +74,13 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     return owners
 
 
+class Runs(NamedTuple):
+    """Stretches of a tree's points, each from its start up to its stop."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+
+
 class Level(NamedTuple):
     """The nodes of one level: each one's centre, its point count, and the distance to its furthest point."""
 
@@ -81,6 +88,10 @@ class Level(NamedTuple):
     sizes: np.ndarray
     radii: np.ndarray
 
+    def runs(self, nodes: np.ndarray) -> Runs:
+        """Return where the points of some nodes lie."""
+        return Runs(self.starts[nodes], self.starts[nodes] + self.sizes[nodes])
+
 
 class CoverTree:
     """The tree that `arrange` made for ``threshold``, from its points in tree order and their ``debuts``."""
@@ -101,24 +112,29 @@ class CoverTree:
         return ranges(first, np.searchsorted(below, starts + self.levels[level].sizes[nodes]) - first)
 
 
-def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, in bounded batches, the positions of all pairs with a cosine of ``threshold`` or more.
+def close_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[Runs, Runs]]:
+    """Yield all pairs with a cosine of ``threshold`` or more: each point of a run with each of its counterpart.
 
     Both trees are descended together. Two nodes are dropped, with all below them, when their centres are further
-    apart than their two radii plus the linking distance. A tree that meets itself yields each pair once.
+    apart than the linking distance plus their radii. They are yielded whole when the centres are closer than
+    that distance less their radii, so a tight group is never paired out. A tree that meets itself yields each
+    pair of different points once, either between two runs or within one that is its own counterpart.
     """
-    root = np.zeros(1, np.int64)
+    reach, root = distance_at(threshold), np.zeros(1, np.int64)
     pending = [(0, root, root)]
     while pending:
         level, node, partners = pending.pop()
         ours, theirs = left.levels[level + 1], right.levels[level + 1]
-        for a, b, cosines in _surviving_children(left, right, level, node, partners, distance_at(threshold)):
+        for a, b, cosines in _surviving_children(left, right, level, node, partners, reach):
             single = (ours.sizes[a] == 1) & (theirs.sizes[b] == 1)
-            linked = single & (cosines >= threshold) & ((a != b) | (left is not right))
+            room = np.maximum(reach - ours.radii[a] - theirs.radii[b], 0)
+            whole = cosines >= 1 - room**2 / 2 + SLACK
+            linked = np.where(single, (cosines >= threshold) & ((a != b) | (left is not right)), whole)
             if linked.any():
-                yield ours.starts[a[linked]], theirs.starts[b[linked]]
-            nodes, first = np.unique(a[~single], return_index=True)
-            pending += [(level + 1, *pair) for pair in zip(nodes[:, None], np.split(b[~single], first[1:]))]
+                yield ours.runs(a[linked]), theirs.runs(b[linked])
+            unsettled = ~(single | whole)
+            nodes, first = np.unique(a[unsettled], return_index=True)
+            pending += [(level + 1, *pair) for pair in zip(nodes[:, None], np.split(b[unsettled], first[1:]))]
 
 
 def _surviving_children(

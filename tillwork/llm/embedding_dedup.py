@@ -8,7 +8,7 @@ How much the radii rule out depends on the data. Clustered vectors meet few bloc
 dimensions meet them all, and the work then grows with the square of their number.
 """
 
-from collections import Counter
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,16 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwork.llm.batches import chunked_udf
-from tillwork.llm.cover_tree import CoverTree, arrange, close_pairs, distance_at, may_be_within, unit_vectors
+from tillwork.llm.batches import chunked_udf, ranges
+from tillwork.llm.cover_tree import CoverTree, Runs, arrange, close_runs, distance_at, may_be_within, unit_vectors
 from tillwork.llm.forest import Forest
-from tillwork.llm.subsets import bounded_sample
+from tillwork.llm.subsets import bounded_sample, with_shared_id_links
 from tillwork.operators.components import connected_components
 from tillwork.operators.joins import lookup
 from tillwork.session import staged
 
 THRESHOLD = 0.95
-BLOCK_SIZE = 8192
+# A block holds this many numbers at most, which is 32 MB. A small table is still split, down to so many vectors.
+BLOCK_NUMBERS, SMALLEST_BLOCK = 1 << 22, 1024
 MAX_CELLS = 512
 SAMPLE_PER_CELL = 16
 # Cells aim to fill a block this far, so that chance doesn't split most of them in two.
@@ -34,27 +35,27 @@ CELL_FILL = 0.8
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = THRESHOLD, block_size: int = BLOCK_SIZE, max_cells: int = MAX_CELLS
+    embeddings: DataFrame, threshold: float = THRESHOLD, block_size: int | None = None, max_cells: int = MAX_CELLS
 ) -> DataFrame:
     """Link every two rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns each row's ``vec_id``, its number of direct links ``n_links``, the lowest id that links lead to as
-    ``component_id``, and ``kept``, which marks that lowest one. ``block_size`` and ``max_cells`` only shape the work.
-    The cells' centres come from a sample of `SAMPLE_PER_CELL` vectors per cell.
+    ``component_id``, and ``kept``, which marks that lowest one. ``max_cells`` and ``block_size``, which by default
+    follows the vectors' length, only shape the work. The centres come from `SAMPLE_PER_CELL` sampled vectors per cell.
 
     A vector that is null, empty, all zero or holds a null or non-finite number links with nothing, and vectors of
-    different lengths don't link. A row without an id links with nothing, has no component and is kept. Repeated rows
-    count as vectors of their own. Other columns are ignored.
+    different lengths don't link. A row without an id links with nothing, has no component and is kept. Rows that share
+    an id count as vectors of their own, but are in one component. Other columns are ignored.
     """
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
     merged = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = staged(merged)
+    points = staged(merged.withColumn("point", F.monotonically_increasing_id()))
 
     met = staged(_meetings(points, threshold, block_size, max_cells))
-    links = met.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(met.select("node", "lowest"))
-    judged = points.join(links, "node", "left").join(roots, "node", "left")
+    links = met.groupBy("point").agg(F.sum("links").alias("links"))
+    roots = connected_components(with_shared_id_links(met.select("node", "lowest"), vectors.where(usable), points))
+    judged = points.join(links, "point", "left").join(roots, "node", "left")
 
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     linked = lookup(vectors.where(usable), judged, "embedding").select("vec_id", n_links, F.coalesce("root", "node"))
@@ -68,11 +69,16 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda number: number != 0), F.lit(False))
 
 
-def _meetings(points: DataFrame, threshold: float, block_size: int, max_cells: int) -> DataFrame:
-    """Return per meeting of two blocks each linked ``node``, its ``links`` there and the ``lowest`` node they reach."""
-    centres = _centres(points, min(max_cells, int(points.count() / (CELL_FILL * block_size)) + 1))
+def _meetings(points: DataFrame, threshold: float, block_size: int | None, max_cells: int) -> DataFrame:
+    """Return per meeting of two blocks each linked point, its ``links`` there and the ``lowest`` node they reach."""
+    count, length = points.agg(F.count("*"), F.coalesce(F.mode(F.size("embedding"), True), F.lit(1))).first()
+    # Every block is sent to each block that it meets, so blocks are as large as memory and the cores' appetite allow.
+    blocks_wanted = math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism)
+    block_size = block_size or min(BLOCK_NUMBERS // length + 1, max(SMALLEST_BLOCK, count // blocks_wanted))
+    centres = _centres(points, length, min(max_cells, max(1, round(count / (CELL_FILL * block_size)))))
+
     place = chunked_udf(lambda vectors: _nearest_centres(vectors, centres), "struct<cell:int,distance:double>")
-    placed = points.select("*", F.inline(F.array(place("embedding"))))
+    placed = staged(points.select("*", F.inline(F.array(place("embedding")))))
     extents = placed.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).collect()
 
     # One row per cell, so at most ``max_cells`` and one for each unusual vector length.
@@ -83,8 +89,8 @@ def _meetings(points: DataFrame, threshold: float, block_size: int, max_cells: i
         return F.shiftleft(F.col(cell).cast("bigint"), 32) + part
 
     own_block = block("cell", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    blocked = placed.join(cells, "cell").select("embedding", "node", "copies", "cell", own_block)
-    schema = f"{blocked.schema.toDDL()}, position int, debut int".replace(" NOT NULL", "")
+    blocked = placed.join(cells, "cell").select(*points.columns, "cell", own_block)
+    schema = blocked.schema.toNullable().add("position", "integer").add("debut", "integer")
     trees = blocked.groupBy("block").applyInArrow(lambda table: _build_tree(table, threshold), schema)
 
     near = trees.join(cells, "cell").withColumn("cell", F.explode("neighbours")).drop("blocks", "neighbours")
@@ -92,16 +98,14 @@ def _meetings(points: DataFrame, threshold: float, block_size: int, max_cells: i
     ends = ("block", block("cell", F.col("part")))
     addressed = sent.select(*trees.drop("cell").columns, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     meetings = addressed.groupBy("low", "high")
-    return meetings.applyInArrow(lambda table: _meet(table, threshold), "node bigint, links bigint, lowest bigint")
+    outcome = "point bigint, node bigint, links bigint, lowest bigint"
+    return meetings.applyInArrow(lambda table: _meet(table, threshold), outcome)
 
 
-def _centres(points: DataFrame, count: int) -> np.ndarray:
-    """Pick centres of the commonest length, each as far from the earlier ones as the sample allows."""
-    sample = [row.embedding for row in bounded_sample(points, count * SAMPLE_PER_CELL, "node").collect()]
-    if not sample:
-        return np.ones((1, 1))
-    ((length, _),) = Counter(map(len, sample)).most_common(1)
-    candidates = unit_vectors(np.array([vector for vector in sample if len(vector) == length]))
+def _centres(points: DataFrame, length: int, count: int) -> np.ndarray:
+    """Pick centres among the vectors of that length, each as far from the earlier ones as the sample allows."""
+    sample = bounded_sample(points.where(F.size("embedding") == length), count * SAMPLE_PER_CELL, "node").collect()
+    candidates = unit_vectors(np.array([row.embedding for row in sample] or [[1.0] * length]))
     chosen, nearest = [], np.full(len(candidates), -np.inf)
     for _ in range(min(count, len(candidates))):
         chosen.append(candidates[nearest.argmin()])
@@ -134,7 +138,7 @@ def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _build_tree(block: pa.Table, threshold: float) -> pa.Table:
     # Sorted first, so that a task that is run again builds the very same tree.
-    block = block.take(np.lexsort(_points(block["embedding"]).T))
+    block = block.sort_by("point")
     order, debuts = arrange(_points(block["embedding"]), threshold)
     positions = pa.array(np.arange(len(block), dtype=np.int32))
     return block.take(order).append_column("position", positions).append_column("debut", pa.array(debuts))
@@ -143,16 +147,43 @@ def _build_tree(block: pa.Table, threshold: float) -> pa.Table:
 def _meet(rows: pa.Table, threshold: float) -> pa.Table:
     rows = rows.sort_by([("block", "ascending"), ("position", "ascending")])
     blocks, debuts, nodes, copies = (rows[name].to_numpy() for name in ("block", "debut", "node", "copies"))
-    points = _points(rows["embedding"])
-    trees = {own: CoverTree(points[blocks == own], debuts[blocks == own], threshold) for own in np.unique(blocks)}
-    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-
-    links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
+    trees = {
+        own: CoverTree(_points(rows["embedding"].filter(blocks == own)), debuts[blocks == own], threshold)
+        for own in np.unique(blocks)
+    }
+    low, high, tally = rows["low"][0].as_py(), rows["high"][0].as_py(), _LinkTally(copies)
     # The hash that splits a cell may leave a block empty.
     if low in trees and high in trees:
-        for left, right in close_pairs(trees[low], trees[high], threshold):
-            right = right + np.searchsorted(blocks, high)
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            forest.join(left, right)
-    return pa.table({"node": nodes, "links": links, "lowest": forest.lowest(nodes)}).filter(links > 0)
+        offset = np.searchsorted(blocks, high)
+        for left, right in close_runs(trees[low], trees[high], threshold):
+            tally.add(left, Runs(right.starts + offset, right.stops + offset))
+    links = tally.links()
+    outcome = {"point": rows["point"], "node": nodes, "links": links, "lowest": tally.forest.lowest(nodes)}
+    return pa.table(outcome).filter(links > 0)
+
+
+class _LinkTally:
+    """Counts each point's links, and joins the linked points, from pairs of runs that link in full."""
+
+    def __init__(self, copies: np.ndarray):
+        self.forest = Forest(len(copies))
+        self._copies, self._copies_before = copies, np.append(0, np.cumsum(copies))
+        # A count for a whole run is noted as a step up at its start and a step down at its stop.
+        self._steps = np.zeros(len(copies) + 1, np.int64)
+        self._counted_itself = np.zeros(len(copies), bool)
+
+    def add(self, left: Runs, right: Runs) -> None:
+        apart = left.starts != right.starts
+        for own, other, counts in ((left, right, True), (right, left, apart)):
+            partners = (self._copies_before[other.stops] - self._copies_before[other.starts]) * counts
+            np.add.at(self._steps, own.starts, partners)
+            np.subtract.at(self._steps, own.stops, partners)
+            several = own.stops - own.starts > 1
+            starts, first = np.unique(own.starts[several], return_index=True)
+            sizes = own.stops[several][first] - starts
+            self.forest.join(ranges(starts, sizes), np.repeat(starts, sizes))
+        self._counted_itself[ranges(left.starts[~apart], (left.stops - left.starts)[~apart])] = True
+        self.forest.join(left.starts, right.starts)
+
+    def links(self) -> np.ndarray:
+        return np.cumsum(self._steps[:-1]) - self._copies * self._counted_itself
