@@ -1,14 +1,13 @@
 """Auditing what jobs change in a store. The customer is made up."""
 
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same, rows_of
 from tests.shops import days_ago, write_shop
 from tillwork.plans import changes, cleanup, loading, nightly, standardize
-from tillwork.session import shared_folder
+from tillwork.sources import store as stores
 from tillwork.sources.store import MissingVersionError, open_shop
 from tillwork.sources.tables import CUSTOMERS, ORDERS
 
@@ -55,11 +54,11 @@ def test_tables_that_a_job_left_alone_are_not_read(spark, maintained):
     assert read and not [path for path in read if CUSTOMERS.name in path]
 
 
-def test_the_preview_changes_nothing_and_shows_what_the_night_then_does(spark, awkward_extract, store):
+def test_the_preview_publishes_nowhere_and_shows_what_the_night_then_does(spark, awkward_extract, store, monkeypatch):
     loading.load_store(spark, awkward_extract, store)
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    stores = set(scratch.glob("*/versions"))
+    published_to = []
+    monkeypatch.setattr(stores, "followers", [published_to.append])
     previewed = changes.nightly_preview(spark, store)
-    assert open_shop(spark, store).version == 1 and set(scratch.glob("*/versions")) == stores
+    assert open_shop(spark, store).version == 1 and not published_to
     nightly.nightly_maintenance(spark, store, store)
     assert_same(changes.version_changes(spark, store), previewed)
