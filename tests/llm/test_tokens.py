@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, plan_of, prose, with_clutter
+from tillwork.llm import unigram
 from tillwork.llm.double_array import BARRIER, DoubleArrayTrie
 from tillwork.llm.queries import read_table, tokenized_documents
 from tillwork.llm.tokens import decode_tokens, encode_texts
@@ -86,6 +87,13 @@ def test_any_text_decodes_to_itself(tokenizer, texts):
     assert tokenizer.decode(tokenizer.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
+def test_ids_do_not_depend_on_where_the_stretches_of_the_lattice_end(tokenizer, monkeypatch):
+    texts = pa.array([prose(random.Random(8), 10), " " * 500, "😀é" * 99, "=" * 333])
+    at_once = tokenizer.encode(texts)
+    monkeypatch.setattr(unigram, "LATTICE_BYTES", 7)
+    assert tokenizer.encode(texts) == at_once
+
+
 def test_a_model_without_byte_pieces_is_refused(tmp_path):
     with pytest.raises(ValueError, match="byte pieces"):
         load_tokenizer(write_unigram_model(tmp_path / "plain.model", [*SPECIAL_PIECES, ("a", -1.5, NORMAL)]))

@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tillwork.llm.batches import SPACE, packed, portions, unpacked
+from tillwork.llm.batches import SPACE, packed, ranges, unpacked
 from tillwork.llm.double_array import BARRIER, DoubleArrayTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's stand-in for a space, its text for an unknown id, and what it charges for a missing character.
 MARKER, UNKNOWN_TEXT, FALLBACK_PENALTY = "▁", " ⁇ ", 10.0
-LATTICE_BYTES = 1 << 16
+# Places within so many bytes fit 16 bits, which numpy sorts in linear time.
+LATTICE_BYTES = 60_000
 # Cuts are looked for at spaces, and also this often, for scripts and blobs that have no spaces.
 CUT_STRIDE = 97
 # The length of the character that a UTF-8 byte opens, and 0 for a byte that continues one.
@@ -67,9 +68,7 @@ class UnigramTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
-        sizes = pc.binary_length(words.dictionary).to_numpy()
-        solved = [self._best_paths(words.dictionary[some]) for some in portions(sizes, LATTICE_BYTES)]
-        ids = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        ids = self._best_paths(words.dictionary).take(words.indices)
         bounds = ids.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())
 
@@ -88,49 +87,63 @@ class UnigramTokenizer:
         return pc.if_else(id_lists.is_valid(), texts, None)
 
     def _best_paths(self, words: pa.Array) -> pa.Array:
-        """Run Viterbi on all words side by side: step ``k`` settles how to cover each word's first ``k`` bytes."""
+        """Run Viterbi on all words side by side, holding the lattice for a bounded stretch of them at a time."""
         data, offsets = unpacked(words)
         labels = np.insert(data.astype(np.int16), offsets[1:], BARRIER)
-        firsts = offsets[:-1] + np.arange(len(words))
-        lasts = offsets[1:] + np.arange(len(words))
-        depths = np.arange(len(labels)) - np.repeat(firsts, lasts - firsts + 1)
+        widths = np.insert(CHARACTER_BYTES[data], offsets[1:], 0)
+        paths = _Paths(offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words)))
+        for start in range(0, len(labels), LATTICE_BYTES):
+            characters = start + np.flatnonzero(widths[start : start + LATTICE_BYTES])
+            paths.extend(self._lattice(labels, widths, characters), start)
+        return paths.traced_back()
+
+    def _lattice(self, labels: np.ndarray, widths: np.ndarray, characters: np.ndarray) -> Lattice:
+        found, with_piece = [], [characters[:0]]
+        for length, starts, ids in self._trie.prefixes(labels, characters):
+            found.append(Lattice(starts, starts + length, ids, self.scores[ids]))
+            with_piece.append(starts[widths[starts] == length])
+
+        # A character without a piece pays once, on its first byte.
+        missing = characters[np.isin(characters, np.concatenate(with_piece), invert=True)]
+        loose = ranges(missing, widths[missing].astype(np.int64))
+        fallback = Lattice(loose, loose + 1, self._byte_ids[labels[loose]], (widths[loose] > 0) * self._fallback_score)
+        return Lattice(*map(np.concatenate, zip(fallback, *found)))
+
+
+class _Paths:
+    """For each place in the words from ``firsts`` to ``lasts``, the best score and the piece that leads there."""
+
+    def __init__(self, firsts: np.ndarray, lasts: np.ndarray):
+        self._lasts, self._depths = lasts, ranges(np.zeros_like(firsts), lasts - firsts + 1)
+        self._best = np.where(self._depths == 0, 0, -np.inf)
+        self._origins, self._pieces = np.zeros_like(self._depths), np.zeros(len(self._depths), np.int32)
 
-        lattice = self._lattice(labels)
-        steps = depths.astype(np.min_scalar_type(depths.max()))[lattice.ends]
+    def extend(self, lattice: Lattice, start: int) -> None:
+        """Try the pieces that begin from ``start`` on. Each step takes those that begin equally deep in their words."""
+        steps = np.minimum(self._depths[lattice.starts], lattice.starts - start).astype(np.uint16)
         order = np.argsort(steps, kind="stable")
         starts, ends, ids, scores = (column[order] for column in lattice)
-        best = np.full(len(labels), -np.inf)
-        best[firsts] = 0
-        bounds = np.cumsum(np.bincount(steps)).tolist()
-        for low, high in zip(bounds, bounds[1:]):
+        best, before = self._best, self._best[ends]
+        for low, high in pairwise([0, *np.cumsum(np.bincount(steps)).tolist()]):
             np.maximum.at(best, ends[low:high], best[starts[low:high]] + scores[low:high])
 
-        # Of equally good last pieces the longest wins, which is the last in the lattice.
-        winners = np.flatnonzero(best[starts] + scores == best[ends])
-        arrival = np.zeros(len(labels), np.int64)
-        np.maximum.at(arrival, ends[winners], winners)
-        on_path, places = np.zeros(len(labels), bool), lasts
+        # Of equally good pieces that end in one place, the longest wins.
+        winners = np.flatnonzero((best[starts] + scores == best[ends]) & (best[ends] > before))
+        starts, ends, ids = starts[winners], ends[winners], ids[winners]
+        self._origins[ends] = ends
+        np.minimum.at(self._origins, ends, starts)
+        longest = self._origins[ends] == starts
+        self._pieces[ends[longest]] = ids[longest]
+
+    def traced_back(self) -> pa.Array:
+        """Return each word's list of ids."""
+        on_path, places = np.zeros(len(self._depths), bool), self._lasts
         while places.size:
             on_path[places] = True
-            places = starts[arrival[places]]
-            places = places[depths[places] > 0]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(on_path)[lasts]).astype(np.int32), ids[arrival[on_path]])
-
-    def _lattice(self, labels: np.ndarray) -> Lattice:
-        places = np.flatnonzero(labels != BARRIER)
-        widths = np.zeros(len(labels), np.uint8)
-        widths[places] = CHARACTER_BYTES[labels[places]]
-        characters = np.flatnonzero(widths)
-
-        found, has_piece = [], np.zeros(len(labels), bool)
-        for length, starts, ids in self._trie.prefixes(labels, characters):
-            found.append(Lattice(starts, starts + length, ids, self.scores[ids]))
-            has_piece[starts[widths[starts] == length]] = True
-
-        # A character without a piece pays once, on its first byte.
-        loose = places[~np.repeat(has_piece[characters], widths[characters])]
-        fallback = Lattice(loose, loose + 1, self._byte_ids[labels[loose]], (widths[loose] > 0) * self._fallback_score)
-        return Lattice(*map(np.concatenate, zip(fallback, *found)))
+            places = self._origins[places]
+            places = places[self._depths[places] > 0]
+        bounds = np.append(0, np.cumsum(on_path)[self._lasts]).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, self._pieces[on_path])
 
 
 def load_tokenizer(model_file: str | None = None) -> UnigramTokenizer:
