@@ -72,7 +72,7 @@ def _has_direction(vector: Column) -> Column:
 def _meetings(points: DataFrame, threshold: float, block_size: int | None, max_cells: int) -> DataFrame:
     """Return per meeting of two blocks each linked point, its ``links`` there and the ``lowest`` node they reach."""
     count, length = points.agg(F.count("*"), F.coalesce(F.mode(F.size("embedding"), True), F.lit(1))).first()
-    # Every block is sent to each block that it meets, so blocks are as large as memory and the cores' appetite allow.
+    # Every block is sent to each block that it meets, so blocks are as few as fit in memory and keep the cores busy.
     blocks_wanted = math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism)
     block_size = block_size or min(BLOCK_NUMBERS // length + 1, max(SMALLEST_BLOCK, count // blocks_wanted))
     centres = _centres(points, length, min(max_cells, max(1, round(count / (CELL_FILL * block_size)))))
@@ -88,7 +88,7 @@ def _meetings(points: DataFrame, threshold: float, block_size: int | None, max_c
     def block(cell: str, part: Column) -> Column:
         return F.shiftleft(F.col(cell).cast("bigint"), 32) + part
 
-    own_block = block("cell", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    own_block = block("cell", F.pmod(F.xxhash64("point"), "blocks")).alias("block")
     blocked = placed.join(cells, "cell").select(*points.columns, "cell", own_block)
     schema = blocked.schema.toNullable().add("position", "integer").add("debut", "integer")
     trees = blocked.groupBy("block").applyInArrow(lambda table: _build_tree(table, threshold), schema)
