@@ -191,24 +191,30 @@ def executive_summary(activity: DataFrame, orders: DataFrame, percent: float = T
     Order figures cover delivered orders. The top group's share is of all customers' revenue,
     negative revenue included, so it can differ from the one in `revenue_concentration`.
     """
-    revenues = materialize(activity.select("customer_id", "total_revenue"))
-    everyone = revenues.agg(F.struct(F.count("*").alias("customers"), total("total_revenue").alias("revenue")))
-    top = revenue_concentration(revenues, percent).select(F.struct("top_customer_count", "top_customers_revenue"))
+    # The paying customers rank first, so one ranking of everyone serves both the totals and the top group.
+    revenue = F.col("total_revenue")
+    ranked = numbered(activity.select("customer_id", revenue), [revenue.desc(), "customer_id"], "revenue_rank")
+    customers = ranked.withColumn("paying_customers", ranked.agg(F.count_if(is_paying())).scalar()).agg(
+        F.struct(
+            F.count("*").alias("count"),
+            F.count_if(_in_top(percent)).alias("top_count"),
+            percentage(total(F.when(_in_top(percent), revenue)), total(revenue)).alias("top_share"),
+        )
+    )
     figures = (
         orders.where(is_delivered())
         .agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"), mean("total_amount").alias("mean"))
-        .withColumns({"everyone": everyone.scalar(), "top": top.scalar()})
+        .withColumn("customers", customers.scalar())
     )
-    share = percentage(F.col("top.top_customers_revenue"), F.col("everyone.revenue"))
     lines = [
         ("EXECUTIVE SUMMARY", "", F.lit("")),
         ("=" * 18, "", F.lit("")),
-        ("Total Customers", "", F.col("everyone.customers")),
+        ("Total Customers", "", F.col("customers.count")),
         ("Total Orders", "", F.col("orders")),
         ("Total Revenue", "", dollars("revenue")),
         ("Average Order Value", "", dollars("mean")),
-        (f"Top {percent:g}% Customers", "Count", F.col("top.top_customer_count")),
-        ("", "% of Revenue", F.concat(share.cast("string"), F.lit("%"))),
+        (f"Top {percent:g}% Customers", "Count", F.col("customers.top_count")),
+        ("", "% of Revenue", F.concat(F.col("customers.top_share").cast("string"), F.lit("%"))),
     ]
     rows = [
         F.struct(
