@@ -18,13 +18,21 @@ KEY = "a key for the tests"
 VALID = {
     "Jo.Doe+news7@mail.example.com": "email",
     "josé_9@example.org": "email",
+    "maria@exämple.org": "email",
     "4111111111111111": "card",
+    "8171999927660000": "card",
+    "9792 0200 0000 0001": "card",
     "4111 1111 1111 1111": "card",
     "5555-5555-5555-4444": "card",
     "3782 822463 10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "667-01-9999": "ssn",
+    "2001:db8:85a3:0:0:8a2e:370:7334": "ip_address",
+    "fe80::1ff:fe23:4567:890a": "ip_address",
+    "00:00:5E:00:53:AF": "mac_address",
+    "00-00-5e-00-53-af": "mac_address",
     "192.0.2.55": "ip_address",
     "+1 (212) 555-0123": "phone",
     "212.555.0123": "phone",
@@ -51,6 +59,11 @@ INVALID = [
     "256.1.1.1",
     "1.2.3.4.5",
     "01.2.3.4",
+    "years[2000::2]",
+    "2001:db8:1:2:3::4:5:6:7",
+    "24-01-05-10-30-59",
+    "0a:1b:2c:3d:4e:5f:6a:7b",
+    "1700000000004",
     "123-456-7890",
     "2023-02-29",
     "1899-12-31",
@@ -104,6 +117,7 @@ def test_pseudonyms_are_valid_values_of_their_kind(pseudonyms):
     for iban in (pseudonyms[value].replace(" ", "") for value, kind in VALID.items() if kind == "iban"):
         assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.IPv4Address(pseudonyms["192.0.2.55"])
+    assert ipaddress.IPv6Address(pseudonyms["fe80::1ff:fe23:4567:890a"]).is_link_local
     assert re.fullmatch(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}", pseudonyms["+1 (212) 555-0123"])
     assert pseudonyms["+44 20 7946 0958"].startswith("+44 ") and pseudonyms["josé_9@example.org"].endswith(".org")
 
@@ -114,11 +128,30 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
 
     assert digits("4111111111111111") == digits("4111 1111 1111 1111")
     assert digits("+1 (212) 555-0123") == digits("212.555.0123") == digits("+12125550123")
+    assert pseudonyms["00:00:5E:00:53:AF"].lower().replace(":", "-") == pseudonyms["00-00-5e-00-53-af"]
     layouts = {"29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y", "February 29, 2024": "%B %d, %Y"}
     days = {datetime.strptime(pseudonyms[value], written).date() for value, written in layouts.items()}
     assert days == {date.fromisoformat(pseudonyms["2024-02-29"])}
 
 
+def test_a_neighbour_neither_hides_a_value_nor_changes_its_pseudonym(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    pairs = [(str(year), card) for year in range(2015, 2030)] + [(card, "1227"), (card, "2024/01/05"), (card, card)]
+    pairs += [("4322", card), ("+49 30 123456", card), ("+44 20 7946 0958", card), (iban, "ASAP"), (iban, "50 euros")]
+    texts = [text for one, other in pairs for text in (one, other, f"{one} {other}")]
+    rewritten = [row.text for row in pseudonymize(documents_of(spark, texts), KEY).collect()]
+    assert rewritten[2::3] == [f"{one} {other}" for one, other in zip(rewritten[::3], rewritten[1::3])]
+    assert not any(card in text or iban in text for text in rewritten)
+
+
+def test_short_ways_to_write_a_date_name_the_same_day(spark):
+    layouts = {"1987-03-04": "%Y-%m-%d", "3/4/1987": "%m/%d/%Y", "4.3.1987": "%d.%m.%Y", "04-03-1987": "%d-%m-%Y"}
+    layouts |= {"Mar 4, 1987": "%b %d, %Y", "4 Mar 1987": "%d %b %Y", "March 04, 1987": "%B %d, %Y"}
+    rows = pseudonymize(documents_of(spark, layouts), KEY).collect()
+    (day,) = {datetime.strptime(row.text, written).date() for row, written in zip(rows, layouts.values())}
+    assert day != date(1987, 3, 4)
+
+
 def test_invalid_values_and_odd_texts_stay_as_they_are(spark):
     rows = pseudonymize(documents_of(spark, INVALID + ODD_TEXTS), KEY).collect()
     assert [(row.text, row.pseudonyms) for row in rows] == [(text, []) for text in INVALID + ODD_TEXTS]
@@ -148,6 +181,6 @@ def test_the_job_replaces_all_personal_data_and_nothing_else_without_python_or_a
         new = rewritten[row.doc_id].text
         assert personal.split(new) == personal.split(row.text)
         for value in personal.findall(row.text):
-            is_no_card = value.isdigit() and (luhn_remainder(value) != 0 or value[0] not in "23456")
+            is_no_card = value.isdigit() and luhn_remainder(value) != 0
             assert (value in new) == is_no_card
     assert sum(row.n_replaced for row in rewritten.values()) > 20

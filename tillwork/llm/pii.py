@@ -6,6 +6,7 @@ different, and no table of values is kept or shuffled.
 """
 
 from collections.abc import Callable
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tillwork.llm.expressions import let, matches, substituted, total
 from tillwork.llm.feistel import Feistel
 
 CHARACTER_CLASSES = [range(ord(low), ord(high) + 1) for low, high in ("09", "AZ", "az")]
+HEX_CLASSES = [range(ord(low), ord(high) + 1) for low, high in ("09", "AF", "af")]
 # An octet keeps its number of digits.
 OCTET_CLASSES = [range(10), range(10, 100), range(100, 256)]
 # North American area codes and exchanges start with 2 to 9.
@@ -22,8 +24,33 @@ PHONE_PREFIX_CLASSES = [range(200), range(200, 1000)]
 UNISSUED_SSN_AREA = 666
 # The 73,049 days from 1900 to 2099, as two digits.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# A date is read, and its pseudonym written, in the first of these that fits.
+DATE_FORMATS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "dd-MM-yyyy", "MM-dd-yyyy"),
+    *("d.M.yyyy", "M/d/yyyy", "d/M/yyyy", "d-M-yyyy", "M-d-yyyy"),
+    *("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"),
+)
+MONTHS = "January February March April May June July August September October November December".split()
+# The countries whose IBANs have each length, from the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
@@ -43,15 +70,17 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
 def restore(documents: DataFrame, key: str) -> DataFrame:
     """Undo `pseudonymize` with its key.
 
-    One case can't be told from the text: a day-first date with slashes whose pseudonym also reads month first.
+    Some things can't be told from the text. A date whose pseudonym also fits an earlier one of the `DATE_FORMATS` is
+    read in that: it comes back padded or with the month in full, or as another day if day and month change places.
+    And of five groups of digits, the other four may happen to pass for the card.
     """
     return documents.withColumn("text", _rewritten(F.col("text"), Feistel(key, inverse=True))["text"])
 
 
-def _scrambled(text: Column, domain: str, cipher: Feistel) -> Column:
+def _scrambled(text: Column, domain: str, cipher: Feistel, classes: list[range] = CHARACTER_CLASSES) -> Column:
     """Digits stay digits and ASCII letters stay letters of their case. Other characters stay."""
     codes = F.transform(matches(text, "[0-9A-Za-z]"), lambda character: F.ascii(character))
-    permuted = cipher.permute_within(domain, codes, CHARACTER_CLASSES)
+    permuted = cipher.permute_within(domain, codes, classes)
     return substituted(text, "[0-9A-Za-z]", F.transform(permuted, lambda code: F.char(code)))
 
 
@@ -86,6 +115,22 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return _in_layout(value, r"\d", rewrite)
 
 
+def _card_beside_a_number(value: Column, cipher: Feistel) -> Column:
+    """Of five groups of digits the card is the first four, or the last four if those fail or start with a year."""
+    group, card = len("0000 "), len("0000 0000 0000 0000")
+
+    def passes(number: Column) -> Column:
+        return _luhn_remainder(F.translate(number, " -", "")) == 0
+
+    def rewritten(before: Column) -> Column:
+        new = let(F.substr(value, before + 1, F.lit(card)), lambda number: _card(number, cipher))
+        return F.concat(F.left(value, before), new, F.substr(value, before + card + 1))
+
+    not_first = value.rlike("^(?:19|20)") | ~passes(F.left(value, F.lit(card)))
+    comes_last = (F.length(value) > card) & not_first & passes(F.right(value, F.lit(card)))
+    return let(F.when(comes_last, group).otherwise(0), rewritten)
+
+
 def _iban_check(country: Column, account: Column) -> Column:
     def appended(remainder: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
@@ -144,6 +189,17 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when((F.array_max(octets) <= 255) & ~value.rlike(r"\b0\d"), F.array_join(permuted, "."))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """The first group, which tells the kind of network, stays. Two groups alone are more often a slice in code."""
+    rewritten = F.concat(F.substring(value, 1, 4), _scrambled(F.substr(value, F.lit(5)), "ipv6", cipher, HEX_CLASSES))
+    return F.when(~value.contains("::") | F.regexp_count(value, F.lit("[^:]+")).between(3, 7), rewritten)
+
+
+def _mac_address(value: Column, cipher: Feistel) -> Column:
+    """It takes both digits and letters, since six pairs of digits are more often a time."""
+    return F.when(value.rlike(r"\d") & value.rlike("[A-Fa-f]"), _scrambled(value, "mac_address", cipher, HEX_CLASSES))
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     high, low = DAY_RADICES
     first_day = F.lit(FIRST_DAY).cast("date")
@@ -168,19 +224,42 @@ class Kind(NamedTuple):
     pseudonym: Callable[[Column, Feistel], Column]
 
 
+def _iban_pattern() -> str:
+    """Written in groups, an IBAN ends at its country's length, so that the word after it isn't taken along."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [0-9A-Z]{{4}}){{{groups}}}{last}"
+
+    any_country = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+    return r"(?=[A-Z]{2}\d\d)(?:" + "|".join([*starmap(grouped, IBAN_COUNTRIES.items()), any_country]) + ")"
+
+
 # A number doesn't end in the middle of a word or of a longer number.
 END = r"(?![0-9A-Za-z]|[.-]\d)"
 AMERICAN_PHONE = r"(?:(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10})"
+FOUR_GROUPS = r"\d{4}(?:[ -]\d{4}){3}"
+# A phone number has no fixed length, so it stops where a card's four groups follow.
+INTERNATIONAL_PHONE = rf"\+[2-9](?:(?! {FOUR_GROUPS}(?![ -]?\d))(?:[ .-]| ?\(|\) ?)?\d){{7,14}}"
+# Sixteen digits may start with any. At other lengths only the big networks count, which spares times in milliseconds.
+CARD = FOUR_GROUPS + r"(?:[ -]\d{4}(?![ -]\d{4}|/\d))?|\d{16}|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"
+HEX, HEXTET = "[0-9A-Fa-f]", "(?::[0-9A-Fa-f]{1,4})"
+IPV6 = rf"(?:[23]{HEX}|[Ff][C-Ec-e]){HEX}{{2}}(?:{HEXTET}{{7}}|{HEXTET}{{0,5}}:{HEXTET}{{1,6}})(?!:{HEX})"
+MAC = rf"(?={HEX}{{2}}[:-])(?<!\b{HEX}{{2}}[:-]){HEX}{{2}}(?:[:-]{HEX}{{2}}){{5}}(?![:-]{HEX})"
+MONTH = f"(?:{'|'.join([*MONTHS, *(month[:3] for month in MONTHS)])})"
 KINDS = (
-    Kind("email", r"[\w%+-][\p{L}\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)" + END, _iban),
-    Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + END, _card),
+    Kind("email", r"[\w%+-][\p{L}\w.%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("iban", _iban_pattern() + END, _iban),
+    Kind("card", f"(?:{CARD}){END}", _card_beside_a_number),
     Kind("ssn", r"\d{3}-\d\d-\d{4}" + END, _ssn),
     Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?![0-9A-Za-z]|\.\d)", _ip_address),
+    Kind("ip_address", IPV6 + END, _ipv6_address),
+    Kind("mac_address", MAC + END, _mac_address),
     Kind("phone", AMERICAN_PHONE + END, _american_phone),
-    Kind("phone", r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}" + END, _international_phone),
-    Kind("date", r"(?:\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4})(?!\d|\.\d)", _date),
-    Kind("date", rf"(?:{MONTH} [1-9]\d?,|[1-9]\d? {MONTH}) \d{{4}}(?!\d)", _date),
+    Kind("phone", INTERNATIONAL_PHONE + END, _international_phone),
+    Kind("date", r"(?:\d{4}[-/]\d\d[-/]\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)(?!\d|\.\d)", _date),
+    Kind("date", rf"(?:(?=[A-Z]){MONTH} \d\d?,|\d\d? {MONTH}) \d{{4}}(?!\d)", _date),
 )
 CANDIDATE = r"(?<![0-9A-Za-z])(?<!\d\.)(?:" + "|".join(kind.pattern for kind in KINDS) + ")"
 # Every candidate holds one of these, and looking for them is far cheaper than trying all patterns.
