@@ -46,6 +46,19 @@ def test_unseen_wordings_get_their_family_and_other_talk_gets_none(spark, model)
     assert sum(bool(row.notices) for row in rows[len(NOTICES) :]) <= len(OTHER_TALK) // 2
 
 
+def test_a_paragraph_with_several_licences_names_them_all(spark, model):
+    # Made up for the test.
+    expected = {
+        "Dual licensed under the MIT License or the Apache License, Version 2.0, at your option.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Code: GNU General Public License v3, text: Creative Commons Attribution-NonCommercial": ["CC-BY-NC", "GPL"],
+        "All rights reserved. Use the ISC License, the BSD License or the MIT License": ["BSD", "ISC", "MIT"],
+    }
+    rows = with_licences(documents_of(spark, expected), model).collect()
+    assert [row.licences for row in rows] == list(expected.values())
+    assert all(len(row.notices) == len(row.licences) for row in rows)
+
+
 def test_a_prediction_without_its_template_stays_unconfirmed(spark, model):
     (row,) = with_licences(documents_of(spark, ["Licensed under the GNU Affero terms."]), model).collect()
     assert [(notice.family, notice.confirmed) for notice in row.notices] == [("AGPL", False)] and row.licences == []

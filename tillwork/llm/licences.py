@@ -2,7 +2,8 @@
 
 A logistic regression over a paragraph's words and word pairs names a licence family, or ``unknown``. How likely
 ``unknown`` is gets calibrated on held-out samples. A prediction is *confirmed* when the paragraph also holds most
-of one of that family's templates. The model is a literal in the plan, so the corpus is read once and not shuffled.
+of one of that family's templates. What that template leaves of the paragraph is classified again, which finds the
+other half of a dual licence. The model is a literal in the plan, so the corpus is read once and not shuffled.
 """
 
 from dataclasses import dataclass, replace
@@ -21,6 +22,11 @@ from tillwork.session import staged
 UNKNOWN = "unknown"
 FAMILIES = sorted({*wordings.NAMES, *wordings.SENTENCES})
 CONFIRMED_FROM = 0.8
+# Beside a licence, "All rights reserved" is a formality and no notice of its own.
+RESERVATION = "proprietary"
+# Two names in one paragraph share this word, so the first doesn't use it up.
+SHARED_WORD = "license"
+RULED_OUT_ODDS = -100.0
 
 # A paragraph ends at an empty line, or where a line ends with a sentence. So hard-wrapped notices stay whole.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*+|[ \t\r]*+\n\s*+)"
@@ -57,39 +63,70 @@ class LicenceModel:
             lambda sums, gram: F.zip_with(sums, weights[gram], lambda so_far, weight: so_far + weight),
         )
 
-    def verdict(self, grams: Column) -> Column:
-        """Return the likeliest (family, probability, similarity to its closest template), or null for ``unknown``."""
+    def verdicts(self, grams: Column, confirmed_from: float) -> Column:
+        """Return the (family, probability, similarity to its closest template) of each family in a paragraph.
+
+        The likeliest comes first, unless the paragraph is ``unknown``. Others follow for as long as all are confirmed.
+        """
+
+        def advanced(state: Column, verdict: Column) -> Column:
+            confirmed, is_first = verdict["similarity"] >= confirmed_from, F.size(state["found"]) == 0
+            longer = F.array_append(state["found"], verdict.dropFields("rest"))
+            found = F.when(confirmed | (is_first & verdict.isNotNull()), longer).otherwise(state["found"])
+            return F.struct(found.alias("found"), F.when(confirmed, verdict["rest"]).alias("rest"))
+
+        def step(state: Column, _: Column) -> Column:
+            taken = state["found"]["family"]
+            ruled_out = F.when(F.size(taken) > 0, F.array_append(taken, RESERVATION))
+            verdict = self._verdict(state["rest"], ruled_out, confirmed_from)
+            return F.when(state["rest"].isNull(), state).otherwise(let(verdict, lambda new: advanced(state, new)))
+
+        nothing = constant([], "array<struct<family:string,probability:double,similarity:double>>")
+        start = F.struct(nothing.alias("found"), grams.alias("rest"))
+        return F.aggregate(constant(FAMILIES, "array<string>"), start, step)["found"]
+
+    def _verdict(self, grams: Column, ruled_out: Column, confirmed_from: float) -> Column:
+        """The likeliest family that is left, with the ``rest`` of the n-grams, or null for ``unknown``."""
+        families = constant(FAMILIES, "array<string>")
+
+        def unless_ruled_out(odds: Column, family: Column) -> Column:
+            return F.when(F.array_contains(ruled_out, family), RULED_OUT_ODDS).otherwise(odds)
 
         def judged(odds: Column, pooled: Column) -> Column:
             known = _sigmoid(self.slope * pooled + self.shift)
             best = F.array_position(odds, F.array_max(odds)) - 1
+            templates = constant(self.templates, "array<array<array<string>>>")[best]
+            held = F.filter(templates, lambda own: _similarity(grams, F.array(own)) >= confirmed_from)
             fields = {
-                "family": constant(FAMILIES, "array<string>")[best],
+                "family": families[best],
                 "probability": known * F.exp(F.array_max(odds) - pooled),
-                "similarity": _similarity(grams, constant(self.templates, "array<array<array<string>>>")[best]),
+                "similarity": _similarity(grams, templates),
+                "rest": F.array_except(grams, F.array_remove(F.flatten(held), SHARED_WORD)),
             }
             return F.when(known > 0.5, F.struct(*(value.alias(name) for name, value in fields.items())))
 
-        return let(self.log_odds(grams), lambda odds: let(_pooled(odds), lambda pooled: judged(odds, pooled)))
+        left = F.zip_with(self.log_odds(grams), families, unless_ruled_out)
+        return let(left, lambda odds: let(_pooled(odds), lambda pooled: judged(odds, pooled)))
 
 
 def with_licences(documents: DataFrame, model: LicenceModel, confirmed_from: float = CONFIRMED_FROM) -> DataFrame:
     """Classify every paragraph of each row's whole ``text``, and add, or replace, two columns.
 
     ``notices`` has (family, probability, similarity, paragraph, confirmed) for each paragraph that isn't ``unknown``,
-    with paragraphs counted from 0. ``licences`` has the confirmed families, sorted. A paragraph gets one family, and
-    of two equally likely ones the first of `FAMILIES`. One that has no word of the model is ``unknown``. Both columns
-    are empty for a null or empty text, and each row is treated by itself.
+    with paragraphs counted from 0. ``licences`` has the confirmed families, sorted. A paragraph with several families
+    has a notice for each, the likeliest first and ties as in `FAMILIES`. One that has no word of the model is
+    ``unknown``. Both columns are empty for a null or empty text, and each row is treated by itself.
     """
     known_words = sorted({word for gram in model.weights for word in gram.split()})
 
     def classified(words: Column) -> Column:
-        return F.when(F.exists(words, lambda word: word.isin(known_words)), let(_grams(words), model.verdict))
+        verdicts = model.verdicts(_grams(words), confirmed_from)
+        return F.when(F.exists(words, lambda word: word.isin(known_words)), verdicts)
 
-    def notice(paragraph: Column, number: Column) -> Column:
-        return let(_words(paragraph), classified).withField("paragraph", number)
+    def numbered(paragraph: Column, number: Column) -> Column:
+        return F.transform(let(_words(paragraph), classified), lambda verdict: verdict.withField("paragraph", number))
 
-    found = F.array_compact(F.transform(_paragraphs(F.coalesce("text", F.lit(""))), notice))
+    found = F.flatten(F.array_compact(F.transform(_paragraphs(F.coalesce("text", F.lit(""))), numbered)))
     notices = F.transform(found, lambda each: each.withField("confirmed", each["similarity"] >= confirmed_from))
     families = F.filter("notices", lambda each: each["confirmed"])["family"]
     return documents.withColumn("notices", notices).withColumn("licences", F.sort_array(F.array_distinct(families)))
