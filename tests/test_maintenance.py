@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, rows_of, stated
-from tests.shops import EXTRACT_DATE, EXTRACTED_AT, write_shop
+from tests.shops import EXTRACT_DATE, EXTRACTED_AT, days_ago, write_shop
 from tillwork.operators import cleanup as steps
 from tillwork.operators.customers import revenue_after_deletions
 from tillwork.plans import cleanup, discounts, intake, loading, nightly, pricing, quality, reports, standardize
@@ -181,3 +182,29 @@ def test_a_cleanup_that_deletes_no_line_rewrites_none(spark, small_extract, stor
     cleanup.cleanup_orders(spark, store, store, days_threshold=200)
     first, second = (open_shop(spark, store, version) for version in (1, 2))
     assert second.files_of(LINES) == first.files_of(LINES)
+
+
+def test_cleanup_gives_a_loaded_store_the_same_tables_as_an_extract(spark, awkward_extract, store, tmp_path):
+    loading.load_store(spark, awkward_extract, store)
+    plain = str(tmp_path / "plain")
+    assert_same(cleanup.cleanup_orders(spark, store, store), cleanup.cleanup_orders(spark, awkward_extract, plain))
+    for table in (ORDERS, LINES, cleanup.DELETED_ORDERS):
+        assert_same(open_shop(spark, store).read(table), open_shop(spark, plain).read(table))
+
+
+def test_cleanup_writes_only_the_months_in_which_an_order_changes(spark, store, tmp_path):
+    orders = [(1, 200, "Delivered"), (2, 100, "Cancelled"), (3, 100, "Delivered"), (4, 300, "Failed"), (5, None, None)]
+    content = {
+        ORDERS: [{"order_id": n, "order_date": days_ago(age), "order_status": status} for n, age, status in orders],
+        LINES: [{"order_item_id": 1, "order_id": 99}],
+    }
+    loading.load_store(spark, write_shop(tmp_path / "extract", content), store)
+    loaded = set(open_shop(spark, store).orders.inputFiles())
+    summary = cleanup.cleanup_orders(spark, store, store).first()
+    assert (summary.dead_orders_deleted, summary.lines_deleted, summary.orders_left) == (2, 1, 3)
+
+    cleaned = open_shop(spark, store)
+    assert {Path(file).parent.name for file in set(cleaned.orders.inputFiles()) - loaded} == {"order_month=2024-03"}
+    assert rows_of(cleaned.orders.select("order_id")) == [(1,), (3,), (5,)]
+    cleanup.cleanup_orders(spark, store, store, days_threshold=30)
+    assert open_shop(spark, store).files_of(ORDERS) == cleaned.files_of(ORDERS)

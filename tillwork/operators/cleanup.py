@@ -74,8 +74,10 @@ def remaining_lines(lines: DataFrame, deleted: DataFrame) -> DataFrame:
     return lookup(lines, deleted.select("order_id"), "order_id", "anti")
 
 
-def summary(judged: DataFrame, lines_left: DataFrame, now: datetime, days_threshold: int) -> DataFrame:
-    """Count in one row what cleanup deleted, changed and left."""
+def summary(
+    judged: DataFrame, orders_left: DataFrame, lines_left: DataFrame, now: datetime, days_threshold: int
+) -> DataFrame:
+    """Count in one row what cleanup deleted, changed and left. ``judged`` needs only the rows with an action."""
     duplicates, dead, marked = (
         F.count_if(F.col("action") == action) for action in (DELETE_DUPLICATE, DELETE_DEAD, MARK_INCOMPLETE)
     )
@@ -87,9 +89,9 @@ def summary(judged: DataFrame, lines_left: DataFrame, now: datetime, days_thresh
         lines_deleted.alias("lines_deleted"),
         (duplicates + dead + lines_deleted).alias("records_deleted"),
         marked.alias("records_updated"),
-        F.count_if(~is_deleted()).alias("orders_left"),
     ).select(
         "*",
+        orders_left.agg(F.count("*")).scalar().alias("orders_left"),
         lines_left.agg(F.count("*")).scalar().alias("lines_left"),
         F.lit(f"Removed orders older than {days_threshold} days").alias("cleanup_criteria"),
         instant(now).alias("completed_at"),

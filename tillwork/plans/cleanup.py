@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwork import clock
 from tillwork.clock import as_utc, day_of
+from tillwork.functions.dates import month_label
 from tillwork.operators import cleanup, customers
 from tillwork.operators.cleanup import DEAD_ORDER_DAYS
+from tillwork.operators.joins import lookup
 from tillwork.plans.reports import CUSTOMER_SUMMARY, activity_of
 from tillwork.session import concurrently, staged
 from tillwork.sources.layout import Layout
@@ -23,14 +25,18 @@ REFRESHED_CUSTOMERS = "customer_revenue_refreshed"
 def clean(draft: Draft, now: datetime, days_threshold: int, order_layout: Layout | None = None) -> None:
     """Clean the draft's orders and lines, archive the deleted orders with their reasons, and add a summary.
 
-    The lines keep their files if none is deleted, and the orders keep their layout unless given another.
+    The lines keep their files if none is deleted, and the orders keep their layout unless given another. Where
+    that layout has a folder per month, only the months in which an order changes are written.
     """
     lines_left = draft.lines
     judged = cleanup.judge_orders(draft.orders, lines_left, day_of(now), days_threshold).drop("lines_total")
-    remaining, deleted = draft.divide(ORDERS, judged, {DELETED_ORDERS: cleanup.is_deleted()}, layout=order_layout)
+    months, archive = None, {DELETED_ORDERS: cleanup.is_deleted()}
+    if draft.has_order_months and order_layout is None:
+        months, judged = _changed_months(draft, judged)
+    remaining, deleted = draft.divide(ORDERS, judged, archive, layout=order_layout, partitions=months)
     if not deleted.where(F.col("line_count") > 0).isEmpty():
         lines_left = draft.put(LINES, cleanup.remaining_lines(lines_left, deleted))
-    draft.put(SUMMARY, cleanup.summary(remaining.unionByName(deleted), lines_left, now, days_threshold))
+    draft.put(SUMMARY, cleanup.summary(remaining.unionByName(deleted), draft.orders, lines_left, now, days_threshold))
 
 
 def cleanup_orders(
@@ -121,3 +127,12 @@ def mark_incomplete_orders(spark: SparkSession, source: str) -> DataFrame:
     """Return the orders with the pending ones that have no lines marked as incomplete."""
     shop = open_shop(spark, source)
     return cleanup.mark_incomplete_orders(shop.orders, shop.lines)
+
+
+def _changed_months(draft: Draft, judged: DataFrame) -> tuple[list[str | None], DataFrame]:
+    """Return the months in which an order changes, and the ``judged`` rows of those months and of unknown orders."""
+    touched = staged(judged.where(F.col("action").isNotNull()))
+    stored = touched.where(F.col("action") != cleanup.DELETE_ORPHAN)
+    months = [month for (month,) in stored.select(month_label("order_date")).distinct().collect()]
+    others = lookup(draft.orders_of(months), stored.select("order_id"), "order_id", "anti")
+    return months, touched.unionByName(others, allowMissingColumns=True)

@@ -186,11 +186,13 @@ class Draft(Snapshot):
         set_aside: Mapping[str, Column],
         drop: Sequence[str] = (),
         layout: Layout | None = None,
+        partitions: Sequence[str | None] | None = None,
     ) -> list[DataFrame]:
         """Replace a table, but append each row that meets a condition of ``set_aside`` to the table so named.
 
         One pass writes them all, without the columns to ``drop``, which only the conditions need. The
-        result holds the rows kept, and then those set aside under each condition.
+        result holds the rows kept, and then those set aside under each condition. Given ``partitions``, the rows
+        kept must all lie in these, and the table's other partitions keep their files.
         """
         layout, numbers = layout or self._layout_of(table), range(len(set_aside) + 1)
         part = F.coalesce(*map(F.when, set_aside.values(), numbers[1:]), F.lit(0))
@@ -202,7 +204,10 @@ class Draft(Snapshot):
         kept, *others = (
             TableFiles(schema, {f"{folder.uri}/{name}": []} if folder.holds(name) else {}) for name in names
         )
-        self.link(table, replace(kept, layout=layout))
+        if partitions is None:
+            self.link(table, replace(kept, layout=layout))
+        else:
+            self._swap_in(table, kept, partitions)
         for name, written in zip(set_aside, others, strict=True):
             # The newest schema reads the older folders too, should a column have been widened since.
             self.link(name, replace(self._add(name, written), schema=written.schema))
@@ -240,12 +245,9 @@ class Draft(Snapshot):
 
     def replace_partitions(self, table: Table | str, rows: DataFrame, partitions: Sequence[str | None]) -> None:
         """Take those partitions of a table from ``rows``. The others keep their files, until the folders pile up."""
-        stored = self.files_of(table)
-        kept = {folder: list(dict.fromkeys([*replaced, *partitions])) for folder, replaced in stored.folders.items()}
-        written = self._write(table, rows.where(among(F.col(stored.layout.partition_by), partitions)), stored.layout)
-        self.link(table, replace(stored, folders=kept | written.folders))
-        if len(kept) >= MAX_FOLDERS:
-            self.put(table, self.read(table))
+        layout = self.files_of(table).layout
+        written = self._write(table, rows.where(among(F.col(layout.partition_by), partitions)), layout)
+        self._swap_in(table, written, partitions)
 
     def link(self, table: Table | str, files: TableFiles) -> None:
         """Let a table consist of files that exist already."""
@@ -285,6 +287,13 @@ class Draft(Snapshot):
         write_clustered(rows, folder, layout)
         return TableFiles(rows.schema.toNullable(), {folder: []}, layout)
 
+    def _swap_in(self, table: Table | str, written: TableFiles, partitions: Sequence[str | None]) -> None:
+        stored = self.files_of(table)
+        kept = {folder: list(dict.fromkeys([*replaced, *partitions])) for folder, replaced in stored.folders.items()}
+        self.link(table, replace(stored, folders=kept | written.folders))
+        if len(self.files_of(table).folders) > MAX_FOLDERS:
+            self.put(table, self.read(table))
+
     def _add(self, table: Table | str, written: TableFiles) -> TableFiles:
         stored = self.files.get(_name(table), written)
         self.link(table, replace(stored, folders=stored.folders | written.folders))
