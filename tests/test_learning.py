@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
+from tests.settings import MANY_SLICES, session_settings
 from tests.shops import days_ago, write_shop
 from tillwork.learning import anomalies, categories, customers, demand, linear, prices, recommend
 from tillwork.learning.reviews import review_yield
@@ -170,6 +171,12 @@ def test_clusters_are_tight_and_ordered_by_revenue(spark, extract, store):
     assert list(profiles.customer_count) == list(found.groupby("cluster_no").size())
 
 
+def test_clusters_do_not_depend_on_partitioning(spark, small_extract):
+    usual = predictions.cluster_customers(spark, small_extract).toArrow()
+    with session_settings(spark, MANY_SLICES | {"spark.sql.shuffle.partitions": "5"}):
+        assert_same(predictions.cluster_customers(spark, small_extract), usual)
+
+
 def checked_offers(spark, source: str, store: str) -> tuple[dict, dict, dict]:
     """Check the form of every list, and return the lists, the best-seller lists and the later purchases."""
     bought = query(source, PURCHASES).to_pandas()

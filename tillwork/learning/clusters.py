@@ -1,27 +1,28 @@
 """Grouping customers by recency, order count and revenue with k-means."""
 
+import json
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import mean
 from tillwork.operators.customers import is_paying
-from tillwork.session import concurrently, materialize, shuffle_partitions
+from tillwork.session import materialize, staged
 
 MEASURES = ("idle_days", "total_orders", "total_revenue")
 # A single start can waste a centre on a few outliers, so the best of several is kept.
-STARTS = 3
+STARTS = 6
+DRAWS = 1 << 52
+MAX_PASSES, SETTLED_WITHIN = 100, 5e-3
 
 
 def cluster_customers(activity: DataFrame, clusters: int = 4) -> DataFrame:
     """Give each paying customer with a dated order a ``cluster_no``, counting from the highest mean revenue.
 
     A customer's point is the logarithm of each measure, scaled to mean 0 and variance 1. The passes
-    of k-means go over the distinct points, each weighted by its customers.
+    of k-means go over the distinct points, each weighted by its customers. The result doesn't depend on partitioning.
     """
     customers = materialize(
         activity.where(is_paying() & F.col("last_order_date").isNotNull())
@@ -29,12 +30,7 @@ def cluster_customers(activity: DataFrame, clusters: int = 4) -> DataFrame:
         .select("customer_id", "loyalty_tier", *MEASURES)
     )
     point = _standardized(customers)
-    distances = F.array(
-        *(
-            sum(F.pow(coordinate - float(at), 2) for coordinate, at in zip(point, centre, strict=True))
-            for centre in _centres(customers, point, clusters)
-        )
-    )
+    distances = _squared_distances(point, [F.lit(centre) for centre in _centres(customers, point, clusters)])
     assigned = customers.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
     means = assigned.groupBy("nearest").agg(F.avg("total_revenue").alias("mean"))
     richest_first = [row.nearest for row in means.orderBy(F.desc("mean"), "nearest").take(clusters)]
@@ -56,14 +52,45 @@ def _standardized(customers: DataFrame) -> list[Column]:
     ]
 
 
-def _centres(customers: DataFrame, point: Sequence[Column], clusters: int) -> Sequence[Sequence[float]]:
-    counted = customers.withColumns(dict(zip(MEASURES, point, strict=True))).groupBy(*MEASURES).count()
-    # The random starts depend on how the points are arranged, so hashing and sorting fix that.
-    spread = counted.repartition(shuffle_partitions(customers.sparkSession), *MEASURES)
-    points = materialize(spread.sortWithinPartitions(*MEASURES))
-    if len(few := points.select(*MEASURES).take(clusters + 1)) <= clusters:
-        return few or [[0.0] * len(point)]
-    weighted = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(points)
-    starts = (KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=5e-3) for seed in range(STARTS))
-    models = concurrently(customers.sparkSession, *(partial(start.fit, weighted) for start in starts))
-    return min(models, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters()
+def _squared_distances(point: Sequence[Column], centres: Sequence[Column]) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        gaps = [coordinate - centre[axis] for axis, coordinate in enumerate(point)]
+        return sum(gap * gap for gap in gaps)
+
+    return F.array(*map(squared_distance, centres))
+
+
+def _centres(customers: DataFrame, point: Sequence[Column], clusters: int) -> list[list[float]]:
+    points = staged(customers.groupBy(F.array(*point).alias("point")).count())
+    # A hash of the point draws the starts, in proportion to their customers, however the rows are partitioned.
+    chance = (F.pmod(F.xxhash64("point"), F.lit(DRAWS)) + 1) / DRAWS
+    drawn = [row.point for row in points.orderBy(-F.log(chance) / F.col("count"), "point").take(STARTS * clusters)]
+    if len(drawn) <= clusters:
+        return drawn or [[0.0] * len(point)]
+    centres = np.array(drawn[: len(drawn) // clusters * clusters]).reshape(-1, clusters, len(point))
+    for _ in range(MAX_PASSES):
+        before, (centres, costs) = centres, _moved(points, centres)
+        if np.linalg.norm(centres - before, axis=2).max() < SETTLED_WITHIN:
+            break
+    return centres[costs.argmin()].tolist()
+
+
+def _moved(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the centres of all starts to the means of their points, in one scan, and tell each start's cost."""
+    starts, clusters, axes = centres.shape
+    # As one literal, new centres don't make Spark compile the pass anew.
+    offered = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    point, weight = [F.col("point")[axis] for axis in range(axes)], F.col("count")
+    measured = points.select("*", F.posexplode(offered).alias("start", "centres")).withColumn(
+        "distances", _squared_distances(point, [F.col("centres")[number] for number in range(clusters)])
+    )
+    least = F.array_min("distances")
+    means = F.array(*(F.sum(coordinate * weight) / F.sum(weight) for coordinate in point))
+    groups = measured.groupBy("start", F.array_position("distances", least) - 1).agg(means, F.sum(least * weight))
+
+    moved, costs = centres.copy(), np.zeros(starts)
+    for start, cluster, centre, cost in groups.collect():
+        moved[start, cluster] = centre
+        costs[start] += cost
+    # Rounding hides the order in which the tasks' sums were added.
+    return moved.round(9), costs.astype(np.float32)
