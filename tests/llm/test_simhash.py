@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, lowest_reachable,
 from tillwork.llm.forest import Forest
 from tillwork.llm.queries import read_table, simhash_duplicates
 from tillwork.llm.simhash import SimHash, drop_near_duplicates, fingerprint, simhash_components
-from tillwork.llm.vantage_tree import VantageTree
+from tillwork.llm.vantage_tree import VantageTree, halves, levels_for
 
 
 def plain_fingerprint(text, width=4):
@@ -24,17 +25,67 @@ def plain_components(prints, reach=4):
     return lowest_reachable(prints, links)
 
 
-@pytest.mark.parametrize("reach", [0, 1, 4, 9])
-def test_the_tree_finds_exactly_the_close_pairs_and_skips_leaves(reach):
-    chance, prints = random.Random(reach), [0, 2**64 - 1]
+def related_fingerprints(seed):
+    chance, prints = random.Random(seed), [0, 2**64 - 1]
     for _ in range(1500):
         flipped = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5)))
         prints.append(chance.choice(prints) ^ flipped if chance.random() < 0.7 else chance.getrandbits(64))
-    prints = np.unique(np.array(prints, np.uint64))
+    return np.unique(np.array(prints, np.uint64))
+
+
+def close_pairs(prints, reach):
+    return np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= reach).tolist()
+
+
+def pairs_of(batches):
+    return sorted(pair for batch in batches for pair in batch.T.tolist())
+
+
+def leaves_per_query(tree, queries, reach, slack=None):
+    return sum(len(visit.visitors) for visit in tree.visits(queries, reach, slack)) / len(queries)
+
+
+@pytest.mark.parametrize("reach", [0, 1, 4, 9])
+def test_the_tree_finds_exactly_the_close_pairs_and_skips_leaves(reach):
+    prints = related_fingerprints(reach)
     tree = VantageTree(prints, leaf_size=8)
-    found = sorted(np.concatenate(list(tree.neighbours(prints, reach)), axis=1).T.tolist())
-    assert found == np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= reach).tolist()
-    assert sum(len(visitors) for _, visitors in tree.visits(prints, reach)) < 0.9 * len(prints) * len(tree.leaves)
+    assert pairs_of(tree.neighbours(prints, reach)) == close_pairs(prints, reach)
+    assert leaves_per_query(tree, prints, reach) < 0.9 * len(tree.leaves)
+
+
+@pytest.mark.parametrize("bits", [0, 0b111, 0xFFFF << 20])
+def test_a_tree_that_runs_out_of_bits_stays_exact(bits):
+    crowd = [sum(1 << bit for bit in flipped) for flipped in combinations(range(0, 64, 2), 2)]
+    prints = np.union1d(related_fingerprints(5), np.array(crowd, np.uint64))
+    tree = VantageTree(prints, leaf_size=1, bits=np.uint64(bits))
+    assert pairs_of(tree.neighbours(prints, 3)) == close_pairs(prints, 3)
+
+
+@pytest.mark.parametrize("levels_below", [0, levels_for(100, 4)])
+def test_trees_below_the_leaves_of_a_sample_find_every_pair_with_the_slack_left(levels_below):
+    prints, found = related_fingerprints(6), []
+    top = VantageTree(prints[::10], leaf_size=10, levels_below=levels_below)
+    homes = {visit.leaf: visit.visitors for visit in top.visits(prints, 0)}
+    for leaf, visitors, slack in top.visits(prints, 4):
+        below = VantageTree(prints[homes[leaf]], leaf_size=4, bits=top.unused_bits[leaf])
+        found += [np.stack([visitors[a], homes[leaf][b]]) for a, b in below.neighbours(prints[visitors], 4, slack)]
+    assert pairs_of(found) == close_pairs(prints, 4)
+
+
+@pytest.mark.parametrize("reach", range(8))
+def test_the_trees_of_the_halves_together_find_exactly_the_close_pairs(reach):
+    prints = related_fingerprints(reach)
+    searches = (VantageTree(prints, 2, half.bits).neighbours(prints, reach, half.slack) for half in halves(reach))
+    found = [pair for search in searches for pair in pairs_of(search)]
+    assert np.unique(found, axis=0).tolist() == close_pairs(prints, reach)
+
+
+@pytest.mark.parametrize("depth", [6, 10, 14])
+def test_a_query_visits_no_more_leaves_than_there_are_ways_to_spend_its_slack(depth):
+    prints = np.random.default_rng(7).integers(0, 2**64, 6 << depth, np.uint64)
+    for bits, slack in halves(4):
+        ways = sum(math.comb(depth + 1, crossings) for crossings in range(slack + 1))
+        assert leaves_per_query(VantageTree(prints, 8, bits), prints[:200], 4, slack) <= ways
 
 
 def test_a_forest_joins_what_its_pairs_connect():

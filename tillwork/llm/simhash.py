@@ -2,10 +2,11 @@
 
 Equal fingerprints are merged first, so a group of copies is one point however large it is. A small tree, grown on
 a sample, deals the points out to shards. Each point also visits the shards whose boundary it is close to, and each
-shard answers its visitors from a tree of its own. The sample only affects how even the shards are.
+shard answers its visitors from a tree that goes on below its leaf. The sample only affects how even the shards are.
+There are two such trees, each starting on one half of the bits, and every close pair meets in at least one of them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -19,9 +20,9 @@ from xxhash import xxh64_intdigest
 from tillwork.llm.batches import BETWEEN_WHITESPACE, chunked_udf, split_words
 from tillwork.llm.forest import Forest
 from tillwork.llm.subsets import bounded_sample, with_shared_id_links
-from tillwork.llm.vantage_tree import VantageTree
+from tillwork.llm.vantage_tree import Half, VantageTree, halves, levels_for
 from tillwork.operators.components import connected_components
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, stacked
 from tillwork.session import staged
 
 HASH_SEED = 42
@@ -106,35 +107,44 @@ def _links(points: DataFrame, settings: SimHash) -> DataFrame:
     """Return links between nodes that connect the same nodes as all close pairs do."""
     count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
     wanted = max(1, -(-count // settings.shard_size), min(cores, count // (4 * SAMPLE_PER_SHARD)))
-    sample = bounded_sample(points.select("fingerprint"), wanted * SAMPLE_PER_SHARD, "fingerprint").collect()
-    shards = VantageTree(np.array([row.fingerprint for row in sample], np.int64), max(1, -(-len(sample) // wanted)))
+    drawn = bounded_sample(points.select("fingerprint"), wanted * SAMPLE_PER_SHARD, "fingerprint").collect()
+    sample = np.array([row.fingerprint for row in drawn], np.int64)
+    per_shard, levels_below = max(1, -(-len(sample) // wanted)), levels_for(count // wanted, LEAF_SIZE)
 
-    route = partial(_route, shards=shards, reach=settings.max_distance)
-    routed = points.mapInArrow(route, "fingerprint bigint, node bigint, shard int, visiting boolean")
-    by_shard = routed.repartitionById(len(shards.leaves), "shard").sortWithinPartitions("visiting")
-    return by_shard.mapInArrow(partial(_search_shard, reach=settings.max_distance), "node bigint, other bigint")
+    def found_by(half: Half) -> DataFrame:
+        shards = VantageTree(sample, per_shard, half.bits, levels_below)
+        route = partial(_route, shards=shards, reach=settings.max_distance, slack=half.slack)
+        routed = points.mapInArrow(route, "fingerprint bigint, node bigint, shard int, slack short, visiting boolean")
+        by_shard = routed.repartitionById(len(shards.leaves), "shard").sortWithinPartitions("visiting")
+        search = partial(_search_shard, unused_bits=shards.unused_bits, reach=settings.max_distance)
+        return by_shard.mapInArrow(search, "node bigint, other bigint")
 
+    return stacked(map(found_by, halves(settings.max_distance)))
 
-def _route(batches: Iterator[pa.RecordBatch], shards: VantageTree, reach: int) -> Iterator[pa.RecordBatch]:
+
+def _route(batches: Iterator[pa.RecordBatch], shards: VantageTree, reach: int, slack: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints, homes = batch["fingerprint"].to_numpy(), np.empty(len(batch), np.int32)
-        for shard, residents in shards.visits(prints, 0):
+        prints, nodes, homes = batch["fingerprint"].to_numpy(), batch["node"].to_numpy(), np.empty(len(batch), np.int32)
+        for shard, residents, _ in shards.visits(prints, 0):
             homes[residents] = shard
-        for shard, near in shards.visits(prints, reach):
+        for shard, near, left in shards.visits(prints, reach, slack):
             # One end of a pair is enough to find it. Which of two shards travels alternates, to even out the load.
             home = homes[near]
-            sent = near[(home == shard) | ((home < shard) == ((home + shard) % 2 == 0))]
-            addressed = batch.take(sent).append_column("shard", pa.array(np.full(len(sent), shard, np.int32)))
-            yield addressed.append_column("visiting", pa.array(homes[sent] != shard))
+            sent = (home == shard) | ((home < shard) == ((home + shard) % 2 == 0))
+            address = {"shard": np.full(len(near), shard, np.int32), "slack": left, "visiting": home != shard}
+            yield pa.record_batch({"fingerprint": prints[near], "node": nodes[near]} | address).filter(sent)
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], unused_bits: Sequence[np.uint64], reach: int
+) -> Iterator[pa.RecordBatch]:
     """Index a shard's residents, which come first, and let its visitors stream past them."""
     residents = None
     for visiting, group in groupby(_cut_at_visitors(batches), lambda batch: batch["visiting"][0].as_py()):
         if not visiting:
             residents = pa.Table.from_batches(group)
-            tree = VantageTree(residents["fingerprint"].to_numpy(), LEAF_SIZE)
+            bits = unused_bits[residents["shard"][0].as_py()]
+            tree = VantageTree(residents["fingerprint"].to_numpy(), LEAF_SIZE, bits)
             yield _stars(tree, residents, residents, reach)
         elif residents is not None:
             for some in batched(group, VISITOR_BATCHES_AT_ONCE):
@@ -151,7 +161,7 @@ def _stars(tree: VantageTree, residents: pa.Table, queries: pa.Table, reach: int
     """Link each node that has a close pair to the lowest node that these pairs connect it with."""
     together = residents if queries is residents else pa.concat_tables([residents, queries])
     nodes, forest = together["node"].to_numpy(), Forest(len(together))
-    for asking, found in tree.neighbours(queries["fingerprint"].to_numpy(), reach):
+    for asking, found in tree.neighbours(queries["fingerprint"].to_numpy(), reach, queries["slack"].to_numpy()):
         forest.join(asking + len(together) - len(queries), found)
     lowest = forest.lowest(nodes)
     return pa.record_batch({"node": nodes, "other": lowest}).filter(nodes != lowest)

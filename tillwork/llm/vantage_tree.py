@@ -1,59 +1,100 @@
 """A vantage-point tree over 64-bit fingerprints, by Hamming distance.
 
 After Yianilos, "Data Structures and Algorithms for Nearest Neighbor Search in General Metric Spaces" (1993).
-Each branch parts its fingerprints by their distance to one of them. A query at distance ``d`` from that vantage
-point has all its neighbours between ``d - reach`` and ``d + reach``, so it skips a side that lies outside this ring.
+Each branch parts its fingerprints at their median distance to one of them. By the triangle inequality, a query is
+at least as far from everything on the other side as it is from that boundary.
+
+Unrelated fingerprints are all about equally far from any vantage point, so one such bound rules out little. Each
+branch therefore measures on a *band* of bits that the branches above it haven't used. Distances on separate bands
+add up, and so do the bounds: a query crosses at most ``reach`` boundaries on its way to a leaf. The leaves that it
+visits then grow with a power of the tree's depth, and not with a power of its size. A tree for each of the `halves`
+of the bits lowers that power again.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-VANTAGE_CANDIDATES = 4
+ALL_BITS, LOW_BITS = np.uint64(2**64 - 1), np.uint64(2**32 - 1)
+SINGLE_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+VANTAGE_CANDIDATES, BAND_SAMPLE = 4, 128
 COMPARISONS_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
 
 
 class Branch(NamedTuple):
-    """Fingerprints within ``radius`` of the ``vantage`` are ``inside``. A side is a branch or a leaf's number."""
+    """Fingerprints within ``radius`` of the ``vantage`` on the ``band`` are ``inside``.
+
+    A side is a branch or a leaf's number. A branch that found no unused bit to tell its fingerprints apart starts
+    ``afresh`` with all bits, and the bounds from above it don't add to its own.
+    """
 
     vantage: np.uint64
+    band: np.uint64
     radius: int
+    afresh: bool
     inside: "Branch | int"
     outside: "Branch | int"
 
 
+class Half(NamedTuple):
+    """The ``bits`` that a tree starts with, and in how many of them its queries may differ from their neighbours."""
+
+    bits: np.uint64
+    slack: int
+
+
+class Visit(NamedTuple):
+    """The queries that reach a leaf, and in how many of its unused bits each may still differ from a neighbour."""
+
+    leaf: int
+    visitors: np.ndarray
+    slack: np.ndarray
+
+
 class VantageTree:
-    """Distinct fingerprints, parted into ``leaves`` of at most ``leaf_size`` positions each."""
+    """Distinct fingerprints, parted into ``leaves`` of at most ``leaf_size`` positions each.
+
+    ``unused_bits`` has for each leaf the bits that no branch above it measures. Another tree can go on from a leaf
+    with these as its ``bits``, and ``levels_below`` saves some for that many of its levels.
+    """
 
-    def __init__(self, fingerprints: np.ndarray, leaf_size: int):
-        self._fingerprints = fingerprints.view(np.uint64)
+    def __init__(self, fingerprints: np.ndarray, leaf_size: int, bits: np.uint64 = ALL_BITS, levels_below: int = 0):
+        self._fingerprints, self._leaf_size, self._levels_below = fingerprints.view(np.uint64), leaf_size, levels_below
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(np.arange(len(fingerprints)), leaf_size)
+        self.unused_bits: list[np.uint64] = []
+        self._root = self._grow(np.arange(len(fingerprints)), bits)
 
-    def visits(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+    def visits(self, queries: np.ndarray, reach: int, slack: ArrayLike | None = None) -> Iterator[Visit]:
         """Yield each leaf with the positions of the ``queries`` that may have a neighbour within ``reach`` there.
 
-        With a reach of 0, any fingerprint visits exactly one leaf.
+        Given a ``slack``, for all queries or for each, only neighbours that differ in no more of the tree's ``bits``
+        are looked for. With a reach of 0, any fingerprint visits exactly one leaf.
         """
-        queries = queries.view(np.uint64)
-        pending = [(self._root, np.arange(len(queries)))]
+        queries, slack = queries.view(np.uint64), np.full(len(queries), reach if slack is None else slack, np.int16)
+        pending = [(self._root, np.arange(len(queries)), slack)]
         while pending:
-            node, visitors = pending.pop()
+            node, visitors, slack = pending.pop()
             if not visitors.size:
                 continue
             if isinstance(node, int):
-                yield node, visitors
+                yield Visit(node, visitors, slack)
                 continue
-            distances = np.bitwise_count(queries[visitors] ^ node.vantage)
-            pending.append((node.outside, visitors.compress(distances > node.radius - reach)))
-            pending.append((node.inside, visitors.compress(distances <= node.radius + reach)))
+            if node.afresh:
+                slack = np.full_like(slack, reach)
+            beyond = np.bitwise_count((queries[visitors] ^ node.vantage) & node.band).astype(np.int16) - node.radius
+            for side, bound in ((node.outside, 1 - beyond), (node.inside, beyond)):
+                left = slack - np.maximum(bound, 0)
+                reaching = np.flatnonzero(left >= 0)
+                pending.append((side, visitors[reaching], left[reaching]))
 
-    def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-        """Yield all pairs within ``reach``, in bounded batches: a row of query positions and one of our own."""
+    def neighbours(self, queries: np.ndarray, reach: int, slack: ArrayLike | None = None) -> Iterator[np.ndarray]:
+        """Yield the pairs within ``reach`` in all `visits`, in bounded batches of query positions over our own."""
         queries, found, count = queries.view(np.uint64), [], 0
-        for leaf, visitors in self.visits(queries, reach):
+        for leaf, visitors, _ in self.visits(queries, reach, slack):
             members = self.leaves[leaf]
             step = COMPARISONS_AT_ONCE // max(len(members), 1) + 1
             for some in (visitors[start : start + step] for start in range(0, len(visitors), step)):
@@ -67,16 +108,44 @@ class VantageTree:
         if found:
             yield np.concatenate(found, axis=1)
 
-    def _grow(self, members: np.ndarray, leaf_size: int) -> Branch | int:
-        if len(members) <= leaf_size:
+    def _grow(self, members: np.ndarray, unused: np.uint64) -> Branch | int:
+        if len(members) <= self._leaf_size:
             self.leaves.append(members)
+            self.unused_bits.append(unused)
             return len(self.leaves) - 1
         points = self._fingerprints[members]
+        varying = np.bitwise_or.reduce(points ^ points[0])
+        if afresh := not varying & unused:
+            unused = ALL_BITS
+        levels = levels_for(len(members), self._leaf_size) + self._levels_below
+        band = _band(points, varying & unused, levels)
+
         # The wider the distances spread, the fewer queries straddle the boundary.
-        candidates = points[:: -(-len(points) // VANTAGE_CANDIDATES)]
-        vantage = candidates[np.bitwise_count(candidates[:, None] ^ points).var(axis=1).argmax()]
-        distances = np.bitwise_count(points ^ vantage)
+        candidates = _evenly_spaced(points, VANTAGE_CANDIDATES)
+        vantage = candidates[np.bitwise_count((candidates[:, None] ^ points) & band).var(axis=1).argmax()]
+        distances = np.bitwise_count((points ^ vantage) & band)
         within = np.cumsum(np.bincount(distances))[:-1]
         radius = int(np.abs(within - len(points) / 2).argmin())
-        sides = (self._grow(members[side], leaf_size) for side in (distances <= radius, distances > radius))
-        return Branch(vantage, radius, *sides)
+        sides = (self._grow(members[side], unused & ~band) for side in (distances <= radius, distances > radius))
+        return Branch(vantage, band, radius, afresh, *sides)
+
+
+def halves(reach: int) -> list[Half]:
+    """Share out a search: a pair that exceeds the slack of both halves differs in more than ``reach`` bits."""
+    return [half for half in (Half(LOW_BITS, reach // 2), Half(~LOW_BITS, (reach - 1) // 2)) if half.slack >= 0]
+
+
+def levels_for(count: int, leaf_size: int) -> int:
+    """Return how often ``count`` fingerprints must be halved to fit into leaves."""
+    return math.ceil(math.log2(max(count / leaf_size, 1)))
+
+
+def _band(points: np.ndarray, offered: np.uint64, levels: int) -> np.uint64:
+    """Take one level's share of the ``offered`` bits, the most evenly set first. An odd number can split in halves."""
+    bits, sample = SINGLE_BITS[SINGLE_BITS & offered != 0], _evenly_spaced(points, BAND_SAMPLE)
+    imbalance = np.abs(2 * np.count_nonzero(sample[:, None] & bits, axis=0) - len(sample))
+    return np.bitwise_or.reduce(bits[imbalance.argsort(kind="stable")[: len(bits) // levels | 1]])
+
+
+def _evenly_spaced(points: np.ndarray, count: int) -> np.ndarray:
+    return points[:: -(-len(points) // count)]
