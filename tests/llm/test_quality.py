@@ -80,6 +80,12 @@ def test_odd_texts_get_a_score_and_long_ones_count_whole(spark, model):
     assert scores[-2] > 0.5 > scores[-1]
 
 
+def test_texts_without_words_are_dropped(spark, model):
+    blank = documents_of(spark, [None, "", " ", "\n\t\r"])
+    assert [row[0] for row in blank.select(quality_score("text", model)).collect()] == [0.0] * 4
+    assert not drop_low_quality(blank, model).collect()
+
+
 def test_dropping_keeps_repeated_rows_and_clashing_columns(spark, model):
     good = prose(random.Random(4), 20)
     rows = [(1, good), (1, good), (None, good), (2, good.replace(" ", "$$ "))]

@@ -23,7 +23,7 @@ def train_quality_model(
     collected. The model's terms count the features in the order of `FEATURE_NAMES`.
 
     Labels that are null, have no id or name no document are left out, and repeated rows count once. Without any
-    label the model scores every text 0.5.
+    label the model scores every text with words 0.5.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     picked = F.broadcast(bounded_sample(usable, max_rows, "doc_id"))
@@ -36,8 +36,17 @@ def train_quality_model(
 
 
 def quality_score(text: Column | str, model: AdditiveModel) -> Column:
-    """Return how likely the whole text is of good quality, from 0 to 1. Null is scored as the empty text."""
-    return chunked_udf(lambda texts: pa.array(model.probabilities(_feature_rows(texts))), "double")(text)
+    """Return how likely the whole text is of good quality, from 0 to 1.
+
+    A null, empty or blank text scores 0. Labels seldom cover such texts, and they show none of the marks of junk.
+    """
+
+    def scores(texts: pa.Array) -> pa.Array:
+        features = _feature_rows(texts)
+        has_words = features[:, FEATURE_NAMES.index("log_words")] > 0
+        return pa.array(model.probabilities(features) * has_words)
+
+    return chunked_udf(scores, "double")(text)
 
 
 def drop_low_quality(documents: DataFrame, model: AdditiveModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
