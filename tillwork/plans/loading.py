@@ -1,6 +1,6 @@
 """Loading an extract into a store, and the tables and views that are derived from it for SQL users."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -43,8 +43,9 @@ def load_store(spark: SparkSession, source: str, target: str | None = None, repl
     another source if the caller wants to ``replace`` their work.
     """
     with publishing("load_store", spark, source, target, BUSINESS_TABLES, replace) as draft:
-        concurrently(spark, *(partial(_load, draft, table) for table in STORED_TABLES if draft.has(table)))
-    return _summary(draft)
+        present = [table for table in STORED_TABLES if draft.has(table)]
+        counts = concurrently(spark, *(partial(_load, draft, table) for table in present))
+    return _summary(draft, counted=dict(zip(present, counts, strict=True)))
 
 
 def import_tables(
@@ -134,23 +135,25 @@ def _of_months(shop: Snapshot, months: Sequence[str | None]) -> tuple[DataFrame,
     return lookup(shop.lines, others.select("order_id"), "order_id", "anti"), orders
 
 
-def _load(draft: Draft, table: Table) -> None:
-    rows = draft.read(table)
-    written, expected = draft.put(table, rows, LOOKUP_LAYOUTS.get(table)).count(), rows.count()
+def _load(draft: Draft, table: Table) -> int:
+    """Copy a table and return the copy's row count. The source is counted meanwhile, which reads no column."""
+    rows, layout = draft.read(table), LOOKUP_LAYOUTS.get(table)
+    written, expected = concurrently(draft.spark, lambda: draft.put(table, rows, layout).count(), rows.count)
     if written != expected:
         raise RuntimeError(f"{table.name}: wrote {written} rows instead of {expected}")
+    return written
 
 
-def _summary(shop: Snapshot) -> DataFrame:
-    def row_count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
+def _summary(shop: Snapshot, counted: Mapping[Table, int] | None = None) -> DataFrame:
+    def row_count(table: Table) -> Column:
+        return F.lit(counted[table]).cast("bigint") if counted else shop.read(table).agg(F.count("*")).scalar()
 
     return shop.orders.agg(F.count("*").alias("total_orders"), total("total_amount").alias("revenue")).select(
         F.lit("Database Setup Complete!").alias("status"),
-        row_count(shop.customers).alias("total_customers"),
-        row_count(shop.products).alias("total_products"),
+        row_count(CUSTOMERS).alias("total_customers"),
+        row_count(PRODUCTS).alias("total_products"),
         "total_orders",
-        row_count(shop.lines).alias("total_order_items"),
-        row_count(shop.price_history).alias("total_price_changes"),
+        row_count(LINES).alias("total_order_items"),
+        row_count(PRICE_HISTORY).alias("total_price_changes"),
         dollars("revenue").alias("total_revenue"),
     )
