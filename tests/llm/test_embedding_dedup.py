@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, lowest_reachable, with_clutter
-from tillwork.llm.cover_tree import CoverTree, arrange, close_runs, level_radii, unit_vectors
+from tillwork.llm.cover_tree import CoverTree, arrange, close_runs, level_radii, outlines, unit_vectors
 from tillwork.llm.embedding_dedup import embedding_components
 from tillwork.llm.queries import embedding_duplicates, read_table
 
@@ -56,6 +56,23 @@ def test_the_dual_traversal_yields_exactly_the_close_pairs(dimensions, threshold
         assert found and found == np.argwhere((left.points @ other.points.T >= threshold) & wanted).tolist()
 
 
+@pytest.mark.parametrize("dimensions", [1, 5, 64])
+def test_outlines_never_lower_a_cosine(dimensions):
+    points = unit_vectors(clustered(300, dimensions))
+    assert (outlines(points) @ outlines(points).T >= points @ points.T - 1e-6).all()
+
+
+@pytest.mark.parametrize("dimensions", [64, 2048])
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(dimensions):
+    # Only the outlined coordinates are used, so that the outlines' bound leaves no room at all.
+    ours, aside = np.random.default_rng(4).normal(size=(2, 200, dimensions)) * (np.arange(dimensions) < dimensions // 4)
+    ours = unit_vectors(ours)
+    aside = unit_vectors(aside - ours * (ours * aside).sum(axis=1, keepdims=True))
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (200, 1))
+    theirs = cosines * ours + np.sqrt(1 - cosines**2) * aside
+    assert len(linked_runs(tree_of(ours, 0.95), tree_of(theirs, 0.95), 0.95)) == 100
+
+
 def test_a_tight_group_is_linked_whole_and_not_paired_out():
     tree = tree_of(unit_vectors(1 + np.random.default_rng(3).normal(0, 0.03, (30_000, 64))), 0.95)
     assert linked_runs(tree, tree, 0.95) == [(range(30_000), range(30_000))]

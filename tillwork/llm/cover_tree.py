@@ -18,8 +18,13 @@ from tillwork.llm.batches import ranges
 SMALLEST_RADIUS = 2.0**-10
 CENTRES_AT_ONCE = 128
 COSINES_AT_ONCE = 1 << 19
+# Outlines are compared in tiles that stay in the processor's cache.
+TILE_ROWS, TILE_COLUMNS = 128, 2048
 # Bounds are loosened by far more than any rounding error, so that pruning never loses a pair.
 SLACK = 1e-9
+SINGLE_PRECISION_SLACK_PER_TERM = 1e-5
+# An outline keeps one in so many of a point's coordinates.
+OUTLINE_ONE_IN = 4
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -28,6 +33,12 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def outlines(points: np.ndarray) -> np.ndarray:
+    """Shorten unit vectors to their first coordinates and the length of the rest, which never lowers a cosine."""
+    kept, rest = np.hsplit(points, [points.shape[1] // OUTLINE_ONE_IN])
+    return np.column_stack([kept, np.linalg.norm(rest, axis=1)]).astype(np.float32)
+
+
 def distance_at(cosine: float) -> float:
     """Return how far apart two unit vectors with that cosine are."""
     return math.sqrt(max(0.0, 2 - 2 * cosine))
@@ -97,7 +108,7 @@ class CoverTree:
     """The tree that `arrange` made for ``threshold``, from its points in tree order and their ``debuts``."""
 
     def __init__(self, points: np.ndarray, debuts: np.ndarray, threshold: float):
-        self.points, self.levels = points, []
+        self.points, self.outlines, self.levels = points, outlines(points), []
         for level in range(len(level_radii(threshold)) + 2):
             starts = np.flatnonzero(debuts <= level)
             sizes = np.diff(starts, append=len(points))
@@ -140,12 +151,36 @@ def close_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[
 def _surviving_children(
     left: CoverTree, right: CoverTree, level: int, node: np.ndarray, partners: np.ndarray, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield the pairs of children that the covering radii can't rule out, with the cosines of their centres."""
+    """Yield the pairs of children that the covering radii can't rule out, with the cosines of their centres.
+
+    The bound is tried on the centres' `outlines` first, which settles most pairs at a fraction of the cost.
+    """
     ours, theirs = left.levels[level + 1], right.levels[level + 1]
     children, others = left.children(level, node), right.children(level, partners)
+    # Nodes survive if cosine + (own + other)² / 2 - 1 is not negative. Multiplied out, that is one matrix product.
+    own, other = reach + ours.radii[children], theirs.radii[others]
+    rows = _with_terms(left.outlines[ours.starts[children]], own, own**2 / 2 - 1, 1)
+    columns = _with_terms(right.outlines[theirs.starts[others]], other, 1, other**2 / 2).T
+    tiles = [np.ascontiguousarray(columns[:, at : at + TILE_COLUMNS]) for at in range(0, len(others), TILE_COLUMNS)]
+    for start in range(0, len(children), TILE_ROWS):
+        margins = np.concatenate([(rows[start : start + TILE_ROWS] @ tile).max(axis=0) for tile in tiles])
+        near = others[margins >= -SINGLE_PRECISION_SLACK_PER_TERM * len(columns)]
+        if near.size:
+            yield from _surviving_pairs(left, right, level + 1, children[start : start + TILE_ROWS], near, reach)
+
+
+def _with_terms(outlined: np.ndarray, *terms: np.ndarray | float) -> np.ndarray:
+    return np.hstack([outlined, np.column_stack(np.broadcast_arrays(*terms))], dtype=np.float32)
+
+
+def _surviving_pairs(
+    left: CoverTree, right: CoverTree, level: int, nodes: np.ndarray, others: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Apply the covering-radius bound to whole centres, in double precision."""
+    ours, theirs = left.levels[level], right.levels[level]
     centres, widest = right.points[theirs.starts[others]], theirs.radii[others].max()
     step = COSINES_AT_ONCE // len(others) + 1
-    for some in (children[start : start + step] for start in range(0, len(children), step)):
+    for some in (nodes[start : start + step] for start in range(0, len(nodes), step)):
         cosines = left.points[ours.starts[some]] @ centres.T
         near = np.flatnonzero(may_be_within(cosines, reach + widest + ours.radii[some, None]))
         a, b, cosines = some[near // len(others)], others[near % len(others)], cosines.ravel()[near]
