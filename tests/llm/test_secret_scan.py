@@ -21,7 +21,7 @@ PLAIN_RULES = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("h
 
 def plain_spans(text):
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -68,7 +68,20 @@ def test_the_model_adds_spans_and_repeats_none(spark, model):
     text = "é Bearer x9Kq2LmZ7vTb4RwN8pYc, secret=Zk3Qw8Xv1Nb6Lp0Tj5Hs"
     rows = spark.createDataFrame([(None, text)] * 2, "doc_id bigint, text string")
     found = with_secrets(with_clutter(rows, "secrets", "start"), model).collect()
-    assert [(row.secrets, row["start"]) for row in found] == [([("random", 9, 29), ("assign", 38, 58)], "my start")] * 2
+    assert [(row.secrets, row["start"]) for row in found] == [([("random", 9, 29), ("assign", 31, 58)], "my start")] * 2
+
+
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "😀 my_Token = 'abcdef'": (1, 0, 0, "assign:5:20"),
+        "password = abcde": (0, 0, 0, ""),
+        f"apikey={'0' * 24} secret:AKIA{'A' * 16}": (2, 1, 1, "assign:0:31,hex:7:31,assign:32:59,access:39:59"),
+        None: (0, 0, 0, ""),
+    }
+    documents_of(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    for doc_id, (*counts, written) in enumerate(expected.values()):
+        assert found[doc_id] == (doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written)
 
 
 def test_an_empty_table_trains_and_stays_empty(spark):

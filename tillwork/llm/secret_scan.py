@@ -18,7 +18,7 @@ from tillwork.llm.subsets import bounded_sample
 
 
 class Shape(NamedTuple):
-    """A known look of secrets. The secret is the pattern's ``group``, which ends the match, if it is long enough."""
+    """A known look of secrets. A match counts if its value, the ``group`` that ends it, is long enough."""
 
     kind: str
     pattern: str
@@ -76,29 +76,34 @@ def with_secrets(documents: DataFrame, model: SecretModel, min_log_ratio: float
     """Add, or replace, ``secrets``: the (kind, start, end) of each secret in the row's whole ``text``.
 
     Places count code points from 0, with the end exclusive, and spans are ordered by start and then as in `KINDS`.
-    Each of the `SHAPES` is searched by itself, so spans of different kinds may overlap. The model adds the tokens
-    that reach ``min_log_ratio``, unless a shape has the very same span. A null or empty text has no secrets, and each
-    row is treated by itself.
+    Each of the `SHAPES` is searched by itself, so spans of different kinds may overlap. A span is the whole match, so
+    that of an assignment starts at its keyword. The model adds the tokens that reach ``min_log_ratio``, unless one is
+    the very value of a shape. A null or empty text has no secrets, and each row is treated by itself.
     """
     text = F.coalesce("text", F.lit(""))
 
-    def span(rank: int, end: Column, length: Column) -> Column:
-        return F.struct((end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
+    def span(rank: int, end: Column, length: Column, value_length: Column) -> Column:
+        start = (end - length).alias("start")
+        return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), value_length.alias("value_length"))
 
     def shaped(rank: int, shape: Shape) -> Column:
         def secret(match: Column) -> Column:
-            return span(rank, match["end"], F.length(F.regexp_extract(match["text"], shape.pattern, shape.group)))
+            value = F.regexp_extract(match["text"], shape.pattern, shape.group)
+            return span(rank, match["end"], F.length(match["text"]), F.length(value))
 
         spans = F.transform(located_matches(text, shape.pattern), secret)
-        return F.filter(spans, lambda found: found["end"] - found["start"] >= shape.min_length)
+        return F.filter(spans, lambda found: found["value_length"] >= shape.min_length)
+
+    def decoded(code: Column) -> Column:
+        length = code % 2**32
+        return span(len(SHAPES), F.shiftright(code, 32), length, length)
 
     def with_random(known: Column) -> Column:
         # As single numbers, spans are compared through a hash set and not each with each.
         tokens = F.filter(located_matches(text, TOKEN), lambda token: model.log_ratio(token["text"]) >= min_log_ratio)
         suspected = F.transform(tokens, lambda token: F.shiftleft(token["end"], 32) + F.length(token["text"]))
-        taken = F.transform(known, lambda found: F.shiftleft(found["end"], 32) + found["end"] - found["start"])
-        added = F.array_except(suspected, taken)
-        return F.concat(known, F.transform(added, lambda code: span(len(SHAPES), F.shiftright(code, 32), code % 2**32)))
+        taken = F.transform(known, lambda found: F.shiftleft(found["end"], 32) + found["value_length"])
+        return F.concat(known, F.transform(F.array_except(suspected, taken), decoded))
 
     def named(found: Column) -> Column:
         kind = F.lit(KINDS)[found["rank"]]
