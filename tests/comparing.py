@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwork.sources.tables import FEEDS, STORED_TABLES
 from tillwork.statements import statement
@@ -49,6 +50,11 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, or
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
 
 
+def largest_task(result: DataFrame) -> int:
+    """Return the most rows of a result that one task makes."""
+    return result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts().max()
+
+
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -8,6 +8,7 @@ import pytest
 from tests.settings import FAR_FROM_UTC, MANY_SLICES, SHUFFLED_JOINS, session_settings
 from tests.shops import EXTRACTED_AT, awkward_tables, write_shop
 from tillwork import clock
+from tillwork.operators import joins
 from tillwork.session import build_session
 
 
@@ -47,6 +48,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Shuffle all joins, and let sliced steps give a task few rows. The value is that number of rows."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2000)
+    with session_settings(spark, SHUFFLED_JOINS):
+        yield joins.ROWS_PER_TASK
+
+
 @pytest.fixture
 def far_from_utc(spark):
     with session_settings(spark, FAR_FROM_UTC):

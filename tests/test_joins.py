@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same
+from tests.comparing import assert_same, largest_task
 from tests.settings import SHUFFLED_JOINS, session_settings
-from tillwork.operators.joins import flag_known, lookup, named_in
+from tillwork.operators.joins import flag_known, lookup, named_in, sliced_lookup
 
 
 @pytest.fixture(params=["bigint", "string"])
@@ -27,6 +27,16 @@ def test_lookup_gives_what_a_plain_join_gives(spark, rows, key_type, how):
     assert_same(lookup(rows, entries, "key", how).select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sliced_lookup_gives_the_same_rows_in_small_tasks(spark, rows, key_type, how, small_tasks):
+    key = F.nullif(F.col("id") % 3000, F.lit(7)).cast(key_type)
+    entries = spark.range(4000).select(key.alias("key"), (F.col("id") * 2).alias("found"))
+    rows = rows.withColumn("key", F.when(F.col("value") % 4 != 0, F.col("key")))
+    found = sliced_lookup(rows, entries, "key", "value", how)
+    assert_same(found, lookup(rows, entries, "key", how))
+    assert largest_task(found) < 2 * small_tasks
+
+
 def test_null_keys_are_not_known(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key long")
     entries = spark.createDataFrame([(1,), (None,)], "key long")

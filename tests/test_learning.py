@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query, rows_of
+from tests.comparing import assert_same, largest_task, query, rows_of
 from tests.settings import MANY_SLICES, session_settings
 from tests.shops import days_ago, write_shop
 from tillwork.learning import anomalies, categories, customers, demand, linear, prices, recommend
@@ -324,6 +324,16 @@ def test_the_price_response_holds_for_products_that_it_was_not_learned_from(spar
     assert errors["learned_elasticity"] < errors["no_response"]
 
 
+def test_orders_get_the_same_scores_in_small_tasks(spark, extract, request):
+    shop = open_shop(spark, extract)
+    tables = shop.orders, shop.lines, shop.customers, shop.products
+    at_once = anomalies.score_orders(*tables).toArrow()
+    rows_per_task = request.getfixturevalue("small_tasks")
+    sliced = anomalies.score_orders(*tables)
+    assert_same(sliced, at_once)
+    assert largest_task(sliced) < rows_per_task
+
+
 def test_the_anomaly_report_accounts_for_every_suspect_and_every_outlier(spark, extract, store):
     suspects = predictions.score_order_anomalies(spark, extract, store).where("is_suspect").count()
     counts = open_shop(spark, store).read("order_anomalies_report").toPandas().sum(numeric_only=True)

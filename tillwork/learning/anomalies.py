@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.logic import first_label, holds
 from tillwork.functions.money import total
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import in_slices, lookup, sliced_lookup
 from tillwork.operators.outliers import is_outlier
 from tillwork.session import concurrently, staged
 
@@ -41,8 +41,10 @@ def score_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame, prod
     signals = {reason: F.round(reason, 3) for reason in REASONS}
     score = F.greatest(*signals.values(), F.lit(0.0))
     main_reason = first_label({reason: (signal == score) & (score > 0) for reason, signal in signals.items()})
+    size = 2 * orders.count()
     return (
-        from_orders.join(from_lines, "order_id", "left")
+        in_slices(from_orders, size, "order_id")
+        .join(in_slices(from_lines, size, "order_id"), "order_id", "left")
         .withColumn("total", F.abs(_scale("total_amount") - _scale("lines_total")) / TOTAL_TOLERANCE)
         .select(
             "order_id",
@@ -73,7 +75,7 @@ def _order_signals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     norm = F.try_divide(F.sum("amount_sum"), F.sum("amount_count"))
     norms = staged(histories.groupBy("customer_segment").agg(norm.alias("norm")))
     normed = lookup(histories, norms, "customer_segment")
-    return _with_deviations(orders, normed, "customer_id", measures, expected={"amount": F.col("norm")})
+    return _with_deviations(orders, normed, "customer_id", "order_id", measures, expected={"amount": F.col("norm")})
 
 
 def _line_signals(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ def _line_signals(lines: DataFrame, products: DataFrame) -> DataFrame:
     measures = {"quantity": _scale("quantity"), "price": _scale("unit_price")}
     listed = products.select("product_id", _scale("unit_price").alias("list_price"))
     histories = staged(_histories(lines, "product_id", measures).join(listed, "product_id", "left"))
+    expected = {"price": F.col("list_price")}
     return (
-        _with_deviations(lines, histories, "product_id", measures, expected={"price": F.col("list_price")})
+        _with_deviations(lines, histories, "product_id", "order_item_id", measures, expected)
         .groupBy("order_id")
         .agg(*(F.max(name).alias(name) for name in measures), total("line_total").alias("lines_total"))
     )
@@ -117,7 +120,12 @@ def _spread(name: str, centre: Column) -> Column:
 
 
 def _with_deviations(
-    rows: DataFrame, histories: DataFrame, owner: str, measures: Mapping[str, Column], expected: Mapping[str, Column]
+    rows: DataFrame,
+    histories: DataFrame,
+    owner: str,
+    row_id: str,
+    measures: Mapping[str, Column],
+    expected: Mapping[str, Column],
 ) -> DataFrame:
     """Add each measure's distance, in standard deviations, from the mean of its owner's other rows.
 
@@ -140,4 +148,4 @@ def _with_deviations(
         all_squares = F.zeroifnull(squares - value * value) + PRIOR_ROWS * (prior_variance + prior_mean * prior_mean)
         return F.abs(value - usual) / F.sqrt(F.greatest(all_squares / weight - usual * usual, F.lit(MIN_DEVIATION**2)))
 
-    return lookup(rows, histories, owner).withColumns({name: deviation(name) for name in measures})
+    return sliced_lookup(rows, histories, owner, row_id).withColumns({name: deviation(name) for name in measures})
