@@ -1,6 +1,7 @@
 """Each model must do well on what it hasn't seen, never look ahead, and cope with odd or missing rows."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -444,6 +445,16 @@ def test_the_latest_clear_review_decides_whether_a_pick_was_right(spark):
     ]
 
 
+def test_many_scores_meet_their_reviews_in_small_tasks(spark, small_tasks, capsys):
+    scored = spark.range(30_000).selectExpr("id AS order_id", "id % 2 * 2.5D AS anomaly_score", "false AS is_outlier")
+    reviews = spark.range(2000).selectExpr("id AS review_id", "id AS order_id", "1 AS reviewed_at", "'Fraud' outcome")
+    found = review_yield(scored, reviews)
+    assert found.collect() == [("every order", 30_000, 2000, 2000, 1, 1), ("score above 2", 15_000, 1000, 1000, 1, 0.5)]
+    found.explain()
+    tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, tasks)) == 32_000 / small_tasks
+
+
 def test_suspects_turn_out_wrong_far_more_often_than_other_reviewed_orders(spark, extract):
     found = {row.picked_by: row for row in predictions.anomaly_review_yield(spark, extract).collect()}
     assert found["score above 4"].precision > 2 * found["every order"].precision

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.logic import all_labels
 from tillwork.functions.text import folded
+from tillwork.operators.joins import in_slices
 
 WRONG_OUTCOMES, RIGHT_OUTCOME = ("mistyped", "fraud"), "correct"
 SCORE_LIMITS = (2, 3, 4, 6, 10)
@@ -30,7 +31,8 @@ def review_yield(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     pickers = {EVERY_ORDER: F.lit(True), "ten times the average": F.col("is_outlier")}
     pickers |= {f"score above {limit}": F.col("anomaly_score") > limit for limit in SCORE_LIMITS}
-    verdicts, wrong = review_verdicts(reviews), F.col("wrong_orders")
+    size, wrong = scored.count() + reviews.count(), F.col("wrong_orders")
+    scored, verdicts = (in_slices(side, size, "order_id") for side in (scored, review_verdicts(reviews)))
     all_wrong = verdicts.join(scored, "order_id", "semi").agg(F.count_if("is_wrong")).scalar()
     return (
         scored.join(verdicts, "order_id", "left")
