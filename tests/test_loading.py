@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, query, stated
+from tests.comparing import assert_same, largest_task, query, stated
 from tests.shops import awkward_tables, write_shop, write_table
 from tillwork.plans import loading, reports
 from tillwork.sources.store import MissingTableError, open_shop
@@ -88,3 +88,16 @@ def test_a_second_report_run_replaces_every_report(spark, small_extract, awkward
     for name in reports.REPORTS:
         assert_same(open_shop(spark, store).read(name), stated(awkward_extract, name))
     assert_same(spark.table("customer_revenue_summary"), stated(awkward_extract, "customer_revenue_summary"))
+
+
+def test_references_are_audited_in_small_tasks(spark, tmp_path, small_tasks):
+    """A third of the lines point to one missing order, and a tenth to none."""
+    references = [-1 if line % 3 == 0 else None if line % 7 == 0 else line % 4000 for line in range(24_000)]
+    content = {
+        ORDERS: [{"order_id": order} for order in range(1000)],
+        LINES: [{"order_item_id": line, "order_id": order} for line, order in enumerate(references)],
+    }
+    extract = write_shop(tmp_path / "extract", content)
+    found = loading.constraint_violations(spark, extract)
+    assert_same(found, stated(extract, "constraint_violations"))
+    assert largest_task(found) < 2 * small_tasks
