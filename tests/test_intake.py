@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, query, rows_of
 from tests.shops import EXTRACTED_AT, write_shop, write_table
+from tillwork.operators.constraints import vet_rows
 from tillwork.plans import intake, loading, quality, standardize
 from tillwork.sources.store import Draft, open_shop
 from tillwork.sources.tables import (
@@ -151,6 +152,17 @@ def test_rows_that_bring_their_ids_may_not_take_one_twice_or_point_nowhere(spark
     assert (shop.orders.count(), shop.read(intake.quarantine_of(ORDERS)).count()) == (1, 5)
 
 
+def test_rows_with_fresh_ids_are_judged_without_shuffling_them(spark, tmp_path, capsys):
+    lines = [{"order_item_id": line, "order_id": line % 2, "quantity": line} for line in range(4)]
+    given = open_shop(spark, write_shop(tmp_path / "given", {LINES: lines}))
+    stored = open_shop(spark, write_shop(tmp_path / "stored", {ORDERS: [{"order_id": 1}]}))
+    verdicts = vet_rows(given.lines, LINES, stored.read)
+    assert [row.reject_reason for row in sorted(verdicts.collect())] == ["unknown_order", None] * 2
+    verdicts.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in executed and "ShuffleQueryStage" not in executed
+
+
 def test_a_constrained_store_holds_each_row_once_and_breaks_no_constraint(spark, awkward_extract, store):
     first, again = (intake.insert_with_constraints(spark, awkward_extract, store) for _ in range(2))
     assert_same(again, first)

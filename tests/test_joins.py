@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, largest_task
 from tests.settings import SHUFFLED_JOINS, session_settings
-from tillwork.operators.joins import flag_known, lookup, named_in, sliced_lookup
+from tillwork.operators.joins import flag_known, lookup, named_in, repeated_keys, sliced_lookup
 
 
 @pytest.fixture(params=["bigint", "string"])
@@ -37,6 +37,11 @@ def test_a_sliced_lookup_gives_the_same_rows_in_small_tasks(spark, rows, key_typ
     assert largest_task(found) < 2 * small_tasks
 
 
+def test_repeated_keys_are_listed_once_whether_hot_or_not(spark, rows, key_type, small_tasks):
+    rows = rows.union(spark.range(4000, 6000).select("id", F.col("id").cast(key_type)))
+    assert_same(repeated_keys(rows, "key"), rows.groupBy("key").count().dropna().where("count > 1").select("key"))
+
+
 def test_null_keys_are_not_known(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key long")
     entries = spark.createDataFrame([(1,), (None,)], "key long")

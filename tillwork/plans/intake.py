@@ -15,7 +15,7 @@ from tillwork.functions.logic import any_of
 from tillwork.functions.money import TOTAL, total
 from tillwork.operators import catalog, constraints, intake
 from tillwork.operators.joins import flag_known, lookup, stacked
-from tillwork.session import concurrently, scratch_location, staged
+from tillwork.session import concurrently, materialize, scratch_location, staged
 from tillwork.sources.store import Draft, Snapshot, open_shop, publishing
 from tillwork.sources.tables import (
     BUSINESS_TABLES,
@@ -108,7 +108,7 @@ def insert_rows(draft: Draft, table: Table, rows: DataFrame, all_or_nothing: boo
     """Append the typed rows that keep all of the table's constraints, and quarantine the others as given.
 
     Returns the rows that weren't stored already, each with its ``reject_reason``. With ``all_or_nothing``, one
-    rejected row raises `ConstraintError` instead.
+    rejected row raises `ConstraintError` instead. The ``rows`` must be the same each time they are read.
     """
     verdicts, quarantine = staged(constraints.vet_rows(rows, table, draft.read_or_empty)), quarantine_of(table)
     rejected = verdicts.where(~intake.is_accepted())
@@ -130,7 +130,7 @@ def append_rows(
     with publishing("append_rows", rows.sparkSession, store, store, reads=[]) as draft:
         complete = intake.apply_defaults(rows, table, now)
         if table.key in rows.columns:
-            return insert_rows(draft, table, complete, all_or_nothing)
+            return insert_rows(draft, table, materialize(complete), all_or_nothing)
         after = _last_id(draft, table) if draft.has(table) else 0
         numbered = intake.assign_ids(complete, table.key, after, table.columns[1:])
         verdicts = insert_rows(draft, table, numbered, all_or_nothing)
